@@ -93,7 +93,10 @@ def prepare_group_graph(
     keep_digits: bool = False,
     share_seed: int | None = None,
 ) -> DataFrame:
-    """Like :func:`prepare_holder_graph`, for the group search: edges are 'src dst rel'."""
+    """Append the feeds to the text folders ``vertices`` and ``edges`` of the group search.
+
+    Edges are 'src dst rel'; all else is as in :func:`prepare_holder_graph`.
+    """
     edges = preparation.control_edges
     _append_graph_files(
         spark, enterprise_feed, investment_feed, out_dir, GROUP_CODES, edges, keep_digits, share_seed

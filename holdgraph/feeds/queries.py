@@ -54,40 +54,53 @@ def feeds_to_control_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.control_groups_from_feed(spark, feed, scratch_path(spark, "feed-groups"))
 
 
-def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The faulty lines of both feeds, each with its first fault."""
-    faulty = jobs.validate_feeds(*_landed_feeds(spark, data_dir), scratch_path(spark, "validation"))
+    out_dir = out_dir or scratch_path(spark, "validation")
+    faulty = jobs.validate_feeds(*_landed_feeds(spark, data_dir), out_dir)
     return faulty.select("feed", "line_id", "n_fields", "reason")
 
 
-def investment_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def investment_table_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The typed investment table, in which each distinct line is loaded once."""
+    out_dir = out_dir or scratch_path(spark, "investments")
     lines = Registry(spark, data_dir)["investment_feed"]
-    return loading.load_investments(lines, scratch_path(spark, "investments"))
+    return loading.load_investments(lines, out_dir)
 
 
-def enterprise_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def enterprise_register_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The register with every company's latest entry."""
+    out_dir = out_dir or scratch_path(spark, "register")
     lines = Registry(spark, data_dir)["enterprise_feed"]
-    return loading.upsert_register(lines, scratch_path(spark, "register"))
+    return loading.upsert_register(lines, out_dir)
 
 
-def key_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A dense id for every registry key, in the order of arrival."""
-    out_dir = scratch_path(spark, "dictionary")
+    out_dir = out_dir or scratch_path(spark, "dictionary")
     return loading.extend_key_dictionary(*_landed_feeds(spark, data_dir), out_dir)
 
 
-def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feed_coverage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Estimates of how many companies and investors the feed has covered after each delivery."""
+    out_dir = out_dir or scratch_path(spark, "coverage")
     lines = Registry(spark, data_dir)["investment_feed"]
-    return loading.track_coverage(lines, scratch_path(spark, "coverage"))
+    return loading.track_coverage(lines, out_dir)
 
 
-def drawn_share_control_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawn_share_control_split(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Every investment with a drawn share, split into control and minority on it."""
+    out_dir = out_dir or scratch_path(spark, "drawn-shares")
     lines = Registry(spark, data_dir)["investment_feed"]
-    return jobs.split_on_drawn_shares(lines, scratch_path(spark, "drawn-shares"))
+    return jobs.split_on_drawn_shares(lines, out_dir)
 
 
 def encode_registry_keys(spark: SparkSession, data_dir: str) -> DataFrame:

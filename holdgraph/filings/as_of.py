@@ -24,7 +24,7 @@ from holdgraph.ownership.holders import (
 )
 from holdgraph.ownership.stakes import stakes
 from holdgraph.plans.skew import skew_join
-from holdgraph.plans.stages import materialize, stage, union_all
+from holdgraph.plans.stages import materialize, read_together, stage
 
 
 def best_holder_periods(holdings: DataFrame, changes: DataFrame, listed: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def holders_as_of(
         .when(leap.isNull(), OK)
         .when(leap["is_trap"] | (leap["to"] == F.col("marker")), CYCLE)
     )
-    answered = []
+    steps = []
     for n_leaps in count(1):
         # Brent's cycle test: the marker moves up after 1, 2, 4, ... leaps and waits to be met.
         marker = leap["to"] if n_leaps.bit_count() == 1 else F.col("marker")
@@ -98,13 +98,13 @@ def holders_as_of(
                 "cum_share": F.col("cum_share") * F.coalesce(leap["share"], F.lit(1.0)),
             }
         )
-        step = stage(moved.drop("value"), open=F.count_if(status.isNull()))
-        answered.append(step.rows.where(status.isNotNull()))
-        if not step["open"]:
+        steps.append(stage(moved.drop("value"), open=F.count_if(status.isNull())))
+        if not steps[-1]["open"]:
             break
-        climbing = step.rows.where(status.isNull())
+        climbing = steps[-1].rows.where(status.isNull())
 
-    return union_all(answered).select(
+    answered = read_together(steps).where(status.isNotNull())
+    return answered.select(
         "request_id",
         "company_id",
         status,

@@ -7,20 +7,18 @@ from holdgraph.plans.stages import scratch_path
 from holdgraph.sources.registry import Registry
 
 
-def holdings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdings_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The holdings after all filings, each with the filing that last set it."""
+    out_dir = out_dir or scratch_path(spark, "holdings")
     registry = Registry(spark, data_dir)
-    return jobs.merge_holdings(
-        registry["holding_edges"], registry["holding_changes"], scratch_path(spark, "holdings")
-    )
+    return jobs.merge_holdings(registry["holding_edges"], registry["holding_changes"], out_dir)
 
 
-def holding_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def holding_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every holding as numbered periods of validity."""
+    out_dir = out_dir or scratch_path(spark, "history")
     registry = Registry(spark, data_dir)
-    return jobs.publish_history(
-        registry["holding_edges"], registry["holding_changes"], scratch_path(spark, "history")
-    )
+    return jobs.publish_history(registry["holding_edges"], registry["holding_changes"], out_dir)
 
 
 def stake_threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +27,17 @@ def stake_threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.threshold_crossings(registry["holding_edges"], registry["holding_changes"])
 
 
-def ultimate_holder_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ultimate_holder_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The companies whose ultimate holder the filings have changed."""
+    out_dir = out_dir or scratch_path(spark, "holders")
     registry = Registry(spark, data_dir)
     return jobs.refresh_holders(
         registry["holding_edges"],
         registry["holding_changes"],
         registry["holding_vertices"],
-        scratch_path(spark, "holders"),
+        out_dir,
     )
 
 

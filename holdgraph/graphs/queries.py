@@ -25,10 +25,13 @@ def graph_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return elements(graph.vertices, graph.edges, "code")
 
 
-def graph_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_file_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The lines of the graph files that do not fit their layout, each with its reason."""
+    out_dir = out_dir or scratch_path(spark, "graph-files")
     lines = Registry(spark, data_dir)["graph_lines"]
-    return jobs.validate_graph_files(lines, scratch_path(spark, "graph-files")).drop("line")
+    return jobs.validate_graph_files(lines, out_dir).drop("line")
 
 
 def graph_vertices_from_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,19 +59,25 @@ def approx_hub_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.hub_vertices(Registry(spark, data_dir)["relation_edges"])
 
 
-def enterprise_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
+def enterprise_subgraph(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The investments of enterprises in enterprises, from a saved snapshot of that subgraph."""
+    out_dir = out_dir or scratch_path(spark, "subgraph")
     registry = Registry(spark, data_dir)
     return jobs.publish_enterprise_subgraph(
-        registry["relation_edges"], registry["relation_vertices"], scratch_path(spark, "subgraph")
+        registry["relation_edges"], registry["relation_vertices"], out_dir
     ).edges
 
 
-def unified_vertex_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def unified_vertex_list(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Both vertex lists merged into one, with the ids on whose type they disagree."""
+    out_dir = out_dir or scratch_path(spark, "vertices")
     registry = Registry(spark, data_dir)
     return jobs.publish_unified_vertices(
-        registry["holding_vertices"], registry["relation_vertices"], scratch_path(spark, "vertices")
+        registry["holding_vertices"], registry["relation_vertices"], out_dir
     )
 
 

@@ -49,11 +49,13 @@ def group_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.select("parent_id", "id", "vtype")
 
 
-def group_subgraph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_subgraph_edges(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The spreading edges inside the watched groups, from a saved snapshot of that subgraph."""
-    snapshot = scratch_path(spark, "group-subgraph")
-    _groups(Registry(spark, data_dir)).subgraph().save(snapshot)
-    return PropertyGraph.load(spark, snapshot).edges
+    out_dir = out_dir or scratch_path(spark, "group-subgraph")
+    _groups(Registry(spark, data_dir)).subgraph().save(out_dir)
+    return PropertyGraph.load(spark, out_dir).edges
 
 
 def group_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +75,13 @@ def group_link_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.link_paths(registry["relation_edges"], registry["group_parents"])
 
 
-def relation_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def relation_components(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The connected set of companies and people to which each id belongs."""
+    out_dir = out_dir or scratch_path(spark, "components")
     relations = Registry(spark, data_dir)["relation_edges"]
-    return jobs.publish_components(relations, scratch_path(spark, "components"))
+    return jobs.publish_components(relations, out_dir)
 
 
 def component_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,15 +142,16 @@ def rule_shared_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.shared_address(key_people, registry["person_addresses"])
 
 
-def group_genealogy(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_genealogy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The member companies of each watched group, with the rules that admit them."""
+    out_dir = out_dir or scratch_path(spark, "genealogy")
     registry = Registry(spark, data_dir)
     return jobs.publish_genealogy(
         registry["relation_edges"],
         registry["relation_vertices"],
         registry["person_addresses"],
         registry["group_parents"],
-        scratch_path(spark, "genealogy"),
+        out_dir,
     )
 
 

@@ -7,48 +7,56 @@ from holdgraph.plans.stages import scratch_path
 from holdgraph.sources.registry import Registry
 
 
-def shell_company_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def shell_company_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The chance that each enterprise is a shell, learned from analysts' verdicts."""
+    out_dir = out_dir or scratch_path(spark, "shell-scores")
     registry = Registry(spark, data_dir)
     return shells.score_shell_companies(
         registry["company_reviews"],
         registry["relation_edges"],
         registry["relation_vertices"],
         registry["person_addresses"],
-        scratch_path(spark, "shell-scores"),
+        out_dir,
     )
 
 
-def vertex_type_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def vertex_type_prediction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The likeliest type of every edge end, listed or not."""
+    out_dir = out_dir or scratch_path(spark, "types")
     registry = Registry(spark, data_dir)
     return vertex_types.predict_vertex_types(
-        registry["relation_edges"], registry["relation_vertices"], scratch_path(spark, "types")
+        registry["relation_edges"], registry["relation_vertices"], out_dir
     )
 
 
-def missing_share_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_share_estimates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """An estimated share for every distinct investment line."""
+    out_dir = out_dir or scratch_path(spark, "shares")
     registry = Registry(spark, data_dir)
-    return shares.estimate_shares(
-        registry["investment_feed"], registry["enterprise_feed"], scratch_path(spark, "shares")
-    )
+    return shares.estimate_shares(registry["investment_feed"], registry["enterprise_feed"], out_dir)
 
 
-def investor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def investor_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every holder's investment style, and which of six segments it falls in."""
+    out_dir = out_dir or scratch_path(spark, "segments")
     holdings = Registry(spark, data_dir)["holding_edges"]
-    return segments.segment_investors(holdings, scratch_path(spark, "segments"))
+    return segments.segment_investors(holdings, out_dir)
 
 
-def next_investor_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_investor_prediction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The five likeliest new holders of each company."""
+    out_dir = out_dir or scratch_path(spark, "next-investors")
     registry = Registry(spark, data_dir)
     return next_investors.predict_next_investors(
-        registry["holding_edges"],
-        registry["relation_edges"],
-        registry["holding_changes"],
-        scratch_path(spark, "next-investors"),
+        registry["holding_edges"], registry["relation_edges"], registry["holding_changes"], out_dir
     )
 
 

@@ -3,16 +3,16 @@
 Each pass ranks the vertices by a fresh hash and merges every vertex into a better-ranked one
 nearby (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020). The
 graph shrinks by a constant factor per pass whatever its diameter, so the passes are logarithmic
-in number and all but the first are cheap. A hub only ever enters a partial aggregation or the
-many side of a join.
+in number and all but the first are cheap. Every task first connects its own edges, which widens
+"nearby" at no cost in shuffles. A hub only ever enters a partial aggregation or the many side of
+a join.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdgraph.operators.graph import attach, both_ways, links, without_loops
+from holdgraph.operators.graph import attach, links, without_loops
+from holdgraph.operators.local_components import best_connected
 from holdgraph.plans.skew import skew_join
 from holdgraph.plans.stages import SaveStep, stage
 
@@ -29,24 +29,19 @@ def rename_ids(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
-def compose_merges(passes: Sequence[DataFrame], save: SaveStep = stage) -> DataFrame:
-    """Where each id of the first (id, into) table ends up after all the passes.
-
-    The joins run from the last and smallest table back, so that each table is shuffled once.
-    """
-    later = passes[-1]
-    for merges in reversed(passes[:-1]):
-        later = rename_ids(merges, later, "into")
-    return save(later).rows
+def _choices(edges: DataFrame, seed: int) -> DataFrame:
+    """(id, into): the best-ranked id that any one task can connect each id to."""
 
-
-def _best_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(column: str):
+    def rank(column: str) -> Column:
         return F.xxhash64(column, F.lit(seed))
 
-    nearest = both_ways(edges).groupBy("src").agg(F.min_by("dst", rank("dst")).alias("dst"))
-    into = F.when(rank("dst") < rank("src"), F.col("dst")).otherwise(F.col("src"))
-    return nearest.select(F.col("src").alias("id"), into.alias("into"))
+    id_type = dict(edges.dtypes)["src"]
+    return (
+        edges.select("src", "dst", rank("src").alias("src_rank"), rank("dst").alias("dst_rank"))
+        .mapInArrow(best_connected, f"id {id_type}, into {id_type}")
+        .groupBy("id")
+        .agg(F.min_by("into", rank("into")).alias("into"))
+    )
 
 
 def connected_components(
@@ -60,7 +55,7 @@ def connected_components(
     remaining = without_loops(edges.select("src", "dst"))
     passes: list[DataFrame] = []
     while True:
-        choices = merges = save(_best_neighbours(remaining, seed=len(passes))).rows
+        choices = merges = save(_choices(remaining, seed=len(passes))).rows
         for _ in range(_FOLLOWED_CHOICES):
             merges = rename_ids(merges, choices, "into")
         passes.append(save(merges).rows)
@@ -69,7 +64,10 @@ def connected_components(
             break
         remaining = contracted.rows
 
-    members = compose_merges(passes, save)
+    # Going from the last and smallest pass back to the first shuffles each of them only once.
+    members = passes.pop()
+    for merges in reversed(passes):
+        members = save(rename_ids(merges, members, "into")).rows
     summary = members.groupBy("into").agg(
         F.min("id").alias("component"), F.count("*").alias("component_size")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdgraph.operators.graph import among, attach
 from holdgraph.plans.skew import skew_join
-from holdgraph.plans.stages import SaveStep, Stage, stage, union_all
+from holdgraph.plans.stages import SaveStep, Stage, read_together, stage
 
 
 class Forest:
@@ -41,17 +41,15 @@ class Forest:
             level = self._double()
         self._depth_bits = len(self._levels) - (1 if level["ended"] else 2)
         self.trapped = level.rows.where(~F.col("ended")).select("id")
-        self.tops = union_all(self._ended(self._levels[1:])).select(
+        ended = read_together(self._levels[1:]).where("ended")
+        self.tops = ended.select(
             "id", F.col("up").alias("top"), F.col("hops").cast("int"), "product", "weakest"
         )
 
-    @staticmethod
-    def _ended(levels: list[Stage]) -> list[DataFrame]:
-        return [level.rows.where("ended") for level in levels]
-
     def _double(self) -> Stage:
         latest = self._levels[-1].rows
-        known = union_all([latest, *self._ended(self._levels[1:-1])])
+        is_latest_jump = F.col("hops") == 2 ** (len(self._levels) - 1)
+        known = read_together(self._levels).where(F.col("ended") | is_latest_jump)
         onward = {f"then_{column}": column for column in known.drop("id").columns}
         doubled = attach(latest.where(~F.col("ended")), known, "up", **onward).select(
             "id",
@@ -78,7 +76,7 @@ class Forest:
         visited = starts.select(
             F.col("id").alias("start"), F.lit(0).alias("hop"), "id", F.lit(1.0).alias("product")
         )
-        whole = []
+        steps = []
         for bit in count():
             jumped = attach(visited, self._jumps(bit), "id", up="up", hops="hops", by="product")
             further = F.struct(
@@ -91,13 +89,14 @@ class Forest:
             ).where(F.col("id").isNotNull())
             lengths = doubled.groupBy("start").agg(F.count_distinct("id").alias("length"))
             growing = F.col("length") == 2 ** (bit + 1)
-            step = stage(skew_join(doubled, lengths, "start"), growing=F.count_if(growing))
-            whole.append(step.rows.where(~growing & (F.col("hop") < F.col("length"))))
-            if not step["growing"]:
+            measured = skew_join(doubled, lengths, "start").withColumn("growing", growing)
+            steps.append(stage(measured, growing=F.count_if("growing")))
+            if not steps[-1]["growing"]:
                 break
-            visited = step.rows.where(growing).drop("length")
+            visited = steps[-1].rows.where("growing")
 
-        return skew_join(union_all(whole), self.links, "id").select(
+        whole = read_together(steps).where(~F.col("growing") & (F.col("hop") < F.col("length")))
+        return skew_join(whole, self.links, "id").select(
             "start",
             (F.col("hop") + 1).alias("hop"),
             "up",

@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 
 from holdgraph.operators.graph import both_ways, without_loops
 from holdgraph.plans.skew import skew_join
-from holdgraph.plans.stages import materialize, stage, union_all
-
-# A long search folds its levels into one table whenever it has this many, to keep plans small.
-_MAX_LEVELS_IN_PLAN = 32
+from holdgraph.plans.stages import Stage, read_together, stage
 
 
 @dataclass(frozen=True)
@@ -33,13 +30,9 @@ def first_path() -> Trail:
     return Trail(F.array("id"), F.array_append("trail", F.col("dst")))
 
 
-def _folded(levels: list[DataFrame]) -> list[DataFrame]:
-    return levels if len(levels) < _MAX_LEVELS_IN_PLAN else [materialize(union_all(levels))]
-
-
 def search_levels(
     starts: DataFrame, edges: DataFrame, trail: Trail | None = None, undirected: bool = False
-) -> Iterator[DataFrame]:
+) -> Iterator[Stage]:
     """Yield the rows first reached after 0, 1, 2, ... edges, until there are none.
 
     ``starts`` has distinct rows with an ``id``. Any other columns tell separate searches apart;
@@ -54,17 +47,17 @@ def search_levels(
     next_trail = [trail.merge(trail.extend).alias("trail")] if trail else []
 
     level = stage(starts.select("*", F.lit(0).alias("hops"), *first_trail))
-    seen: list[DataFrame] = []
+    seen: list[Stage] = []
     while True:
-        yield level.rows
+        yield level
         # Without direction, an edge leads back by one level at most.
-        seen = [*seen[-1:], level.rows] if undirected else _folded([*seen, level.rows])
+        seen = [*(seen[-1:] if undirected else seen), level]
         reached = (
             skew_join(level.rows.withColumnRenamed("id", "src"), arcs, "src")
             .groupBy(*searches, F.col("dst").alias("id"))
             .agg((F.min("hops") + 1).alias("hops"), *next_trail)
         )
-        level = stage(reached.join(union_all(seen), keys, "left_anti"))
+        level = stage(reached.join(read_together(seen), keys, "left_anti"))
         if not level.count:
             return
 
@@ -73,10 +66,7 @@ def search(
     starts: DataFrame, edges: DataFrame, trail: Trail | None = None, undirected: bool = False
 ) -> DataFrame:
     """Everything reachable from the starts, themselves included; see :func:`search_levels`."""
-    levels: list[DataFrame] = []
-    for level in search_levels(starts, edges, trail, undirected):
-        levels = _folded([*levels, level])
-    return union_all(levels)
+    return read_together(list(search_levels(starts, edges, trail, undirected)))
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:

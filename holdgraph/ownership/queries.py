@@ -25,11 +25,14 @@ def ultimate_holder_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ultimate_holders_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def ultimate_holders_all(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The ultimate holder and cumulative share of every company."""
+    out_dir = out_dir or scratch_path(spark, "holders")
     registry = Registry(spark, data_dir)
     return jobs.publish_ultimate_holders(
-        registry["holding_edges"], registry["holding_vertices"], scratch_path(spark, "holders")
+        registry["holding_edges"], registry["holding_vertices"], out_dir
     )
 
 

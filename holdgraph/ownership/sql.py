@@ -57,7 +57,11 @@ BEST_HOLDERS_SQL = statement(
     FROM best JOIN contenders USING (dst, share) GROUP BY ALL""",
 )
 
-HOLDER_CHAINS_SQL = statement(HOLDER_CLIMBS, select="SELECT * EXCLUDE (weakest, visited) FROM steps")
+HOLDER_CHAINS_SQL = statement(
+    HOLDER_CLIMBS,
+    select="""
+    SELECT * EXCLUDE (weakest, visited) FROM steps SEMI JOIN holder_requests USING (company_id)""",
+)
 
 HOLDER_CYCLES_SQL = statement(
     HOLDER_CLIMBS,

@@ -47,7 +47,8 @@ class Stage:
 
     rows: DataFrame
     measures: dict[str, Any]
-    scratch: Folder | None = None
+    folder: Folder
+    is_scratch: bool
 
     @property
     def count(self) -> int:
@@ -58,8 +59,8 @@ class Stage:
 
     def release(self) -> None:
         """Free the space of a superseded scratch table. The saved progress of a job stays."""
-        if self.scratch is not None:
-            self.scratch.file_system.delete(self.scratch.hadoop_path, True)
+        if self.is_scratch:
+            self.folder.file_system.delete(self.folder.hadoop_path, True)
 
 
 _open_scope: ContextVar[list[Stage] | None] = ContextVar("open_scope", default=None)
@@ -97,7 +98,7 @@ def stage(rows: DataFrame, **measures: Column) -> Stage:
     spark = rows.sparkSession
     folder = Folder(spark, scratch_path(spark, "stage"))
     figures = _write(rows, folder, measures)
-    written = Stage(_read(folder, rows), figures, folder)
+    written = Stage(_read(folder, rows), figures, folder, is_scratch=True)
     if (scope := _open_scope.get()) is not None:
         scope.append(written)
     return written
@@ -108,6 +109,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stage(rows).rows
 
 
+def read_together(stages: Sequence[Stage]) -> DataFrame:
+    """The rows of stages with the same columns, as one scan however many they are."""
+    first = stages[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(s.folder.path for s in stages))
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Publish rows as Parquet in a new folder, whole or not at all, and read them back."""
     folder = Folder(rows.sparkSession, path)
@@ -183,6 +190,6 @@ class JobFolder:
             else:
                 with folder.publishing() as draft:
                     figures = _write(rows, draft, measures)
-            return Stage(_read(folder, rows), figures)
+            return Stage(_read(folder, rows), figures, folder, is_scratch=False)
 
         return save

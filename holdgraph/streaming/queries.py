@@ -11,65 +11,85 @@ from holdgraph.sources.registry import Registry
 from holdgraph.streaming import activity, edges, groups, lookups
 
 
-def stream_investment_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_investment_edges(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """One weighted edge for each distinct line of the investment feed."""
+    out_dir = out_dir or scratch_path(spark, "investment-edges")
     lines = Registry(spark, data_dir).stream("investment_feed")
-    return edges.investment_edges(lines, scratch_path(spark, "investment-edges")).catch_up()
+    return edges.investment_edges(lines, out_dir).catch_up()
 
 
-def stream_control_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_control_edges(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The control and minority edges of the companies that have had a filing."""
+    out_dir = out_dir or scratch_path(spark, "control-edges")
     registry = Registry(spark, data_dir)
     return edges.control_edges(
-        registry.stream("holding_changes"),
-        registry["holding_edges"],
-        scratch_path(spark, "control-edges"),
+        registry.stream("holding_changes"), registry["holding_edges"], out_dir
     ).catch_up()
 
 
-def stream_holder_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_holder_lookups(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The ultimate holder for each request."""
+    out_dir = out_dir or scratch_path(spark, "lookups")
     return lookups.holder_lookups(
         Registry(spark, data_dir).stream("holder_requests"),
         ultimate_holders_all(spark, data_dir),
-        scratch_path(spark, "lookups"),
+        out_dir,
     ).catch_up()
 
 
-def stream_stale_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stale_lookups(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The requests that a filing has overtaken within 30 days."""
+    out_dir = out_dir or scratch_path(spark, "stale-lookups")
     registry = Registry(spark, data_dir)
     return lookups.stale_lookups(
-        registry.stream("holder_requests"),
-        registry.stream("holding_changes"),
-        scratch_path(spark, "stale-lookups"),
+        registry.stream("holder_requests"), registry.stream("holding_changes"), out_dir
     ).catch_up()
 
 
-def stream_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_group_members(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The labels of every member of a watched group once all edges have arrived."""
+    out_dir = out_dir or scratch_path(spark, "members")
     registry = Registry(spark, data_dir)
     members = groups.group_members(
-        registry.stream("relation_edges"), registry["group_parents"], scratch_path(spark, "members")
+        registry.stream("relation_edges"), registry["group_parents"], out_dir
     ).catch_up()
     return members.withColumn("labels", joined(F.col("labels")))
 
 
-def stream_group_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_group_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The filings that cross the border of a watched group's core."""
+    out_dir = out_dir or scratch_path(spark, "alerts")
     registry = Registry(spark, data_dir)
     cores = MembershipRules(registry["relation_edges"], registry["group_parents"]).cores
     changes = registry.stream("holding_changes")
-    return groups.border_alerts(changes, cores, scratch_path(spark, "alerts")).catch_up()
+    return groups.border_alerts(changes, cores, out_dir).catch_up()
 
 
-def stream_change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The number of filings, companies and late arrivals for each day of effect."""
+    out_dir = out_dir or scratch_path(spark, "daily-counts")
     changes = Registry(spark, data_dir).stream("holding_changes")
-    return activity.daily_counts(changes, scratch_path(spark, "daily-counts")).catch_up()
+    return activity.daily_counts(changes, out_dir).catch_up()
 
 
-def stream_restructuring_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_restructuring_bursts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The runs of filings for one company that are at most a week apart."""
+    out_dir = out_dir or scratch_path(spark, "bursts")
     changes = Registry(spark, data_dir).stream("holding_changes")
-    return activity.restructuring_bursts(changes, scratch_path(spark, "bursts")).catch_up()
+    return activity.restructuring_bursts(changes, out_dir).catch_up()

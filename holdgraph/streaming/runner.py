@@ -66,7 +66,7 @@ def committing(
             arrived = stage(batch)
             if not store.has(name):
                 # The stream's own session has adaptive execution off, which skew joins need.
-                again = store.spark.read.schema(batch.schema).parquet(arrived.scratch.path)
+                again = store.spark.read.schema(batch.schema).parquet(arrived.folder.path)
                 store.commit(name, changes_of(again))
 
     checkpoint = (store.folder / "checkpoints").path
