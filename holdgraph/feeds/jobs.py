@@ -11,7 +11,8 @@ from holdgraph.feeds.quality import check_feeds
 from holdgraph.functions.shares import drawn_share
 from holdgraph.operators.graph import elements
 from holdgraph.ownership.stakes import split_control
-from holdgraph.plans.stages import JobFolder, fingerprint, materialize, scratch_scope
+from holdgraph.plans.concurrency import concurrently
+from holdgraph.plans.stages import JobFolder, fingerprint, materialize_all, scratch_scope
 from holdgraph.sources.feeds import lacks, parse_investments
 from holdgraph.sources.graph_files import (
     TYPED_EDGE,
@@ -25,39 +26,43 @@ from holdgraph.sources.screening import accepted, rejected_lines
 from holdgraph.sources.text import TextFiles, TextSource, append_lines, as_text_files, read_lines
 
 
-def _parsed_once(screened: DataFrame) -> DataFrame:
-    """Store screened lines for several outputs to use; only the rejected keep their text."""
-    return materialize(screened.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+def _text_only_if_rejected(screened: DataFrame) -> DataFrame:
+    """Blank the text and the position of accepted lines, which are most of their size."""
+    is_rejected = F.col("reason").isNotNull()
+    return screened.withColumns(
+        {name: F.when(is_rejected, F.col(name)) for name in ("line_id", "line")}
+    )
 
 
 def _append_graph_files(
     spark: SparkSession,
-    enterprise_feed: TextSource,
-    investment_feed: TextSource,
+    feeds: tuple[TextSource, TextSource],
     out_dir: str,
     codes: CodeBook,
     investment_edges: Callable[[DataFrame], DataFrame],
     keep_digits: bool,
     share_seed: int | None,
 ) -> None:
-    feeds = as_text_files(enterprise_feed), as_text_files(investment_feed)
-    run = fingerprint(spark, *feeds, codes, keep_digits, share_seed)
+    run = fingerprint(spark, *map(as_text_files, feeds), codes, keep_digits, share_seed)
     enterprise_lines, investment_lines = (read_lines(spark, feed) for feed in feeds)
+    screened = [
+        preparation.encode_enterprises(enterprise_lines, keep_digits),
+        preparation.encode_investments(investment_lines, keep_digits, share_seed),
+    ]
     with scratch_scope():
-        enterprises = _parsed_once(preparation.encode_enterprises(enterprise_lines, keep_digits))
-        investments = _parsed_once(
-            preparation.encode_investments(investment_lines, keep_digits, share_seed)
-        )
+        enterprises, investments = materialize_all(*map(_text_only_if_rejected, screened))
         quarantine = rejected_lines(enterprise=enterprises, investment=investments)
-        JobFolder(spark, f"{out_dir}/quarantine").table(f"run={run}", quarantine)
-
         enterprises, investments = accepted(enterprises), accepted(investments)
         vertices = as_graph_lines(preparation.all_vertices(enterprises, investments, codes))
         edges = as_graph_lines(investment_edges(investments)).union(
             as_graph_lines(preparation.legal_rep_edges(enterprises, codes))
         )
-        append_lines(vertices, f"{out_dir}/vertices", run)
-        append_lines(edges, f"{out_dir}/edges", run)
+        concurrently(
+            spark,
+            lambda: JobFolder(spark, f"{out_dir}/quarantine").table(f"run={run}", quarantine),
+            lambda: append_lines(vertices, f"{out_dir}/vertices", run),
+            lambda: append_lines(edges, f"{out_dir}/edges", run),
+        )
 
 
 def _read_back(spark: SparkSession, out_dir: str, edge_layout: Layout, value: str) -> DataFrame:
@@ -78,10 +83,8 @@ def prepare_holder_graph(
     Edges are 'src dst share'. The same feed files are appended once, however often the job is
     restarted, and rejected lines go to ``quarantine``. Returns all that the folders then hold.
     """
-    edges = preparation.weighted_edges
-    _append_graph_files(
-        spark, enterprise_feed, investment_feed, out_dir, HOLDER_CODES, edges, keep_digits, share_seed
-    )
+    feeds, edges = (enterprise_feed, investment_feed), preparation.weighted_edges
+    _append_graph_files(spark, feeds, out_dir, HOLDER_CODES, edges, keep_digits, share_seed)
     return _read_back(spark, out_dir, WEIGHTED_EDGE, "attr")
 
 
@@ -97,10 +100,8 @@ def prepare_group_graph(
 
     Edges are 'src dst rel'; all else is as in :func:`prepare_holder_graph`.
     """
-    edges = preparation.control_edges
-    _append_graph_files(
-        spark, enterprise_feed, investment_feed, out_dir, GROUP_CODES, edges, keep_digits, share_seed
-    )
+    feeds, edges = (enterprise_feed, investment_feed), preparation.control_edges
+    _append_graph_files(spark, feeds, out_dir, GROUP_CODES, edges, keep_digits, share_seed)
     return _read_back(spark, out_dir, TYPED_EDGE, "code")
 
 

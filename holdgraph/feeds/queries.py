@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdgraph.feeds import end_to_end, jobs, loading, matching, quality
 from holdgraph.plans.stages import scratch_path
-from holdgraph.sources.archive import restore_feed, restore_graph_file
+from holdgraph.sources.archive import restore_feeds, restore_graph_files
 from holdgraph.sources.registry import Registry
 
 _FEEDS = ("enterprise_feed", "investment_feed")
@@ -16,41 +16,36 @@ def _landed_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def prepare_holder_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertex and weighted edge lines that the feeds give for the holder search."""
-    feeds = [restore_feed(Registry(spark, data_dir), feed) for feed in _FEEDS]
+    feeds = restore_feeds(Registry(spark, data_dir), *_FEEDS)
     return jobs.prepare_holder_graph(spark, *feeds, scratch_path(spark, "holder-graph"))
 
 
 def prepare_group_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertex and typed edge lines that the feeds give for the group search."""
-    feeds = [restore_feed(Registry(spark, data_dir), feed) for feed in _FEEDS]
+    feeds = restore_feeds(Registry(spark, data_dir), *_FEEDS)
     return jobs.prepare_group_graph(spark, *feeds, scratch_path(spark, "group-graph"))
 
 
 def append_legal_rep_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group edge file after a legal-representative edge was added for each register line."""
     registry = Registry(spark, data_dir)
-    return jobs.append_legal_rep_edges(
-        spark,
-        restore_feed(registry, "enterprise_feed"),
-        restore_graph_file(registry, "group_edges").path,
-        scratch_path(spark, "quarantine"),
-    )
+    [feed] = restore_feeds(registry, "enterprise_feed")
+    [edges] = restore_graph_files(registry, "group_edges")
+    return jobs.append_legal_rep_edges(spark, feed, edges.path, scratch_path(spark, "quarantine"))
 
 
 def feeds_to_ultimate_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ultimate holder of every registered company, straight from the feeds."""
     registry = Registry(spark, data_dir)
-    return end_to_end.holders_from_feeds(
-        spark,
-        restore_feed(registry, "enterprise_feed"),
-        restore_feed(registry, "investment_feed", in_order=True),
-        scratch_path(spark, "feed-holders"),
-    )
+    [enterprises] = restore_feeds(registry, "enterprise_feed")
+    [investments] = restore_feeds(registry, "investment_feed", in_order=True)
+    out_dir = scratch_path(spark, "feed-holders")
+    return end_to_end.holders_from_feeds(spark, enterprises, investments, out_dir)
 
 
 def feeds_to_control_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of companies and investors joined by control, straight from the feed."""
-    feed = restore_feed(Registry(spark, data_dir), "investment_feed", in_order=True)
+    [feed] = restore_feeds(Registry(spark, data_dir), "investment_feed", in_order=True)
     return end_to_end.control_groups_from_feed(spark, feed, scratch_path(spark, "feed-groups"))
 
 

@@ -26,6 +26,9 @@ from holdgraph.ownership.stakes import stakes
 from holdgraph.plans.skew import skew_join
 from holdgraph.plans.stages import materialize, read_together, stage
 
+# The timelines are shuffled once for all the leaps of a saved step.
+_LEAPS_PER_STEP = 4
+
 
 def best_holder_periods(holdings: DataFrame, changes: DataFrame, listed: DataFrame) -> DataFrame:
     """(id, start, end, up, weight): each company's best holder over all time, null if none."""
@@ -78,30 +81,32 @@ def holders_as_of(
         F.col("company_id").alias("marker"),
         F.lit(0).alias("hops"),
         F.lit(1.0).alias("cum_share"),
+        F.lit(None).cast("string").alias("status"),
     )
     leap, status = F.col("value"), F.col("status")
     outcome = (
-        F.when(leap.isNull() & (F.col("hops") == 0), NONE)
+        F.when(status.isNotNull(), status)
+        .when(leap.isNull() & (F.col("hops") == 0), NONE)
         .when(leap.isNull(), OK)
         .when(leap["is_trap"] | (leap["to"] == F.col("marker")), CYCLE)
     )
+    after_leap = {
+        "status": outcome,
+        "id": F.coalesce(leap["to"], "id"),
+        "hops": F.col("hops") + F.zeroifnull(leap["hops"]),
+        "cum_share": F.col("cum_share") * F.coalesce(leap["share"], F.lit(1.0)),
+    }
     steps = []
     for n_leaps in count(1):
+        climbing = leaps.look_up(climbing).withColumns(after_leap).drop("value")
         # Brent's cycle test: the marker moves up after 1, 2, 4, ... leaps and waits to be met.
-        marker = leap["to"] if n_leaps.bit_count() == 1 else F.col("marker")
-        moved = leaps.look_up(climbing).withColumns(
-            {
-                "status": outcome,
-                "id": F.coalesce(leap["to"], "id"),
-                "marker": marker,
-                "hops": F.col("hops") + F.zeroifnull(leap["hops"]),
-                "cum_share": F.col("cum_share") * F.coalesce(leap["share"], F.lit(1.0)),
-            }
-        )
-        steps.append(stage(moved.drop("value"), open=F.count_if(status.isNull())))
-        if not steps[-1]["open"]:
-            break
-        climbing = steps[-1].rows.where(status.isNull())
+        if n_leaps.bit_count() == 1:
+            climbing = climbing.withColumn("marker", F.col("id"))
+        if n_leaps % _LEAPS_PER_STEP == 0:
+            steps.append(stage(climbing, open=F.count_if(status.isNull())))
+            if not steps[-1]["open"]:
+                break
+            climbing = steps[-1].rows.where(status.isNull())
 
     answered = read_together(steps).where(status.isNotNull())
     return answered.select(

@@ -65,15 +65,17 @@ def merge_holdings(
 ) -> DataFrame:
     """Merge filings into the stored holdings in batches by arrival, and return the holdings.
 
-    Each pair keeps its latest filing, so late, repeated and replayed filings do no harm.
+    Each pair keeps its latest filing, so late and repeated filings do no harm. A batch that was
+    merged before is recognised by its content and skipped.
     """
     store = Store(holdings.sparkSession, out_dir)
     open_holdings(store, holdings)
     for batch in batches_by_time(changes, "received_at", max_commits):
-        stored = store.read(HOLDINGS, matching=usable_changes(batch).select(PAIR))
-        store.commit(
-            "filings", {HOLDINGS: apply_changes(stored, batch), QUARANTINE: unusable_changes(batch)}
-        )
+        name = fingerprint(store.spark, batch)
+        if not store.has(name):
+            stored = store.read(HOLDINGS, matching=usable_changes(batch).select(PAIR))
+            merged = apply_changes(stored, batch)
+            store.commit(name, {HOLDINGS: merged, QUARANTINE: unusable_changes(batch)})
     return existing(store.read(HOLDINGS)).select(
         *PAIR,
         "share",
@@ -157,5 +159,6 @@ def refresh_holders(
             intact = marked.where(~F.col("is_stale"))
             fresh = materialize(_climb(links.join(intact, "company_id", "left_anti"), intact))
             handovers = _handovers(stale, fresh).withColumn("refresh", F.lit(refresh))
-            store.commit(refresh, {HOLDERS: difference(HOLDERS, stale, fresh), HANDOVERS: handovers})
+            updates = difference(HOLDERS, stale, fresh)
+            store.commit(refresh, {HOLDERS: updates, HANDOVERS: handovers})
     return store.read(HANDOVERS).where(F.col("refresh") == refresh).drop("refresh")

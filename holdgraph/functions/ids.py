@@ -7,6 +7,9 @@ from holdgraph.codes import PERSON_INVESTOR_TYPES
 
 ID_DIGITS = 18
 
+# A printable ASCII character has a code of two digits or more, so this many fill an id.
+_PRINTABLE_PER_ID = ID_DIGITS // 2
+
 
 def is_person_investor(investor_type: Column) -> Column:
     """Whether an investor type code stands for a natural person."""
@@ -23,6 +26,16 @@ def legal_rep_key(company_key: Column) -> Column:
     return F.concat(company_key, F.lit("1"))
 
 
+def _printable_ending_codes(key: Column) -> Column:
+    """The codes that fill the id of a key with a printable ASCII ending, or null for any other.
+
+    Nearly every key is of this kind, and needs neither an array nor an interpreted lambda.
+    """
+    ending = F.substring(key.cast("binary"), -_PRINTABLE_PER_ID, _PRINTABLE_PER_ID).cast("string")
+    codes = (F.ascii(F.substring(ending, at + 1, 1)) for at in range(_PRINTABLE_PER_ID))
+    return F.when(ending.rlike(f"[ -~]{{{_PRINTABLE_PER_ID}}}"), F.concat(*codes))
+
+
 def id_text(key: Column, keep_digits: bool = False) -> Column:
     """Encode a key as exactly 18 digits.
 
@@ -47,6 +60,8 @@ def id_text(key: Column, keep_digits: bool = False) -> Column:
     # Each character gives at least one digit, so none before the last 18 can reach the id.
     characters = F.split(F.right(key, F.lit(ID_DIGITS)), "")
     encoded = F.array_join(F.transform(characters, digits), "")
+    if not keep_digits:
+        encoded = F.coalesce(_printable_ending_codes(key), encoded)
     return F.substring(F.concat(F.lit("1" * ID_DIGITS), encoded), -ID_DIGITS, ID_DIGITS)
 
 

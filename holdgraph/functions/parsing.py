@@ -29,9 +29,14 @@ def iso_date(text: Column) -> Column:
 
 
 def split_fields(line: Column, separator: str) -> Column:
-    """The fields of a line as an array, empty ones included.
+    """The fields of a line as an array, empty ones included."""
+    return F.split(line, separator, -1)
 
-    The one-element explode makes Spark split each line once. As a plain projection the split
-    would be copied into every filter that looks at a field.
+
+def computed_once(**columns: Column) -> Column:
+    """Named columns for a ``select`` that Spark computes once per row.
+
+    A plain projection would be copied into every filter that looks at one of them. A generator
+    of one row is a border that filters are not pushed through.
     """
-    return F.explode(F.array(F.split(line, separator, -1)))
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))

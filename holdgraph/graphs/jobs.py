@@ -1,14 +1,23 @@
 """Jobs that turn graph text files and vertex lists into stored, typed graphs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdgraph.codes import GROUP_CODES, INVESTMENT_RELATIONS
 from holdgraph.graphs.profile import unify_vertices
 from holdgraph.operators.graph import PropertyGraph, typed_edges, vertex_types
+from holdgraph.plans.concurrency import concurrently
 from holdgraph.plans.stages import JobFolder, union_all
 from holdgraph.sources.folders import Folder
-from holdgraph.sources.graph_files import LAYOUTS, TYPED_EDGE, GraphFiles, Layout, screen_graph_lines
+from holdgraph.sources.graph_files import (
+    LAYOUTS,
+    TYPED_EDGE,
+    GraphFiles,
+    Layout,
+    screen_graph_lines,
+)
 from holdgraph.sources.screening import accepted, rejected, require_clean, screen
 from holdgraph.sources.text import TextSource
 
@@ -48,8 +57,8 @@ def validate_graph_files(lines: DataFrame, out_dir: str, strict: bool = False) -
     if strict:
         require_clean(faults)
     job = JobFolder(lines.sparkSession, out_dir, lines)
-    for name, screened in files.items():
-        job.table(name, accepted(screened).select(*LAYOUTS[name]))
+    tables = {name: accepted(screened).select(*LAYOUTS[name]) for name, screened in files.items()}
+    concurrently(job.spark, *(partial(job.table, name, rows) for name, rows in tables.items()))
     return job.table("quarantine", faults)
 
 

@@ -8,20 +8,15 @@ from holdgraph.functions.shares import is_finite_positive
 from holdgraph.graphs import jobs, profile
 from holdgraph.operators.graph import PropertyGraph, elements, vertex_types
 from holdgraph.plans.stages import scratch_path
-from holdgraph.sources.archive import graph_file_lines, restore_graph_file
+from holdgraph.sources.archive import graph_file_lines, restore_graph_files
 from holdgraph.sources.graph_files import TYPED_EDGE, well_formed
 from holdgraph.sources.registry import Registry
 
 
 def graph_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices and edges of the group graph's text files, saved and loaded again."""
-    registry = Registry(spark, data_dir)
-    graph = jobs.load_graph(
-        spark,
-        restore_graph_file(registry, "group_vertices"),
-        restore_graph_file(registry, "group_edges"),
-        scratch_path(spark, "snapshot"),
-    )
+    files = restore_graph_files(Registry(spark, data_dir), "group_vertices", "group_edges")
+    graph = jobs.load_graph(spark, *files, scratch_path(spark, "snapshot"))
     return elements(graph.vertices, graph.edges, "code")
 
 

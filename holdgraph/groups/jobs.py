@@ -8,6 +8,7 @@ from holdgraph.codes import SPREADING_RELATIONS
 from holdgraph.groups.components import relation_components
 from holdgraph.groups.rules import MembershipRules
 from holdgraph.groups.search import Groups
+from holdgraph.plans.concurrency import concurrently
 from holdgraph.plans.stages import JobFolder, fingerprint, materialize
 from holdgraph.sources.graph_files import TYPED_EDGE, GraphFiles
 from holdgraph.sources.store import Store, Table, difference
@@ -38,13 +39,16 @@ def find_group_members(
     spreading = sorted(spreading)
     run = fingerprint(spark, *files.sources, spreading)
     job = JobFolder(spark, f"{out_dir}/runs/{run}")
-    job.table("quarantine", files.quarantine())
 
     def search() -> DataFrame:
         groups = Groups(materialize(files.edges), files.targets.toDF("parent_id"), spreading)
         return groups.membership_lines(files.vertices)
 
-    members = job.result("members", search)
+    members, _ = concurrently(
+        spark,
+        lambda: job.result("members", search),
+        lambda: job.table("quarantine", files.quarantine()),
+    )
     append_lines(members, f"{out_dir}/result", run)
     return members
 

@@ -7,7 +7,7 @@ from holdgraph.groups import components, jobs, people, search
 from holdgraph.groups.rules import MembershipRules
 from holdgraph.operators.graph import PropertyGraph, with_type
 from holdgraph.plans.stages import materialize, scratch_path
-from holdgraph.sources.archive import restore_graph_file
+from holdgraph.sources.archive import restore_graph_files
 from holdgraph.sources.registry import Registry
 
 
@@ -26,13 +26,8 @@ def _components(registry: Registry) -> DataFrame:
 def group_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of the groups in the target file, from the graph text files."""
     registry = Registry(spark, data_dir)
-    return jobs.find_group_members(
-        spark,
-        restore_graph_file(registry, "group_vertices"),
-        restore_graph_file(registry, "group_edges"),
-        restore_graph_file(registry, "group_targets"),
-        scratch_path(spark, "group-search"),
-    )
+    files = restore_graph_files(registry, "group_vertices", "group_edges", "group_targets")
+    return jobs.find_group_members(spark, *files, scratch_path(spark, "group-search"))
 
 
 def parent_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from holdgraph.groups.people import residents
 from holdgraph.groups.search import watched
 from holdgraph.operators.graph import among, attach, of_type, reverse, typed_edges, without_loops
 from holdgraph.operators.traversal import first_path, search
+from holdgraph.plans.concurrency import concurrently
 from holdgraph.plans.skew import skew_join
 from holdgraph.plans.stages import materialize, union_all
 
@@ -44,7 +45,6 @@ class MembershipRules:
     def __init__(self, relations: DataFrame, parents: DataFrame):
         self._relations = relations
         self._parents = watched(parents)
-        self._control = typed_edges(relations, [CONTROL])
 
     @cached_property
     def cores(self) -> DataFrame:
@@ -76,12 +76,15 @@ class MembershipRules:
 
     def key_people(self, listed: DataFrame) -> DataFrame:
         """(parent_id, person_id, role): the core's officers and the persons above the parent."""
-        above = search(self._parents, reverse(self._control))
+        upwards = reverse(self._control)
+        above, officers = concurrently(
+            listed.sparkSession, lambda: search(self._parents, upwards), lambda: self._officers
+        )
         # One more step from everything above also finds a parent that is on a control ring.
         holders = skew_join(above.withColumnRenamed("id", "dst"), self._control, "dst")
         controllers = of_type(holders, listed, GROUP_CODES.person, "src")
         return materialize(
-            self._officers.select("parent_id", "person_id", "rel")
+            officers.select("parent_id", "person_id", "rel")
             .union(controllers.select("parent_id", "src", "rel"))
             .groupBy("parent_id", "person_id")
             .agg(F.min("rel").alias("rel"))
@@ -158,6 +161,10 @@ class MembershipRules:
     def _ties(self, *relations: int) -> DataFrame:
         return typed_edges(self._relations, relations).toDF("person_id", "company_id", "rel")
 
+    @cached_property
+    def _control(self) -> DataFrame:
+        return materialize(typed_edges(self._relations, [CONTROL]))
+
     @cached_property
     def _officers(self) -> DataFrame:
         return (

@@ -18,9 +18,10 @@ from holdgraph.operators.graph import (
     among,
     attach,
     both_ways,
+    degrees,
+    links,
     typed_edges,
     with_type,
-    without_loops,
 )
 from holdgraph.operators.traversal import Trail, first_path, search
 from holdgraph.plans.skew import skew_join
@@ -133,7 +134,7 @@ class Groups:
 def member_distances(relations: DataFrame, parents: DataFrame) -> DataFrame:
     """(parent_id, id, hops, via): how many steps a label needs to an id, and its last stop."""
     ring = first_ring(relations, parents).where(F.col("id") != F.col("parent_id"))
-    edges = without_loops(typed_edges(relations, SPREADING_RELATIONS))
+    edges = materialize(links(typed_edges(relations, SPREADING_RELATIONS)))
     last_stop = Trail(start=F.col("parent_id"), extend=F.col("src"))
     return (
         search(ring, edges, last_stop, undirected=True)
@@ -145,8 +146,11 @@ def member_distances(relations: DataFrame, parents: DataFrame) -> DataFrame:
 def link_paths(relations: DataFrame, parents: DataFrame) -> DataFrame:
     """(parent_a, parent_b, hops, path): a shortest chain of spreading ties between two parents."""
     starts = watched(parents)
-    edges = typed_edges(relations, SPREADING_RELATIONS)
-    routes = search(starts, edges, first_path(), undirected=True)
+    pairs = materialize(links(typed_edges(relations, SPREADING_RELATIONS)))
+    # Most ids have a single link, and no path between two others leads through those.
+    dead_ends = degrees(pairs).where(F.col("degree") == 1).join(starts, "id", "left_anti")
+    passable = attach(attach(pairs, dead_ends, "src", "left_anti"), dead_ends, "dst", "left_anti")
+    routes = search(starts, materialize(passable), first_path(), undirected=True)
     return among(routes.where(F.col("parent_id") < F.col("id")), starts, "id").select(
         F.col("parent_id").alias("parent_a"),
         F.col("id").alias("parent_b"),

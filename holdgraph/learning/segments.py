@@ -1,5 +1,7 @@
 """Clustering holders by investment style."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from holdgraph.functions.shares import MAJORITY
 from holdgraph.learning.training import in_fixed_order
 from holdgraph.ownership.stakes import outside_stakes
+from holdgraph.plans.concurrency import concurrently
 from holdgraph.plans.stages import materialize, write_table
 
 MEASURES = ["n_companies", "mean_share", "max_share", "majority_rate"]
@@ -58,7 +61,8 @@ def segment_investors(
     else:
         examples = points.withColumn("features", array_to_vector(F.col("point"))).cache()
         k_means = KMeans(k=n_segments, weightCol="count", predictionCol="segment", tol=0.01)
-        models = [k_means.setSeed(seed).fit(examples) for seed in range(attempts)]
+        fits = (partial(k_means.fit, examples, {k_means.seed: seed}) for seed in range(attempts))
+        models = concurrently(holdings.sparkSession, *fits)
         examples.unpersist()
         tightest = min(models, key=lambda model: model.summary.trainingCost)
         segmented = tightest.transform(styles.withColumn("features", array_to_vector(point)))

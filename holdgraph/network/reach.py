@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdgraph.operators.graph import among, reverse, without_loops
+from holdgraph.operators.graph import among, links, reverse, without_loops
 from holdgraph.operators.messages import gather_messages, pass_messages
 from holdgraph.operators.traversal import Trail, search
 from holdgraph.plans.stages import materialize
@@ -46,5 +46,5 @@ def downstream_reach(investments: DataFrame, sketch_bits: int = 12) -> DataFrame
 def nearest_marked(edges: DataFrame, marked: DataFrame) -> DataFrame:
     """(id, hops, nearest): the closest of the ``marked`` ids, the smallest among equals."""
     origin = Trail(start=F.col("id"), extend=F.col("trail"))
-    reached = search(marked.select("id"), edges, origin, undirected=True)
+    reached = search(marked.select("id"), materialize(links(edges)), origin, undirected=True)
     return reached.withColumnRenamed("trail", "nearest")

@@ -30,7 +30,10 @@ def rename_ids(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
 
 
 def _choices(edges: DataFrame, seed: int) -> DataFrame:
-    """(id, into): the best-ranked id that any one task can connect each id to."""
+    """(id, into, disputed): the best-ranked id that any one task can connect each id to.
+
+    An id is ``disputed`` if two tasks connect it to different ones.
+    """
 
     def rank(column: str) -> Column:
         return F.xxhash64(column, F.lit(seed))
@@ -40,7 +43,10 @@ def _choices(edges: DataFrame, seed: int) -> DataFrame:
         edges.select("src", "dst", rank("src").alias("src_rank"), rank("dst").alias("dst_rank"))
         .mapInArrow(best_connected, f"id {id_type}, into {id_type}")
         .groupBy("id")
-        .agg(F.min_by("into", rank("into")).alias("into"))
+        .agg(
+            F.min_by("into", rank("into")).alias("into"),
+            (F.min("into") != F.max("into")).alias("disputed"),
+        )
     )
 
 
@@ -55,7 +61,11 @@ def connected_components(
     remaining = without_loops(edges.select("src", "dst"))
     passes: list[DataFrame] = []
     while True:
-        choices = merges = save(_choices(remaining, seed=len(passes))).rows
+        chosen = save(_choices(remaining, seed=len(passes)), disputed=F.count_if("disputed"))
+        choices = merges = chosen.rows.drop("disputed")
+        if not chosen["disputed"]:
+            passes.append(merges)
+            break
         for _ in range(_FOLLOWED_CHOICES):
             merges = rename_ids(merges, choices, "into")
         passes.append(save(merges).rows)

@@ -3,14 +3,19 @@
 A text is cut into pieces. Two edits spoil at most two of them, so all the others appear in the
 partner, shifted by what the edits inserted or deleted. Joining on all the intact pieces at once
 keeps a common ending such as 'co., ltd.' from matching everything with everything.
+
+Where many texts agree even in those, they are not paired up either. Both edits then lie in the
+two spoilt pieces, so these are cut and joined in the same way, until no crowd is left.
 """
 
+from collections.abc import Iterator
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdgraph.plans.skew import skew_join
+from holdgraph.plans.stages import materialize, stage, union_all
 
 MAX_EDITS = 2
 
@@ -21,52 +26,73 @@ _GROWTHS = [
     for second in range(-MAX_EDITS, MAX_EDITS + 1)
     if abs(first) + abs(second) <= MAX_EDITS
 ]
+_PIECES = 6
+
+
+def _each_of(pairs: list[tuple[int, int]]) -> Column:
+    return F.expr(f"explode(array({', '.join(f'array{pair}' for pair in pairs)}))")
 
 
-def _signatures(texts: DataFrame, pieces: int, growths: list[tuple[int, int]]) -> DataFrame:
-    """(text_hash, signature): what is left of a text without each choice of two pieces."""
-    variants = texts.select(
-        "text",
-        F.xxhash64("text").alias("text_hash"),
-        F.length("text").alias("length"),
-        F.explode(F.lit([list(growth) for growth in growths])).alias("growth"),
-    ).withColumn("spoilt", F.explode(F.lit([list(two) for two in combinations(range(pieces), 2)])))
-    first, second = F.col("spoilt")[0], F.col("spoilt")[1]
-    shift = F.col("growth")[0]
-    total_shift = shift + F.col("growth")[1]
-    original_length = F.col("length") - total_shift
-
-    def intact(from_piece: Column, to_piece: Column, shifted_by: Column) -> Column:
-        start, end = ((original_length * at / pieces).cast("int") for at in (from_piece, to_piece))
-        return F.substr("text", start + shifted_by + 1, end - start)
-
-    signature = F.xxhash64(
-        original_length,
-        first,
-        second,
-        intact(F.lit(0), first, F.lit(0)),
-        intact(first + 1, second, shift),
-        intact(second + 1, F.lit(pieces), total_shift),
+def _signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
+    """Cut each choice of two pieces out of (origin, signature, text) rows.
+
+    The intact pieces go into the ``signature``, and the two others become the new ``text``.
+    """
+    variants = texts.withColumn("growth", _each_of(growths)).withColumn(
+        "length", F.length("text") - F.col("growth")[0] - F.col("growth")[1]
     )
-    return variants.select("text_hash", signature.alias("signature"))
+    variants = variants.withColumn("spoilt", _each_of(list(combinations(range(_PIECES), 2))))
+    # The borders of the two pieces in this text, as the number of characters before each.
+    borders = variants.selectExpr(
+        "*",
+        f"int(length * spoilt[0] / {_PIECES}) AS a",
+        f"int(length * (spoilt[0] + 1) / {_PIECES}) + growth[0] AS b",
+        f"int(length * spoilt[1] / {_PIECES}) + growth[0] AS c",
+        f"int(length * (spoilt[1] + 1) / {_PIECES}) + growth[0] + growth[1] AS d",
+    )
+    intact = "left(text, a), substr(text, b + 1, c - b), substr(text, d + 1)"
+    return borders.where("length >= 0 AND a <= b AND c <= d").selectExpr(
+        "origin",
+        f"xxhash64(signature, length, spoilt, {intact}) AS signature",
+        "substr(text, a + 1, b - a) || substr(text, c + 1, d - c) AS text",
+    )
+
 
+def _candidates(probes: DataFrame, known: DataFrame, crowd: int) -> Iterator[DataFrame]:
+    """Yield (probe_origin, known_origin) pairs, for each level of cutting."""
+    while True:
+        probes, known = _signatures(probes, _GROWTHS), _signatures(known, [(0, 0)])
+        # What is left of a text cannot be narrowed down further once two edits can replace it.
+        sizes = known.where(F.length("text") > MAX_EDITS).groupBy("signature").count()
+        crowded = stage(sizes.where(F.col("count") > crowd))
+        sparse = skew_join(known, crowded.rows, "signature", "left_anti")
+        # Spark would size the signatures by the texts they come from, and might broadcast them.
+        yield skew_join(
+            probes.selectExpr("signature", "origin AS probe_origin"),
+            sparse.selectExpr("signature", "origin AS known_origin").hint("merge"),
+            "signature",
+        ).drop("signature")
+        if not crowded.count:
+            return
+        probes = materialize(skew_join(probes, crowded.rows, "signature", "left_semi").distinct())
+        probed = probes.select("signature").distinct()
+        known = materialize(skew_join(known, probed, "signature", "left_semi"))
 
-def near_texts(probes: DataFrame, known: DataFrame, pieces: int = 6) -> DataFrame:
+
+def near_texts(probes: DataFrame, known: DataFrame, crowd: int = 200) -> DataFrame:
     """(probe, known, distance) for every pair within two edits of Unicode code points.
 
-    Both tables have one column of distinct texts; ``probes`` should be the smaller. More
-    ``pieces`` cost more signatures per text and give fewer false candidates.
+    Both tables have one column of distinct texts; ``probes`` should be the smaller. ``crowd``
+    is the number of alike texts above which cutting again is cheaper than comparing; it does
+    not change the result.
     """
-    probes, known = probes.toDF("text"), known.toDF("text")
-    # Spark would size the signatures by the texts they come from, and might broadcast them.
-    candidates = skew_join(
-        _signatures(probes, pieces, _GROWTHS).toDF("probe_hash", "signature"),
-        _signatures(known, pieces, [(0, 0)]).toDF("known_hash", "signature").hint("merge"),
-        "signature",
-    )
-    pairs = candidates.select("probe_hash", "known_hash").distinct()
-    for side, texts in {"probe": probes, "known": known}.items():
-        by_hash = texts.select(F.xxhash64("text").alias(f"{side}_hash"), F.col("text").alias(side))
-        pairs = skew_join(pairs, by_hash, f"{side}_hash")
+    sides = {
+        side: texts.toDF("text").selectExpr("xxhash64(text) AS origin", "0L AS signature", "text")
+        for side, texts in {"probe": probes, "known": known}.items()
+    }
+    pairs = union_all(_candidates(*sides.values(), crowd)).distinct()
+    for side, texts in sides.items():
+        spelt = texts.selectExpr(f"origin AS {side}_origin", f"text AS {side}")
+        pairs = skew_join(pairs, spelt, f"{side}_origin")
     distance = F.levenshtein("probe", "known", MAX_EDITS).alias("distance")
     return pairs.select("probe", "known", distance).where(F.col("distance") >= 0)

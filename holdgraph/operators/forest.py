@@ -1,12 +1,10 @@
 """Climbing a graph in which every id has at most one link upwards.
 
-Everything here rests on pointer doubling: the table of jumps over 2^k links, joined to itself,
-gives the jumps over 2^(k+1). A chain of any depth thus takes a logarithmic number of joins, and
-no query ever lists all pairs of an id and its ancestors.
+The climb rests on pointer jumping: four jumps over 4^k links make a jump over 4^(k+1). A chain
+of any depth thus takes a logarithmic number of steps, and each step shuffles the table of known
+jumps once for all its lookups.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +12,8 @@ from holdgraph.operators.graph import among, attach
 from holdgraph.plans.skew import skew_join
 from holdgraph.plans.stages import SaveStep, Stage, read_together, stage
 
+JUMPS_PER_STEP = 4
+
 
 class Forest:
     """The climbs along ``links`` (id, up, weight), which may end at a top or run into a cycle.
@@ -22,186 +22,64 @@ class Forest:
     the product and the smallest of the weights on the way. ``trapped`` has the other ids.
     """
 
+    _saved_columns = ("id", "up", "hops", "product", "weakest", "ended")
+
     def __init__(self, links: DataFrame, save: SaveStep = stage):
         self._save = save
-        single = links.select(
-            "id",
-            "up",
-            F.lit(1).cast("bigint").alias("hops"),
-            F.col("weight").alias("product"),
-            F.col("weight").alias("weakest"),
-            F.lit(False).alias("ended"),
+        single = links.selectExpr(
+            "id", "up", "1L AS hops", "weight AS product", "weight AS weakest", "false AS ended"
         )
-        self._levels = [save(single)]
-        self.links = self._levels[0].rows.select("id", "up", F.col("product").alias("weight"))
-
-        # A chain has an id at every depth, so once a doubling ends no climb, none ever will.
-        level = self._double()
-        while 0 < level["ended"] < level.count:
-            level = self._double()
-        self._depth_bits = len(self._levels) - (1 if level["ended"] else 2)
-        self.trapped = level.rows.where(~F.col("ended")).select("id")
-        ended = read_together(self._levels[1:]).where("ended")
-        self.tops = ended.select(
-            "id", F.col("up").alias("top"), F.col("hops").cast("int"), "product", "weakest"
+        self._steps = [save(single)]
+        self.links = self._steps[0].rows.select("id", "up", F.col("product").alias("weight"))
+
+        # A chain has an id at every depth. So unless a climb ended at the greatest depth that a
+        # step can settle, there is no deeper one, and whatever is still climbing is trapped.
+        step = self._step()
+        while step["deepest"] == self._span - 1 and step["ended"] < step.count:
+            step = self._step()
+        self.trapped = step.rows.where("NOT ended").select("id")
+        self.tops = (
+            read_together(self._steps[1:])
+            .where("ended")
+            .selectExpr("id", "up AS top", "int(hops) AS hops", "product", "weakest")
         )
 
-    def _double(self) -> Stage:
-        latest = self._levels[-1].rows
-        is_latest_jump = F.col("hops") == 2 ** (len(self._levels) - 1)
-        known = read_together(self._levels).where(F.col("ended") | is_latest_jump)
-        onward = {f"then_{column}": column for column in known.drop("id").columns}
-        doubled = attach(latest.where(~F.col("ended")), known, "up", **onward).select(
-            "id",
-            F.coalesce("then_up", "up").alias("up"),
-            (F.col("hops") + F.coalesce("then_hops", F.lit(0))).alias("hops"),
-            (F.col("product") * F.coalesce("then_product", F.lit(1.0))).alias("product"),
-            F.least("weakest", "then_weakest").alias("weakest"),
-            F.coalesce("then_ended", F.lit(True)).alias("ended"),
-        )
-        self._levels.append(self._save(doubled, ended=F.count_if("ended")))
-        return self._levels[-1]
-
-    def _jumps(self, bit: int) -> DataFrame:
-        """(id, up, hops, product) over exactly 2^bit links, for the ids that have so many."""
-        while bit >= len(self._levels):
-            self._double()
-        return self._levels[bit].rows.where(~F.col("ended"))
-
-    def chains(self, starts: DataFrame) -> DataFrame:
-        """Every link above each distinct ``id``: (start, hop, up, weight, product, closes_cycle).
-
-        A chain that runs into a cycle ends with the first link back to an id it has visited.
-        """
-        visited = starts.select(
-            F.col("id").alias("start"), F.lit(0).alias("hop"), "id", F.lit(1.0).alias("product")
-        )
-        steps = []
-        for bit in count():
-            jumped = attach(visited, self._jumps(bit), "id", up="up", hops="hops", by="product")
-            further = F.struct(
-                (F.col("hop") + F.col("hops")).cast("int").alias("hop"),
-                F.col("up").alias("id"),
-                (F.col("product") * F.col("by")).alias("product"),
+    @property
+    def _span(self) -> int:
+        """How many links each climb that has not ended has behind it."""
+        return JUMPS_PER_STEP ** (len(self._steps) - 1)
+
+    def _step(self) -> Stage:
+        """Move every open climb on by whole jumps, or to the end of a climb that it meets."""
+        known = read_together(self._steps).where(f"ended OR hops = {self._span}")
+        onward = {f"then_{name}": name for name in ("up", "hops", "product", "weakest", "ended")}
+        rows = self._steps[-1].rows.where("NOT ended").withColumn("stops", F.array())
+        for _ in range(JUMPS_PER_STEP - 1):
+            rows = attach(rows, known, "up", **onward).selectExpr(
+                "id",
+                "coalesce(then_up, up) AS up",
+                "hops + coalesce(then_hops, 0) AS hops",
+                "product * coalesce(then_product, 1) AS product",
+                "least(weakest, then_weakest) AS weakest",
+                "coalesce(then_ended, true) AS ended",
+                "if(ended, stops, concat(stops, array(struct(up, hops, product)))) AS stops",
             )
-            doubled = jumped.select(
-                "start", F.inline(F.array(F.struct("hop", "id", "product"), further))
-            ).where(F.col("id").isNotNull())
-            lengths = doubled.groupBy("start").agg(F.count_distinct("id").alias("length"))
-            growing = F.col("length") == 2 ** (bit + 1)
-            measured = skew_join(doubled, lengths, "start").withColumn("growing", growing)
-            steps.append(stage(measured, growing=F.count_if("growing")))
-            if not steps[-1]["growing"]:
-                break
-            visited = steps[-1].rows.where("growing")
-
-        whole = read_together(steps).where(~F.col("growing") & (F.col("hop") < F.col("length")))
-        return skew_join(whole, self.links, "id").select(
-            "start",
-            (F.col("hop") + 1).alias("hop"),
-            "up",
-            "weight",
-            (F.col("product") * F.col("weight")).alias("product"),
-            (F.col("hop") + 1 == F.col("length")).alias("closes_cycle"),
-        )
+        measures = {"ended": F.count_if("ended"), "deepest": F.expr("max(if(ended, hops, 0))")}
+        self._steps.append(self._save(rows.select(*self._saved_columns), **measures))
+        return self._steps[-1]
 
     def cycles(self) -> DataFrame:
         """(id, cycle_id, cycle_length, hops_to_cycle) for each trapped id."""
-        trapped_links = among(self.links, self.trapped, "id")
-        members = _cycle_members(trapped_links)
+        landings = self._steps[-1].rows.where("NOT ended").select(F.col("up").alias("id"))
+        members = _cycle_members(among(self.links, landings.distinct(), "id"))
         lengths = members.groupBy("cycle_id").agg(F.count("*").cast("int").alias("cycle_length"))
-        tails = Forest(trapped_links.join(members, "id", "left_anti")).tops
+        tails = Forest(among(self.links, self.trapped, "id").join(members, "id", "left_anti")).tops
         entries = tails.select("id", "top", "hops").union(members.select("id", "id", F.lit(0)))
         located = attach(entries, members, "top", cycle_id="cycle_id")
         return skew_join(located, lengths, "cycle_id").select(
             "id", "cycle_id", "cycle_length", F.col("hops").alias("hops_to_cycle")
         )
 
-    def totals_below(self) -> DataFrame:
-        """(id, n_direct, n_below, levels, product_sum) over all that climbs through each id.
-
-        The totals over fewer than 2^k links, passed up by a jump of 2^k, extend them to 2^(k+1).
-        """
-        totals = (
-            self.links.join(self.trapped, "id", "left_anti")
-            .groupBy(F.col("up").alias("id"))
-            .agg(
-                F.count("*").alias("n_direct"),
-                F.count("*").alias("n_below"),
-                F.lit(1).alias("levels"),
-                F.sum("weight").alias("product_sum"),
-            )
-        )
-        for bit in range(1, self._depth_bits):
-            totals = stage(totals).rows
-            jumps = self._jumps(bit).join(self.trapped, "id", "left_anti")
-            passed_up = jumps.join(totals, "id", "left").select(
-                F.col("up").alias("id"),
-                F.lit(0).alias("n_direct"),
-                (F.zeroifnull("n_below") + 1).alias("n_below"),
-                (F.zeroifnull("levels") + F.col("hops")).cast("int").alias("levels"),
-                ((F.zeroifnull("product_sum") + 1) * F.col("product")).alias("product_sum"),
-            )
-            totals = (
-                totals.unionByName(passed_up)
-                .groupBy("id")
-                .agg(
-                    F.sum("n_direct").alias("n_direct"),
-                    F.sum("n_below").alias("n_below"),
-                    F.max("levels").alias("levels"),
-                    F.sum("product_sum").alias("product_sum"),
-                )
-            )
-        return totals
-
-    def meeting_points(self, pairs: DataFrame) -> DataFrame:
-        """Keep the (src, dst) rows under one top, and add where their climbs first meet.
-
-        The new columns are ``meeting``, ``src_hops`` and ``dst_hops``.
-        """
-        rows = attach(pairs, self.tops, "src", src_top="top", src_depth="hops")
-        rows = attach(rows, self.tops, "dst", dst_top="top", dst_depth="hops")
-        rows = rows.fillna(0, ["src_depth", "dst_depth"])
-        src_is_deeper = F.col("src_depth") > F.col("dst_depth")
-        rows = rows.where(F.coalesce("src_top", "src") == F.coalesce("dst_top", "dst")).select(
-            *pairs.columns,
-            "src_depth",
-            "dst_depth",
-            F.when(src_is_deeper, F.col("src")).otherwise(F.col("dst")).alias("one"),
-            F.when(src_is_deeper, F.col("dst")).otherwise(F.col("src")).alias("other"),
-            F.least("src_depth", "dst_depth").alias("depth"),
-        )
-
-        # Lift the deeper end to the depth of the other, by the bits of the difference.
-        gap = F.abs(F.col("src_depth") - F.col("dst_depth"))
-        for bit in range(self._depth_bits):
-            lifted = F.when(gap.bitwiseAND(2**bit) > 0, F.col("up")).otherwise(F.col("one"))
-            rows = attach(rows, self._jumps(bit), "one", up="up")
-            rows = rows.withColumn("one", lifted).drop("up")
-        rows = stage(rows).rows
-
-        # Lift both as far as they stay apart, which leaves them just below their meeting point.
-        apart = F.col("one_up") != F.col("other_up")
-        for bit in reversed(range(self._depth_bits)):
-            rows = attach(rows, self._jumps(bit), "one", one_up="up")
-            rows = attach(rows, self._jumps(bit), "other", other_up="up")
-            rows = rows.withColumns(
-                {
-                    "one": F.when(apart, F.col("one_up")).otherwise(F.col("one")),
-                    "other": F.when(apart, F.col("other_up")).otherwise(F.col("other")),
-                    "depth": F.col("depth") - F.when(apart, 2**bit).otherwise(0),
-                }
-            ).drop("one_up", "other_up")
-
-        met = F.col("one") == F.col("other")
-        depth = F.when(met, F.col("depth")).otherwise(F.col("depth") - 1)
-        return attach(rows, self.links, "one", up="up").select(
-            *pairs.columns,
-            F.when(met, F.col("one")).otherwise(F.col("up")).alias("meeting"),
-            (F.col("src_depth") - depth).alias("src_hops"),
-            (F.col("dst_depth") - depth).alias("dst_hops"),
-        )
-
 
 def _cycle_members(trapped_links: DataFrame) -> DataFrame:
     """(id, cycle_id) for the ids on a cycle, from links that all lead into one.

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdgraph.plans.skew import skew_join
+from holdgraph.plans.stages import write_tables
 from holdgraph.sources.folders import Folder
 
 
 def typed_edges(edges: DataFrame, relations: Iterable[int] | None = None) -> DataFrame:
     """The (src, dst, rel) rows without a null, of the given relations or of all."""
     usable = edges.select("src", "dst", "rel").where(
-        F.col("src").isNotNull() & F.col("dst").isNotNull() & F.col("rel").isNotNull()
+        "src IS NOT NULL AND dst IS NOT NULL AND rel IS NOT NULL"
     )
     return usable if relations is None else usable.where(F.col("rel").isin(list(relations)))
 
@@ -63,18 +64,20 @@ def vertex_types(listed: DataFrame) -> DataFrame:
     return listed.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("vtype").alias("vtype"))
 
 
-def attach(rows: DataFrame, by_id: DataFrame, on: str, how: str = "left", **names: str) -> DataFrame:
+def attach(
+    rows: DataFrame, by_id: DataFrame, on: str, how: str = "left", **names: str
+) -> DataFrame:
     """Look up column ``on`` in a table with one row per ``id``.
 
     Each keyword adds a column: ``src_type="vtype"`` brings ``vtype`` along as ``src_type``.
     """
-    wanted = (F.col(column).alias(name) for name, column in names.items())
-    return skew_join(rows, by_id.select(F.col("id").alias(on), *wanted), on, how)
+    wanted = (f"{column} AS {name}" for name, column in names.items())
+    return skew_join(rows, by_id.selectExpr(f"id AS {on}", *wanted), on, how)
 
 
 def among(rows: DataFrame, by_id: DataFrame, on: str) -> DataFrame:
     """The rows whose column ``on`` is in a table with one row per ``id``."""
-    return attach(rows, by_id, on, "left_semi").select(rows.columns)
+    return attach(rows, by_id, on, "left_semi").selectExpr(*rows.columns)
 
 
 def with_type(
@@ -115,9 +118,7 @@ class PropertyGraph:
     def save(self, path: str, **companions: DataFrame) -> None:
         """Write a snapshot, with any companion tables, to a new folder: whole or not at all."""
         tables = {"vertices": self.vertices, "edges": self.edges, **companions}
-        with Folder(self.edges.sparkSession, path).publishing() as draft:
-            for name, rows in tables.items():
-                rows.write.parquet((draft / name).path)
+        write_tables(Folder(self.edges.sparkSession, path), tables)
 
     def cache(self, partitions: int | None = None) -> "PropertyGraph":
         """Keep the graph in memory for repeated searches, optionally in ``partitions`` parts.

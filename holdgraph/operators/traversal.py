@@ -37,7 +37,8 @@ def search_levels(
 
     ``starts`` has distinct rows with an ``id``. Any other columns tell separate searches apart;
     without one, all starts form a single search. Each level has those columns, ``hops``, and
-    ``trail`` if one is carried. Only the newest level is joined to the edges.
+    ``trail`` if one is carried. Only the newest level is joined to the edges, which are read
+    once per level and should therefore be a stored table.
     """
     keys = starts.columns
     searches = starts.drop("id").columns
@@ -45,6 +46,8 @@ def search_levels(
     arcs = both_ways(arcs) if undirected else arcs
     first_trail = [trail.start.alias("trail")] if trail else []
     next_trail = [trail.merge(trail.extend).alias("trail")] if trail else []
+    arrival = [*searches, F.col("dst").alias("id")]
+    next_hops = (F.min("hops") + 1).alias("hops")
 
     level = stage(starts.select("*", F.lit(0).alias("hops"), *first_trail))
     seen: list[Stage] = []
@@ -54,8 +57,8 @@ def search_levels(
         seen = [*(seen[-1:] if undirected else seen), level]
         reached = (
             skew_join(level.rows.withColumnRenamed("id", "src"), arcs, "src")
-            .groupBy(*searches, F.col("dst").alias("id"))
-            .agg((F.min("hops") + 1).alias("hops"), *next_trail)
+            .groupBy(*arrival)
+            .agg(next_hops, *next_trail)
         )
         level = stage(reached.join(read_together(seen), keys, "left_anti"))
         if not level.count:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from holdgraph.codes import HOLDER_CODES, CodeBook
 from holdgraph.functions.shares import MAJORITY, is_finite_positive
+from holdgraph.operators.ancestry import Ancestry
 from holdgraph.operators.forest import Forest
 from holdgraph.operators.graph import of_type, with_type
 from holdgraph.ownership.stakes import outside_stakes
@@ -56,6 +57,13 @@ def holder_forest(
     return Forest(leading_links(enterprise_holdings(holdings, listed, codes)), save)
 
 
+def holder_ancestry(
+    holdings: DataFrame, listed: DataFrame, codes: CodeBook = HOLDER_CODES
+) -> Ancestry:
+    """Like :func:`holder_forest`, for reports that also look at the holders on the way."""
+    return Ancestry(leading_links(enterprise_holdings(holdings, listed, codes)))
+
+
 def _with_cycles(finished: DataFrame, forest: Forest) -> DataFrame:
     trapped = forest.trapped.select(F.col("id").alias("company_id"), F.lit(CYCLE).alias("status"))
     return finished.unionByName(trapped, allowMissingColumns=True)
@@ -88,7 +96,7 @@ def look_up_holders(wanted: DataFrame, holder_table: DataFrame) -> DataFrame:
     )
 
 
-def holder_chains(forest: Forest, wanted: DataFrame) -> DataFrame:
+def holder_chains(forest: Ancestry, wanted: DataFrame) -> DataFrame:
     """One row per step above each wanted ``company_id``, up to the top or back to a known id."""
     starts = wanted.select(F.col("company_id").alias("id")).dropna().distinct()
     names = {"start": "company_id", "up": "holder", "weight": "share", "product": "cum_share"}
@@ -111,12 +119,12 @@ def parent_companies(forest: Forest) -> DataFrame:
     )
 
 
-def subsidiary_rollup(forest: Forest) -> DataFrame:
+def subsidiary_rollup(forest: Ancestry) -> DataFrame:
     """What lies below every holder, be it a parent or an intermediate holding company."""
     return forest.totals_below().withColumnsRenamed({"id": "holder", "product_sum": "look_through"})
 
 
-def intra_group_investments(forest: Forest, holdings: DataFrame) -> DataFrame:
+def intra_group_investments(forest: Ancestry, holdings: DataFrame) -> DataFrame:
     """Stakes between companies of one group that are not a best holder's, with who joins them."""
     best_links = forest.links.select(F.col("up").alias("src"), F.col("id").alias("dst"))
     side_stakes = outside_stakes(holdings).join(best_links, ["src", "dst"], "left_anti")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdgraph.codes import HOLDER_CODES, CodeBook
 from holdgraph.ownership.holders import holder_forest, look_up_holders, ultimate_holders
+from holdgraph.plans.concurrency import concurrently
 from holdgraph.plans.stages import JobFolder
 from holdgraph.sources.graph_files import WEIGHTED_EDGE, GraphFiles
 from holdgraph.sources.text import TextSource
@@ -25,13 +26,17 @@ def find_ultimate_holders(
     """
     files = GraphFiles(spark, vertices, edges, WEIGHTED_EDGE, companies)
     job = JobFolder(spark, out_dir, *files.sources, codes)
-    job.table("quarantine", files.quarantine())
 
     def answers() -> DataFrame:
         forest = holder_forest(files.edges, files.vertices, codes, job.steps("climb"))
         return look_up_holders(files.targets.toDF("company_id"), ultimate_holders(forest))
 
-    return job.result("holders", answers)
+    holders, _ = concurrently(
+        spark,
+        lambda: job.result("holders", answers),
+        lambda: job.table("quarantine", files.quarantine()),
+    )
+    return holders
 
 
 def publish_ultimate_holders(holdings: DataFrame, listed: DataFrame, out_dir: str) -> DataFrame:

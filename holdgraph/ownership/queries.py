@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdgraph.operators.ancestry import Ancestry
 from holdgraph.operators.forest import Forest
 from holdgraph.ownership import beneficial, holders, jobs, joint_control, patterns, stakes
 from holdgraph.plans.stages import scratch_path
-from holdgraph.sources.archive import restore_graph_file
+from holdgraph.sources.archive import restore_graph_files
 from holdgraph.sources.registry import Registry
 
 
@@ -13,16 +14,15 @@ def _forest(registry: Registry) -> Forest:
     return holders.holder_forest(registry["holding_edges"], registry["holding_vertices"])
 
 
+def _ancestry(registry: Registry) -> Ancestry:
+    return holders.holder_ancestry(registry["holding_edges"], registry["holding_vertices"])
+
+
 def ultimate_holder_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ultimate holder of each company in the target file, from the graph text files."""
     registry = Registry(spark, data_dir)
-    return jobs.find_ultimate_holders(
-        spark,
-        restore_graph_file(registry, "holder_vertices"),
-        restore_graph_file(registry, "holder_edges"),
-        restore_graph_file(registry, "holder_targets"),
-        scratch_path(spark, "holder-search"),
-    )
+    files = restore_graph_files(registry, "holder_vertices", "holder_edges", "holder_targets")
+    return jobs.find_ultimate_holders(spark, *files, scratch_path(spark, "holder-search"))
 
 
 def ultimate_holders_all(
@@ -45,7 +45,7 @@ def best_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 def holder_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain of holders above each requested company, step by step."""
     registry = Registry(spark, data_dir)
-    return holders.holder_chains(_forest(registry), registry["holder_requests"])
+    return holders.holder_chains(_ancestry(registry), registry["holder_requests"])
 
 
 def holder_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +60,13 @@ def parent_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subsidiary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, depth and look-through share of everything below each holding company."""
-    return holders.subsidiary_rollup(_forest(Registry(spark, data_dir)))
+    return holders.subsidiary_rollup(_ancestry(Registry(spark, data_dir)))
 
 
 def intra_group_investments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side stakes inside a group, with the nearest holder above both companies."""
     registry = Registry(spark, data_dir)
-    return holders.intra_group_investments(_forest(registry), registry["holding_edges"])
+    return holders.intra_group_investments(_ancestry(registry), registry["holding_edges"])
 
 
 def final_controllers(spark: SparkSession, data_dir: str) -> DataFrame:

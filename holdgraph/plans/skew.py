@@ -20,5 +20,5 @@ def skew_join(
     Whether a side is broadcast instead is left to Spark, which decides by its size.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    opaque = {key: F.greatest(key, key) for key in keys}
+    opaque = {key: F.expr(f"greatest({key}, {key})") for key in keys}
     return left.withColumns(opaque).join(right.withColumns(opaque), keys, how).withColumns(opaque)

@@ -9,20 +9,28 @@ later run finds them and resumes.
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from holdgraph.plans.concurrency import concurrently
 from holdgraph.sources.folders import Folder
 from holdgraph.sources.text import TextFiles
 
+# Steps are mostly ids, which dictionaries do not shrink. Without them, the size on disk also
+# stays close to the size in memory, and that is the figure by which Spark decides to broadcast.
+_STEP_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _scratch_roots: dict[tuple[str, str | None], str] = {}
 
 
@@ -80,12 +88,13 @@ def scratch_scope() -> Iterator[None]:
 
 
 def _aggregates(measures: dict[str, Column]) -> list[Column]:
-    return [F.count("*").alias("count"), *(value.alias(name) for name, value in measures.items())]
+    return [F.expr("count(*) AS count"), *(value.alias(name) for name, value in measures.items())]
 
 
 def _write(rows: DataFrame, folder: Folder, measures: dict[str, Column]) -> dict[str, Any]:
     observation = Observation()
-    rows.observe(observation, *_aggregates(measures)).write.parquet(folder.path)
+    measured = rows.observe(observation, *_aggregates(measures))
+    measured.write.options(**_STEP_OPTIONS).parquet(folder.path)
     return observation.get
 
 
@@ -109,8 +118,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stage(rows).rows
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` for tables that do not depend on each other, side by side."""
+    return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
 def read_together(stages: Sequence[Stage]) -> DataFrame:
-    """The rows of stages with the same columns, as one scan however many they are."""
+    """The rows of stages that have the columns of the first, as one scan however many they are."""
     first = stages[0].rows
     return first.sparkSession.read.schema(first.schema).parquet(*(s.folder.path for s in stages))
 
@@ -123,6 +137,13 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return _read(folder, rows)
 
 
+def write_tables(folder: Folder, tables: Mapping[str, DataFrame]) -> None:
+    """Publish a new folder with a Parquet table for each name: all of them, or none."""
+    with folder.publishing() as draft:
+        writes = [partial(rows.write.parquet, (draft / name).path) for name, rows in tables.items()]
+        concurrently(folder.spark, *writes)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name."""
     return reduce(lambda first, second: first.unionByName(second), parts)
@@ -148,7 +169,8 @@ def fingerprint(spark: SparkSession, *inputs: Any) -> str:
             return tuple(source.agg(F.count("*"), F.sum(row.cast("decimal(38,0)"))).first())
         return source
 
-    return hashlib.sha256(repr([describe(source) for source in inputs]).encode()).hexdigest()[:16]
+    descriptions = concurrently(spark, *(partial(describe, source) for source in inputs))
+    return hashlib.sha256(repr(descriptions).encode()).hexdigest()[:16]
 
 
 class JobFolder:

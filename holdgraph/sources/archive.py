@@ -1,25 +1,35 @@
 """Restoring delivered text files, line for line, from the tables that archive them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdgraph.plans.concurrency import concurrently
 from holdgraph.plans.stages import scratch_path
 from holdgraph.sources.registry import Registry
 from holdgraph.sources.text import TextFiles, write_lines
 
 
+def _restore(spark: SparkSession, files: Mapping[str, DataFrame]) -> list[TextFiles]:
+    writes = [partial(write_lines, rows, scratch_path(spark, name)) for name, rows in files.items()]
+    return concurrently(spark, *writes)
+
+
 def graph_file_lines(registry: Registry, file_name: str) -> DataFrame:
     """The archived lines of one graph file."""
     return registry["graph_lines"].where(F.col("file_name") == file_name)
 
 
-def restore_graph_file(registry: Registry, file_name: str) -> TextFiles:
-    """One graph file as text in scratch storage."""
-    lines = graph_file_lines(registry, file_name)
-    return write_lines(lines, scratch_path(registry.spark, file_name))
+def restore_graph_files(registry: Registry, *file_names: str) -> list[TextFiles]:
+    """The named graph files as text in scratch storage."""
+    return _restore(registry.spark, {name: graph_file_lines(registry, name) for name in file_names})
 
 
-def restore_feed(registry: Registry, feed: str, in_order: bool = False) -> TextFiles:
-    """A feed as text in scratch storage; ``in_order`` pays for a sort to keep its line order."""
-    lines = registry[feed].orderBy("line_id") if in_order else registry[feed]
-    return write_lines(lines, scratch_path(registry.spark, feed))
+def restore_feeds(registry: Registry, *feeds: str, in_order: bool = False) -> list[TextFiles]:
+    """Feeds as text in scratch storage; ``in_order`` pays for a sort to keep their line order."""
+    tables = {feed: registry[feed] for feed in feeds}
+    if in_order:
+        tables = {feed: lines.orderBy("line_id") for feed, lines in tables.items()}
+    return _restore(registry.spark, tables)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdgraph.functions.ids import institution_key, is_person_investor
-from holdgraph.functions.parsing import iso_date, plain_decimal, split_fields
+from holdgraph.functions.parsing import computed_once, iso_date, plain_decimal, split_fields
 
 SEPARATOR = "\u0001"
 
@@ -34,9 +34,9 @@ INVESTMENT_FIELDS = {
 
 
 def _with_fields(lines: DataFrame, positions: Mapping[str, int]) -> DataFrame:
-    split = lines.select("*", split_fields(F.col("line"), SEPARATOR).alias("fields"))
-    fields = [F.get("fields", position).alias(name) for name, position in positions.items()]
-    return split.select(*lines.columns, F.size("fields").alias("n_fields"), *fields)
+    split = lines.select("*", computed_once(fields=split_fields(F.col("line"), SEPARATOR)))
+    fields = [f"get(fields, {position}) AS {name}" for name, position in positions.items()]
+    return split.selectExpr(*lines.columns, "size(fields) AS n_fields", *fields)
 
 
 def parse_enterprises(lines: DataFrame) -> DataFrame:

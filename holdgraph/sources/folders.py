@@ -25,7 +25,7 @@ class Folder:
 
     @cached_property
     def hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def file_system(self):

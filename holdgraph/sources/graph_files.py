@@ -6,7 +6,7 @@ from os import PathLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdgraph.functions.parsing import integer, scientific_decimal, split_fields
+from holdgraph.functions.parsing import computed_once, integer, scientific_decimal, split_fields
 from holdgraph.sources.screening import accepted, rejected_lines, require_clean, screen
 from holdgraph.sources.text import TextFiles, TextSource, as_text_files, read_lines
 
@@ -33,7 +33,7 @@ def _field(position: int, data_type: str) -> Column:
 
 
 def _any_null(names: list[str]) -> Column:
-    return F.array_contains(F.array(*(F.col(name).isNull() for name in names)), True)
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in names))
 
 
 def screen_graph_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -41,16 +41,15 @@ def screen_graph_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
     Lines are cut at every single space; fields after those of the layout are ignored.
     """
-    typed = lines.select("*", split_fields(F.col("line"), " ").alias("fields")).withColumns(
-        {name: _field(position, layout[name]) for position, name in enumerate(layout)}
-    )
+    split = lines.withColumn("fields", split_fields(F.col("line"), " "))
+    typed = {name: _field(position, layout[name]) for position, name in enumerate(layout)}
     return screen(
-        typed,
+        split.select(*lines.columns, computed_once(n_fields=F.size("fields"), **typed)),
         blank=F.col("line") == "",
-        too_few_fields=F.size("fields") < len(layout),
+        too_few_fields=F.col("n_fields") < len(layout),
         bad_id=_any_null([name for name in layout if layout[name] == "bigint"]),
         bad_value=_any_null(list(layout)),
-    ).drop("fields")
+    ).drop("n_fields")
 
 
 def well_formed(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -11,8 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from holdgraph.plans.skew import skew_join
+from holdgraph.plans.stages import write_tables
 from holdgraph.sources.folders import Folder
 
 DELETED = "is_deleted"
@@ -85,14 +87,15 @@ class Store:
     def _write(self, batch: str, changes: Mapping[Table, DataFrame], suffix: str = "") -> None:
         commits = self._commits()
         number = int(commits[-1].split("-")[1]) + 1 if commits else 0
-        with (self.folder / f"commit-{number:08d}-{batch}").publishing() as draft:
-            for table, rows in changes.items():
-                declared = self.spark.read.schema(table.schema).parquet().schema
-                columns = [F.col(field.name).cast(field.dataType) for field in declared]
-                if table.key:
-                    deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-                    columns += [deleted.alias(DELETED), F.lit(number).alias(_COMMIT)]
-                rows.select(columns).write.parquet((draft / f"{table.name}{suffix}").path)
+        tables = {}
+        for table, rows in changes.items():
+            declared = StructType.fromDDL(table.schema)
+            columns = [f"cast({field.name} AS {field.dataType.simpleString()})" for field in declared]
+            if table.key:
+                deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
+                columns += [deleted, f"{number} AS {_COMMIT}"]
+            tables[f"{table.name}{suffix}"] = rows.selectExpr(*columns)
+        write_tables(self.folder / f"commit-{number:08d}-{batch}", tables)
 
     def _commits(self) -> list[str]:
         return [name for name in self.folder.names() if name.startswith("commit-")]

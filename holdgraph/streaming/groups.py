@@ -13,11 +13,16 @@ from holdgraph.operators.graph import attach, typed_edges
 from holdgraph.plans.skew import skew_join
 from holdgraph.plans.stages import materialize
 from holdgraph.sources.store import Store, Table
-from holdgraph.streaming.runner import StreamJob, appending, committing
+from holdgraph.streaming.runner import StreamJob, committing
 
 # Every id that is not the smallest of its component, with that smallest id.
 MERGED = Table("merged", "id bigint, into bigint", key=("id",))
 MEMBERS = Table("members", "id bigint, labels array<bigint>", key=("id",))
+ALERTS = Table(
+    "alerts",
+    "parent_id bigint, change_id bigint, direction string, kind string, src bigint, dst bigint,"
+    " share double",
+)
 
 
 def _touched_components(links: DataFrame, ring: DataFrame, members: DataFrame) -> DataFrame:
@@ -72,28 +77,33 @@ def group_members(
     return committing(edges, store, changes_of, MEMBERS)
 
 
-def border_alerts(changes: DataFrame, cores: DataFrame, out_dir: str) -> StreamJob:
-    """Append an alert for each parent and filing with exactly one end in that parent's core."""
-    parents_of = materialize(
-        cores.groupBy(F.col("company_id").alias("id")).agg(F.collect_set("parent_id").alias("ids"))
+def border_crossings(changes: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each parent with each distinct filing that has exactly one end in that parent's core."""
+    filing = ["change_id", "kind", "src", "dst", "share"]
+    ends = (
+        usable_changes(changes)
+        .select(filing)
+        .distinct()
+        .selectExpr("*", "stack(2, 'outbound', src, 'inbound', dst) AS (direction, company_id)")
     )
-    filings = attach(usable_changes(changes), parents_of, "src", of_src="ids")
-    filings = attach(filings, parents_of, "dst", of_dst="ids")
-    of_src, of_dst = (F.coalesce(parents, F.array()) for parents in ("of_src", "of_dst"))
-    crossed = F.concat(F.array_except(of_src, of_dst), F.array_except(of_dst, of_src))
-    is_outbound = F.array_contains(of_src, F.col("parent_id"))
-    # Repeats are dropped after the filter, so the state holds only filings that raised an alert.
-    alerts = (
-        filings.withColumn("parent_id", F.explode(crossed))
-        .select(
-            "parent_id",
-            "change_id",
-            F.when(is_outbound, "outbound").otherwise("inbound").alias("direction"),
-            "kind",
-            "src",
-            "dst",
-            "share",
-        )
-        .dropDuplicates(["parent_id", "change_id"])
+    return (
+        skew_join(ends, cores, "company_id")
+        .groupBy("parent_id", *filing)
+        .agg(F.count("*").alias("n_ends"), F.min("direction").alias("direction"))
+        .where(F.col("n_ends") == 1)
+        .drop("n_ends")
     )
-    return appending(out_dir, alerts=alerts)
+
+
+def border_alerts(changes: DataFrame, cores: DataFrame, out_dir: str) -> StreamJob:
+    """Append an alert for each of the :func:`border_crossings`.
+
+    Repeats are recognised in the alert table itself, so the stream keeps no state.
+    """
+    store = Store(cores.sparkSession, out_dir)
+
+    def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
+        alerts = border_crossings(batch, cores)
+        return {ALERTS: alerts.join(store.read(ALERTS), ["parent_id", "change_id"], "left_anti")}
+
+    return committing(changes, store, changes_of, ALERTS)

@@ -1,4 +1,4 @@
-"""Pointer doubling against walking one link at a time."""
+"""Pointer jumping against walking one link at a time."""
 
 import math
 import random
@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from holdgraph.operators.ancestry import Ancestry
 from holdgraph.operators.forest import Forest
 from tests.support import PAIRS, assert_rows, table
 
@@ -40,7 +41,7 @@ WALKS = [walk(start) for start in UP]
 
 @pytest.fixture(scope="module")
 def forest(spark):
-    return Forest(table(spark, LINKS, [(n, *link) for n, link in UP.items()]))
+    return Ancestry(table(spark, LINKS, [(n, *link) for n, link in UP.items()]))
 
 
 def test_tops_and_trapped(forest):
@@ -51,6 +52,14 @@ def test_tops_and_trapped(forest):
     assert_rows(forest.trapped, [(ids[0],) for ids, _, loops in WALKS if loops])
 
 
+@pytest.mark.parametrize("depth", [3, 4, 15, 16])
+def test_a_chain_at_the_border_of_a_step_is_not_taken_for_trapped(spark, depth):
+    links = [*((n + 1, n, 0.5) for n in range(depth)), (-1, -1, 1.0)]
+    forest = Forest(table(spark, LINKS, links))
+    assert_rows(forest.tops.select("id", "top", "hops"), [(n, 0, n) for n in range(1, depth + 1)])
+    assert_rows(forest.trapped, [(-1,)])
+
+
 def test_chains(spark, forest):
     starts = [*range(0, 400, 3), 1000, 1236, *range(3000, 3010), 9999]
     expected = [
@@ -94,5 +103,5 @@ def test_meeting_points(spark, forest):
 
 
 def test_a_forest_without_links(spark):
-    empty = Forest(table(spark, LINKS, []))
+    empty = Ancestry(table(spark, LINKS, []))
     assert empty.tops.count() == empty.cycles().count() == empty.totals_below().count() == 0

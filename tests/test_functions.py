@@ -37,7 +37,7 @@ def test_known_ids(spark):
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(max_size=25), min_size=30, max_size=60))
+@given(st.lists(st.text(max_size=25) | st.text("09az~ \t\x7fé", min_size=8), min_size=60))
 def test_ids_spell_the_utf16_units_of_any_key(spark, keys):
     def expected(key, keep_digits):
         units = memoryview(key.encode("utf-16")[2:]).cast("H")

@@ -58,7 +58,8 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-def test_near_texts_finds_every_pair_within_two_edits(spark):
+@pytest.mark.parametrize("crowd", [200, 0])
+def test_near_texts_finds_every_pair_within_two_edits(spark, crowd):
     chance = random.Random(8)
 
     def mistype(text: str) -> str:
@@ -70,8 +71,18 @@ def test_near_texts_finds_every_pair_within_two_edits(spark):
     known = {"".join(chance.choices("ab𠮷é", k=chance.randrange(22))) for _ in range(70)}
     probes = {mistype(text) for text in sorted(known) * 4}
     measured = [(probe, text, edit_distance(probe, text)) for probe in probes for text in known]
-    found = near_texts(*(table(spark, "text string", zip(texts)) for texts in (probes, known)))
-    assert_rows(found, [pair for pair in measured if pair[2] <= 2])
+    sides = (table(spark, "text string", zip(texts)) for texts in (probes, known))
+    assert_rows(near_texts(*sides, crowd), [pair for pair in measured if pair[2] <= 2])
+
+
+def test_names_with_a_long_common_ending_are_not_paired_up(spark):
+    # All the names agree in their last two thirds; comparing them would take 100 million pairs.
+    def names(count, edit=""):
+        name = f"concat('{edit}', left(md5(string(id)), 14), ' international holdings co., ltd.')"
+        return materialize(spark.range(count).selectExpr(f"{name} AS name"))
+
+    found = near_texts(names(2000, edit="x"), names(50_000))
+    assert_rows(found.groupBy("distance").count(), [(1, 2000)])
 
 
 def test_looking_up_the_least_value_at_any_instant(spark):

@@ -40,10 +40,10 @@ def test_the_search_for_one_company_from_text_files(spark, tmp_path):
 
 
 def test_a_stopped_run_resumes_from_its_saved_steps(spark, tmp_path):
-    with stopping_at("climb-0003"):
+    with stopping_at("climb-0002"):
         jobs.publish_ultimate_holders(*example(spark), str(tmp_path))
     saved = file_times(tmp_path)
-    assert any("climb-0002" in str(path) for path in saved)
+    assert any("climb-0001" in str(path) for path in saved)
     assert_rows(jobs.publish_ultimate_holders(*example(spark), str(tmp_path)), EXAMPLE_HOLDERS)
     assert saved.items() <= file_times(tmp_path).items()
 
