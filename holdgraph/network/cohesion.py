@@ -7,6 +7,9 @@ from holdgraph.operators.graph import among, attach, both_ways, degrees, links
 from holdgraph.plans.skew import skew_join
 from holdgraph.plans.stages import materialize, stage
 
+# The links are shuffled once for all the estimates of a saved step.
+_ESTIMATES_PER_STEP = 4
+
 
 def triangles(edges: DataFrame) -> DataFrame:
     """(id, degree, n_triangles, clustering) for every id with a link.
@@ -42,18 +45,18 @@ def triangles(edges: DataFrame) -> DataFrame:
 
 
 def _supported_levels(arcs: DataFrame, estimates: DataFrame) -> DataFrame:
-    """For each dst, the largest k such that k of its neighbours have an estimate of k or more.
+    """(id, level): the largest k such that k neighbours of an id have a ``level`` of k or more.
 
-    Neighbours are counted per estimate first, so the window sees few rows even for a hub.
+    Neighbours are counted per level first, so the window sees few rows even for a hub.
     """
-    from_the_top = Window.partitionBy("id").orderBy(F.desc("level"))
+    at_least = "sum(count) OVER (PARTITION BY dst ORDER BY level DESC)"
     return (
-        attach(arcs, estimates, "src", "inner", level="core_number")
-        .groupBy(F.col("dst").alias("id"), "level")
+        attach(arcs, estimates, "src", "inner", level="level")
+        .groupBy("dst", "level")
         .count()
-        .withColumn("supported", F.least("level", F.sum("count").over(from_the_top)))
+        .selectExpr("dst AS id", f"least(level, {at_least}) AS supported")
         .groupBy("id")
-        .agg(F.max("supported").alias("supported"))
+        .agg(F.max("supported").alias("level"))
     )
 
 
@@ -61,22 +64,21 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """(id, degree, core_number) for every id with a link.
 
     Estimates start at the degree and fall to what the neighbours' estimates support (Montresor,
-    De Pellegrini and Miorandi, 2013). Only the neighbours of an id that fell are looked at again.
+    De Pellegrini and Miorandi, 2013). An id that has fallen to 1 is settled and supports nobody
+    above 1, so its links leave the graph, which soon shrinks to its knit parts.
     """
     pairs = materialize(links(edges))
-    arcs = both_ways(pairs)
-    n_fallen = F.count_if("fell")
-    first = degrees(pairs).withColumns({"core_number": F.col("degree"), "fell": F.lit(True)})
-    estimates = stage(first, fallen=n_fallen)
-    while estimates["fallen"]:
-        shaken = among(arcs, estimates.rows.where("fell"), "src").select(F.col("dst").alias("id"))
-        levels = _supported_levels(among(arcs, shaken.distinct(), "dst"), estimates.rows)
-        lowered = estimates.rows.join(levels, "id", "left").select(
-            "id",
-            "degree",
-            F.least("core_number", "supported").alias("core_number"),
-            (F.col("supported") < F.col("core_number")).alias("fell"),
-        )
-        previous, estimates = estimates, stage(lowered, fallen=n_fallen)
+    sizes = materialize(degrees(pairs))
+    is_open, total = F.col("level") > 1, F.sum("level")
+    estimates = stage(sizes.toDF("id", "level").where(is_open), total=total)
+    while estimates.count:
+        pairs = materialize(among(among(pairs, estimates.rows, "src"), estimates.rows, "dst"))
+        levels = estimates.rows
+        for _ in range(_ESTIMATES_PER_STEP):
+            levels = _supported_levels(both_ways(pairs), levels)
+        previous, estimates = estimates, stage(levels.where(is_open), total=total)
         previous.release()
-    return estimates.rows.select("id", "degree", F.col("core_number").cast("int"))
+        if estimates["total"] == previous["total"]:
+            break
+    core_number = F.coalesce("level", F.lit(1)).cast("int").alias("core_number")
+    return sizes.join(estimates.rows, "id", "left").select("id", "degree", core_number)

@@ -4,10 +4,12 @@ Each company starts with its direct holders. One step replaces every holder that
 what is known about that company, which doubles the length of the walks covered, so even rings
 that leak very slowly are summed in a few steps.
 
-Tiny entries are folded into one ``DOUBT`` entry per company, which keeps a widely held firm from
-handing its whole register to everything below it. The doubt travels like any other entry and
-bounds the error of each share. Companies whose answer it could change are computed again more
-finely, in the end without folding anything.
+Tiny entries are folded into one ``DOUBT`` entry per company. The doubt travels like any other
+entry and bounds the error of each share. Companies whose answer it could change are computed
+again more finely, in the end without folding anything.
+
+A widely held firm would hand its whole register to everything below it. It is therefore looked
+through last, when its own holders have been traced to persons and the small ones folded.
 """
 
 from pyspark.sql import DataFrame
@@ -20,34 +22,46 @@ from holdgraph.ownership.stakes import outside_stakes
 from holdgraph.plans.skew import skew_join
 from holdgraph.plans.stages import Stage, materialize, stage, union_all
 
-COMPANY, PERSON, DOUBT = 0, 1, 2
+COMPANY, WIDELY_HELD, PERSON, DOUBT = range(4)
 
+_WIDELY_HELD_FROM = 1000
 # Walks of 2^64 links exhaust any ring whose leak a double can express.
 _MAX_DOUBLINGS = 64
 _FLOAT_SLACK = 1e-9
 
 
 def _direct_shares(holdings: DataFrame, listed: DataFrame) -> DataFrame:
-    """(src, dst, kind, share) for stakes in non-persons, scaled down where they exceed the whole."""
+    """(src, dst, kind, share, n_firms) for the stakes in non-persons.
+
+    Shares are scaled down where they exceed the whole; ``n_firms`` companies hold the dst.
+    """
     persons = vertex_types(listed).where(F.col("vtype") == HOLDER_CODES.person)
     stakes = attach(outside_stakes(holdings), persons, "dst", "left_anti")
-    totals = stakes.groupBy("dst").agg(F.greatest(F.sum("share"), F.lit(1.0)).alias("total"))
-    return attach(skew_join(stakes, totals, "dst"), persons, "src", person="id").select(
-        "src",
-        "dst",
-        F.when(F.col("person").isNull(), COMPANY).otherwise(PERSON).alias("kind"),
-        (F.col("share") / F.col("total")).alias("share"),
+    stakes = materialize(attach(stakes, persons, "src", person="id"))
+    companies = stakes.groupBy(F.col("dst").alias("id")).agg(
+        F.greatest(F.sum("share"), F.lit(1.0)).alias("total"),
+        F.count_if(F.col("person").isNull()).alias("n_firms"),
+    )
+    widely_held = companies.where(F.col("n_firms") >= _WIDELY_HELD_FROM)
+    kind = (
+        F.when(F.col("person").isNotNull(), PERSON)
+        .when(F.col("widely_held").isNotNull(), WIDELY_HELD)
+        .otherwise(COMPANY)
+    )
+    stakes = attach(stakes, companies, "dst", "inner", total="total", n_firms="n_firms")
+    return attach(stakes, widely_held, "src", widely_held="id").select(
+        "src", "dst", kind.alias("kind"), F.expr("share / total AS share"), "n_firms"
     )
 
 
 def _fold_small(entries: DataFrame, floor: float) -> Stage:
-    """Fold entries under ``floor`` into the doubt of their company.
+    """Fold the entries that are small by the measure ``floor`` into the doubt of their company.
 
-    Small companies might all belong to one person, so they add up. Small persons are different
-    people, so only the largest of them counts.
+    Small persons are different people, so only the largest of them counts. Small companies might
+    all belong to one person, so they add up, and have to be smaller the more there are.
     """
     share, kind = F.col("share"), F.col("kind")
-    small = share < floor
+    small = share * F.when(kind == PERSON, 1).otherwise(10 * F.col("n_firms")) < floor
     small_person = small & (kind == PERSON)
     total = F.sum(F.when(small_person, 0.0).otherwise(share))
     largest_person = F.max(F.when(small_person, share).otherwise(0.0))
@@ -57,38 +71,46 @@ def _fold_small(entries: DataFrame, floor: float) -> Stage:
             F.when(~small, F.col("src")).alias("src"),
             "dst",
             F.when(small, DOUBT).otherwise(kind).alias("kind"),
+            "n_firms",
         )
         .agg((total + largest_person).alias("share"), F.bool_or("grew").alias("grew"))
     )
     return stage(
         folded,
         open=F.count_if(kind == COMPANY),
+        waiting=F.count_if(kind == WIDELY_HELD),
         grown=F.count_if(F.col("grew") & (kind != COMPANY)),
     )
 
 
-def _look_through(direct: DataFrame, floor: float) -> DataFrame:
-    """The ``PERSON`` and ``DOUBT`` entries of every company once no further walk adds to them."""
-    entries = _fold_small(direct.withColumn("grew", F.lit(True)), floor)
+def _replace_companies(start: DataFrame, floor: float) -> Stage:
+    """Replace the ``COMPANY`` entries until no further walk adds to the other entries."""
+    entries = _fold_small(start.withColumn("grew", F.lit(True)), floor)
     is_company = F.col("kind") == COMPANY
     for _ in range(_MAX_DOUBLINGS):
         if not (entries["open"] and entries["grown"]):
             break
-        rows = entries.rows.drop("grew")
-        through = rows.where(is_company).drop("kind").toDF("via", "dst", "via_share")
-        replaced = skew_join(through, rows.withColumnRenamed("dst", "via"), "via").select(
-            "src", "dst", "kind", F.col("via_share") * F.col("share"), F.lit(True)
-        )
+        rows = entries.rows
+        through = rows.where(is_company).selectExpr("src AS via", "dst", "share AS part", "n_firms")
+        replaced = skew_join(through, rows.selectExpr("src", "dst AS via", "kind", "share"), "via")
         summed = (
-            rows.where(~is_company)
-            .withColumn("grew", F.lit(False))
-            .union(replaced)
-            .groupBy("src", "dst", "kind")
+            replaced.selectExpr("src", "dst", "kind", "n_firms", "part * share", "true")
+            .toDF(*rows.columns)
+            .union(rows.where(~is_company).withColumn("grew", F.lit(False)))
+            .groupBy("src", "dst", "kind", "n_firms")
             .agg(F.sum("share").alias("share"), F.bool_or("grew").alias("grew"))
         )
         previous, entries = entries, _fold_small(summed, floor)
         previous.release()
-    return entries.rows.where(~is_company)
+    return entries
+
+
+def _look_through(direct: DataFrame, floor: float) -> DataFrame:
+    """The final ``PERSON`` and ``DOUBT`` entries of every company."""
+    entries = _replace_companies(direct, floor)
+    if entries["waiting"]:
+        entries = _replace_companies(entries.rows.replace(WIDELY_HELD, COMPANY, "kind"), floor)
+    return entries.rows.where(F.col("kind") != COMPANY)
 
 
 def beneficial_owners(
@@ -102,7 +124,7 @@ def beneficial_owners(
     share, kind, doubt = F.col("share"), F.col("kind"), F.col("doubt")
     could_qualify = share + doubt >= threshold - _FLOAT_SLACK
     owners, scope, wanted = [], direct, None
-    for floor in (tolerance / 100, tolerance / 100_000, 0.0):
+    for floor in (tolerance / 10, tolerance / 10_000, 0.0):
         entries = _look_through(scope, floor)
         entries = entries if wanted is None else among(entries, wanted, "dst")
         companies = stage(
@@ -121,7 +143,7 @@ def beneficial_owners(
         if not companies["unsure"]:
             break
         wanted = companies.rows.where("unsure").select("id")
-        scope = among(scope, search(wanted, reverse(scope.where(kind == COMPANY))), "dst")
+        scope = among(scope, search(wanted, reverse(scope.where(kind != PERSON))), "dst")
 
     own_stakes = direct.where(kind == PERSON).select("src", "dst", share.alias("direct_share"))
     return (

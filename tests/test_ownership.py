@@ -90,6 +90,14 @@ def test_joint_control_builds_on_itself_and_needs_more_than_half(spark):
     )
 
 
+def sum_over_walks(direct: np.ndarray) -> np.ndarray:
+    """Solve ``true = direct + true @ direct`` by elimination; a tiny leak opens closed rings."""
+    true = direct * (1 - 1e-13)
+    for via in range(len(true)):
+        true += np.outer(true[:, via], true[via]) / (1 - true[via, via])
+    return true
+
+
 def test_beneficial_owners_against_solving_the_linear_system(spark):
     chance = random.Random(11)
     stakes = {(a, b): chance.choice([0.05, 0.25, 0.5, 0.9]) for a, b in random_graphs(11) if a != b}
@@ -103,7 +111,7 @@ def test_beneficial_owners_against_solving_the_linear_system(spark):
     for (src, dst), share in stakes.items():
         direct[place[src], place[dst]] = 0 if dst in persons else share
     direct /= np.maximum(direct.sum(axis=0), 1)
-    true = direct @ np.linalg.inv(np.eye(len(place)) - direct * (1 - 1e-13))
+    true = sum_over_walks(direct)
 
     edges = table(spark, "holding_edges", [(*pair, share) for pair, share in stakes.items()])
     owners = tuples(beneficial_owners(edges, table(spark, "holding_vertices", [(n, 101) for n in persons])))
@@ -124,6 +132,30 @@ def test_an_owner_hidden_behind_very_many_tiny_stakes_is_found(spark):
     assert owners.count() == 50_001
 
 
+def test_a_widely_held_firm_does_not_hand_its_register_to_its_subsidiaries(spark):
+    # Firm 2 has 40,000 corporate holders, each with its own owner, and as many subsidiaries.
+    numbers = spark.range(100_000, 140_000)
+    stakes = "stack(3, -id, id, 1D, id, 2L, 0.0000175D, 2L, 2 * id, 0.9D) AS (src, dst, share)"
+    edges = numbers.selectExpr(stakes).union(table(spark, "holding_edges", [(1, 2, 0.3)]))
+    listed = table(spark, "holding_vertices", [(1, 101)]).union(numbers.selectExpr("-id", "101"))
+    owners = beneficial_owners(edges, listed)
+    shares = owners.groupBy(F.col("person_id") == 1, F.round("effective_share", 3)).count()
+    assert_rows(shares, [(False, 1.0, 40_000), (True, 0.3, 1), (True, 0.27, 40_000)])
+
+
+def test_tiny_stakes_that_add_up_over_two_layers_are_computed_again_more_finely(spark):
+    # Firm 2 has 500 holders with 100 holders each, all of which belong to person 1.
+    lower = spark.range(1000, 1500).selectExpr("id AS src", "2L AS dst", "0.0002D AS share")
+    upper = spark.range(100_000, 150_000).selectExpr(
+        "stack(2, id, id div 100, 0.01D, 1L, id, 1D) AS (src, dst, share)"
+    )
+    below = table(spark, "holding_edges", [(2, 3, 0.04), (1, 3, 0.247)])
+    owners = beneficial_owners(
+        lower.union(upper).union(below), table(spark, "holding_vertices", [(1, 101)])
+    )
+    assert_rows(owners.where("company_id < 1000"), [(3, 1, 0.251, 0.247)])
+
+
 def test_share_quantiles_are_stakes_near_their_rank(spark):
     chance = random.Random(12)
     stakes = [(n % 3, n, chance.random() ** 3) for n in range(3000)]
