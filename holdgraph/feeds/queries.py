@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdgraph.feeds import end_to_end, jobs, loading, matching, quality
+from holdgraph.feeds import end_to_end, jobs, loading, matching, quality, register
 from holdgraph.plans.stages import scratch_path
 from holdgraph.sources.archive import restore_feeds, restore_graph_files
 from holdgraph.sources.registry import Registry
@@ -74,6 +74,16 @@ def enterprise_register_upsert(
     return loading.upsert_register(lines, out_dir)
 
 
+def register_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's name, status and capital over time, as periods of validity."""
+    return register.entry_history(Registry(spark, data_dir)["enterprise_feed"])
+
+
+def duplicate_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies that the feeds know under several keys, which breaks their holder chains."""
+    return register.duplicate_keys(*_landed_feeds(spark, data_dir))
+
+
 def key_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A dense id for every registry key, in the order of arrival."""
     out_dir = out_dir or scratch_path(spark, "dictionary")

@@ -119,6 +119,45 @@ ENTERPRISE_REGISTER_UPSERT_SQL = statement(
         ORDER BY record_date DESC NULLS LAST, delivered_at DESC, line_id DESC) = 1""",
 )
 
+REGISTER_HISTORY_SQL = statement(
+    ENTERPRISES,
+    """
+    states AS (
+        SELECT company_key, record_date AS valid_from,
+            {name: nullif(name, ''), status: nullif(status, ''), capital: capital} AS entry
+        FROM enterprises WHERE n_fields = 13 AND company_key <> '' AND record_date IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY company_key, record_date ORDER BY delivered_at DESC, line_id DESC) = 1),
+    turns AS (
+        FROM states WINDOW in_order AS (PARTITION BY company_key ORDER BY valid_from)
+        QUALIFY entry IS DISTINCT FROM lag(entry) OVER in_order)""",
+    select="""
+    SELECT company_key, (row_number() OVER by_date)::INTEGER AS version, entry.*, valid_from,
+        lead(valid_from) OVER by_date AS valid_to
+    FROM turns WINDOW by_date AS (PARTITION BY company_key ORDER BY valid_from)""",
+)
+
+DUPLICATE_COMPANIES_SQL = statement(
+    ENTERPRISES,
+    INVESTMENTS,
+    f"""
+    entries AS (
+        SELECT company_key, {comparable("company_key")} AS spelling,
+            nullif(reg_number, '') AS number, count(*) OVER (PARTITION BY company_key) AS n_lines
+        FROM (SELECT company_key, reg_number FROM enterprises WHERE n_fields = 13
+              UNION ALL SELECT company_key, '' FROM investments WHERE n_fields = 35)
+        WHERE spelling <> ''),
+    alike(one, other) AS (
+        SELECT a.company_key, b.company_key FROM entries a JOIN entries b USING (spelling)
+        UNION SELECT a.company_key, b.company_key FROM entries a JOIN entries b USING (number)),
+    same(origin, twin) AS (
+        FROM alike UNION SELECT origin, other FROM same JOIN alike ON one = twin)""",
+    select="""
+    SELECT origin AS company_key, first(twin ORDER BY n_lines DESC, twin) AS main_key,
+        count(DISTINCT twin) AS n_keys
+    FROM same JOIN entries ON entries.company_key = twin GROUP BY origin HAVING n_keys > 1""",
+)
+
 ENCODE_REGISTRY_KEYS_SQL = statement(
     ENTERPRISES,
     select=f"""

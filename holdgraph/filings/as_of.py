@@ -54,6 +54,18 @@ def best_holder_periods(holdings: DataFrame, changes: DataFrame, listed: DataFra
     return changing.unionByName(constant)
 
 
+def best_holder_history(holdings: DataFrame, changes: DataFrame, listed: DataFrame) -> DataFrame:
+    """(company_id, holder, share, valid_from, valid_to); a time is null where a period is open."""
+    periods = best_holder_periods(holdings, changes, listed).where(F.col("up").isNotNull())
+    return periods.select(
+        F.col("id").alias("company_id"),
+        F.col("up").alias("holder"),
+        F.col("weight").alias("share"),
+        F.timestamp_micros(F.nullif("start", F.lit(ALWAYS_START))).alias("valid_from"),
+        F.timestamp_micros(F.nullif("end", F.lit(ALWAYS_END))).alias("valid_to"),
+    )
+
+
 def _leaps(periods: DataFrame) -> Timelines:
     """Extend each link over the lasting links above it, to a top or to a company that changes."""
     lasting = (F.col("start") == ALWAYS_START) & (F.col("end") == ALWAYS_END)

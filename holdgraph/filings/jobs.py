@@ -1,4 +1,4 @@
-"""Jobs that keep stored holdings and holders in step with the filings."""
+"""Jobs that keep the stored holdings in step with the filings."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,21 +11,12 @@ from holdgraph.filings.changes import (
     screen_changes,
     usable_changes,
 )
-from holdgraph.operators.forest import Forest
-from holdgraph.operators.graph import attach
 from holdgraph.operators.versions import batches_by_time
-from holdgraph.ownership.holders import (
-    NONE,
-    OK,
-    enterprise_holdings,
-    leading_links,
-    ultimate_holders,
-)
 from holdgraph.ownership.stakes import stakes
-from holdgraph.plans.stages import JobFolder, fingerprint, materialize, scratch_scope
+from holdgraph.plans.stages import JobFolder, fingerprint
 from holdgraph.sources.registry import SCHEMAS
 from holdgraph.sources.screening import rejected
-from holdgraph.sources.store import Store, Table, difference
+from holdgraph.sources.store import Store, Table
 
 HOLDINGS = Table(
     "holdings",
@@ -33,19 +24,6 @@ HOLDINGS = Table(
     key=("src", "dst"),
 )
 QUARANTINE = Table("quarantine", f"{SCHEMAS['holding_changes']}, reason string", key=("change_id",))
-HOLDERS = Table(
-    "holders",
-    "company_id bigint, status string, holder bigint, cum_share double, hops int,"
-    " direct_holder bigint, direct_share double",
-    key=("company_id",),
-)
-HANDOVERS = Table(
-    "handovers",
-    "refresh string, company_id bigint, old_status string, old_holder bigint,"
-    " new_status string, new_holder bigint",
-)
-
-_LINK = ["company_id", "direct_holder", "direct_share"]
 
 
 def open_holdings(store: Store, holdings: DataFrame) -> None:
@@ -88,77 +66,3 @@ def publish_history(holdings: DataFrame, changes: DataFrame, out_dir: str) -> Da
     """Write the periods of every holding to ``out_dir/history``."""
     job = JobFolder(holdings.sparkSession, out_dir, holdings, changes)
     return job.result("history", lambda: holding_history(holdings, changes))
-
-
-def _climb(links: DataFrame, intact: DataFrame) -> DataFrame:
-    """``HOLDERS`` rows for these links. A climb that reaches an ``intact`` row takes its result."""
-    climbed = ultimate_holders(Forest(links.toDF("id", "up", "weight")))
-    rest = intact.withColumnRenamed("company_id", "id")
-    return (
-        attach(climbed, rest, "holder", top="holder", rest_share="cum_share", rest_hops="hops")
-        .select(
-            "company_id",
-            "status",
-            F.coalesce("top", "holder").alias("holder"),
-            (F.col("cum_share") * F.coalesce("rest_share", F.lit(1.0))).alias("cum_share"),
-            (F.col("hops") + F.zeroifnull("rest_hops")).alias("hops"),
-        )
-        .join(links, "company_id")
-    )
-
-
-def _with_staleness(stored: DataFrame, links: DataFrame) -> DataFrame:
-    """Mark the stored rows under every top whose tree has a changed link, and those in cycles."""
-    changed_trees = (
-        stored.join(links.withColumn("is_current", F.lit(True)), _LINK, "full")
-        .where(F.col("status").isNull() | F.col("is_current").isNull())
-        .select(F.coalesce("holder", "company_id").alias("id"))
-        .distinct()
-    )
-    is_stale = F.col("changed_tree").isNotNull() | (F.col("status") != OK)
-    marked = attach(stored, changed_trees, "holder", changed_tree="id")
-    return marked.select(*stored.columns, is_stale.alias("is_stale"))
-
-
-def _handovers(old: DataFrame, new: DataFrame) -> DataFrame:
-    before, after = (
-        rows.select("company_id", "status", "holder").toDF(
-            "company_id", f"{side}_status", f"{side}_holder"
-        )
-        for side, rows in {"old": old, "new": new}.items()
-    )
-    return (
-        before.join(after, "company_id", "full")
-        .fillna(NONE, ["old_status", "new_status"])
-        .where(F.struct("old_status", "old_holder") != F.struct("new_status", "new_holder"))
-    )
-
-
-def refresh_holders(
-    holdings: DataFrame, changes: DataFrame, listed: DataFrame, out_dir: str
-) -> DataFrame:
-    """Bring the stored ultimate holders up to all ``changes``, and list who changed hands.
-
-    A new store starts from ``holdings`` alone. Only the trees in which a best holder changed are
-    climbed again, and only the rows that differ are written. Repeating a run repeats its list.
-    """
-    store = Store(holdings.sparkSession, out_dir)
-
-    def best_links(pairs: DataFrame) -> DataFrame:
-        return materialize(leading_links(enterprise_holdings(pairs, listed)).toDF(*_LINK))
-
-    refresh = fingerprint(store.spark, holdings, changes, listed)
-    with scratch_scope():
-        if not store.has("opening"):
-            opening = _climb(best_links(stakes(holdings)), store.read(HOLDERS))
-            store.commit("opening", {HOLDERS: opening})
-        if not store.has(refresh):
-            links = best_links(apply_changes(stakes(holdings), changes))
-            marked = materialize(_with_staleness(store.read(HOLDERS), links))
-            stale = marked.where("is_stale").drop("is_stale")
-            intact = marked.where(~F.col("is_stale"))
-            fresh = materialize(_climb(links.join(intact, "company_id", "left_anti"), intact))
-            handovers = _handovers(stale, fresh).withColumn("refresh", F.lit(refresh))
-            updates = difference(HOLDERS, stale, fresh)
-            store.commit(refresh, {HOLDERS: updates, HANDOVERS: handovers})
-    return store.read(HANDOVERS).where(F.col("refresh") == refresh).drop("refresh")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdgraph.filings import as_of, changes, jobs
+from holdgraph.filings import as_of, changes, jobs, refresh
 from holdgraph.plans.stages import scratch_path
 from holdgraph.sources.registry import Registry
 
@@ -21,6 +21,14 @@ def holding_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return jobs.publish_history(registry["holding_edges"], registry["holding_changes"], out_dir)
 
 
+def best_holder_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's largest enterprise holder over time, as periods of validity."""
+    registry = Registry(spark, data_dir)
+    return as_of.best_holder_history(
+        registry["holding_edges"], registry["holding_changes"], registry["holding_vertices"]
+    )
+
+
 def stake_threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings by which a holder gains or loses a majority."""
     registry = Registry(spark, data_dir)
@@ -33,7 +41,7 @@ def ultimate_holder_changes(
     """The companies whose ultimate holder the filings have changed."""
     out_dir = out_dir or scratch_path(spark, "holders")
     registry = Registry(spark, data_dir)
-    return jobs.refresh_holders(
+    return refresh.refresh_holders(
         registry["holding_edges"],
         registry["holding_changes"],
         registry["holding_vertices"],

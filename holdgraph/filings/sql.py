@@ -19,7 +19,7 @@ spans AS (
     FROM instants WINDOW in_order AS (PARTITION BY src, dst ORDER BY effective_at NULLS FIRST)),
 closing AS (SELECT * FROM spans WHERE ends_at IS NULL AND share IS NOT NULL)"""
 
-_TYPES = " types AS (SELECT id, min(vtype) AS vtype FROM holding_vertices GROUP BY id)"
+TYPES = " types AS (SELECT id, min(vtype) AS vtype FROM holding_vertices GROUP BY id)"
 
 HOLDINGS_MERGE_SQL = statement(
     EVENTS,
@@ -42,6 +42,29 @@ HOLDING_HISTORY_SQL = statement(
     FROM turns WHERE share IS NOT NULL""",
 )
 
+BEST_HOLDER_HISTORY_SQL = statement(
+    EVENTS,
+    TYPES,
+    """
+    leads AS (
+        SELECT moments.dst, valid_from, src, share
+        FROM (SELECT DISTINCT dst, effective_at AS valid_from FROM spans) moments
+        LEFT JOIN (FROM spans JOIN types ON id = src WHERE vtype = 100 AND share IS NOT NULL) held
+            ON held.dst = moments.dst
+            AND coalesce(effective_at, '-infinity') <= coalesce(valid_from, '-infinity')
+            AND coalesce(valid_from, '-infinity') < coalesce(ends_at, 'infinity')
+        QUALIFY row_number() OVER (
+            PARTITION BY moments.dst, valid_from ORDER BY share DESC, src) = 1),
+    turns AS (
+        FROM leads WINDOW in_order AS (PARTITION BY dst ORDER BY valid_from NULLS FIRST)
+        QUALIFY src IS DISTINCT FROM lag(src) OVER in_order
+            OR share IS DISTINCT FROM lag(share) OVER in_order)""",
+    select="""
+    SELECT dst AS company_id, src AS holder, share, valid_from,
+        lead(valid_from) OVER (PARTITION BY dst ORDER BY valid_from NULLS FIRST) AS valid_to
+    FROM turns QUALIFY src IS NOT NULL""",
+)
+
 STAKE_THRESHOLD_CROSSINGS_SQL = statement(
     EVENTS,
     select="""
@@ -52,24 +75,24 @@ STAKE_THRESHOLD_CROSSINGS_SQL = statement(
 )
 
 
-def _climbs_over(table: str) -> str:
+def climbs_over(table: str) -> str:
     edges = f" edges AS (SELECT src, dst, share FROM {table})"
     return statement(edges, ENTERPRISE_HOLDINGS, CLIMBS, select="SELECT * FROM climbs")
 
 
 ULTIMATE_HOLDER_CHANGES_SQL = statement(
     EVENTS,
-    _TYPES,
+    TYPES,
     select=f"""
     SELECT company_id, coalesce(a.status, 'none') AS old_status, a.holder AS old_holder,
         coalesce(b.status, 'none') AS new_status, b.holder AS new_holder
-    FROM ({_climbs_over("stakes")}) a FULL JOIN ({_climbs_over("closing")}) b USING (company_id)
+    FROM ({climbs_over("stakes")}) a FULL JOIN ({climbs_over("closing")}) b USING (company_id)
     WHERE old_status <> new_status OR old_holder <> new_holder""",
 )
 
 ULTIMATE_HOLDER_AS_OF_SQL = statement(
     EVENTS,
-    _TYPES,
+    TYPES,
     """
     steps(request_id, requested_at, holder, hops, cum_share, visited, closes_cycle) AS (
         SELECT request_id, requested_at, company_id, 0, 1::DOUBLE, [company_id], false

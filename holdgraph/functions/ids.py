@@ -7,6 +7,9 @@ from holdgraph.codes import PERSON_INVESTOR_TYPES
 
 ID_DIGITS = 18
 
+# The id of the empty key, which all persons without a key therefore share.
+PLACEHOLDER_ID = int("1" * ID_DIGITS)
+
 # A printable ASCII character has a code of two digits or more, so this many fill an id.
 _PRINTABLE_PER_ID = ID_DIGITS // 2
 

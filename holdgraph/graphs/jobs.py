@@ -63,15 +63,15 @@ def validate_graph_files(lines: DataFrame, out_dir: str, strict: bool = False) -
 
 
 def publish_enterprise_subgraph(
-    relations: DataFrame, listed: DataFrame, snapshot_dir: str
+    relations: DataFrame, listed: DataFrame, out_dir: str
 ) -> PropertyGraph:
-    """Save the graph of enterprises and the investments between them as a snapshot."""
-    graph = PropertyGraph(vertex_types(listed), typed_edges(relations))
-    graph.subgraph(
+    """Save the enterprises and the investments between them as the snapshot ``out_dir/graph``."""
+    job = JobFolder(relations.sparkSession, out_dir, relations, listed)
+    subgraph = PropertyGraph(vertex_types(listed), typed_edges(relations)).subgraph(
         vertices=F.col("vtype") == GROUP_CODES.enterprise,
         edges=F.col("rel").isin(*INVESTMENT_RELATIONS),
-    ).save(snapshot_dir)
-    return PropertyGraph.load(relations.sparkSession, snapshot_dir)
+    )
+    return PropertyGraph.saved(job.folder / "graph", lambda: subgraph)
 
 
 def publish_unified_vertices(

@@ -6,11 +6,28 @@ from pyspark.sql import functions as F
 from holdgraph.codes import GROUP_CODES, HOLDER_CODES, CodeBook
 from holdgraph.functions.text import null_if_empty, sorted_list
 from holdgraph.operators.graph import PropertyGraph, among, typed_edges, vertex_types, with_type
+from holdgraph.plans.stages import union_all
 
 # Partial sketches are merged in this many groups first, so that no task merges them all.
 _SKETCH_GROUPS = 256
 
 
+def graph_sizes(listed: DataFrame, edges: DataFrame, codes: CodeBook) -> DataFrame:
+    """(built_from, n_vertices, n_edges) for both ways of building a graph.
+
+    The searches know only the ids on 'edges'; a snapshot built from both 'lists' also keeps the
+    listed ids without any.
+    """
+    edges = edges.dropna(subset=["src", "dst"])
+    graphs = {
+        "edges": PropertyGraph.from_edges(edges, listed, codes.unlisted),
+        "lists": PropertyGraph.from_lists(listed, edges),
+    }
+    return union_all(
+        graph.counts().select(F.lit(way).alias("built_from"), "*") for way, graph in graphs.items()
+    )
+
+
 def vertex_degrees(relations: DataFrame, listed: DataFrame) -> DataFrame:
     """(id, vtype, out_degree, in_degree, n_neighbours) for every edge end."""
     ends = F.array(
@@ -72,10 +89,8 @@ def hub_vertices(relations: DataFrame, one_in: int = 1000) -> DataFrame:
         )
     )
     frequent = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))
-    return (
-        merged.select(F.inline(frequent).alias("id", "est_rows"), "total_rows")
-        .where(F.col("est_rows") * one_in >= 0.75 * F.col("total_rows"))
-    )
+    estimates = merged.select(F.inline(frequent).alias("id", "est_rows"), "total_rows")
+    return estimates.where(F.col("est_rows") * one_in >= 0.75 * F.col("total_rows"))
 
 
 def translated_type(vtype: Column, source: CodeBook, target: CodeBook) -> Column:
@@ -118,7 +133,9 @@ def edge_differences(exported: DataFrame, current: DataFrame) -> DataFrame:
     old = typed_edges(exported)
     new = among(typed_edges(current), old.select(F.col("dst").alias("id")).distinct(), "dst")
     old_rels, new_rels = F.col("old_rels"), F.col("new_rels")
-    kind = F.when(old_rels.isNull(), "added").when(new_rels.isNull(), "removed").otherwise("changed")
+    kind = (
+        F.when(old_rels.isNull(), "added").when(new_rels.isNull(), "removed").otherwise("changed")
+    )
     return (
         old.withColumnRenamed("rel", "old")
         .unionByName(new.withColumnRenamed("rel", "new"), allowMissingColumns=True)

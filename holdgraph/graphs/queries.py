@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdgraph.codes import HOLDER_CODES
+from holdgraph.codes import GROUP_CODES, HOLDER_CODES
 from holdgraph.functions.shares import is_finite_positive
 from holdgraph.graphs import jobs, profile
 from holdgraph.operators.graph import PropertyGraph, elements, vertex_types
-from holdgraph.plans.stages import scratch_path
+from holdgraph.plans.stages import scratch_path, union_all
 from holdgraph.sources.archive import graph_file_lines, restore_graph_files
 from holdgraph.sources.graph_files import TYPED_EDGE, well_formed
 from holdgraph.sources.registry import Registry
@@ -29,6 +29,16 @@ def graph_file_validation(
     return jobs.validate_graph_files(lines, out_dir).drop("line")
 
 
+def graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of vertices and edges in both graphs, to reconcile a load with its source."""
+    registry = Registry(spark, data_dir)
+    sizes = {
+        name: profile.graph_sizes(registry[f"{name}_vertices"], registry[f"{name}_edges"], codes)
+        for name, codes in {"holding": HOLDER_CODES, "relation": GROUP_CODES}.items()
+    }
+    return union_all(rows.select(F.lit(name).alias("graph"), "*") for name, rows in sizes.items())
+
+
 def graph_vertices_from_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the relation edges mention, with their types and degrees."""
     registry = Registry(spark, data_dir)

@@ -28,6 +28,22 @@ GRAPH_FILE_VALIDATION_SQL = statement(
     FROM graph_fields LEFT JOIN widths USING (file_name) WHERE reason IS NOT NULL""",
 )
 
+GRAPH_COUNTS_SQL = statement(
+    """
+    ends AS (
+        SELECT graph, unnest([src, dst]) AS id, 0.5 AS edge
+        FROM (SELECT 'holding' AS graph, src, dst FROM holding_edges
+              UNION ALL SELECT 'relation', src, dst FROM relation_edges)
+        WHERE src IS NOT NULL AND dst IS NOT NULL)""",
+    select="""
+    SELECT graph, built_from, count(DISTINCT id) AS n_vertices, sum(edge)::BIGINT AS n_edges
+    FROM (SELECT *, unnest(['edges', 'lists']) AS built_from
+          FROM (FROM ends UNION ALL SELECT unnest(['holding', 'relation']), NULL, 0)
+          UNION ALL SELECT 'holding', id, 0, 'lists' FROM holding_vertices
+          UNION ALL SELECT 'relation', id, 0, 'lists' FROM relation_vertices)
+    GROUP BY ALL""",
+)
+
 GRAPH_VERTICES_FROM_EDGES_SQL = statement(
     RELATION_GRAPH,
     select="""
@@ -74,7 +90,8 @@ UNIFIED_VERTEX_LIST_SQL = statement(
         SELECT id, CASE WHEN vtype IN (1, 2, 3) THEN vtype END, false FROM relation_vertices)""",
     select="""
     SELECT id, coalesce(min(code), 0) AS vtype, count(DISTINCT code) > 1 AS has_conflict,
-        count(*) FILTER (holding) AS n_holding_rows, count(*) FILTER (NOT holding) AS n_relation_rows
+        count(*) FILTER (holding) AS n_holding_rows,
+        count(*) FILTER (NOT holding) AS n_relation_rows
     FROM listed WHERE id IS NOT NULL GROUP BY id""",
 )
 

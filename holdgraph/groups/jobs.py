@@ -8,6 +8,7 @@ from holdgraph.codes import SPREADING_RELATIONS
 from holdgraph.groups.components import relation_components
 from holdgraph.groups.rules import MembershipRules
 from holdgraph.groups.search import Groups
+from holdgraph.operators.graph import PropertyGraph
 from holdgraph.plans.concurrency import concurrently
 from holdgraph.plans.stages import JobFolder, fingerprint, materialize
 from holdgraph.sources.graph_files import TYPED_EDGE, GraphFiles
@@ -53,6 +54,12 @@ def find_group_members(
     return members
 
 
+def publish_group_subgraph(relations: DataFrame, parents: DataFrame, out_dir: str) -> PropertyGraph:
+    """Save the members of the parents' groups and the edges between them as ``out_dir/graph``."""
+    job = JobFolder(relations.sparkSession, out_dir, relations, parents)
+    return PropertyGraph.saved(job.folder / "graph", lambda: Groups(relations, parents).subgraph())
+
+
 def publish_components(
     relations: DataFrame, out_dir: str, joining: Iterable[int] = SPREADING_RELATIONS
 ) -> DataFrame:

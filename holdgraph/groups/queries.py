@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdgraph.codes import GROUP_CODES
 from holdgraph.groups import components, jobs, people, search
 from holdgraph.groups.rules import MembershipRules
-from holdgraph.operators.graph import PropertyGraph, with_type
+from holdgraph.operators.graph import with_type
 from holdgraph.plans.stages import materialize, scratch_path
 from holdgraph.sources.archive import restore_graph_files
 from holdgraph.sources.registry import Registry
@@ -49,8 +49,9 @@ def group_subgraph_edges(
 ) -> DataFrame:
     """The spreading edges inside the watched groups, from a saved snapshot of that subgraph."""
     out_dir = out_dir or scratch_path(spark, "group-subgraph")
-    _groups(Registry(spark, data_dir)).subgraph().save(out_dir)
-    return PropertyGraph.load(spark, out_dir).edges
+    registry = Registry(spark, data_dir)
+    relations, parents = registry["relation_edges"], registry["group_parents"]
+    return jobs.publish_group_subgraph(relations, parents, out_dir).edges
 
 
 def group_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +59,12 @@ def group_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return _groups(Registry(spark, data_dir)).overlaps()
 
 
+def group_placeholder_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each watched group with and without the id that all keyless persons share."""
+    registry = Registry(spark, data_dir)
+    return search.placeholder_inflation(registry["relation_edges"], registry["group_parents"])
+
+
 def group_member_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each member is from its parent, and through which neighbour."""
     registry = Registry(spark, data_dir)
@@ -117,6 +124,12 @@ def rule_control_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rules(Registry(spark, data_dir)).control_penetration()
 
 
+def group_key_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The controllers, legal representatives and executives on whom rules 3 to 5 rest."""
+    registry = Registry(spark, data_dir)
+    return _rules(registry).key_people(registry["relation_vertices"])
+
+
 def rule_people_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule 3: outside companies that a group's key people control."""
     registry = Registry(spark, data_dir)

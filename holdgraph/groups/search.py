@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdgraph.codes import GROUP_CODES, SPREADING_RELATIONS
+from holdgraph.functions.ids import PLACEHOLDER_ID
 from holdgraph.functions.text import joined, sorted_list
 from holdgraph.operators.components import connected_components
 from holdgraph.operators.graph import (
@@ -24,6 +25,7 @@ from holdgraph.operators.graph import (
     with_type,
 )
 from holdgraph.operators.traversal import Trail, first_path, search
+from holdgraph.plans.concurrency import concurrently
 from holdgraph.plans.skew import skew_join
 from holdgraph.plans.stages import materialize
 
@@ -113,10 +115,13 @@ class Groups:
         edges = attach(self._edges, counted, "src", "inner", n_labels="n_labels")
         return PropertyGraph(members, edges)
 
+    def sizes(self) -> DataFrame:
+        """(parent_id, group_size) for the parents that label anything."""
+        return self._labelled.groupBy("parent_id").agg(F.sum("size").alias("group_size"))
+
     def overlaps(self) -> DataFrame:
         """The pairs of parents whose groups share ids, counted by whole components."""
-        sizes = self._labelled.groupBy("parent_id").agg(F.sum("size").alias("group_size"))
-        sized = skew_join(self._labelled, sizes, "parent_id")
+        sized = skew_join(self._labelled, self.sizes(), "parent_id")
         one, other = (
             sized.withColumnsRenamed({"parent_id": f"parent_{side}", "group_size": f"size_{side}"})
             for side in ("a", "b")
@@ -131,6 +136,20 @@ class Groups:
         )
 
 
+def placeholder_inflation(relations: DataFrame, parents: DataFrame) -> DataFrame:
+    """(parent_id, n_members, n_without_placeholder): how much of a group is an artefact.
+
+    All persons without a key share one id, which ties their unrelated companies together.
+    """
+    keyed = relations.where((F.col("src") != PLACEHOLDER_ID) & (F.col("dst") != PLACEHOLDER_ID))
+    found, real = concurrently(
+        relations.sparkSession,
+        lambda: Groups(relations, parents).sizes().toDF("parent_id", "n_members"),
+        lambda: Groups(keyed, parents).sizes().toDF("parent_id", "n_without_placeholder"),
+    )
+    return found.join(real, "parent_id", "left").fillna({"n_without_placeholder": 0})
+
+
 def member_distances(relations: DataFrame, parents: DataFrame) -> DataFrame:
     """(parent_id, id, hops, via): how many steps a label needs to an id, and its last stop."""
     ring = first_ring(relations, parents).where(F.col("id") != F.col("parent_id"))

@@ -120,6 +120,20 @@ GROUP_OVERLAP_SQL = statement(
     GROUP BY a.parent_id, b.parent_id, a.n, b.n""",
 )
 
+
+def _group_sizes(condition: str) -> str:
+    edges = f"""
+    edges AS (FROM relation_edges WHERE COLUMNS(*) IS NOT NULL AND {condition})"""
+    return statement(
+        edges, PARENTS, LABELS, select="SELECT parent_id, count(*) AS n FROM labelled GROUP BY ALL"
+    )
+
+
+GROUP_PLACEHOLDER_INFLATION_SQL = f"""
+    SELECT parent_id, whole.n AS n_members, coalesce(keyed.n, 0) AS n_without_placeholder
+    FROM ({_group_sizes("true")}) whole
+    LEFT JOIN ({_group_sizes("111111111111111111 NOT IN (src, dst)")}) keyed USING (parent_id)"""
+
 GROUP_MEMBER_DISTANCES_SQL = statement(
     RELATION_GRAPH,
     PARENTS,
@@ -224,6 +238,10 @@ RULE_CONTROL_PENETRATION_SQL = statement(
     FROM paths WHERE company_id <> parent_id GROUP BY ALL""",
 )
 
+GROUP_KEY_PEOPLE_SQL = statement(
+    RULES, select="SELECT parent_id, person_id, role FROM key_people JOIN roles USING (code)"
+)
+
 RULE_PEOPLE_CONTROL_SQL = statement(RULES, select="SELECT * FROM rule_3")
 RULE_PEOPLE_POSITIONS_SQL = statement(RULES, select="SELECT * FROM rule_4")
 RULE_SHARED_ADDRESS_SQL = statement(RULES, select="SELECT * FROM rule_5")

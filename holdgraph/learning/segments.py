@@ -11,7 +11,7 @@ from holdgraph.functions.shares import MAJORITY
 from holdgraph.learning.training import in_fixed_order
 from holdgraph.ownership.stakes import outside_stakes
 from holdgraph.plans.concurrency import concurrently
-from holdgraph.plans.stages import materialize, write_table
+from holdgraph.plans.stages import JobFolder, materialize
 
 MEASURES = ["n_companies", "mean_share", "max_share", "majority_rate"]
 
@@ -45,32 +45,37 @@ def _standardised(styles: DataFrame) -> Column:
     )
 
 
+def _cluster(styles: DataFrame, n_segments: int, attempts: int) -> DataFrame:
+    """Add ``segment``, by k-means on the distinct styles weighted by their holders."""
+    point = _standardised(styles)
+    points = in_fixed_order(styles.groupBy(point.alias("point")).count())
+    if points is None:
+        return styles.withColumn("segment", F.lit(0))
+    examples = points.withColumn("features", array_to_vector(F.col("point"))).cache()
+    k_means = KMeans(k=n_segments, weightCol="count", predictionCol="segment", tol=0.01)
+    fits = (partial(k_means.fit, examples, {k_means.seed: seed}) for seed in range(attempts))
+    models = concurrently(styles.sparkSession, *fits)
+    examples.unpersist()
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    featured = styles.withColumn("features", array_to_vector(point))
+    return tightest.transform(featured).drop("features")
+
+
 def segment_investors(
     holdings: DataFrame, out_dir: str, n_segments: int = 6, attempts: int = 3
 ) -> DataFrame:
-    """The holder styles with their ``segment``; writes each segment's means to ``out_dir/centres``.
+    """The holder styles with their ``segment``, the tightest of several ``attempts``.
 
-    K-means runs on the distinct styles, weighted by their holders. It depends on where it
-    starts, so the tightest of several ``attempts`` is kept.
+    Writes these as ``segments``, and the means of each segment as ``centres``.
     """
-    styles = materialize(holder_styles(holdings))
-    point = _standardised(styles)
-    points = in_fixed_order(styles.groupBy(point.alias("point")).count())
-    if points is None:
-        segmented = styles.withColumn("segment", F.lit(0))
-    else:
-        examples = points.withColumn("features", array_to_vector(F.col("point"))).cache()
-        k_means = KMeans(k=n_segments, weightCol="count", predictionCol="segment", tol=0.01)
-        fits = (partial(k_means.fit, examples, {k_means.seed: seed}) for seed in range(attempts))
-        models = concurrently(holdings.sparkSession, *fits)
-        examples.unpersist()
-        tightest = min(models, key=lambda model: model.summary.trainingCost)
-        segmented = tightest.transform(styles.withColumn("features", array_to_vector(point)))
-        segmented = segmented.drop("features")
+    job = JobFolder(holdings.sparkSession, out_dir, holdings, n_segments, attempts)
+    segmented = job.result(
+        "segments", lambda: _cluster(materialize(holder_styles(holdings)), n_segments, attempts)
+    )
     centres = segmented.groupBy("segment").agg(
         F.count("*").alias("n_holders"),
         F.avg(F.log1p("n_companies")).alias("log_companies"),
         *(F.avg(measure).alias(measure) for measure in MEASURES),
     )
-    write_table(centres, f"{out_dir}/centres")
+    job.table("centres", centres)
     return segmented

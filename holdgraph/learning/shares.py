@@ -9,7 +9,7 @@ from holdgraph.functions.text import text_digest
 from holdgraph.learning.training import fit_and_save, held_out_split, with_prediction
 from holdgraph.operators.versions import earliest_rows, latest_rows
 from holdgraph.plans.skew import skew_join
-from holdgraph.plans.stages import materialize
+from holdgraph.plans.stages import JobFolder, materialize
 from holdgraph.sources.feeds import complete_enterprises, complete_investments
 
 # Trees can tell this value, which no real feature takes, from all the others.
@@ -37,7 +37,8 @@ def _companies(lines: DataFrame, enterprise_lines: DataFrame) -> DataFrame:
     """Per company: its investors, what they last subscribed, and its latest registered capital."""
     version = ["record_date", "line_id"]
     entries = complete_enterprises(enterprise_lines).where(is_finite_positive(F.col("capital")))
-    capitals = latest_rows(entries.select("company_key", "capital", *version), ["company_key"], version)
+    entries = entries.select("company_key", "capital", *version)
+    capitals = latest_rows(entries, ["company_key"], version)
     last_amount = F.max_by("amount", F.when(F.col("amount").isNotNull(), F.col("line_id")))
     return (
         lines.groupBy("company_key", "investor_key")
@@ -60,6 +61,7 @@ def estimate_shares(
     Arithmetic gives a first guess: the amount over the capital, or what the other investors
     leave. A forest learns from the train shares how to correct it. No share is ever a feature.
     """
+    job = JobFolder(investment_lines.sparkSession, out_dir, investment_lines, enterprise_lines)
     lines = materialize(_distinct_lines(investment_lines))
     coverage = F.try_divide(F.coalesce("subscribed", F.lit(0.0)), "capital")
     guesses = {
@@ -88,7 +90,7 @@ def estimate_shares(
     forest = RandomForestRegressor(
         numTrees=12, maxDepth=7, minInstancesPerNode=10, featureSubsetStrategy="0.7", seed=0
     )
-    model = fit_and_save(forest, rows.where(F.col("split") == "train"), list(features), out_dir)
+    model = fit_and_save(forest, rows.where(F.col("split") == "train"), list(features), job)
     estimate = _clamped(F.col("guess") + F.col("prediction"))
     return with_prediction(model, rows, untrained=F.lit(0.0)).select(
         "line_id", "known_share", "split", estimate.alias("est_share")

@@ -12,7 +12,7 @@ from holdgraph.groups.people import residents, with_crowd
 from holdgraph.learning.training import TEST_FROM, fit_and_save, tie_counts, with_chance
 from holdgraph.operators.graph import attach, typed_edges, vertex_types
 from holdgraph.operators.versions import latest_rows
-from holdgraph.plans.stages import materialize, write_table
+from holdgraph.plans.stages import JobFolder, materialize
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:
@@ -70,8 +70,9 @@ def score_shell_companies(
     """(company_id, label, split, score) for every enterprise.
 
     Verdicts before ``test_from`` train the model, and later ones only measure it. Writes
-    ``model``, ``scores`` and ``metrics`` to the new folder ``out_dir``.
+    ``model``, ``scores`` and ``metrics`` under ``out_dir``.
     """
+    job = JobFolder(reviews.sparkSession, out_dir, reviews, relations, listed, addresses, test_from)
     features = company_features(relations, listed, addresses)
     split = (
         F.when(F.col("label").isNull(), "unlabelled")
@@ -83,12 +84,12 @@ def score_shell_companies(
         LogisticRegression(family="binomial", regParam=0.01, maxIter=30),
         rows.where(F.col("split") == "train"),
         features.drop("id").columns,
-        out_dir,
+        job,
     )
     scores = with_chance(model, rows, untrained=F.lit(0.5)).select(
         F.col("id").alias("company_id"), "label", "split", "score"
     )
-    scores = write_table(scores, f"{out_dir}/scores")
+    scores = job.table("scores", scores)
 
     tested = scores.where(F.col("split") == "test")
     area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(tested)
@@ -97,5 +98,5 @@ def score_shell_companies(
         F.sum("label").alias("n_shells"),
         F.when(F.min("label") < F.max("label"), area).alias("area_under_roc"),
     )
-    write_table(metrics, f"{out_dir}/metrics")
+    job.table("metrics", metrics)
     return scores

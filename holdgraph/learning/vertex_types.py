@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from holdgraph.codes import GROUP_CODES
 from holdgraph.learning.training import fit_and_save, held_out_split, tie_counts, with_prediction
 from holdgraph.operators.graph import vertex_types
-from holdgraph.plans.stages import materialize
+from holdgraph.plans.stages import JobFolder, materialize
 
 KNOWN_TYPES = (GROUP_CODES.enterprise, GROUP_CODES.person, GROUP_CODES.other_body)
 
 
 def predict_vertex_types(relations: DataFrame, listed: DataFrame, out_dir: str) -> DataFrame:
     """(id, known_type, split, predicted_type) for every edge end; saves ``out_dir/model``."""
+    job = JobFolder(relations.sparkSession, out_dir, relations, listed)
     counts = tie_counts(relations)
     known = vertex_types(listed.where(F.col("vtype").isin(*KNOWN_TYPES))).toDF("id", "label")
     split = held_out_split(F.col("id"), unlabelled="unknown")
@@ -22,7 +23,7 @@ def predict_vertex_types(relations: DataFrame, listed: DataFrame, out_dir: str)
         DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=3, seed=0),
         rows.where(F.col("split") == "train"),
         counts.drop("id").columns,
-        out_dir,
+        job,
     )
     return with_prediction(model, rows, untrained=F.lit(GROUP_CODES.enterprise)).select(
         "id",

@@ -1,6 +1,6 @@
 """A property graph as two DataFrames, and the edge-list idioms that the algorithms share."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,6 +115,13 @@ class PropertyGraph:
         """Read a snapshot that :meth:`save` finished."""
         return cls(spark.read.parquet(f"{path}/vertices"), spark.read.parquet(f"{path}/edges"))
 
+    @classmethod
+    def saved(cls, folder: Folder, build: Callable[[], "PropertyGraph"]) -> "PropertyGraph":
+        """The snapshot in a folder, built and saved first unless an earlier run did that."""
+        if not folder.exists():
+            build().save(folder.path)
+        return cls.load(folder.spark, folder.path)
+
     def save(self, path: str, **companions: DataFrame) -> None:
         """Write a snapshot, with any companion tables, to a new folder: whole or not at all."""
         tables = {"vertices": self.vertices, "edges": self.edges, **companions}

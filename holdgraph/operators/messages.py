@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdgraph.operators.graph import attach
-from holdgraph.plans.stages import stage
+from holdgraph.plans.stages import materialize, stage
 
 Aggregate = Callable[[Column], Column]
 
+# Beside this many idle ids, the senders are written on their own. Spark then knows their size,
+# and broadcasts the few that are left in late steps instead of shuffling every edge.
+_MANY_IDLE = 1_000_000
 
-def gather_messages(senders: DataFrame, edges: DataFrame, send: Column, merge: Aggregate):
+
+def gather_messages(
+    senders: DataFrame, edges: DataFrame, send: Column, merge: Aggregate
+) -> DataFrame:
     """(id, message): what each dst receives when the ``senders`` (id, value) send once.
 
     ``send`` is computed from the sender's ``value`` and the columns of the edge.
@@ -41,6 +47,8 @@ def pass_messages(
     steps = 0
     while state["active"] and steps != max_steps:
         senders = state.rows.where("active")
+        if state.count - state["active"] >= _MANY_IDLE:
+            senders = materialize(senders)
         messages = gather_messages(senders, edges, value if send is None else send, merge)
         updated = F.when(message.isNull(), value).otherwise(update(value, message))
         changed = message.isNotNull() & ~compared_by(F.col("new")).eqNullSafe(compared_by(value))

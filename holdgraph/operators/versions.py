@@ -1,10 +1,13 @@
-"""Picking among versions of a record, and cutting a backlog into batches."""
+"""Versions of a record: picking one, dating them all, and cutting a backlog into batches."""
 
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdgraph.plans.ordered import Ordering
+from holdgraph.plans.stages import materialize
+
 
 def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by ``order``, in which null comes first.
@@ -21,6 +24,21 @@ def earliest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(earliest.alias("row")).select(*key, "row.*")
 
 
+def validity_periods(states: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """(key, version, value, valid_from, valid_to) for each longest period with one ``value``.
+
+    ``states`` has one row per key and ``valid_from``; a null value ends a period without
+    starting one. A period includes its start and not its end, which is null while it lasts.
+    """
+    by_time = Ordering(key, ["valid_from"])
+    compared = by_time.with_previous(by_time.sliced(states), value, "before")
+    turns = materialize(compared.where(~F.col(value).eqNullSafe(F.col("before"))).drop("before"))
+    periods = by_time.with_next(turns, "valid_from", "valid_to").where(F.col(value).isNotNull())
+    return by_time.with_row_number(periods, "version").select(
+        *key, F.col("version").cast("int"), value, "valid_from", "valid_to"
+    )
+
+
 def batches_by_time(rows: DataFrame, column: str, max_batches: int) -> Iterator[DataFrame]:
     """Cut rows into consecutive spans of time of about equal size; an instant is never cut."""
     fractions = [(number + 1) / max_batches for number in range(max_batches)]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdgraph.operators.ancestry import Ancestry
 from holdgraph.operators.forest import Forest
 from holdgraph.ownership import beneficial, holders, jobs, joint_control, patterns, stakes
+from holdgraph.ownership.strongest import strongest_owners
 from holdgraph.plans.stages import scratch_path
 from holdgraph.sources.archive import restore_graph_files
 from holdgraph.sources.registry import Registry
@@ -86,6 +87,17 @@ def beneficial_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return beneficial.beneficial_owners(registry["holding_edges"], registry["holding_vertices"])
 
 
+def strongest_owner_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person with the strongest single chain of stakes into each company."""
+    registry = Registry(spark, data_dir)
+    return strongest_owners(registry["holding_edges"], registry["holding_vertices"])
+
+
+def typed_holding_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holder graph as control, minority and representative edges for the group search."""
+    return stakes.as_relations(Registry(spark, data_dir)["holding_edges"])
+
+
 def ownership_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated each company's stakes are, and what kind of lead it has."""
     return stakes.concentration(Registry(spark, data_dir)["holding_edges"])

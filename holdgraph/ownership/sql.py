@@ -133,6 +133,33 @@ JOINT_MAJORITY_CONTROL_SQL = statement(
     GROUP BY ALL HAVING round(sum(share), 9) > 0.5""",
 )
 
+STRONGEST_OWNER_CHAINS_SQL = statement(
+    HOLDER_GRAPH,
+    STAKES,
+    """
+    strongest(id, chain) USING KEY (id) AS (
+        SELECT id, {negated: -1::DOUBLE, hops: 0, person: id} FROM types WHERE vtype = 101
+        UNION ALL
+        SELECT dst, min(offer)
+        FROM (SELECT dst, struct_update(
+                  chain, negated := chain.negated * share, hops := chain.hops + 1) AS offer
+              FROM strongest JOIN outside_stakes ON src = id)
+        LEFT JOIN recurring.strongest ON id = dst WHERE chain IS NULL OR offer < chain
+        GROUP BY dst)""",
+    select="""
+    SELECT id AS company_id, chain.person AS person_id, -chain.negated AS cum_share, chain.hops
+    FROM strongest WHERE chain.hops > 0""",
+)
+
+TYPED_HOLDING_EDGES_SQL = statement(
+    STAKES,
+    select="""
+    SELECT src, dst, if(share < max(share) OVER (PARTITION BY dst), 104, 100) AS rel FROM stakes
+    UNION
+    SELECT src, dst, 101 FROM holding_edges
+    WHERE share = 105 AND src IS NOT NULL AND dst IS NOT NULL""",
+)
+
 OWNERSHIP_CONCENTRATION_SQL = statement(
     STAKES,
     select="""

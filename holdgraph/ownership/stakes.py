@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdgraph.codes import CONTROL, HOLDER_CODES, INVESTMENT_RELATIONS, MINORITY
+from holdgraph.codes import CONTROL, HOLDER_CODES, INVESTMENT_RELATIONS, LEGAL_REP, MINORITY
 from holdgraph.functions.shares import MAJORITY, exceeds, is_fraction
 from holdgraph.operators.graph import attach, typed_edges, with_type, without_loops
 from holdgraph.plans.skew import skew_join
@@ -34,13 +34,22 @@ def split_control(investments: DataFrame, company: str = "dst") -> DataFrame:
     return with_max_share(investments, company).select(*investments.columns, rel.alias("rel"))
 
 
+def as_relations(holdings: DataFrame) -> DataFrame:
+    """Distinct (src, dst, rel): the holder graph in the codes that the group search reads."""
+    investments = split_control(stakes(holdings)).drop("share")
+    coded = holdings.where(F.col("share") == HOLDER_CODES.legal_rep)
+    legal_reps = typed_edges(coded.withColumn("rel", F.lit(LEGAL_REP))).distinct()
+    return investments.unionByName(legal_reps)
+
+
 def concentration(holdings: DataFrame) -> DataFrame:
     """Per company: its number of holders, two largest stakes, Herfindahl index and kind of lead."""
     share = F.col("share")
     leads = share == F.col("max_share")
     is_joint = F.count_if(leads) > 1
     second_share = F.when(is_joint, F.max(share)).otherwise(F.max(F.when(~leads, share)))
-    kind = F.when(is_joint, "joint").when(F.max(share) > MAJORITY, "majority").otherwise("plurality")
+    has_majority = F.max(share) > MAJORITY
+    kind = F.when(is_joint, "joint").when(has_majority, "majority").otherwise("plurality")
     return (
         with_max_share(stakes(holdings))
         .groupBy(F.col("dst").alias("company_id"))

@@ -56,6 +56,8 @@ class Folder:
 
         A run that stops on the way leaves only the draft, which no reader looks at.
         """
+        if self.exists():
+            raise FileExistsError(f"{self.path} exists already; choose a new folder")
         parent, slash, _ = self.path.rpartition("/")
         draft = Folder(self.spark, f"{parent}{slash}_draft-{uuid.uuid4().hex}")
         yield draft

@@ -1,4 +1,4 @@
-"""Streams that keep edge tables current."""
+"""Streams that keep the edge tables, and the holders that follow from them, current."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from holdgraph.feeds.preparation import encode_investments
 from holdgraph.filings.changes import apply_changes, existing, usable_changes
 from holdgraph.filings.jobs import HOLDINGS, QUARANTINE, open_holdings, unusable_changes
+from holdgraph.filings.refresh import HOLDERS, LINK, best_links, climb_again, open_holders
 from holdgraph.ownership.stakes import split_control
 from holdgraph.plans.stages import materialize
 from holdgraph.sources.screening import accepted, rejected
@@ -31,6 +32,14 @@ def investment_edges(lines: DataFrame, out_dir: str) -> StreamJob:
     )
 
 
+def _merge_filings(store: Store, batch: DataFrame) -> tuple[DataFrame, dict[Table, DataFrame]]:
+    """All stakes in the companies of a batch after its filings, and the changes that store them."""
+    stored = store.read(HOLDINGS, matching=usable_changes(batch).select("dst"))
+    merged = materialize(apply_changes(stored, batch))
+    changes = {HOLDINGS: difference(HOLDINGS, stored, merged), QUARANTINE: unusable_changes(batch)}
+    return existing(merged), changes
+
+
 def control_edges(changes: DataFrame, holdings: DataFrame, out_dir: str) -> StreamJob:
     """Keep the control and minority edges of every company that has had a filing.
 
@@ -40,14 +49,30 @@ def control_edges(changes: DataFrame, holdings: DataFrame, out_dir: str) -> Stre
     open_holdings(store, holdings)
 
     def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        companies = usable_changes(batch).select("dst")
-        stored = store.read(HOLDINGS, matching=companies)
-        merged = materialize(apply_changes(stored, batch))
-        old_edges = store.read(CONTROL_EDGES, matching=companies)
-        return {
-            HOLDINGS: difference(HOLDINGS, stored, merged),
-            CONTROL_EDGES: difference(CONTROL_EDGES, old_edges, split_control(existing(merged))),
-            QUARANTINE: unusable_changes(batch),
-        }
+        current, merge = _merge_filings(store, batch)
+        stored = store.read(CONTROL_EDGES, matching=usable_changes(batch).select("dst"))
+        return {**merge, CONTROL_EDGES: difference(CONTROL_EDGES, stored, split_control(current))}
 
     return committing(changes, store, changes_of, CONTROL_EDGES)
+
+
+def current_holders(
+    changes: DataFrame, holdings: DataFrame, listed: DataFrame, out_dir: str
+) -> StreamJob:
+    """Keep every company's ultimate holder current while filings arrive.
+
+    A batch chooses new best holders only for its own companies, and climbs only their trees.
+    """
+    store = Store(holdings.sparkSession, out_dir)
+    open_holdings(store, holdings)
+    open_holders(store, holdings, listed)
+
+    def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
+        current, merge = _merge_filings(store, batch)
+        stored = store.read(HOLDERS)
+        refiled = usable_changes(batch).select(F.col("dst").alias("company_id")).distinct()
+        kept_links = stored.select(LINK).join(refiled, "company_id", "left_anti")
+        stale, fresh = climb_again(stored, kept_links.unionByName(best_links(current, listed)))
+        return {**merge, HOLDERS: difference(HOLDERS, stale, fresh)}
+
+    return committing(changes, store, changes_of, HOLDERS)

@@ -31,6 +31,17 @@ def stream_control_edges(
     ).catch_up()
 
 
+def stream_ultimate_holders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The ultimate holder of every company after the filings that have arrived."""
+    out_dir = out_dir or scratch_path(spark, "current-holders")
+    registry = Registry(spark, data_dir)
+    graph = registry["holding_edges"], registry["holding_vertices"]
+    holders = edges.current_holders(registry.stream("holding_changes"), *graph, out_dir).catch_up()
+    return holders.drop("direct_holder", "direct_share")
+
+
 def stream_holder_lookups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

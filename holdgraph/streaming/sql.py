@@ -1,7 +1,7 @@
 """What each stream must hold once it has caught up, in plain DuckDB SQL."""
 
 from holdgraph.feeds.sql import ENCODED
-from holdgraph.filings.sql import EVENTS, FILINGS
+from holdgraph.filings.sql import EVENTS, FILINGS, TYPES, climbs_over
 from holdgraph.groups.sql import CORES, LABELS, PARENTS
 from holdgraph.ownership.sql import ANSWER, HOLDER_CLIMBS
 from holdgraph.sources.sql import RELATION_GRAPH, statement
@@ -20,6 +20,10 @@ STREAM_CONTROL_EDGES_SQL = statement(
     FROM closing WHERE dst IN (SELECT dst FROM filings)""",
 )
 
+STREAM_ULTIMATE_HOLDERS_SQL = statement(
+    EVENTS, TYPES, select=f"SELECT * EXCLUDE weakest FROM ({climbs_over('closing')})"
+)
+
 STREAM_HOLDER_LOOKUPS_SQL = statement(
     HOLDER_CLIMBS,
     select=f"""

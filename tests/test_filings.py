@@ -1,6 +1,6 @@
 """Merging filings into stored holdings and holders."""
 
-from holdgraph.filings import jobs
+from holdgraph.filings import jobs, refresh
 from holdgraph.filings.changes import apply_changes, holding_history
 from holdgraph.ownership.holders import holder_forest, ultimate_holders
 from holdgraph.ownership.stakes import stakes
@@ -50,9 +50,9 @@ def test_refreshed_holders_equal_a_fresh_run(spark, awkward_dir, tmp_path):
     registry = Registry(spark, awkward_dir)
     holdings, listed = registry["holding_edges"], registry["holding_vertices"]
     changes = registry["holding_changes"]
-    jobs.refresh_holders(holdings, changes.where("change_id % 7 > 0"), listed, str(tmp_path))
-    handovers = jobs.refresh_holders(holdings, changes, listed, str(tmp_path))
+    refresh.refresh_holders(holdings, changes.where("change_id % 7 > 0"), listed, str(tmp_path))
+    handovers = refresh.refresh_holders(holdings, changes, listed, str(tmp_path))
     fresh = ultimate_holders(holder_forest(apply_changes(stakes(holdings), changes), listed))
-    assert_rows(Store(spark, str(tmp_path)).read(jobs.HOLDERS).select(fresh.columns), fresh)
+    assert_rows(Store(spark, str(tmp_path)).read(refresh.HOLDERS).select(fresh.columns), fresh)
     assert handovers.count() > 0
-    assert_rows(jobs.refresh_holders(holdings, changes, listed, str(tmp_path)), handovers)
+    assert_rows(refresh.refresh_holders(holdings, changes, listed, str(tmp_path)), handovers)
