@@ -10,12 +10,13 @@ from holdgraph import catalog
 from holdgraph.codes import SPREADING_RELATIONS
 from holdgraph.feeds import end_to_end
 from holdgraph.feeds import jobs as feed_jobs
-from holdgraph.graphs.jobs import load_graph
-from holdgraph.groups.jobs import find_group_members
+from holdgraph.graphs.jobs import load_graph, validate_graph_files
+from holdgraph.groups.jobs import find_group_members, publish_components, publish_genealogy
 from holdgraph.ownership.jobs import find_ultimate_holders
 from holdgraph.plans.stages import write_table
 from holdgraph.session import build_session
-from holdgraph.sources.graph_files import TYPED_EDGE, WEIGHTED_EDGE
+from holdgraph.sources.graph_files import TYPED_EDGE, WEIGHTED_EDGE, id_table
+from holdgraph.sources.registry import Registry
 
 
 def _run_query(
@@ -37,6 +38,32 @@ def _snapshot(
     return load_graph(spark, vertices, edges, out_dir, layout).counts()
 
 
+def _validate(spark: SparkSession, data_dir: str, out_dir: str, strict: bool) -> DataFrame:
+    """Turn the archived graph files into typed tables, and list their malformed lines."""
+    return validate_graph_files(Registry(spark, data_dir)["graph_lines"], out_dir, strict)
+
+
+def _components(
+    spark: SparkSession, data_dir: str, out_dir: str, spreading: Sequence[int]
+) -> DataFrame:
+    """Publish the sets of ids that the chosen relations connect."""
+    return publish_components(Registry(spark, data_dir)["relation_edges"], out_dir, spreading)
+
+
+def _genealogy(
+    spark: SparkSession, data_dir: str, out_dir: str, parents: Sequence[int]
+) -> DataFrame:
+    """Apply the five membership rules to some parents, and replace only their stored rows."""
+    registry = Registry(spark, data_dir)
+    return publish_genealogy(
+        registry["relation_edges"],
+        registry["relation_vertices"],
+        registry["person_addresses"],
+        id_table(spark, parents).toDF("parent_id"),
+        out_dir,
+    )
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
@@ -59,6 +86,11 @@ def _parser() -> argparse.ArgumentParser:
         either.add_argument(f"--{name}", type=int, nargs="+", metavar="ID")
         either.add_argument(f"--{name}-file", dest=name, metavar="PATH", help="one id per line")
 
+    def add_relations(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument(
+            "--spreading", type=int, nargs="+", default=SPREADING_RELATIONS, metavar="CODE"
+        )
+
     run = command("run", _run_query, "data-dir")
     run.add_argument("name", choices=catalog.all_queries(), metavar="QUERY")
     run.add_argument("--out-dir", metavar="PATH", help="where a job keeps its tables and progress")
@@ -72,11 +104,10 @@ def _parser() -> argparse.ArgumentParser:
         prepare = command(name, job, *feeds, "out-dir")
         prepare.add_argument("--keep-digits", action="store_true", help="do not encode digits")
         prepare.add_argument("--share-seed", type=int, help="draw shares instead of reading them")
-    command(
-        "append-legal-reps", feed_jobs.append_legal_rep_edges, feeds[0], "edge-dir", "quarantine-dir"
-    )
+    appended = ("enterprise-feed", "edge-dir", "quarantine-dir")
+    command("append-legal-reps", feed_jobs.append_legal_rep_edges, *appended)
     command("holders-from-feeds", end_to_end.holders_from_feeds, *feeds, "out-dir")
-    command("groups-from-feed", end_to_end.control_groups_from_feed, feeds[1], "out-dir")
+    command("groups-from-feed", end_to_end.control_groups_from_feed, "investment-feed", "out-dir")
 
     graph = ("vertices", "edges", "out-dir")
     snapshot = command("snapshot", _snapshot, *graph)
@@ -84,9 +115,14 @@ def _parser() -> argparse.ArgumentParser:
     add_ids(command("holders", find_ultimate_holders, *graph), "companies")
     groups = command("groups", find_group_members, *graph)
     add_ids(groups, "parents")
-    groups.add_argument(
-        "--spreading", type=int, nargs="+", default=SPREADING_RELATIONS, metavar="CODE"
-    )
+    add_relations(groups)
+
+    tables = ("data-dir", "out-dir")
+    validate = command("validate-graph-files", _validate, *tables)
+    validate.add_argument("--strict", action="store_true", help="fail on any malformed line")
+    add_relations(command("components", _components, *tables))
+    genealogy = command("genealogy", _genealogy, *tables)
+    genealogy.add_argument("--parents", type=int, nargs="+", required=True, metavar="ID")
     return parser
 
 

@@ -15,7 +15,7 @@ from holdgraph.functions.text import null_if_empty, text_digest
 from holdgraph.functions.times import utc_day
 from holdgraph.operators.versions import batches_by_time, earliest_rows
 from holdgraph.plans.ordered import Ordering
-from holdgraph.plans.stages import materialize, scratch_scope, union_all
+from holdgraph.plans.stages import scratch_scope, union_all
 from holdgraph.sources.feeds import (
     ENTERPRISE_WIDTH,
     INVESTMENT_WIDTH,

@@ -1,6 +1,6 @@
 """Ties between companies that run through people: shared addresses and shared officers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdgraph.codes import CONTROL, EXECUTIVE, INVESTMENT_RELATIONS, LEGAL_REP, POSITION
@@ -25,6 +25,10 @@ def with_crowd(homes: DataFrame) -> DataFrame:
 
 def shared_addresses(addresses: DataFrame, relations: DataFrame) -> DataFrame:
     """Addresses of several persons, with how many companies those control and represent."""
+
+    def n_companies(rel: int) -> Column:
+        return F.count_distinct(F.when(F.col("rel") == rel, F.col("dst")))
+
     shared = with_crowd(residents(addresses)).where(F.col("n_persons") > 1)
     ties = typed_edges(relations, [CONTROL, LEGAL_REP]).withColumnRenamed("src", "person_id")
     return (
@@ -32,8 +36,8 @@ def shared_addresses(addresses: DataFrame, relations: DataFrame) -> DataFrame:
         .unionByName(shared, allowMissingColumns=True)
         .groupBy("address_key", "n_persons")
         .agg(
-            F.count_distinct(F.when(F.col("rel") == CONTROL, F.col("dst"))).alias("n_controlled"),
-            F.count_distinct(F.when(F.col("rel") == LEGAL_REP, F.col("dst"))).alias("n_represented"),
+            n_companies(CONTROL).alias("n_controlled"),
+            n_companies(LEGAL_REP).alias("n_represented"),
         )
     )
 

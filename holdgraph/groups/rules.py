@@ -27,7 +27,7 @@ from holdgraph.functions.text import joined, sorted_list
 from holdgraph.groups.people import residents
 from holdgraph.groups.search import watched
 from holdgraph.operators.graph import among, attach, of_type, reverse, typed_edges, without_loops
-from holdgraph.operators.traversal import first_path, search
+from holdgraph.operators.traversal import Trail, first_path, search
 from holdgraph.plans.concurrency import concurrently
 from holdgraph.plans.skew import skew_join
 from holdgraph.plans.stages import materialize, union_all
@@ -49,7 +49,7 @@ class MembershipRules:
     @cached_property
     def cores(self) -> DataFrame:
         """(parent_id, company_id): each parent and all that it controls at any depth."""
-        reached = search(self._parents, self._control)
+        reached = self._search(self._control)
         return materialize(reached.select("parent_id", F.col("id").alias("company_id")))
 
     def direct_investments(self) -> DataFrame:
@@ -66,7 +66,7 @@ class MembershipRules:
 
     def control_penetration(self) -> DataFrame:
         """Rule 2: (parent_id, company_id, depth, path), with the first shortest control path."""
-        routes = search(self._parents, self._control, first_path())
+        routes = self._search(self._control, first_path())
         return routes.where(F.col("hops") > 0).select(
             "parent_id",
             F.col("id").alias("company_id"),
@@ -78,7 +78,7 @@ class MembershipRules:
         """(parent_id, person_id, role): the core's officers and the persons above the parent."""
         upwards = reverse(self._control)
         above, officers = concurrently(
-            listed.sparkSession, lambda: search(self._parents, upwards), lambda: self._officers
+            listed.sparkSession, lambda: self._search(upwards), lambda: self._officers
         )
         # One more step from everything above also finds a parent that is on a control ring.
         holders = skew_join(above.withColumnRenamed("id", "dst"), self._control, "dst")
@@ -158,6 +158,10 @@ class MembershipRules:
             .where(F.col("n_parents") > 1)
         )
 
+    def _search(self, control: DataFrame, trail: Trail | None = None) -> DataFrame:
+        # Nearly every company has a single controller, so few ids are reached twice.
+        return search(self._parents, control, trail, stride=4)
+
     def _ties(self, *relations: int) -> DataFrame:
         return typed_edges(self._relations, relations).toDF("person_id", "company_id", "rel")
 

@@ -89,9 +89,9 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
     # From their rarest common item on, both members must have enough items left to share.
     size, rest, other_size = F.col("size"), F.col("rest"), F.col("other_size")
     larger = items.where(enough(rest, size, F.greatest(rest, F.lit(min_size))))
-    smaller = items.where(enough(rest, size, size)).toDF("item", "other", "other_size", "other_rest")
+    smaller = items.where(enough(rest, size, size))
     candidates = (
-        skew_join(larger, smaller, "item")
+        skew_join(larger, smaller.toDF("item", "other", "other_size", "other_rest"), "item")
         .where(F.struct("other_size", "other") < F.struct("size", "member"))
         .where(enough(F.least(rest, "other_rest"), size, other_size))
         .select("member", "other", "size", "other_size")

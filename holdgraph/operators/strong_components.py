@@ -23,9 +23,13 @@ def _trim(edges: DataFrame) -> Stage:
     """Drop edges that cannot be on a cycle, as nothing enters their src or leaves their dst."""
     kept = stage(edges)
     while kept.count:
-        entered = kept.rows.select(F.col("dst").alias("id")).distinct()
-        left = kept.rows.select(F.col("src").alias("id")).distinct()
-        previous, kept = kept, stage(among(among(kept.rows, entered, "src"), left, "dst"))
+        passable = (
+            kept.rows.selectExpr("stack(2, src, true, dst, false) AS (id, leaves)")
+            .groupBy("id")
+            .agg(F.expr("min(leaves) != max(leaves) AS both_ways"))
+            .where("both_ways")
+        )
+        previous, kept = kept, stage(among(among(kept.rows, passable, "src"), passable, "dst"))
         previous.release()
         if kept.count >= previous.count * _TRIM_WHILE_KEEPING_UNDER:
             break
@@ -69,7 +73,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         marks = _two_way_marks(remaining.rows, seed)
         found.append(marks.where(settled))
-        open_ids = marks.where(~settled).select("id", F.struct("upstream", "downstream").alias("at"))
+        open_ids = marks.where(~settled).selectExpr("id", "struct(upstream, downstream) AS at")
         marked = attach(remaining.rows, open_ids, "src", "inner", src_at="at")
         marked = attach(marked, open_ids, "dst", "inner", dst_at="at")
         remaining = _trim(marked.where(F.col("src_at") == F.col("dst_at")).select("src", "dst"))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdgraph.operators.graph import both_ways, without_loops
+from holdgraph.operators.versions import earliest_rows
 from holdgraph.plans.skew import skew_join
-from holdgraph.plans.stages import Stage, read_together, stage
+from holdgraph.plans.stages import Stage, read_together, stage, union_all
 
 
 @dataclass(frozen=True)
@@ -31,45 +32,60 @@ def first_path() -> Trail:
 
 
 def search_levels(
-    starts: DataFrame, edges: DataFrame, trail: Trail | None = None, undirected: bool = False
+    starts: DataFrame,
+    edges: DataFrame,
+    trail: Trail | None = None,
+    undirected: bool = False,
+    stride: int = 1,
 ) -> Iterator[Stage]:
     """Yield the rows first reached after 0, 1, 2, ... edges, until there are none.
 
     ``starts`` has distinct rows with an ``id``. Any other columns tell separate searches apart;
     without one, all starts form a single search. Each level has those columns, ``hops``, and
     ``trail`` if one is carried. Only the newest level is joined to the edges, which are read
-    once per level and should therefore be a stored table.
+    once per step and should therefore be a stored table.
+
+    A step covers ``stride`` levels with one shuffle of the edges, but drops the ids seen before
+    only at its end. More than one level pays in graphs that are nearly trees.
     """
     keys = starts.columns
-    searches = starts.drop("id").columns
     arcs = edges.select("src", "dst")
     arcs = both_ways(arcs) if undirected else arcs
     first_trail = [trail.start.alias("trail")] if trail else []
     next_trail = [trail.merge(trail.extend).alias("trail")] if trail else []
-    arrival = [*searches, F.col("dst").alias("id")]
     next_hops = (F.min("hops") + 1).alias("hops")
+    arrival = [*starts.drop("id").columns, F.col("dst").alias("id")]
+
+    def one_further(rows: DataFrame) -> DataFrame:
+        moved = skew_join(rows.withColumnRenamed("id", "src"), arcs, "src")
+        return moved.groupBy(*arrival).agg(next_hops, *next_trail)
 
-    level = stage(starts.select("*", F.lit(0).alias("hops"), *first_trail))
+    step = stage(starts.select("*", F.lit(0).alias("hops"), *first_trail))
+    yield step
     seen: list[Stage] = []
-    while True:
-        yield level
+    for hops in count(0, stride):
         # Without direction, an edge leads back by one level at most.
-        seen = [*(seen[-1:] if undirected else seen), level]
-        reached = (
-            skew_join(level.rows.withColumnRenamed("id", "src"), arcs, "src")
-            .groupBy(*arrival)
-            .agg(next_hops, *next_trail)
-        )
-        level = stage(reached.join(read_together(seen), keys, "left_anti"))
-        if not level.count:
+        seen = [*(seen[-1:] if undirected else seen), step]
+        ahead = [one_further(step.rows.where(f"hops = {hops}"))]
+        while len(ahead) < stride:
+            ahead.append(one_further(ahead[-1]))
+        reached = earliest_rows(union_all(ahead), keys, ["hops"]) if stride > 1 else ahead[0]
+        step = stage(reached.join(read_together(seen), keys, "left_anti"), farthest=F.max("hops"))
+        if step.count:
+            yield step
+        if step["farthest"] != hops + stride:
             return
 
 
 def search(
-    starts: DataFrame, edges: DataFrame, trail: Trail | None = None, undirected: bool = False
+    starts: DataFrame,
+    edges: DataFrame,
+    trail: Trail | None = None,
+    undirected: bool = False,
+    stride: int = 1,
 ) -> DataFrame:
     """Everything reachable from the starts, themselves included; see :func:`search_levels`."""
-    return read_together(list(search_levels(starts, edges, trail, undirected)))
+    return read_together(list(search_levels(starts, edges, trail, undirected, stride)))
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:

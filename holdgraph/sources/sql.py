@@ -20,7 +20,8 @@ def iso_date(text: str) -> str:
 
 
 def integer(text: str, data_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN try_cast({text} AS {data_type}) END"
+    is_integer = f"regexp_full_match({text}, '-?[0-9]+')"
+    return f"CASE WHEN {is_integer} THEN try_cast({text} AS {data_type}) END"
 
 
 def comparable(text: str) -> str:

@@ -89,8 +89,8 @@ class Store:
         number = int(commits[-1].split("-")[1]) + 1 if commits else 0
         tables = {}
         for table, rows in changes.items():
-            declared = StructType.fromDDL(table.schema)
-            columns = [f"cast({field.name} AS {field.dataType.simpleString()})" for field in declared]
+            fields = StructType.fromDDL(table.schema)
+            columns = [f"cast({field.name} AS {field.dataType.simpleString()})" for field in fields]
             if table.key:
                 deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
                 columns += [deleted, f"{number} AS {_COMMIT}"]

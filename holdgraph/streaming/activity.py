@@ -40,7 +40,8 @@ def daily_counts(
     is_late = micros_between("effective_at", "received_at") > micros(late_after)
     days = (
         usable_changes(changes)
-        .select(utc_midnight("effective_at").alias("day_start"), is_late.alias("late"), F.inline(facts))
+        .withColumns({"day_start": utc_midnight("effective_at"), "late": is_late})
+        .select("day_start", "late", F.inline(facts))
         .dropDuplicates(["day_start", "fact", "about"])
         .groupBy("day_start")
         .agg(

@@ -43,7 +43,9 @@ def _awkward_rows(seed: int) -> dict[str, list[tuple]]:
         return [(10**7 + number, *row) for number, row in enumerate(rows)]
 
     def landed(lines):
-        return numbered((day(pick([3, 100, 400])), line) for line in [*lines, *lines[:15], "", "a,b"])
+        return numbered(
+            (day(pick([3, 100, 400])), line) for line in [*lines, *lines[:15], "", "a,b"]
+        )
 
     enterprises = [
         enterprise_line(
@@ -87,7 +89,9 @@ def _awkward_rows(seed: int) -> dict[str, list[tuple]]:
         "enterprise_feed": landed(enterprises),
         "investment_feed": landed(investments),
         "graph_lines": numbered((file, line) for file in files for line in GRAPH_LINES),
-        "holding_vertices": [(some_id(), pick([100] * 5 + [101, 101, 102, 7, None])) for _ in range(80)],
+        "holding_vertices": [
+            (some_id(), pick([100] * 5 + [101, 101, 102, 7, None])) for _ in range(80)
+        ],
         "holding_edges": [(some_id(), some_id(), some_share()) for _ in range(130)] * 2,
         "relation_vertices": [(some_id(), pick([1, 1, 2, 2, 2, 3, 0, None])) for _ in range(60)],
         "relation_edges": [(some_id(), some_id(), pick(relations)) for _ in range(90)] * 2,

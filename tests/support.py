@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict, deque
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
@@ -97,11 +98,24 @@ def stopping_at(path_part: str):
             raise RuntimeError("stopped on purpose")
         move_to(source, target)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(Folder, "move_to", stop_or_move)
         yield
 
 
+@contextmanager
+def started_together(request, run):
+    """Start ``run(name)`` for each selected test of a module, and give the futures by name.
+
+    Spark jobs on small tables leave most cores idle, so this is several times faster.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in tests if "name" in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def file_times(folder: Path) -> dict[Path, int]:
     """Every file under a folder with its time, to show that a rerun left it alone."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -6,19 +6,22 @@ import pytest
 
 from holdgraph import cli
 from holdgraph.catalog import all_queries
+from holdgraph.sources.screening import MalformedInput
 from tests.support import assert_rows, enterprise_line, folder_lines, investment_line, text_file
 
 
 def test_list_describes_every_query(capsys):
     cli.main(["list"])
     listing = capsys.readouterr().out
-    assert all(name in listing and inspect.getdoc(q) in listing for name, q in all_queries().items())
+    for name, query in all_queries().items():
+        assert name in listing and inspect.getdoc(query) in listing
 
 
 def test_from_feed_files_to_both_searches(spark, tmp_path):
     # The feed lines are made up for the test.
     enterprises = text_file(tmp_path / "enterprises", [enterprise_line("E001")])
-    investments = text_file(tmp_path / "investments", [investment_line("E001", "0.6", "Acme", "R9")])
+    investment = investment_line("E001", "0.6", "Acme", "R9")
+    investments = text_file(tmp_path / "investments", [investment])
     company, institution = 111111111169484849, 149494898101998257
     feeds = f"--enterprise-feed {enterprises} --investment-feed {investments}"
     for command in [
@@ -41,3 +44,22 @@ def test_a_named_query_is_run_and_saved(spark, awkward_dir, tmp_path):
     assert "n_rows" in spark.read.parquet(str(tmp_path / "profile")).columns
     with pytest.raises(SystemExit, match="keeps no tables"):
         cli.main([*command, "--out-dir", str(tmp_path)])
+
+
+def test_the_options_of_the_table_jobs_reach_them(spark, awkward_dir, tmp_path):
+    def run(command, *options):
+        folders = ["--data-dir", awkward_dir, "--out-dir", f"{tmp_path}/{command}"]
+        cli.main([command, *folders, *options])
+
+    with pytest.raises(MalformedInput):
+        run("validate-graph-files", "--strict")
+
+    run("components", "--spreading", "12345")
+    components = spark.read.parquet(f"{tmp_path}/components/components")
+    assert_rows(components.select("component_size").distinct(), [(1,)])
+
+    edges = spark.read.parquet(f"{awkward_dir}/relation_edges.parquet")
+    parent = edges.where("rel = 104 AND src != dst").first().src
+    run("genealogy", "--parents", str(parent))
+    members = spark.read.parquet(f"{tmp_path}/genealogy/*/members")
+    assert_rows(members.select("parent_id").distinct(), [(parent,)])

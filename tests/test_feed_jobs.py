@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from holdgraph.feeds import end_to_end, jobs, loading
+from holdgraph.feeds import end_to_end, jobs, loading, register
 from holdgraph.sources.store import Store
 from tests.support import (
     assert_rows,
@@ -68,7 +68,9 @@ def test_appending_legal_reps_leaves_the_old_file_alone(spark, feeds, tmp_path):
     text_file(tmp_path / "edges/old.txt", ["1 2 100", ""])
     before = file_times(tmp_path / "edges")
     for _ in range(2):
-        lines = jobs.append_legal_rep_edges(spark, feeds[0], str(tmp_path / "edges"), str(tmp_path / "q"))
+        lines = jobs.append_legal_rep_edges(
+            spark, feeds[0], str(tmp_path / "edges"), str(tmp_path / "q")
+        )
     assert_rows(lines, [("1 2 100",), ("",), (f"{LEGAL_REP} {COMPANY} 101",)])
     assert before.items() <= file_times(tmp_path / "edges").items()
 
@@ -79,7 +81,9 @@ def test_the_run_from_feeds_to_holders_continues_after_its_last_table(spark, fee
         end_to_end.holders_from_feeds(spark, *feeds, str(out))
     holdings = file_times(out / "holdings")
     holder = hashlib.md5(b"Acme").hexdigest() + "R9"
-    assert_rows(end_to_end.holders_from_feeds(spark, *feeds, str(out)), [("E001", "ok", holder, 0.3, 1)])
+    assert_rows(
+        end_to_end.holders_from_feeds(spark, *feeds, str(out)), [("E001", "ok", holder, 0.3, 1)]
+    )
     assert holdings and holdings == file_times(out / "holdings")
 
 
@@ -88,7 +92,9 @@ def test_clean_and_quarantined_lines_add_up_to_the_input(spark, tmp_path):
     jobs.validate_feeds(landed(spark, (1, [good, ""]), (2, [good])), landed(spark), str(tmp_path))
     lines = spark.read.parquet(str(tmp_path / "lines")).select("line", "verdict")
     assert_rows(lines, [(good, "clean"), ("", "quarantine"), (good, "quarantine")])
-    counts = spark.read.parquet(str(tmp_path / "counts")).select("delivered_at", "reason", "n_lines")
+    counts = spark.read.parquet(str(tmp_path / "counts")).select(
+        "delivered_at", "reason", "n_lines"
+    )
     assert_rows(counts, [(day(1), None, 1), (day(1), "blank", 1), (day(2), "repeat", 1)])
 
 
@@ -116,6 +122,14 @@ def test_an_old_version_delivered_late_does_not_replace_the_entry(spark, tmp_pat
     assert_rows(register.select("name", "first_delivered_at"), [("new", day(2))])
 
 
+def test_keys_of_one_company_are_joined_through_spelling_and_number(spark):
+    entries = {"ab": "7", "cd": "7", "e": "", "f": "", " ": "7"}
+    registered = landed(spark, (1, [enterprise_line(key, number=n) for key, n in entries.items()]))
+    held = landed(spark, (1, [investment_line(key, "1") for key in ("cd", " AB", "e")]))
+    duplicates = register.duplicate_keys(registered, held)
+    assert_rows(duplicates, [(key, "cd", 3) for key in ("ab", " AB", "cd")])
+
+
 def test_the_dictionary_keeps_its_ids_when_more_is_delivered(spark, tmp_path):
     enterprises = landed(spark, (1, [enterprise_line("m"), enterprise_line("z")]))
     first = tuples(loading.extend_key_dictionary(enterprises, landed(spark), str(tmp_path)))

@@ -6,7 +6,7 @@ from holdgraph.ownership.holders import holder_forest, ultimate_holders
 from holdgraph.ownership.stakes import stakes
 from holdgraph.sources.registry import Registry
 from holdgraph.sources.store import Store
-from tests.support import assert_rows, day, stopping_at, table
+from tests.support import assert_rows, day, file_times, stopping_at, table
 
 
 def filings(spark, *rows):
@@ -15,8 +15,8 @@ def filings(spark, *rows):
         spark,
         "holding_changes",
         [
-            (n, src, dst, "remove" if share is None else "set", share, day(effective), day(received))
-            for n, (src, dst, share, effective, received) in enumerate(rows)
+            (n, src, dst, "remove" if share is None else "set", share, *map(day, days))
+            for n, (src, dst, share, *days) in enumerate(rows)
         ],
     )
 
@@ -35,6 +35,10 @@ def test_a_late_filing_neither_overwrites_nor_revives_and_a_stop_loses_nothing(s
     )
     assert_rows(store.read(jobs.QUARANTINE).select("change_id", "reason"), [(2, "bad_share")])
 
+    before = file_times(tmp_path)
+    jobs.merge_holdings(holdings, changes, str(tmp_path), max_commits=2)
+    assert file_times(tmp_path) == before
+
 
 def test_history_skips_repeated_shares_and_overruled_filings(spark):
     steps = [(0.1, 1), (0.9, 2), (0.2, 2), (None, 3), (None, 4), (0.2, 5)]

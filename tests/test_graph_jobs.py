@@ -15,7 +15,9 @@ def test_only_a_finished_snapshot_is_loaded_and_it_needs_no_text_files(spark, tm
     snapshot = str(tmp_path / "snapshot")
     with stopping_at(snapshot):
         jobs.load_graph(spark, vertices, text_file(tmp_path / "stale", ["7 8 100"]), snapshot)
-    jobs.load_graph(spark, vertices, text_file(tmp_path / "e", ["1 2 100", "1 2 100", "x"]), snapshot)
+    jobs.load_graph(
+        spark, vertices, text_file(tmp_path / "e", ["1 2 100", "1 2 100", "x"]), snapshot
+    )
 
     graph = jobs.load_graph(spark, "no-such-file", "no-such-file", snapshot)
     assert_rows(graph.vertices, [(1, 1), (2, None), (9, 2)])
@@ -24,20 +26,25 @@ def test_only_a_finished_snapshot_is_loaded_and_it_needs_no_text_files(spark, tm
 
 
 def test_strict_validation_publishes_nothing_and_lenient_writes_typed_tables(spark, tmp_path):
-    lines = table(spark, "graph_lines", [(1, "holder_edges", "1 2 5E-1 x"), (2, "group_targets", "")])
+    lines = table(
+        spark, "graph_lines", [(1, "holder_edges", "1 2 5E-1 x"), (2, "group_targets", "")]
+    )
     with pytest.raises(MalformedInput, match="blank"):
         jobs.validate_graph_files(lines, str(tmp_path), strict=True)
     assert not list(tmp_path.iterdir())
-    assert_rows(jobs.validate_graph_files(lines, str(tmp_path)), [(2, "group_targets", "", "blank")])
+    assert_rows(
+        jobs.validate_graph_files(lines, str(tmp_path)), [(2, "group_targets", "", "blank")]
+    )
     assert_rows(spark.read.parquet(str(tmp_path / "holder_edges")), [(1, 2, 0.5)])
 
 
 def test_the_enterprise_subgraph_keeps_vertices_without_edges(spark, tmp_path):
     edges = table(spark, "relation_edges", [(1, 2, 100), (1, 3, 101), (4, 2, 104)])
     listed = table(spark, "relation_vertices", [(1, 1), (2, 1), (3, 1), (4, 2)])
-    subgraph = jobs.publish_enterprise_subgraph(edges, listed, str(tmp_path / "subgraph"))
-    assert_rows(subgraph.vertices, [(1, 1), (2, 1), (3, 1)])
-    assert_rows(subgraph.edges, [(1, 2, 100)])
+    for _ in range(2):
+        subgraph = jobs.publish_enterprise_subgraph(edges, listed, str(tmp_path))
+        assert_rows(subgraph.vertices, [(1, 1), (2, 1), (3, 1)])
+        assert_rows(subgraph.edges, [(1, 2, 100)])
 
 
 def test_hubs_are_found_among_far_more_ids_than_the_sketch_holds(spark):

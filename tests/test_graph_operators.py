@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from holdgraph.operators import local_components
+from holdgraph.operators import local_components, messages
 from holdgraph.operators.components import connected_components
 from holdgraph.operators.graph import PropertyGraph
 from holdgraph.operators.messages import pass_messages
@@ -41,23 +41,29 @@ def test_components_of_text_ids_and_of_lone_ids(spark):
 
 def test_strong_components(spark):
     ring = [(1000 + n, 1000 + (n + 1) % 200) for n in range(200)]
-    linked_pairs = [edge for n in range(2000, 2020, 2) for edge in [(n, n + 1), (n + 1, n), (n, n + 2)]]
+    linked_pairs = [
+        edge for n in range(2000, 2020, 2) for edge in [(n, n + 1), (n + 1, n), (n, n + 2)]
+    ]
     edges = [*random_graphs(2), *ring, *linked_pairs]
     around = neighbours(edges)
     reach = {start: distances(around, start) for start in around}
     mutual = {n: [m for m in reach[n] if n in reach.get(m, ())] for n in reach}
-    expected = [(n, min(members), len(members)) for n, members in mutual.items() if len(members) > 1]
+    expected = [
+        (n, min(members), len(members)) for n, members in mutual.items() if len(members) > 1
+    ]
     assert_rows(strong_components(table(spark, PAIRS, edges)), expected)
 
 
+@pytest.mark.parametrize("stride", [1, 3])
 @pytest.mark.parametrize("undirected", [False, True])
-def test_searches_from_many_starts(spark, undirected):
+def test_searches_from_many_starts(spark, undirected, stride):
     edges = random_graphs(3)
     starts = range(0, 400, 5)
     around = neighbours(edges, undirected)
     expected = [(s, n, hops) for s in starts for n, hops in distances(around, s).items()]
     origins = table(spark, "origin bigint, id bigint", [(start, start) for start in starts])
-    assert_rows(search(origins, table(spark, PAIRS, edges), undirected=undirected), expected)
+    found = search(origins, table(spark, PAIRS, edges), undirected=undirected, stride=stride)
+    assert_rows(found, expected)
 
 
 def test_the_first_path_is_chosen_by_number_at_the_first_difference(spark):
@@ -73,7 +79,8 @@ def test_transitive_closure(spark):
     assert_rows(transitive_closure(table(spark, PAIRS, edges)), expected)
 
 
-def test_messages_use_edge_columns_and_stop_after_max_steps(spark):
+def test_messages_use_edge_columns_and_stop_after_max_steps(spark, monkeypatch):
+    monkeypatch.setattr(messages, "_MANY_IDLE", 3)
     edges = table(spark, f"{PAIRS}, cost int", [(1, 2, 1), (2, 3, 1), (1, 3, 5), (3, 1, 1)])
     costs = table(spark, "id bigint, value int", [(1, 0), (2, None), (3, None), (4, None)])
     rules = {"merge": F.min, "update": F.least, "send": F.col("value") + F.col("cost")}

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdgraph.codes import SPREADING_RELATIONS
+from holdgraph.functions.ids import PLACEHOLDER_ID
 from holdgraph.groups import jobs
 from holdgraph.groups.rules import MembershipRules
-from holdgraph.groups.search import Groups, first_ring, link_paths
+from holdgraph.groups.search import Groups, first_ring, link_paths, placeholder_inflation
 from holdgraph.operators.graph import both_ways, edge_ends, typed_edges
 from holdgraph.operators.messages import pass_messages
 from tests.support import (
@@ -103,6 +104,12 @@ def test_a_parent_has_its_own_label_only_if_it_comes_back(spark):
     assert_rows(narrow.labels(), [(6, 7)])
 
 
+def test_keyless_persons_inflate_the_groups_that_they_seem_to_join(spark):
+    edges = [(1, 2, 100), (4, 5, 100), *((PLACEHOLDER_ID, company, 102) for company in (2, 3, 4))]
+    sizes = placeholder_inflation(table(spark, "relation_edges", edges), parents(spark, 1, 3))
+    assert_rows(sizes, [(1, 6, 2), (3, 6, 0)])
+
+
 def test_the_rules_on_the_example(spark, relations, listed):
     rules = MembershipRules(relations, parents(spark, 100))
     investments = rules.direct_investments().select("company_id", "rel")
@@ -118,8 +125,12 @@ def test_the_rules_on_the_example(spark, relations, listed):
 
 
 def test_a_key_person_is_the_peer_of_another_but_not_of_themselves(spark, relations):
-    key_people = table(spark, "parent_id bigint, person_id bigint", [(100, n) for n in (300, 400, 1600)])
-    homes = [(300, "1 Lane"), (400, "1  LANE "), (700, "1 lane"), (1600, "2 Way"), (600, " "), (300, "")]
+    key_people = table(
+        spark, "parent_id bigint, person_id bigint", [(100, n) for n in (300, 400, 1600)]
+    )
+    homes = [
+        (300, "1 Lane"), (400, "1  LANE "), (700, "1 lane"), (1600, "2 Way"), (600, " "), (300, "")
+    ]
     rules = MembershipRules(relations, parents(spark, 100))
     assert_rows(
         rules.shared_address(key_people, table(spark, "person_addresses", homes)),
@@ -132,7 +143,9 @@ def test_a_genealogy_rerun_replaces_only_the_rows_of_its_parents(spark, listed,
 
     def publish(edges, *ids):
         graph = table(spark, "relation_edges", edges)
-        members = jobs.publish_genealogy(graph, listed, addresses, parents(spark, *ids), str(tmp_path))
+        members = jobs.publish_genealogy(
+            graph, listed, addresses, parents(spark, *ids), str(tmp_path)
+        )
         return members.select("parent_id", "company_id")
 
     publish([(1, 10, 104), (2, 20, 104), (3, 30, 104)], 1, 2, 3)
@@ -153,7 +166,9 @@ def test_link_paths_are_shortest_and_made_of_spreading_edges(spark):
     edges = [(a, b, 100 + (a + 2 * b) % 5) for a, b in random_graphs(13)]
     around = neighbours([(a, b) for a, b, rel in edges if rel != 104], undirected=True)
     watched = range(0, 400, 3)
-    found = tuples(link_paths(table(spark, "relation_edges", edges), parents(spark, *watched, None)))
+    found = tuples(
+        link_paths(table(spark, "relation_edges", edges), parents(spark, *watched, None))
+    )
     reach = {a: distances(around, a) for a in watched}
     expected = [(a, b, reach[a][b]) for a, b in combinations(watched, 2) if b in reach[a]]
     assert_rows([row[:3] for row in found], expected)

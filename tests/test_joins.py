@@ -33,9 +33,12 @@ def test_repeatedly_shared_items(memberships):
 def test_similar_sets(memberships, threshold, min_size):
     large = sorted(member for member in ITEMS if len(ITEMS[member]) >= min_size)
     counts = {
-        (a, b): (len(ITEMS[a] & ITEMS[b]), len(ITEMS[a] | ITEMS[b])) for a, b in combinations(large, 2)
+        (a, b): (len(ITEMS[a] & ITEMS[b]), len(ITEMS[a] | ITEMS[b]))
+        for a, b in combinations(large, 2)
     }
-    expected = [(*pair, n, n / union) for pair, (n, union) in counts.items() if n >= threshold * union]
+    expected = [
+        (*pair, n, n / union) for pair, (n, union) in counts.items() if n >= threshold * union
+    ]
     assert_rows(similar_sets(memberships, threshold, min_size), expected)
 
 
@@ -95,7 +98,9 @@ def test_looking_up_the_least_value_at_any_instant(spark):
     lookups = [(key, at) for key in [0, 1, 2, 3, 4, None] for at in range(-120, 460)]
 
     def least(key, at):
-        return min((v for k, start, end, v in periods if k == key and start <= at < end), default=None)
+        return min(
+            (v for k, start, end, v in periods if k == key and start <= at < end), default=None
+        )
 
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         timeline = least_over_time(table(spark, "id int, start long, end long, value int", periods))

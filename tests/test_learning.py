@@ -17,22 +17,26 @@ from holdgraph.learning.vertex_types import predict_vertex_types
 from holdgraph.ownership.sql import STAKES
 from holdgraph.sources.registry import Registry
 from holdgraph.sources.sql import statement
-from tests.support import assert_rows, run_sql, table, tuples
+from tests.support import assert_rows, file_times, run_sql, stopping_at, table, tuples
 
 
 def area_under_roc(positive, negative) -> float:
     return (np.sign(np.subtract.outer(np.array(positive), np.array(negative))).mean() + 1) / 2
 
 
-def test_shell_scores_rank_held_out_shells_first(spark, data_root, tmp_path):
-    scores = queries.shell_company_scores(spark, str(data_root / "sf0.1"), str(tmp_path)).toPandas()
+def test_shell_scores_rank_held_out_shells_first_also_after_a_restart(spark, data_root, tmp_path):
+    arguments = spark, str(data_root / "sf0.1"), str(tmp_path)
+    with stopping_at(f"{tmp_path}/scores"):
+        queries.shell_company_scores(*arguments)
+    model = file_times(tmp_path / "model")
+    scores = queries.shell_company_scores(*arguments).toPandas()
     assert scores.company_id.is_unique and scores.score.between(0, 1).all()
     tested = scores[scores.split == "test"]
     area = area_under_roc(tested.score[tested.label == 1], tested.score[tested.label == 0])
     assert area >= 0.75
     metrics = spark.read.parquet(str(tmp_path / "metrics")).first()
     assert (metrics.n_test, metrics.area_under_roc) == (len(tested), pytest.approx(area, abs=0.005))
-    assert (tmp_path / "model").is_dir()
+    assert model and model == file_times(tmp_path / "model")
 
 
 def test_held_out_verdicts_change_no_score(spark, awkward_dir, tmp_path):
@@ -48,7 +52,9 @@ def test_held_out_verdicts_change_no_score(spark, awkward_dir, tmp_path):
     assert sorted(tuples(one)) == sorted(tuples(other))
 
 
-def test_vertex_types_are_right_on_held_out_ids_and_do_not_depend_on_them(spark, data_root, tmp_path):
+def test_vertex_types_are_right_on_held_out_ids_and_do_not_depend_on_them(
+    spark, data_root, tmp_path
+):
     registry = Registry(spark, str(data_root / "sf0.01"))
     predicted = queries.vertex_type_prediction(spark, registry.data_dir)
     tested = predicted.where("split = 'test'").toPandas()
@@ -62,7 +68,9 @@ def test_vertex_types_are_right_on_held_out_ids_and_do_not_depend_on_them(spark,
 
 def test_without_any_known_type_everything_is_an_enterprise(spark, tmp_path):
     edges = table(spark, "relation_edges", [(1, 2, 100), (None, 3, 100)])
-    predicted = predict_vertex_types(edges, table(spark, "relation_vertices", [(1, 9)]), str(tmp_path))
+    predicted = predict_vertex_types(
+        edges, table(spark, "relation_vertices", [(1, 9)]), str(tmp_path)
+    )
     assert_rows(predicted, [(1, None, "unknown", 1), (2, None, "unknown", 1)])
 
 
@@ -115,11 +123,15 @@ def test_a_tenth_of_the_later_holders_are_predicted(spark, data_root, tmp_path):
 
 def test_embeddings_bring_the_ends_of_held_out_links_together(spark):
     chance = random.Random(30)
-    same_club = [pair for start in range(0, 300, 10) for pair in combinations(range(start, start + 10), 2)]
+    same_club = [
+        pair for start in range(0, 300, 10) for pair in combinations(range(start, start + 10), 2)
+    ]
     chance.shuffle(same_club)
     shown, held_out = same_club[:500], same_club[500:800]
     hub = [(999, n) for n in range(0, 300, 3)]
-    edges = table(spark, "relation_edges", [(*pair, 102) for pair in [*shown, *hub, (None, 5), (7, 7)]])
+    edges = table(
+        spark, "relation_edges", [(*pair, 102) for pair in [*shown, *hub, (None, 5), (7, 7)]]
+    )
     listed = table(spark, "relation_vertices", [(n, 1 + n % 2) for n in range(301)])
     vectors = {n: np.array(vector) for n, _, vector in tuples(embed_vertices(edges, listed))}
 

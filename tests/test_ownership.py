@@ -14,25 +14,38 @@ from holdgraph.ownership import holders, jobs
 from holdgraph.ownership.beneficial import beneficial_owners
 from holdgraph.ownership.joint_control import joint_majority_control
 from holdgraph.ownership.stakes import share_quantiles, split_control
-from tests.support import assert_rows, file_times, random_graphs, stopping_at, table, text_file, tuples
+from holdgraph.ownership.strongest import strongest_owners
+from tests.support import (
+    assert_rows,
+    file_times,
+    random_graphs,
+    stopping_at,
+    table,
+    text_file,
+    tuples,
+)
 
 # An example holder graph: a chain from 10 down to 2 with side holders. 1 is a person, 10 a body.
 EXAMPLE_EDGES = [
     *((n + 1, n, 106) for n in range(9, 1, -1)),
     (1, 2, 105),
-    *[(11, 2, 1), (11, 3, 1), (11, 4, 1), (12, 5, 1), (13, 6, 1), (14, 7, 1), (15, 8, 1), (15, 9, 1)],
+    *[(11, 2, 1), (11, 3, 1), (11, 4, 1), (12, 5, 1)],
+    *[(13, 6, 1), (14, 7, 1), (15, 8, 1), (15, 9, 1)],
 ]
 EXAMPLE_VERTICES = [(n, {1: 101, 10: 102}.get(n, 100)) for n in range(1, 16)]
 EXAMPLE_HOLDERS = [(n, "ok", 15, 106.0 ** (9 - n), 10 - n) for n in range(2, 10)]
 
 
 def example(spark):
-    return table(spark, "holding_edges", EXAMPLE_EDGES), table(spark, "holding_vertices", EXAMPLE_VERTICES)
+    holdings = table(spark, "holding_edges", EXAMPLE_EDGES)
+    return holdings, table(spark, "holding_vertices", EXAMPLE_VERTICES)
 
 
 def test_the_search_for_one_company_from_text_files(spark, tmp_path):
     vertices = text_file(tmp_path / "v", [f"{n} {vtype}" for n, vtype in EXAMPLE_VERTICES])
-    edges = text_file(tmp_path / "e", ["a b c", *(f"{a} {b} {share}" for a, b, share in EXAMPLE_EDGES)])
+    edges = text_file(
+        tmp_path / "e", ["a b c", *(f"{a} {b} {share}" for a, b, share in EXAMPLE_EDGES)]
+    )
     found = jobs.find_ultimate_holders(spark, vertices, edges, 2, str(tmp_path / "out"))
     assert tuples(found) == [(2, "ok", 15, 150363025899136.0, 8)]
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
@@ -49,7 +62,8 @@ def test_a_stopped_run_resumes_from_its_saved_steps(spark, tmp_path):
 
 
 def test_passing_messages_down_the_best_links_gives_the_same_holders(spark):
-    links = holders.leading_links(holders.enterprise_holdings(*example(spark))).toDF("dst", "src", "w")
+    holdings = holders.enterprise_holdings(*example(spark))
+    links = holders.leading_links(holdings).toDF("dst", "src", "w")
     value = F.col("value")
     own = F.struct(F.lit(0).alias("hops"), F.col("id").alias("top"), F.lit(1.0).alias("share"))
     longer = value.withField("hops", value.hops + 1).withField("share", value.share * F.col("w"))
@@ -90,6 +104,16 @@ def test_joint_control_builds_on_itself_and_needs_more_than_half(spark):
     )
 
 
+def test_the_strongest_chain_need_not_start_with_the_largest_stake(spark):
+    stakes = [(1, 10, 0.5), (10, 12, 0.6), (2, 11, 1.0), (11, 12, 0.4), (3, 13, 0.4)]
+    stakes += [(12, 13, 1.0), (13, 14, 1.0), (14, 13, 1.0), (20, 21, 1.0), (10, 2, 1.0)]
+    persons = table(spark, "holding_vertices", [(n, 101) for n in (1, 2, 3)])
+    assert_rows(
+        strongest_owners(table(spark, "holding_edges", stakes), persons),
+        [(10, 1, 0.5, 1), (11, 2, 1.0, 1), (12, 2, 0.4, 2), (13, 3, 0.4, 1), (14, 3, 0.4, 2)],
+    )
+
+
 def sum_over_walks(direct: np.ndarray) -> np.ndarray:
     """Solve ``true = direct + true @ direct`` by elimination; a tiny leak opens closed rings."""
     true = direct * (1 - 1e-13)
@@ -114,13 +138,17 @@ def test_beneficial_owners_against_solving_the_linear_system(spark):
     true = sum_over_walks(direct)
 
     edges = table(spark, "holding_edges", [(*pair, share) for pair, share in stakes.items()])
-    owners = tuples(beneficial_owners(edges, table(spark, "holding_vertices", [(n, 101) for n in persons])))
+    owners = tuples(
+        beneficial_owners(edges, table(spark, "holding_vertices", [(n, 101) for n in persons]))
+    )
     for company, person, effective, own in owners:
         at = place[person], place[company]
         assert person in persons and true[at] >= 0.249
         assert effective == pytest.approx(true[at], abs=0.001)
         assert own == pytest.approx(direct[at])
-    due = {(c, p) for p in persons & set(place) for c in place if true[place[p], place[c]] > 0.2499999}
+    due = {
+        (c, p) for p in persons & set(place) for c in place if true[place[p], place[c]] > 0.2499999
+    }
     assert (1002, 0) in due and due <= {row[:2] for row in owners}
 
 

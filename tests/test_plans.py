@@ -1,14 +1,16 @@
-"""Saved stages, skew joins and sliced windows."""
+"""Saved stages, skew joins, sliced windows and concurrent actions."""
 
 import random
 from itertools import groupby
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from holdgraph.plans.concurrency import concurrently
 from holdgraph.plans.ordered import SLICE, Ordering
 from holdgraph.plans.skew import skew_join
-from holdgraph.plans.stages import JobFolder, scratch_scope, stage
+from holdgraph.plans.stages import JobFolder, scratch_path, scratch_scope, stage
 from tests.support import PAIRS, assert_rows, settings, table
 
 SMALL_CLUSTER = {
@@ -73,6 +75,25 @@ def test_stages_go_to_the_shared_checkpoint_folder(spark, tmp_path):
             assert stage(spark.range(1)).folder.path.startswith(str(tmp_path))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "stage")
+
+
+def test_concurrent_actions_keep_the_properties_and_the_scope_of_their_caller(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("desk", "north")
+    with scratch_scope():
+        desk, written = concurrently(
+            spark, lambda: context.getLocalProperty("desk"), lambda: stage(spark.range(2))
+        )
+    assert (desk, written.count) == ("north", 2) and not written.folder.exists()
+    with pytest.raises(ZeroDivisionError):
+        concurrently(spark, lambda: 1, lambda: 1 / 0)
+
+
 def test_a_job_folder_reuses_its_tables_and_refuses_other_inputs(spark, tmp_path):
     inputs = table(spark, PAIRS, [(1, None), (2, 3)])
     JobFolder(spark, tmp_path, inputs).table("result", inputs)

@@ -1,18 +1,37 @@
-"""Every query that SQL can state returns exactly what DuckDB computes by brute force."""
+"""Every query that SQL can state returns exactly what DuckDB computes by brute force.
+
+The others are checked against plain Python elsewhere; here they only face the awkward tables.
+"""
 
 import pytest
 
 from holdgraph.catalog import all_queries
-from tests.support import assert_rows, run_sql, sql_of
+from tests.support import assert_rows, run_sql, sql_of, started_together, tuples
+
+QUERIES = all_queries()
+STATED = [name for name, query in QUERIES.items() if sql_of(query)]
+
 
-STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir):
+    def run(name):
+        return QUERIES[name](spark, awkward_dir).toArrow()
+
+    with started_together(request, run) as running:
+        yield running
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, awkward_dir, name):
-    actual = STATED[name](spark, awkward_dir).toArrow()
-    expected = run_sql(awkward_dir, sql_of(STATED[name]))
+def test_query_matches_its_sql(results, awkward_dir, name):
+    actual = results[name].result()
+    expected = run_sql(awkward_dir, sql_of(QUERIES[name]))
     assert expected.num_rows > 0
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_query_without_sql_repeats_no_row(results, name):
+    rows = tuples(results[name].result())
+    assert 0 < len(rows) == len(set(map(repr, rows)))

@@ -50,7 +50,9 @@ def test_an_append_that_is_stopped_and_restarted_writes_each_line_once(spark, tm
 
 def test_a_keyed_table_follows_upserts_and_deletes_through_compaction(spark, tmp_path):
     store = Store(spark, str(tmp_path), max_parts=4)
-    states = [[(1, 1), (2, 2)], [(1, 5), (2, 2), (3, None)], [(3, None)], [(1, 7), (3, 3)], [(1, 8)]]
+    states = [
+        [(1, 1), (2, 2)], [(1, 5), (2, 2), (3, None)], [(3, None)], [(1, 7), (3, 3)], [(1, 8)]
+    ]
     for number, state in enumerate(states):
         new = table(spark, PRICES.schema, state)
         store.commit(f"state-{number}", {PRICES: difference(PRICES, store.read(PRICES), new)})

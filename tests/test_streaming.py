@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from holdgraph.streaming import queries
-from tests.support import assert_rows, run_sql, sql_of
+from holdgraph.sources.registry import Registry
+from holdgraph.streaming import activity, queries
+from tests.support import assert_rows, run_sql, sql_of, started_together
 
 STREAMED_TABLES = {
     "stream_investment_edges": ["investment_feed"],
@@ -38,17 +39,45 @@ def forget_batch(out_dir: Path, batch: int) -> None:
         record.with_name(f".{batch}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, awkward_dir, tmp_path, name):
-    query, streamed = getattr(queries, name), [f"{table}.parquet" for table in STREAMED_TABLES[name]]
-    data_dir, out_dir = tmp_path / "tables", tmp_path / "out"
-    shutil.copytree(awkward_dir, data_dir, ignore=shutil.ignore_patterns(*streamed))
+def run_in_parts(spark, tables: str, folder: Path, name: str):
+    """Land the streamed tables part by part, with a run after each and a crash in the middle."""
+    streamed = [f"{table}.parquet" for table in STREAMED_TABLES[name]]
+    data_dir, out_dir = folder / "tables", folder / "out"
+    shutil.copytree(tables, data_dir, ignore=shutil.ignore_patterns(*streamed))
     for part in range(N_PARTS):
         for table in streamed:
             (data_dir / table).mkdir(exist_ok=True)
-            rows = shuffled_part(f"{awkward_dir}/{table}", part)
+            rows = shuffled_part(f"{tables}/{table}", part)
             pq.write_table(rows, data_dir / table / f"part-{part}.parquet")
-        result = query(spark, str(data_dir), str(out_dir))
+        result = getattr(queries, name)(spark, str(data_dir), str(out_dir))
         if part == 1:
             forget_batch(out_dir, part)
-    assert_rows(result, run_sql(awkward_dir, sql_of(query)))
+    return result.toArrow()
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+
+    def run(name):
+        return run_in_parts(spark, awkward_dir, folder / name, name)
+
+    with started_together(request, run) as running:
+        yield running
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_shuffled_batches_with_a_replay_give_the_batch_result(results, awkward_dir, name):
+    assert_rows(results[name].result(), run_sql(awkward_dir, sql_of(getattr(queries, name))))
+
+
+def test_a_job_can_be_read_while_it_keeps_running(spark, awkward_dir, tmp_path):
+    changes = Registry(spark, awkward_dir).stream("holding_changes")
+    job = activity.daily_counts(changes, str(tmp_path))
+    [query] = job.start("1 second")
+    try:
+        query.processAllAvailable()
+        assert_rows(job.result(), run_sql(awkward_dir, sql_of(queries.stream_change_windows)))
+        assert query.isActive
+    finally:
+        query.stop()
