@@ -11,7 +11,7 @@ from holdgraph.functions.shares import MAJORITY
 from holdgraph.learning.training import in_fixed_order
 from holdgraph.ownership.stakes import outside_stakes
 from holdgraph.plans.concurrency import concurrently
-from holdgraph.plans.stages import JobFolder, materialize
+from holdgraph.plans.stages import JobFolder, materialize, stage
 
 MEASURES = ["n_companies", "mean_share", "max_share", "majority_rate"]
 
@@ -48,11 +48,12 @@ def _standardised(styles: DataFrame) -> Column:
 def _cluster(styles: DataFrame, n_segments: int, attempts: int) -> DataFrame:
     """Add ``segment``, by k-means on the distinct styles weighted by their holders."""
     point = _standardised(styles)
-    points = in_fixed_order(styles.groupBy(point.alias("point")).count())
-    if points is None:
+    points = stage(styles.groupBy(point.alias("point")).count())
+    k = min(n_segments, points.count)
+    if k < 2:
         return styles.withColumn("segment", F.lit(0))
-    examples = points.withColumn("features", array_to_vector(F.col("point"))).cache()
-    k_means = KMeans(k=n_segments, weightCol="count", predictionCol="segment", tol=0.01)
+    examples = in_fixed_order(points).withColumn("features", array_to_vector("point")).cache()
+    k_means = KMeans(k=k, weightCol="count", predictionCol="segment", tol=0.01)
     fits = (partial(k_means.fit, examples, {k_means.seed: seed}) for seed in range(attempts))
     models = concurrently(styles.sparkSession, *fits)
     examples.unpersist()

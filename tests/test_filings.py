@@ -6,7 +6,7 @@ from holdgraph.ownership.holders import holder_forest, ultimate_holders
 from holdgraph.ownership.stakes import stakes
 from holdgraph.sources.registry import Registry
 from holdgraph.sources.store import Store
-from tests.support import assert_rows, day, file_times, stopping_at, table
+from tests.support import assert_rows, day, file_times, stopping_at, table, tuples
 
 
 def filings(spark, *rows):
@@ -54,9 +54,16 @@ def test_refreshed_holders_equal_a_fresh_run(spark, awkward_dir, tmp_path):
     registry = Registry(spark, awkward_dir)
     holdings, listed = registry["holding_edges"], registry["holding_vertices"]
     changes = registry["holding_changes"]
-    refresh.refresh_holders(holdings, changes.where("change_id % 7 > 0"), listed, str(tmp_path))
+    refresh.refresh_holders(holdings, changes.where("change_id % 2 > 0"), listed, str(tmp_path))
+    before = dict(tuples(Store(spark, str(tmp_path)).read(refresh.HOLDERS)["company_id", "holder"]))
     handovers = refresh.refresh_holders(holdings, changes, listed, str(tmp_path))
     fresh = ultimate_holders(holder_forest(apply_changes(stakes(holdings), changes), listed))
     assert_rows(Store(spark, str(tmp_path)).read(refresh.HOLDERS).select(fresh.columns), fresh)
-    assert handovers.count() > 0
+    after = dict(tuples(fresh["company_id", "holder"]))
+    changed = {company for company, _ in before.items() ^ after.items()}
+    assert changed
+    assert_rows(
+        handovers.select("company_id", "old_holder", "new_holder"),
+        [(company, before.get(company), after.get(company)) for company in changed],
+    )
     assert_rows(refresh.refresh_holders(holdings, changes, listed, str(tmp_path)), handovers)

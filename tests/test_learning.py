@@ -101,6 +101,12 @@ def test_holders_that_are_all_alike_share_one_segment(spark, tmp_path):
     assert_rows(segments, [(1, 0), (2, 0), (3, 0)])
 
 
+def test_fewer_styles_than_segments_get_one_each(spark, tmp_path):
+    holdings = table(spark, "holding_edges", [(1, 9, 0.1), (2, 9, 0.1), (3, 9, 0.3), (4, 8, 1.0)])
+    segments = dict(tuples(segment_investors(holdings, str(tmp_path)).select("holder", "segment")))
+    assert segments[1] == segments[2] and set(segments.values()) == {0, 1, 2}
+
+
 def test_a_tenth_of_the_later_holders_are_predicted(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.1")
     rows = tuples(queries.next_investor_prediction(spark, data_dir, str(tmp_path)))
