@@ -27,8 +27,9 @@ def relation_components(
     relations: DataFrame, joining: Iterable[int] = SPREADING_RELATIONS, save: SaveStep = stage
 ) -> DataFrame:
     """(id, component, component_size) for every edge end, connected over ``joining`` relations."""
-    everyone = edge_ends(typed_edges(relations)).distinct()
-    return connected_components(typed_edges(relations, joining), everyone, save)
+    edges = typed_edges(relations)
+    joins = F.col("rel").isin(list(joining)) & (F.col("src") != F.col("dst"))
+    return connected_components(edges.where(joins), edge_ends(edges.where(~joins)).distinct(), save)
 
 
 def _head_counts() -> list[Column]:

@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdgraph.codes import GROUP_CODES
 from holdgraph.groups import components, jobs, people, search
 from holdgraph.groups.rules import MembershipRules
-from holdgraph.operators.graph import with_type
 from holdgraph.plans.stages import materialize, scratch_path
 from holdgraph.sources.archive import restore_graph_files
 from holdgraph.sources.registry import Registry
@@ -39,9 +37,7 @@ def parent_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id with each watched parent to whose group it belongs."""
     registry = Registry(spark, data_dir)
-    labels = _groups(registry).labels()
-    typed = with_type(labels, registry["relation_vertices"], GROUP_CODES.unlisted)
-    return typed.select("parent_id", "id", "vtype")
+    return _groups(registry).typed_labels(registry["relation_vertices"])
 
 
 def group_subgraph_edges(

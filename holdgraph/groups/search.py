@@ -92,8 +92,16 @@ class Groups:
         """(parent_id, id) for every label that an id ends up with."""
         return skew_join(self._members, self._labelled, "component").select("parent_id", "id")
 
+    def typed_labels(self, listed: DataFrame) -> DataFrame:
+        """:meth:`labels` with ``vtype``, which is looked up once per id and not per label."""
+        typed = with_type(self.members(), listed, GROUP_CODES.unlisted)
+        return typed.select(F.explode("labels").alias("parent_id"), "id", "vtype")
+
     def members(self) -> DataFrame:
-        """(id, labels) for every labelled id, with its labels as a sorted array."""
+        """(id, labels) for every labelled id, with its labels as a sorted array.
+
+        An array is no longer than the list of parents; :meth:`labels` needs none.
+        """
         label_sets = self._labelled.groupBy("component").agg(
             F.sort_array(F.collect_list("parent_id")).alias("labels")
         )

@@ -56,7 +56,7 @@ def connected_components(
     """(id, component, component_size), each component named by its smallest id.
 
     Direction is ignored, and ids may be numbers or text. There is a row for each id joined to
-    another, or, if a table of distinct ``ids`` is given, for each of those.
+    another, and for each in the table of distinct ``ids``, joined or not.
     """
     remaining = without_loops(edges.select("src", "dst"))
     passes: list[DataFrame] = []
@@ -84,9 +84,4 @@ def connected_components(
     named = skew_join(members, summary, "into").drop("into")
     if ids is None:
         return named
-    return ids.join(named, "id", "left").withColumns(
-        {
-            "component": F.coalesce("component", "id"),
-            "component_size": F.coalesce("component_size", F.lit(1)),
-        }
-    )
+    return named.union(ids.join(members, "id", "left_anti").select("id", "id", F.lit(1)))

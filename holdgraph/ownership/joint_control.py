@@ -10,16 +10,48 @@ from holdgraph.ownership.stakes import outside_stakes
 from holdgraph.plans.skew import skew_join
 from holdgraph.plans.stages import materialize, stage, union_all
 
+_HUB_STAKES = 100
+
+
+def _hubs_set_aside(stakes: DataFrame) -> DataFrame:
+    """The stakes without one minority stake per company, which the others name as their ``hub``.
+
+    That stake is the one of the most active holder. It gives nobody a majority on its own, so it
+    need not be handed to each of the hub's controllers, only added where they have other votes.
+    """
+    hubs = stakes.groupBy("src").count().where(F.col("count") >= _HUB_STAKES)
+    aside = (
+        skew_join(stakes.where(~exceeds(F.col("share"), MAJORITY)), hubs, "src")
+        .groupBy("dst")
+        .agg(F.max(F.struct("count", "src", "share")).alias("stake"))
+        .selectExpr("dst", "stake.src AS hub", "stake.share AS hub_share")
+    )
+    return skew_join(stakes, aside, "dst", "left").where("src IS DISTINCT FROM hub")
+
 
 def _majorities(controlled: DataFrame, stakes: DataFrame) -> DataFrame:
     """Where a controller and its companies together hold a majority, and whether that is new."""
     themselves = controlled.select("src", "src").distinct()
     voters = controlled.union(themselves).toDF("src", "voter")
     own_stake = F.when(F.col("voter") == F.col("src"), F.col("share")).otherwise(0.0)
-    return (
+    contenders = (
         without_loops(skew_join(voters, stakes.withColumnRenamed("src", "voter"), "voter"))
-        .groupBy("src", "dst")
-        .agg(F.sum("share").alias("commanded_share"), F.max(own_stake).alias("direct_share"))
+        .groupBy("src", "dst", F.col("hub").alias("voter"))
+        .agg(
+            F.sum("share").alias("votes"),
+            F.max(own_stake).alias("own_votes"),
+            F.max(F.zeroifnull("hub_share")).alias("hub_votes"),
+        )
+        .where(exceeds(F.col("votes") + F.col("hub_votes"), MAJORITY))
+    )
+    return (
+        skew_join(contenders, voters.withColumn("has_hub", F.lit(True)), ["src", "voter"], "left")
+        .selectExpr(
+            "src",
+            "dst",
+            "votes + if(has_hub, hub_votes, 0) AS commanded_share",
+            "if(voter = src, hub_votes, own_votes) AS direct_share",
+        )
         .where(exceeds(F.col("commanded_share"), MAJORITY))
         .join(controlled.withColumn("is_new", F.lit(False)), ["src", "dst"], "left")
         .fillna({"is_new": True})
@@ -32,7 +64,7 @@ def joint_majority_control(holdings: DataFrame) -> DataFrame:
     Chains of outright majorities are closed by doubling. After that, each pass counts the votes
     again only for the controllers that just gained a company, which brings all of its own along.
     """
-    stakes = materialize(outside_stakes(holdings))
+    stakes = materialize(_hubs_set_aside(materialize(outside_stakes(holdings))))
     controlled = transitive_closure(stakes.where(exceeds(F.col("share"), MAJORITY)))
     settled: list[DataFrame] = []
     while True:

@@ -104,6 +104,19 @@ def test_joint_control_builds_on_itself_and_needs_more_than_half(spark):
     )
 
 
+def test_the_small_stakes_of_a_nominee_count_without_going_to_each_of_its_controllers(spark):
+    # 5,000 ids claim a majority of nominee 2, which has 100,000 small stakes.
+    claims = spark.range(-5000, 0).selectExpr("id", "2L", "0.6D")
+    small = spark.range(10, 100_010).selectExpr("2L", "id", "0.2D")
+    others = [(-1, 10, 0.4), (2, 3, 1.0), (3, 11, 0.4), (4, 12, 0.6), (4, 13, 0.4)]
+    holdings = table(spark, "holding_edges", others).union(claims).union(small)
+    assert_rows(
+        joint_majority_control(holdings).where("company_id >= 10"),
+        [(-1, 10, 0.6, 0.4), (2, 11, 0.6, 0.2), (4, 12, 0.6, 0.6)]
+        + [(claimant, 11, 0.6, 0.0) for claimant in range(-5000, 0)],
+    )
+
+
 def test_the_strongest_chain_need_not_start_with_the_largest_stake(spark):
     stakes = [(1, 10, 0.5), (10, 12, 0.6), (2, 11, 1.0), (11, 12, 0.4), (3, 13, 0.4)]
     stakes += [(12, 13, 1.0), (13, 14, 1.0), (14, 13, 1.0), (20, 21, 1.0), (10, 2, 1.0)]
