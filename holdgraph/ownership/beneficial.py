@@ -1,56 +1,82 @@
 """Beneficial owners: a person's share of a company, summed over all paths and around all rings.
 
-Each company starts with its direct holders. One step replaces every holder that is a company by
-what is known about that company, which doubles the length of the walks covered, so even rings
-that leak very slowly are summed in a few steps.
+Each company starts with an entry for each direct holder. One step replaces every holder that is
+a company by the entries of that company, which doubles the length of the walks covered, so even
+rings that leak very slowly are summed in a few steps. Companies that hold nothing wait until
+their holders are done.
 
 Tiny entries are folded into one ``DOUBT`` entry per company. The doubt travels like any other
 entry and bounds the error of each share. Companies whose answer it could change are computed
 again more finely, in the end without folding anything.
 
-A widely held firm would hand its whole register to everything below it. It is therefore looked
-through last, when its own holders have been traced to persons and the small ones folded.
+A hub, with very many holders or stakes, would hand a long list of owners to a long list of
+companies. It therefore stays an entry of its own until the end, and then hands on only its large
+owners; its small ones are looked up for the few persons who come near the threshold.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdgraph.codes import HOLDER_CODES
-from holdgraph.operators.graph import among, attach, reverse, vertex_types
+from holdgraph.operators.graph import among, attach, edge_ends, reverse, vertex_types
 from holdgraph.operators.traversal import search
 from holdgraph.ownership.stakes import outside_stakes
+from holdgraph.plans.concurrency import concurrently
 from holdgraph.plans.skew import skew_join
-from holdgraph.plans.stages import Stage, materialize, stage, union_all
+from holdgraph.plans.stages import Stage, materialize, materialize_all, stage, union_all
 
-COMPANY, WIDELY_HELD, PERSON, DOUBT = range(4)
+COMPANY, HUB, PERSON, DOUBT = range(4)
 
-_WIDELY_HELD_FROM = 1000
+_HUB_LINKS = 1000
 # Walks of 2^64 links exhaust any ring whose leak a double can express.
 _MAX_DOUBLINGS = 64
 _FLOAT_SLACK = 1e-9
+# With this many entries for each open one, the finished companies leave the iteration.
+_MOSTLY_FINISHED = 100
 
+# As parts of the threshold: what makes an owner of a hub large, and a person a contender.
+_LARGE_OWNER, _CONTENDER = 0.25, 0.5
 
-def _direct_shares(holdings: DataFrame, listed: DataFrame) -> DataFrame:
-    """(src, dst, kind, share, n_firms) for the stakes in non-persons.
+# An entry is (src, kind, share) together with these columns about the company that it is in.
+_HELD = ["dst", "n_firms", "n_stakes"]
+_IS_HUB = f"greatest(n_firms, n_stakes) >= {_HUB_LINKS}"
 
-    Shares are scaled down where they exceed the whole; ``n_firms`` companies hold the dst.
+
+def _direct_entries(holdings: DataFrame, listed: DataFrame) -> DataFrame:
+    """The stakes in non-persons as entries, scaled down where they exceed the whole.
+
+    A dst is held by ``n_firms`` companies, and has ``n_stakes`` in others.
     """
     persons = vertex_types(listed).where(F.col("vtype") == HOLDER_CODES.person)
     stakes = attach(outside_stakes(holdings), persons, "dst", "left_anti")
     stakes = materialize(attach(stakes, persons, "src", person="id"))
-    companies = stakes.groupBy(F.col("dst").alias("id")).agg(
-        F.greatest(F.sum("share"), F.lit(1.0)).alias("total"),
-        F.count_if(F.col("person").isNull()).alias("n_firms"),
+    companies = (
+        stakes.selectExpr("dst", "share", "person IS NULL AS by_firm", "false AS holds")
+        .union(stakes.where("person IS NULL").selectExpr("src", "0", "false", "true"))
+        .groupBy("dst")
+        .agg(
+            F.greatest(F.sum("share"), F.lit(1.0)).alias("total"),
+            F.count_if("by_firm").alias("n_firms"),
+            F.count_if("holds").alias("n_stakes"),
+        )
     )
-    widely_held = companies.where(F.col("n_firms") >= _WIDELY_HELD_FROM)
-    kind = (
-        F.when(F.col("person").isNotNull(), PERSON)
-        .when(F.col("widely_held").isNotNull(), WIDELY_HELD)
-        .otherwise(COMPANY)
+    hubs = companies.where(_IS_HUB).withColumnRenamed("dst", "id")
+    kind = F.when(F.isnotnull("person"), PERSON).when(F.isnotnull("hub"), HUB).otherwise(COMPANY)
+    return attach(skew_join(stakes, companies, "dst"), hubs, "src", hub="id").select(
+        "src", kind.alias("kind"), F.expr("share / total AS share"), *_HELD
     )
-    stakes = attach(stakes, companies, "dst", "inner", total="total", n_firms="n_firms")
-    return attach(stakes, widely_held, "src", widely_held="id").select(
-        "src", "dst", kind.alias("kind"), F.expr("share / total AS share"), "n_firms"
+
+
+def _substituted(entries: DataFrame, known: DataFrame, kind: int) -> DataFrame:
+    """Replace the entries of a ``kind`` by those ``known`` of their src, and mark what ``grew``."""
+    through = entries.where(f"kind = {kind}").selectExpr("src AS via", "share AS part", *_HELD)
+    behind = skew_join(through, known.selectExpr("dst AS via", "src", "kind", "share"), "via")
+    others = entries.where(f"kind != {kind}")
+    return (
+        behind.selectExpr("src", "kind", "part * share AS share", *_HELD, "true AS grew")
+        .union(others.selectExpr("src", "kind", "share", *_HELD, "false"))
+        .groupBy("src", "kind", *_HELD)
+        .agg(F.sum("share").alias("share"), F.bool_or("grew").alias("grew"))
     )
 
 
@@ -60,57 +86,63 @@ def _fold_small(entries: DataFrame, floor: float) -> Stage:
     Small persons are different people, so only the largest of them counts. Small companies might
     all belong to one person, so they add up, and have to be smaller the more there are.
     """
-    share, kind = F.col("share"), F.col("kind")
-    small = share * F.when(kind == PERSON, 1).otherwise(10 * F.col("n_firms")) < floor
-    small_person = small & (kind == PERSON)
-    total = F.sum(F.when(small_person, 0.0).otherwise(share))
-    largest_person = F.max(F.when(small_person, share).otherwise(0.0))
+    small_person = f"small AND kind = {PERSON}"
     folded = (
-        entries.where(share > 0)
-        .groupBy(
-            F.when(~small, F.col("src")).alias("src"),
-            "dst",
-            F.when(small, DOUBT).otherwise(kind).alias("kind"),
-            "n_firms",
+        entries.where("share > 0")
+        .selectExpr("*", f"share * if(kind = {PERSON}, 1, 10 * n_firms) < {floor}D AS small")
+        .withColumns({"src": F.expr("if(small, NULL, src)"), "apart": F.expr(small_person)})
+        .groupBy("src", F.expr(f"if(small, {DOUBT}, kind) AS kind"), *_HELD)
+        .agg(
+            F.expr("sum(if(apart, 0, share)) + max(if(apart, share, 0)) AS share"),
+            F.bool_or("grew").alias("grew"),
         )
-        .agg((total + largest_person).alias("share"), F.bool_or("grew").alias("grew"))
-    )
-    return stage(
-        folded,
-        open=F.count_if(kind == COMPANY),
-        waiting=F.count_if(kind == WIDELY_HELD),
-        grown=F.count_if(F.col("grew") & (kind != COMPANY)),
     )
+    is_company = F.col("kind") == COMPANY
+    return stage(folded, open=F.count_if(is_company), grown=F.count_if(F.col("grew") & ~is_company))
 
 
-def _replace_companies(start: DataFrame, floor: float) -> Stage:
+def _without_companies(start: DataFrame, floor: float) -> DataFrame:
     """Replace the ``COMPANY`` entries until no further walk adds to the other entries."""
     entries = _fold_small(start.withColumn("grew", F.lit(True)), floor)
-    is_company = F.col("kind") == COMPANY
+    is_company, finished = F.col("kind") == COMPANY, []
     for _ in range(_MAX_DOUBLINGS):
         if not (entries["open"] and entries["grown"]):
             break
         rows = entries.rows
-        through = rows.where(is_company).selectExpr("src AS via", "dst", "share AS part", "n_firms")
-        replaced = skew_join(through, rows.selectExpr("src", "dst AS via", "kind", "share"), "via")
-        summed = (
-            replaced.selectExpr("src", "dst", "kind", "n_firms", "part * share", "true")
-            .toDF(*rows.columns)
-            .union(rows.where(~is_company).withColumn("grew", F.lit(False)))
-            .groupBy("src", "dst", "kind", "n_firms")
-            .agg(F.sum("share").alias("share"), F.bool_or("grew").alias("grew"))
-        )
-        previous, entries = entries, _fold_small(summed, floor)
+        if entries.count > _MOSTLY_FINISHED * entries["open"]:
+            involved = edge_ends(rows.where(is_company)).distinct()
+            rows, rest = materialize_all(
+                among(rows, involved, "dst"), attach(rows, involved, "dst", "left_anti")
+            )
+            finished.append(rest)
+        previous, entries = entries, _fold_small(_substituted(rows, rows, COMPANY), floor)
         previous.release()
-    return entries
+    return union_all([entries.rows.where(~is_company), *finished])
 
 
-def _look_through(direct: DataFrame, floor: float) -> DataFrame:
-    """The final ``PERSON`` and ``DOUBT`` entries of every company."""
-    entries = _replace_companies(direct, floor)
-    if entries["waiting"]:
-        entries = _replace_companies(entries.rows.replace(WIDELY_HELD, COMPANY, "kind"), floor)
-    return entries.rows.where(F.col("kind") != COMPANY)
+def _look_through(direct: DataFrame, floor: float, threshold: float) -> DataFrame:
+    """(src, kind, dst, share): the ``DOUBT`` of each company, and its contending persons."""
+    holders = _without_companies(direct.where("n_stakes > 0"), floor)
+    hubs, others = concurrently(
+        direct.sparkSession,
+        lambda: _without_companies(holders.where(_IS_HUB).replace(HUB, COMPANY, "kind"), floor),
+        lambda: materialize(_substituted(direct.where("n_stakes = 0"), holders, COMPANY)),
+    )
+    is_doubt, share = F.col("kind") == DOUBT, F.col("share")
+    handed_on = is_doubt | (share >= _LARGE_OWNER * threshold)
+    rough = _substituted(holders.unionByName(others), hubs.where(handed_on), HUB)
+    rough = materialize(rough.where(is_doubt | (share >= _CONTENDER * threshold)))
+
+    in_hubs = holders.unionByName(others).where(F.col("kind") == HUB)
+    routes = skew_join(rough, in_hubs.selectExpr("dst", "src AS via", "share AS part"), "dst")
+    small_owners = hubs.where(~handed_on).selectExpr("dst AS via", "src", "share AS small")
+    return (
+        skew_join(routes.where(~is_doubt), small_owners, ["via", "src"])
+        .selectExpr("src", "kind", "dst", "part * small AS share")
+        .union(rough.select("src", "kind", "dst", "share"))
+        .groupBy("src", "kind", "dst")
+        .agg(F.sum("share").alias("share"))
+    )
 
 
 def beneficial_owners(
@@ -120,21 +152,23 @@ def beneficial_owners(
 
     No such owner is missed, and every reported share is within ``tolerance`` of the true one.
     """
-    direct = materialize(_direct_shares(holdings, listed))
+    direct = materialize(_direct_entries(holdings, listed))
     share, kind, doubt = F.col("share"), F.col("kind"), F.col("doubt")
     could_qualify = share + doubt >= threshold - _FLOAT_SLACK
+    outsider_at_most = (_CONTENDER + _LARGE_OWNER) * threshold
     owners, scope, wanted = [], direct, None
     for floor in (tolerance / 10, tolerance / 10_000, 0.0):
-        entries = _look_through(scope, floor)
-        entries = entries if wanted is None else among(entries, wanted, "dst")
+        entries = _look_through(scope, floor, threshold)
+        entries = materialize(entries if wanted is None else among(entries, wanted, "dst"))
+        largest = F.greatest(F.max(F.when(kind == PERSON, share)), F.lit(outsider_at_most))
         companies = stage(
             entries.groupBy(F.col("dst").alias("id"))
             .agg(
                 F.max(F.when(kind == DOUBT, share).otherwise(0.0)).alias("doubt"),
-                F.max(F.when(kind == PERSON, share).otherwise(0.0)).alias("share"),
+                largest.alias("share"),
             )
             .where(could_qualify)
-            .withColumn("unsure", doubt > tolerance / 2),
+            .withColumn("unsure", doubt > min(tolerance, threshold - outsider_at_most) / 2),
             unsure=F.count_if("unsure"),
         )
         sure = companies.rows.where(~F.col("unsure"))

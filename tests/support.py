@@ -112,7 +112,7 @@ def started_together(request, run):
     tests = [test for test in request.session.items if test.module is request.module]
     names = [test.callspec.params["name"] for test in tests if "name" in test.fixturenames]
     with ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(run, name) for name in names}
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
         pool.shutdown(cancel_futures=True)
 
 

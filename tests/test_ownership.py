@@ -3,6 +3,7 @@
 import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdgraph.operators.graph import edge_ends
 from holdgraph.operators.messages import pass_messages
-from holdgraph.ownership import holders, jobs
+from holdgraph.ownership import beneficial, holders, jobs
 from holdgraph.ownership.beneficial import beneficial_owners
 from holdgraph.ownership.joint_control import joint_majority_control
 from holdgraph.ownership.stakes import share_quantiles, split_control
@@ -184,17 +185,32 @@ def test_a_widely_held_firm_does_not_hand_its_register_to_its_subsidiaries(spark
     assert_rows(shares, [(False, 1.0, 40_000), (True, 0.3, 1), (True, 0.27, 40_000)])
 
 
-def test_tiny_stakes_that_add_up_over_two_layers_are_computed_again_more_finely(spark):
+def test_a_small_owner_of_a_nominee_is_looked_up_and_not_handed_to_all_its_companies(spark):
+    # Nominee 2 has 5,000 owners and half of 100,000 companies; its owner -1 just reaches a quarter.
+    owners = spark.range(-5000, 0)
+    edges = (
+        table(spark, "holding_edges", [(-1, 10, 0.24995), (-2, 11, 0.248)])
+        .union(owners.selectExpr("id", "2L", "0.0002D"))
+        .union(spark.range(10, 100_010).selectExpr("2L", "id", "0.5D"))
+    )
+    found = beneficial_owners(edges, owners.selectExpr("id", "101 AS vtype"))
+    assert_rows(found, [(10, -1, 0.25005, 0.24995)])
+
+
+def test_tiny_stakes_that_add_up_over_two_layers_are_computed_again_more_finely(spark, monkeypatch):
     # Firm 2 has 500 holders with 100 holders each, all of which belong to person 1.
+    passes = Mock(wraps=beneficial._look_through)
+    monkeypatch.setattr(beneficial, "_look_through", passes)
     lower = spark.range(1000, 1500).selectExpr("id AS src", "2L AS dst", "0.0002D AS share")
     upper = spark.range(100_000, 150_000).selectExpr(
         "stack(2, id, id div 100, 0.01D, 1L, id, 1D) AS (src, dst, share)"
     )
-    below = table(spark, "holding_edges", [(2, 3, 0.04), (1, 3, 0.247)])
+    below = table(spark, "holding_edges", [(2, 3, 0.04), (1, 3, 0.247), (3, 4, 0.1)])
     owners = beneficial_owners(
         lower.union(upper).union(below), table(spark, "holding_vertices", [(1, 101)])
     )
     assert_rows(owners.where("company_id < 1000"), [(3, 1, 0.251, 0.247)])
+    assert passes.call_count == 2
 
 
 def test_share_quantiles_are_stakes_near_their_rank(spark):

@@ -3,6 +3,9 @@
 The others are checked against plain Python elsewhere; here they only face the awkward tables.
 """
 
+import inspect
+from pathlib import Path
+
 import pytest
 
 from holdgraph.catalog import all_queries
@@ -35,3 +38,10 @@ def test_query_matches_its_sql(results, awkward_dir, name):
 def test_query_without_sql_repeats_no_row(results, name):
     rows = tuples(results[name].result())
     assert 0 < len(rows) == len(set(map(repr, rows)))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_the_guide_gives_the_purpose_and_the_columns(results, name):
+    purpose, columns = inspect.getdoc(QUERIES[name]), results[name].result().column_names
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert f"| `{name}` | {purpose} | {', '.join(columns)} |" in guide
