@@ -1,6 +1,6 @@
 """Ties between companies that run through people: shared addresses and shared officers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdgraph.codes import CONTROL, EXECUTIVE, INVESTMENT_RELATIONS, LEGAL_REP, POSITION
@@ -24,21 +24,38 @@ def with_crowd(homes: DataFrame) -> DataFrame:
 
 
 def shared_addresses(addresses: DataFrame, relations: DataFrame) -> DataFrame:
-    """Addresses of several persons, with how many companies those control and represent."""
+    """Addresses of several persons, with how many companies those control and represent.
 
-    def n_companies(rel: int) -> Column:
-        return F.count_distinct(F.when(F.col("rel") == rel, F.col("dst")))
-
-    shared = with_crowd(residents(addresses)).where(F.col("n_persons") > 1)
-    ties = typed_edges(relations, [CONTROL, LEGAL_REP]).withColumnRenamed("src", "person_id")
+    The busiest resident of an address brings only their counts, and the others the companies that
+    are not also theirs. A nominee's many companies are thus not listed at each of its addresses.
+    """
+    ties = materialize(typed_edges(relations, [CONTROL, LEGAL_REP]).distinct())
+    counts = [
+        F.count_if(F.col("rel") == CONTROL).alias("n_controlled"),
+        F.count_if(F.col("rel") == LEGAL_REP).alias("n_represented"),
+    ]
+    mandates = ties.groupBy("src").agg(*counts)
+    homes = residents(addresses).withColumnRenamed("person_id", "src")
+    busiest = "max_by(struct(src, n_controlled, n_represented), n_controlled + n_represented)"
+    shared = materialize(
+        skew_join(homes, mandates, "src", "left")
+        .fillna(0, ["n_controlled", "n_represented"])
+        .groupBy("address_key")
+        .agg(F.count("*").alias("n_persons"), F.expr(busiest).alias("busiest"))
+        .where(F.col("n_persons") > 1)
+    )
+    other_ties = (
+        skew_join(homes, shared, "address_key")
+        .where("src != busiest.src")
+        .transform(skew_join, ties, "src")
+        .select("address_key", "busiest.src", "dst", "rel")
+    )
+    further = skew_join(other_ties, ties, ties.columns, "left_anti").distinct()
     return (
-        skew_join(shared, ties.distinct(), "person_id")
-        .unionByName(shared, allowMissingColumns=True)
-        .groupBy("address_key", "n_persons")
-        .agg(
-            n_companies(CONTROL).alias("n_controlled"),
-            n_companies(LEGAL_REP).alias("n_represented"),
-        )
+        shared.select("address_key", "n_persons", "busiest.*")
+        .unionByName(further.groupBy("address_key").agg(*counts), allowMissingColumns=True)
+        .groupBy("address_key")
+        .agg(*(F.sum(name).alias(name) for name in ("n_persons", "n_controlled", "n_represented")))
     )
 
 

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from holdgraph.filings.changes import REMOVE, SET, usable_changes
 from holdgraph.functions.times import micros, micros_between, period_number, utc_midnight
 from holdgraph.plans.skew import skew_join
+from holdgraph.plans.stages import materialize
 from holdgraph.sources.store import Store, Table, difference
-from holdgraph.streaming.runner import StreamJob, committing
+from holdgraph.streaming.runner import StreamJob, committing, without_repeats
 
 DAILY_COUNTS = Table(
     "days",
     "day_start timestamp, n_set bigint, n_removed bigint, n_companies bigint, n_late bigint",
     key=("day_start",),
 )
-FILINGS = Table("filings", "company_id bigint, src bigint, effective_at timestamp")
+FILINGS = Table(
+    "filings", "change_id bigint, company_id bigint, src bigint, effective_at timestamp"
+)
 BURSTS = Table(
     "bursts",
     "company_id bigint, first_at timestamp, last_at timestamp, n_changes bigint, n_holders bigint",
@@ -42,7 +45,7 @@ def daily_counts(
         usable_changes(changes)
         .withColumns({"day_start": utc_midnight("effective_at"), "late": is_late})
         .select("day_start", "late", F.inline(facts))
-        .dropDuplicates(["day_start", "fact", "about"])
+        .transform(without_repeats, "day_start", "fact", "about")
         .groupBy("day_start")
         .agg(
             F.count_if(fact == SET).alias("n_set"),
@@ -85,16 +88,16 @@ def restructuring_bursts(
 ) -> StreamJob:
     """Keep every company's bursts of filings. A late filing may join two of them into one."""
     store = Store(changes.sparkSession, out_dir)
-    filings = (
-        usable_changes(changes)
-        .dropDuplicates(["change_id"])
-        .select(F.col("dst").alias("company_id"), "src", "effective_at")
+    filings = usable_changes(changes).select(
+        "change_id", F.col("dst").alias("company_id"), "src", "effective_at"
     )
 
     def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
         companies = batch.select("company_id")
-        bursts = find_bursts(batch.unionByName(store.read(FILINGS, matching=companies)), gap)
+        earlier = store.read(FILINGS, matching=companies)
+        new = materialize(batch.distinct().join(earlier, "change_id", "left_anti"))
+        bursts = find_bursts(new.unionByName(earlier), gap)
         stored = store.read(BURSTS, matching=companies)
-        return {FILINGS: batch, BURSTS: difference(BURSTS, stored, bursts)}
+        return {FILINGS: new, BURSTS: difference(BURSTS, stored, bursts)}
 
     return committing(filings, store, changes_of, BURSTS)

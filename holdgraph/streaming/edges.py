@@ -11,7 +11,7 @@ from holdgraph.ownership.stakes import split_control
 from holdgraph.plans.stages import materialize
 from holdgraph.sources.screening import accepted, rejected
 from holdgraph.sources.store import Store, Table, difference
-from holdgraph.streaming.runner import StreamJob, appending, committing
+from holdgraph.streaming.runner import StreamJob, appending, committing, without_repeats
 
 CONTROL_EDGES = Table("edges", "src bigint, dst bigint, share double, rel int", key=("src", "dst"))
 
@@ -27,7 +27,7 @@ def investment_edges(lines: DataFrame, out_dir: str) -> StreamJob:
     )
     return appending(
         out_dir,
-        edges=edges.dropDuplicates(["line_md5"]),
+        edges=without_repeats(edges, "line_md5"),
         quarantine=rejected(screened).select(*lines.columns, "reason"),
     )
 

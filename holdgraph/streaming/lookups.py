@@ -9,6 +9,7 @@ from holdgraph.filings.changes import usable_changes
 from holdgraph.functions.times import micros, micros_between, period_number
 from holdgraph.ownership.holders import look_up_holders
 from holdgraph.plans.skew import skew_join
+from holdgraph.plans.stages import materialize
 from holdgraph.sources.registry import SCHEMAS
 from holdgraph.sources.store import Store, Table
 from holdgraph.streaming.runner import StreamJob, appending, committing
@@ -61,16 +62,15 @@ def stale_lookups(
     joined to them with adaptive execution.
     """
     store = Store(requests.sparkSession, out_dir)
-    filings = (
-        usable_changes(changes)
-        .select("change_id", F.col("dst").alias("company_id"), "effective_at", "received_at")
-        .dropDuplicates(["change_id"])
+    filings = usable_changes(changes).select(
+        "change_id", F.col("dst").alias("company_id"), "effective_at", "received_at"
     )
 
     def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
         old_requests, old_filings = store.read(REQUESTS), store.read(FILINGS)
         new_requests = batch.select(old_requests.columns).dropna()
-        new_filings = batch.select(old_filings.columns).dropna()
+        arrived = batch.select(old_filings.columns).dropna().distinct()
+        new_filings = materialize(arrived.join(old_filings, "change_id", "left_anti"))
         new_notices = notices(new_requests, old_filings.union(new_filings), within).union(
             notices(old_requests, new_filings, within)
         )

@@ -7,12 +7,15 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from holdgraph.plans.stages import scratch_scope, stage
 from holdgraph.sources.folders import Folder
 from holdgraph.sources.store import Store, Table
 
+_SALTS = 1024
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -37,6 +40,16 @@ class StreamJob:
         return self.result()
 
 
+def without_repeats(stream: DataFrame, *key: str) -> DataFrame:
+    """The first row of each key, however far apart its copies arrive.
+
+    A stream drops repeats only after its shuffle, where all copies of a row would meet in one
+    task. A first pass therefore thins them out by the input partition that they come from.
+    """
+    salted = stream.withColumn("salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates([*key, "salt"]).drop("salt").dropDuplicates(list(key))
+
+
 def appending(out_dir: str, **tables: DataFrame) -> StreamJob:
     """Append each stream to the Parquet table of its name; the first is the job's result."""
     sinks = [

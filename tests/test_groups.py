@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdgraph.codes import SPREADING_RELATIONS
 from holdgraph.functions.ids import PLACEHOLDER_ID
 from holdgraph.groups import jobs
+from holdgraph.groups.people import shared_addresses
 from holdgraph.groups.rules import MembershipRules
 from holdgraph.groups.search import Groups, first_ring, link_paths, placeholder_inflation
 from holdgraph.operators.graph import both_ways, edge_ends, typed_edges
@@ -138,6 +139,17 @@ def test_a_key_person_is_the_peer_of_another_but_not_of_themselves(spark, relati
     )
 
 
+def test_the_companies_of_a_nominee_are_not_listed_at_each_of_its_addresses(spark):
+    # Nominee 0 controls 50,000 companies, and shares an address and a company with as many people.
+    people = spark.range(1, 50_001)
+    homes = people.selectExpr("explode(array(0L, id)) AS person_id", "id || ' Lane' AS address")
+    edges = people.selectExpr(
+        "stack(4, 0L, -id, 100, id, -id, 100, id, -id, 101, id, id, 100) AS (src, dst, rel)"
+    )
+    counts = shared_addresses(homes, edges).drop("address_key")
+    assert_rows(counts.groupBy(counts.columns).count(), [(2, 50_001, 1, 50_000)])
+
+
 def test_a_genealogy_rerun_replaces_only_the_rows_of_its_parents(spark, listed, tmp_path):
     addresses = table(spark, "person_addresses", [])
 
