@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdgraph.operators.graph import among, attach, both_ways, degrees, links
 from holdgraph.plans.skew import skew_join
-from holdgraph.plans.stages import materialize, stage
+from holdgraph.plans.stages import Stage, materialize, stage, union_all
 
 # The links are shuffled once for all the estimates of a saved step.
 _ESTIMATES_PER_STEP = 4
@@ -60,25 +60,35 @@ def _supported_levels(arcs: DataFrame, estimates: DataFrame) -> DataFrame:
     )
 
 
+def _above(levels: DataFrame, floor: int) -> Stage:
+    return stage(levels.where(F.col("level") > floor), total=F.sum("level"), lowest=F.min("level"))
+
+
 def core_numbers(edges: DataFrame) -> DataFrame:
     """(id, degree, core_number) for every id with a link.
 
     Estimates start at the degree and fall to what the neighbours' estimates support (Montresor,
-    De Pellegrini and Miorandi, 2013). An id that has fallen to 1 is settled and supports nobody
-    above 1, so its links leave the graph, which soon shrinks to its knit parts.
+    De Pellegrini and Miorandi, 2013). An id that has fallen to a level that all are known to
+    reach is settled, and its links leave the graph, which soon shrinks to its tightest parts.
     """
     pairs = materialize(links(edges))
     sizes = materialize(degrees(pairs))
-    is_open, total = F.col("level") > 1, F.sum("level")
-    estimates = stage(sizes.toDF("id", "level").where(is_open), total=total)
+    floor = 1
+    proven = [sizes.select("id", F.lit(floor).alias("level"))]
+    estimates = _above(sizes.toDF("id", "level"), floor)
     while estimates.count:
         pairs = materialize(among(among(pairs, estimates.rows, "src"), estimates.rows, "dst"))
-        levels = estimates.rows
+        arcs, levels = both_ways(pairs), estimates.rows
         for _ in range(_ESTIMATES_PER_STEP):
-            levels = _supported_levels(both_ways(pairs), levels)
-        previous, estimates = estimates, stage(levels.where(is_open), total=total)
+            levels = _supported_levels(arcs, levels)
+        previous, estimates = estimates, _above(levels, floor)
         previous.release()
         if estimates["total"] == previous["total"]:
             break
-    core_number = F.coalesce("level", F.lit(1)).cast("int").alias("core_number")
-    return sizes.join(estimates.rows, "id", "left").select("id", "degree", core_number)
+        if estimates.count == previous.count:
+            # Nobody left, so these ids support one another at the lowest of their levels.
+            floor = estimates["lowest"]
+            proven.append(estimates.rows.withColumn("level", F.lit(floor)))
+            estimates = _above(estimates.rows, floor)
+    highest = F.max("level").cast("int").alias("core_number")
+    return sizes.join(union_all([*proven, estimates.rows]).groupBy("id").agg(highest), "id")

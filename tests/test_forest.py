@@ -8,6 +8,7 @@ import pytest
 
 from holdgraph.operators.ancestry import Ancestry
 from holdgraph.operators.forest import Forest
+from holdgraph.plans.stages import stage
 from tests.support import PAIRS, assert_rows, table
 
 LINKS = "id bigint, up bigint, weight double"
@@ -60,6 +61,21 @@ def test_a_chain_at_the_border_of_a_step_is_not_taken_for_trapped(spark, depth):
     assert_rows(forest.trapped, [(-1,)])
 
 
+def test_the_climb_survives_losing_all_that_executors_hold_between_its_steps(spark):
+    def save_then_lose(rows, **measures):
+        saved = stage(rows, **measures)
+        context = spark.sparkContext._jsc
+        runtime = context.sc().env()
+        runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+        for cached in context.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return saved
+
+    links = table(spark, LINKS, [(n + 1, n, 1.0) for n in range(20)]).repartition(3, "up")
+    tops = Forest(links, save_then_lose).tops
+    assert_rows(tops.select("id", "top", "hops"), [(n, 0, n) for n in range(1, 21)])
+
+
 def test_chains(spark, forest):
     starts = [*range(0, 400, 3), 1000, 1236, *range(3000, 3010), 9999]
     expected = [

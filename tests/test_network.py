@@ -23,7 +23,9 @@ from tests.support import (
 
 
 def test_core_numbers_against_peeling(spark):
-    edges = [*random_graphs(20), *combinations(range(1000, 1008), 2)]
+    # A strip of triangles unravels slowly from its ends, long after the loose ids have settled.
+    strip = [(n, n + ahead) for n in range(2000, 2034) for ahead in (1, 2)]
+    edges = [*random_graphs(20), *combinations(range(1000, 1008), 2), *strip]
     around = neighbours(edges, undirected=True)
     left, level, expected = set(around), 0, []
     while left:
