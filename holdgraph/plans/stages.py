@@ -31,17 +31,31 @@ _STEP_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
-_scratch_roots: dict[tuple[str, str | None], str] = {}
+# Set to true where a ``file:`` scratch folder is a network mount that every machine has.
+SHARED_MOUNT = "spark.holdgraph.sharedMount"
+
+_scratch_roots: dict[tuple[str, str, str | None], str] = {}
+
+
+def _require_shared(spark: SparkSession, folder: str | None) -> None:
+    master = spark.sparkContext.master.partition("[")[0]
+    if not folder and master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    same_disks = master.startswith("local") or spark.conf.get(SHARED_MOUNT, "false") == "true"
+    if not same_disks and Folder(spark, folder).is_mounted():
+        raise ValueError(
+            f"spark.checkpoint.dir is {folder}, a different folder on each machine;"
+            f" name shared storage, or set {SHARED_MOUNT}=true if it is a network mount"
+        )
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path on shared storage that lasts until the application ends."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared and context.master.partition("[")[0] != "local":
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    application = (context.applicationId, shared)
+    application = (context.applicationId, context.master, shared)
     if application not in _scratch_roots:
+        _require_shared(spark, shared)
         root = Folder(spark, shared or tempfile.gettempdir()) / f"holdgraph-{uuid.uuid4().hex}"
         root.create()
         root.file_system.deleteOnExit(root.hadoop_path)

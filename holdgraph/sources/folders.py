@@ -37,6 +37,14 @@ class Folder:
     def create(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
+    def is_mounted(self) -> bool:
+        """Whether this is a path of the machine's own file system, as opposed to a remote store."""
+        return self.file_system.getUri().getScheme() == "file"
+
+    def size(self) -> int:
+        """The bytes of all files below."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the children that Spark would read."""
         if not self.exists():
