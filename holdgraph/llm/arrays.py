@@ -47,7 +47,7 @@ def sum_by(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def positions_in(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index of each wanted value in a sorted array, or -1."""
     if not len(ordered):
-        return np.full(len(wanted), -1)
+        return np.full(wanted.shape, -1)
     at = np.searchsorted(ordered, wanted).clip(max=len(ordered) - 1)
     return np.where(ordered[at] == wanted, at, -1)
 

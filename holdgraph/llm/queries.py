@@ -6,12 +6,30 @@ from pyspark.sql import functions as F
 from holdgraph.llm import corpus
 from holdgraph.llm.contamination import Decontaminator
 from holdgraph.llm.credentials import KNOWN_SHAPES, LIVE, CredentialScanner
+from holdgraph.llm.language_model import TrigramModel
 from holdgraph.llm.lines import LineDeduplicator
 from holdgraph.llm.near_duplicates import duplicate_classes
 from holdgraph.llm.packing import manifest, pack
+from holdgraph.llm.quality_ranker import QualityRanker
 from holdgraph.llm.quality_rules import Cascade
+from holdgraph.llm.toxicity import ToxicityModel
 from holdgraph.llm.urls import judge_urls
 
+# The folds that the classifiers and the language model do not learn from.
+_UNLABELLED_FOLD, _UNREAD_FOLD = 0, 1
+_TOXIC_FROM, _GOOD_FROM = 0.5, 0.3
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    labels = corpus.read(spark, data_dir, "labels").where(~corpus.in_fold(_UNLABELLED_FOLD))
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(scored: DataFrame, threshold: float, *more: Column | str) -> DataFrame:
+    held_out = corpus.in_fold(_UNLABELLED_FOLD).alias("held_out")
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out, "score", predicted, *more)
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
@@ -41,6 +59,14 @@ def packed_pieces(
     return manifest(pack(docs, tokenizer, corpus.END_OF_DOCUMENT, corpus.SEQUENCE_LENGTH))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, with the offending spans as start:end."""
+    docs = corpus.read(spark, data_dir, "documents")
+    model = ToxicityModel.from_labels(docs, _training_labels(spark, data_dir, "toxic"))
+    spans = F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return _predictions(model.score(docs), _TOXIC_FROM, F.array_join(spans, ",").alias("spans"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, and whether it passes all quality rules."""
     docs = corpus.read(spark, data_dir, "documents")
@@ -92,3 +118,27 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared lines each document loses, with a digest of what stays."""
     report = LineDeduplicator().report(corpus.read(spark, data_dir, "documents"))
     return report.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learnt quality, and whether it lies above the best cut."""
+    ranker = QualityRanker(corpus.read(spark, data_dir, "documents"))
+    labels = _training_labels(spark, data_dir, "quality")
+    weights = ranker.learn_labels(labels)
+    scored = ranker.score(weights, ranker.best_quantile(weights, labels), _GOOD_FROM)
+    return _predictions(scored, _GOOD_FROM, "strength")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under word counts alone, and under a trigram model."""
+    docs, held_out = corpus.read(spark, data_dir, "documents"), corpus.in_fold(_UNREAD_FOLD)
+    model = TrigramModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
