@@ -37,7 +37,7 @@ RATIOS = {
 N_FEATURES = 2 * len(RATIOS)
 
 # Features lie between 0 and 1, so a histogram of strengths with this step is small at any scale.
-_STEP = 0.01
+_STEP = 0.001
 _PAIRS_PER_EXAMPLE = 5
 _RIDGE = 0.1
 
