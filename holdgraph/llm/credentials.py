@@ -107,7 +107,7 @@ class CredentialScanner:
         return rows.select("document.doc_id", F.coalesce("findings", F.array()).alias("findings"))
 
     def redact(self, docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
-        """The same rows and columns, with ``mask`` for each live value or overlapping run of them."""
+        """The same rows and columns, with ``mask`` in place of each stretch of live values."""
 
         def hide(done: Column, value: Column) -> Column:
             start, reached = value["value_start"], done["reached"]

@@ -261,7 +261,8 @@ class TrigramModel:
         """
         shared = docs.sparkSession.sparkContext.broadcast(vars(self.vocabulary))
         text = or_empty("text")
-        texts = docs.select("doc_id", F.xxhash64("doc_id", text).alias("document"), text.alias("text"))
+        document = F.xxhash64("doc_id", text).alias("document")
+        texts = docs.select("doc_id", document, text.alias("text"))
         rows = stage(self._without_context(texts, shared), n_tokens=F.sum("n_tokens"))
 
         rare = rows.rows.select("document", F.explode("rare_words").alias("word"))

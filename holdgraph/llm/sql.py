@@ -45,7 +45,8 @@ WITH RECURSIVE docs AS (
 ),
 {_runs(4)},
 shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, array_to_string(run, ' ') AS shingle FROM runs WHERE len(run) = 4 OR i = 0
+    SELECT DISTINCT doc_id, array_to_string(run, ' ') AS shingle
+    FROM runs WHERE len(run) = 4 OR i = 0
 ),
 sizes AS MATERIALIZED (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
@@ -68,7 +69,7 @@ FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
 LINE_DEDUP_SQL = rf"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
 lines AS (
-    SELECT *, regexp_replace({_LOWER("line")}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
+    SELECT *, regexp_replace({_LOWER("line")}, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS key
     FROM (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split)
 ),
 judged AS (

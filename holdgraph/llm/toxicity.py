@@ -25,7 +25,7 @@ _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 # A word's features are these slices of it: all of it, two stems and an ending.
 _SLICES = ((0, None), (0, 5), (0, 7), (-4, None))
 _COUNTING_BYTES = 4 * 2**20
-# A term is toxic if it is this many times more frequent in toxic texts, on so many nats of evidence.
+# A toxic term is this many times more frequent in toxic texts, on this many nats of evidence.
 _MIN_LIFT, _MIN_EVIDENCE = 20, 8
 _FAINT_DENSITY = 0.002
 
@@ -96,7 +96,8 @@ def toxic_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
 def _words_in_spans(texts: Texts, spans: pa.ListArray) -> np.ndarray:
     """Which words overlap one of their text's (start, end) spans."""
     origins = pc.list_parent_indices(spans).to_numpy() << 32
-    starts, ends = (texts.text_of_word << 32 | texts.code_points_before(at) for at in texts.word_bytes)
+    places = map(texts.code_points_before, texts.word_bytes)
+    starts, ends = (texts.text_of_word << 32 | place for place in places)
     first = np.searchsorted(ends, origins + spans.flatten().field("start").to_numpy(), "right")
     beyond = np.searchsorted(starts, origins + spans.flatten().field("end").to_numpy())
     tags = np.zeros(len(starts), bool)

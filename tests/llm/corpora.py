@@ -42,7 +42,8 @@ def words_of(text: str | None) -> list[str]:
 def prose(seed, n_words: int) -> str:
     """Invented words; different seeds share no long run of them."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 3))) for _ in range(n_words))
+    words = (chance.choices(_SYLLABLES, k=chance.randint(1, 3)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def documents(spark, rows, partitions: int = 3) -> DataFrame:

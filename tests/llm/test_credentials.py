@@ -24,7 +24,10 @@ def test_known_shapes_and_their_places_in_code_points(spark):
         ("secret:token:abcdef", []),
         ("AKIA" + "Q" * 15 + " xAKIA" + "Q" * 16, [(21, 41, "access")]),
         ("a" * 23 + "g" + "b" * 24, [(24, 48, "hex")]),
-        ("x " * 100_000 + f"passwd={made_up('far')}", [(200_000, 200_047, "assign"), (200_007, 200_047, "hex")]),
+        (
+            "x " * 100_000 + f"passwd={made_up('far')}",
+            [(200_000, 200_047, "assign"), (200_007, 200_047, "hex")],
+        ),
         *((text, []) for text in ODD_TEXTS),
     ]
     docs = documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])

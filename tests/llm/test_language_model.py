@@ -123,7 +123,8 @@ def test_a_remote_store_and_a_small_vocabulary(spark, monkeypatch):
 def test_tuning_trusts_contexts_only_where_they_predict():
     def tuned(texts) -> Smoothing:
         words, counts = np.unique(token_hashes(pa.array(texts)).values, return_counts=True)
-        return Smoothing.tuned(pa.array(texts), Vocabulary.of(words, counts, counts.sum(), len(words)))
+        vocabulary = Vocabulary.of(words, counts, counts.sum(), len(words))
+        return Smoothing.tuned(pa.array(texts), vocabulary)
 
     assert tuned([prose(seed, 200) for seed in range(100)]).trigram > 100
     assert tuned([prose(seed % 3, 200) for seed in range(100)]).trigram < 10

@@ -83,7 +83,8 @@ def test_no_documents(spark):
 
 def test_collisions_follow_the_binomial_law_that_sets_the_threshold():
     minhash = MinHash(shingle_words=1)
-    texts = [" ".join(f"{pair}-{n}" for n in range(size)) for pair in range(2000) for size in (40, 50)]
+    sets = [[f"{pair}-{n}" for n in range(size)] for pair in range(2000) for size in (40, 50)]
+    texts = list(map(" ".join, sets))
     signatures = minhash.signatures(minhash.shingle_sets(pa.array(texts)))
     collisions = np.sum(signatures[0::2] == signatures[1::2], axis=1)
     assert abs(collisions.mean() - 64 * 0.8) < 0.3

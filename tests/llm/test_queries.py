@@ -16,7 +16,9 @@ from tests.support import assert_rows, sql_of, table
 
 # The known shapes of credentials, each with the group that must have a certain length.
 SHAPES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -60,7 +62,9 @@ def test_secret_spans_match_plain_regular_expressions(spark, data_dir):
 @pytest.mark.parametrize(
     ("query", "label"), [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")]
 )
-def test_classifiers_are_accurate_and_blind_to_held_out_labels(spark, data_root, tmp_path, query, label):
+def test_classifiers_are_accurate_and_blind_to_held_out_labels(
+    spark, data_root, tmp_path, query, label
+):
     folder = data_root / "sf0.1"
     labels = pd.read_parquet(folder / "labels.parquet")
     scored = query(spark, str(folder)).toArrow()
@@ -68,7 +72,8 @@ def test_classifiers_are_accurate_and_blind_to_held_out_labels(spark, data_root,
     assert (tested.predicted == tested[label]).groupby(tested[label]).mean().min() > 0.93
 
     held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 0)
-    labels.assign(**{label: labels[label] ^ held_out.astype(int)}).to_parquet(tmp_path / "labels.parquet")
+    labels[label] ^= held_out.astype(int)
+    labels.to_parquet(tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(folder / "documents.parquet")
     assert_rows(query(spark, str(tmp_path)), scored)
 
@@ -92,7 +97,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     copies, leaked = [(7, f"{original} again"), clean[0]], [(8, f"{prose(8, 50)} {question}")]
 
     docs = documents(spark, clean + junk + with_footer + copies + leaked)
-    outcomes = [with_footer + copies + leaked, shortened + copies + leaked, shortened + leaked, shortened]
+    outcomes = [
+        with_footer + copies + leaked,
+        shortened + copies + leaked,
+        shortened + leaked,
+        shortened,
+    ]
     for (_, apply_stage), outcome in zip(corpus_pipeline.STAGES, outcomes, strict=False):
         docs = materialize(apply_stage(spark, docs, str(tmp_path)))
         assert_rows(passed_through(docs), clean + outcome)

@@ -50,6 +50,7 @@ def test_measures(strings):
 
 def test_chunks_are_small_and_keep_every_text_whole():
     strings = ["a" * size for size in np.random.default_rng(0).integers(0, 900, 200)] + ["b" * 9000]
-    parts = [part["text"].to_pylist() for part in chunks([pa.record_batch({"text": strings})], 2000)]
+    batch = pa.record_batch({"text": strings})
+    parts = [part["text"].to_pylist() for part in chunks([batch], 2000)]
     assert sum(parts, []) == strings
     assert all(len("".join(part[1:])) < 2000 for part in parts)

@@ -32,7 +32,8 @@ def test_marginals_equal_a_sum_over_all_taggings(n_tokens):
     weights = np.exp(tags @ scores + pairs @ couplings)
     tagged, paired = marginals(scores, couplings)
     assert tagged == pytest.approx(weights @ tags / weights.sum())
-    assert paired[couplings != 0] == pytest.approx((weights @ pairs / weights.sum())[couplings != 0])
+    inside = couplings != 0
+    assert paired[inside] == pytest.approx((weights @ pairs / weights.sum())[inside])
 
 
 def test_a_long_chain_of_extreme_scores_stays_finite():
