@@ -24,6 +24,8 @@ from holdgraph.plans.stages import stage
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 # A word's features are these slices of it: all of it, two stems and an ending.
 _SLICES = ((0, None), (0, 5), (0, 7), (-4, None))
+# Whole words are terms, and so are stems, which pool the evidence for rare forms.
+_TERM_SLICES = _SLICES[:2]
 _COUNTING_BYTES = 4 * 2**20
 # A toxic term is this many times more frequent in toxic texts, on this many nats of evidence.
 _MIN_LIFT, _MIN_EVIDENCE = 20, 8
@@ -46,22 +48,25 @@ def _sequences(texts: Texts, slices=_SLICES) -> Sequences:
     return Sequences(words.indices.to_numpy(), features, texts.is_first_word)
 
 
+def _term_counts(texts: Texts, terms: np.ndarray, toxic: np.ndarray) -> Iterator[pa.RecordBatch]:
+    before = np.roll(terms, 1) * ~texts.is_first_word
+    contexts = before * ODD + np.roll(terms, -1) * (texts.words_left > 1)
+    clean, codes = factorize(terms[~toxic])
+    for term, context, n_clean in (
+        (terms[toxic], contexts[toxic].view(np.int64), np.zeros(toxic.sum(), np.int64)),
+        (clean, pa.nulls(len(clean), pa.int64()), np.bincount(codes)),
+    ):
+        yield pa.record_batch({"term": term.view(np.int64), "context": context, "n_clean": n_clean})
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(term, context, n_clean): each toxic use with its two neighbours, and the clean counts."""
     for chunk in chunks(batches, _COUNTING_BYTES):
         texts = Texts(chunk["text"])
-        tokens = _sequences(texts, _SLICES[:1])
-        terms = tokens.features[tokens.codes, 0]
-        before = np.roll(terms, 1) * ~texts.is_first_word
-        contexts = before * ODD + np.roll(terms, -1) * (texts.words_left > 1)
+        tokens = _sequences(texts, _TERM_SLICES)
         toxic = chunk["label"].to_numpy()[texts.text_of_word] == 1
-        clean, codes = factorize(terms[~toxic])
-        for term, context, n_clean in (
-            (terms[toxic], contexts[toxic].view(np.int64), np.zeros(toxic.sum(), np.int64)),
-            (clean, pa.nulls(len(clean), pa.int64()), np.bincount(codes)),
-        ):
-            columns = {"term": term.view(np.int64), "context": context, "n_clean": n_clean}
-            yield pa.record_batch(columns)
+        for terms in tokens.features.T:
+            yield from _term_counts(texts, terms[tokens.codes], toxic)
 
 
 def toxic_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
@@ -163,7 +168,7 @@ class ToxicityModel:
         terms = toxic_terms(examples, max_terms)
         sample = bounded_sample(examples, F.octet_length("text"), sample_bytes)
         texts, is_toxic = Texts(sample["text"]), sample["label"].to_numpy() == 1
-        is_term = np.isin(_hashes(texts.words(), _SLICES[:1])[:, 0], terms)
+        is_term = np.isin(_hashes(texts.words(), _TERM_SLICES), terms).any(axis=1)
         return cls._fit(texts, is_term & is_toxic[texts.text_of_word], is_toxic)
 
     @classmethod
