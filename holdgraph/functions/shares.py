@@ -21,6 +21,11 @@ def exceeds(total: Column, limit: float) -> Column:
     return F.round(total, 9) > limit
 
 
-def drawn_share(line_id: Column, seed: int) -> Column:
+def billionths(share: Column) -> Column:
+    """A fraction rounded to nine decimals, as a whole number that adds up exactly."""
+    return (share.cast("decimal(10,9)") * 10**9).cast("bigint")
+
+
+def drawn_share(identity: Column, seed: int) -> Column:
     """A uniform stand-in share in [0, 1) that every rerun and every retried task draws again."""
-    return F.shiftrightunsigned(F.xxhash64(line_id, F.lit(seed)), 11) / float(2**53)
+    return F.shiftrightunsigned(F.xxhash64(identity, F.lit(seed)), 11) / float(2**53)

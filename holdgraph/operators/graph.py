@@ -87,6 +87,11 @@ def with_type(
     return attach(rows, vertex_types(listed), on, **{name: "vtype"}).fillna({name: unlisted})
 
 
+def with_own_type(by_id: DataFrame, listed: DataFrame, unlisted: int) -> DataFrame:
+    """:func:`with_type` for a table with one row per ``id``, which needs no guard against skew."""
+    return by_id.join(vertex_types(listed), "id", "left").fillna({"vtype": unlisted})
+
+
 def of_type(rows: DataFrame, listed: DataFrame, vtype: int, on: str) -> DataFrame:
     """The rows whose id in column ``on`` has the given type in a vertex list."""
     return among(rows, vertex_types(listed).where(F.col("vtype") == vtype), on)
@@ -102,7 +107,7 @@ class PropertyGraph:
     @classmethod
     def from_edges(cls, edges: DataFrame, listed: DataFrame, unlisted: int) -> "PropertyGraph":
         """The graph whose vertices are the edge ends, typed from a vertex list."""
-        return cls(with_type(edge_ends(edges).distinct(), listed, unlisted), edges)
+        return cls(with_own_type(edge_ends(edges).distinct(), listed, unlisted), edges)
 
     @classmethod
     def from_lists(cls, listed: DataFrame, edges: DataFrame) -> "PropertyGraph":

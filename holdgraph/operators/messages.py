@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdgraph.operators.graph import attach
-from holdgraph.plans.stages import materialize, stage
+from holdgraph.plans.stages import materialize, scratch_scope, stage
 
 Aggregate = Callable[[Column], Column]
 
@@ -46,18 +46,19 @@ def pass_messages(
     state = stage(values.select("id", "value", value.isNotNull().alias("active")), active=active)
     steps = 0
     while state["active"] and steps != max_steps:
-        senders = state.rows.where("active")
-        if state.count - state["active"] >= _MANY_IDLE:
-            senders = materialize(senders)
-        messages = gather_messages(senders, edges, value if send is None else send, merge)
         updated = F.when(message.isNull(), value).otherwise(update(value, message))
         changed = message.isNotNull() & ~compared_by(F.col("new")).eqNullSafe(compared_by(value))
-        rows = (
-            state.rows.join(messages, "id", "left")
-            .withColumn("new", updated)
-            .select("id", F.col("new").alias("value"), changed.alias("active"))
-        )
-        previous, state = state, stage(rows, active=active)
+        with scratch_scope() as scope:
+            senders = state.rows.where("active")
+            if state.count - state["active"] >= _MANY_IDLE:
+                senders = materialize(senders)
+            messages = gather_messages(senders, edges, value if send is None else send, merge)
+            rows = (
+                state.rows.join(messages, "id", "left")
+                .withColumn("new", updated)
+                .select("id", F.col("new").alias("value"), changed.alias("active"))
+            )
+            previous, state = state, scope.keep(stage(rows, active=active))
         previous.release()
         steps += 1
     return state.rows.drop("active")

@@ -6,9 +6,10 @@ Instants are microseconds. A period (id, start, end, value) includes its start a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdgraph.operators.graph import among
 from holdgraph.plans.ordered import SLICE, Ordering
 from holdgraph.plans.skew import skew_join
-from holdgraph.plans.stages import materialize
+from holdgraph.plans.stages import materialize, stage
 
 ALWAYS_START = -(2**61)
 ALWAYS_END = 2**61
@@ -63,44 +64,41 @@ def least_over_time(periods: DataFrame) -> DataFrame:
 
 
 class Timelines:
-    """Answers "what was the value of this id at that instant" with an equi-join.
+    """Answers "what was the value of this id at that instant" with equi-joins.
 
-    Each id's periods must cover all time without overlap. The time of an id with many periods is
-    cut into equal cells, and a lookup meets only the periods of its cell.
+    Each id's periods must cover all time without overlap. They are gathered into cells of
+    ``periods_per_cell``, those cells into cells again, and so on. A lookup descends through one
+    cell per level, however the periods crowd together in time.
     """
 
-    def __init__(self, periods: DataFrame, periods_per_cell: int = 16):
-        border = F.nullif("start", F.lit(ALWAYS_START))
-        n_cells = F.ceil(F.count("*") / periods_per_cell)
-        self._grids = materialize(
-            periods.groupBy("id")
-            .agg(
-                n_cells.alias("n_cells"),
-                F.min(border).alias("origin"),
-                ((F.max(border) - F.min(border)) / n_cells + 1).alias("width"),
+    def __init__(self, periods: DataFrame, periods_per_cell: int = 32):
+        self._size = periods_per_cell
+        by_time = Ordering(["id"], ["start"])
+        numbered = by_time.with_row_number(by_time.sliced(periods), "number")
+        entries = numbered.selectExpr("id", "number - 1 AS place", "struct(start, value) AS entry")
+        self.levels: list[DataFrame] = []
+        while True:
+            cells = stage(
+                entries.groupBy("id", F.expr(f"place div {periods_per_cell} AS cell")).agg(
+                    F.sort_array(F.collect_list("entry")).alias("entries")
+                ),
+                later=F.count_if(F.col("cell") > 0),
             )
-            .where(F.col("n_cells") > 1)
-        )
-        cells = F.sequence(self._cell(F.col("start")), self._cell(F.col("end") - 1))
-        self._cells = materialize(
-            skew_join(periods, self._grids, "id", "left").select(
-                "id", F.explode(cells).alias("cell"), "start", "end", "value"
+            self.levels.insert(0, cells.rows)
+            if not cells["later"]:
+                break
+            entries = among(cells.rows, cells.rows.where("cell = 1"), "id").selectExpr(
+                "id", "cell AS place", "struct(entries[0].start AS start) AS entry"
             )
-        )
-
-    @staticmethod
-    def _cell(instant: Column) -> Column:
-        cell = F.floor((instant - F.col("origin")) / F.col("width"))
-        return F.greatest(F.least(cell, F.col("n_cells")), F.lit(-1))
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add the ``value`` of ``id`` at the instant ``at``; null for an id without a timeline."""
-        placed = skew_join(rows, self._grids, "id", "left").select(
-            *rows.columns, self._cell(F.col("at")).alias("cell")
-        )
-        during = (F.col("start") <= F.col("at")) & (F.col("at") < F.col("end"))
-        return (
-            skew_join(placed, self._cells, ["id", "cell"], "left")
-            .where(F.col("start").isNull() | during)
-            .select(*rows.columns, "value")
+        last_begun = F.array_size(F.filter("entries.start", lambda start: start <= F.col("at"))) - 1
+        found = rows.withColumn("cell", F.lit(0).cast("bigint"))
+        for cells in self.levels[:-1]:
+            below = F.col("cell") * self._size + F.zeroifnull(last_begun)
+            found = skew_join(found, cells, ["id", "cell"], "left").withColumn("cell", below)
+            found = found.drop("entries")
+        return skew_join(found, self.levels[-1], ["id", "cell"], "left").select(
+            *rows.columns, F.get("entries", last_begun)["value"].alias("value")
         )

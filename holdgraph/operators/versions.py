@@ -1,6 +1,6 @@
-"""Versions of a record: picking one, dating them all, and cutting a backlog into batches."""
+"""Versions of a record: picking one, and dating them all."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,14 +37,3 @@ def validity_periods(states: DataFrame, key: Sequence[str], value: str) -> DataF
     return by_time.with_row_number(periods, "version").select(
         *key, F.col("version").cast("int"), value, "valid_from", "valid_to"
     )
-
-
-def batches_by_time(rows: DataFrame, column: str, max_batches: int) -> Iterator[DataFrame]:
-    """Cut rows into consecutive spans of time of about equal size; an instant is never cut."""
-    fractions = [(number + 1) / max_batches for number in range(max_batches)]
-    ends = rows.agg(F.percentile_approx(F.unix_micros(column), fractions)).first()[0]
-    after_previous = F.lit(True)
-    for end in sorted(set(ends or [])):
-        until_end = F.col(column) <= F.timestamp_micros(F.lit(end))
-        yield rows.where(after_previous & until_end)
-        after_previous = ~until_end

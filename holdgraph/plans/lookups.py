@@ -1,6 +1,7 @@
 """Joining a large table with a saved one whose size is known."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,40 @@ from holdgraph.plans.stages import Stage
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 16 * 2**20
+# With 30 million values listed, this many 64-bit words let through a tenth of the other rows.
+_FILTER_WORDS = 2**22
+
+
+def _can_broadcast(saved: Stage) -> bool:
+    return saved.count <= BROADCAST_ROWS and saved.folder.size() <= BROADCAST_BYTES
 
 
 def join_stage(
     left: DataFrame, right: Stage, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Broadcast ``right`` if its measured rows and bytes allow it, and else shuffle both sides."""
-    if right.count <= BROADCAST_ROWS and right.folder.size() <= BROADCAST_BYTES:
+    if _can_broadcast(right):
         return left.join(F.broadcast(right.rows), on, how)
     return skew_join(left, right.rows, on, how)
+
+
+def flag_listed(rows: DataFrame, listed: Stage, on: str, flag: str) -> DataFrame:
+    """Add a ``flag`` that tells whether column ``on`` is among the distinct ``listed`` values.
+
+    A list too large to broadcast is first hashed into a Bloom filter of fixed size. Only the rows
+    that it lets through are shuffled for the exact test, at the price of a second scan.
+    """
+
+    def exactly(candidates: DataFrame) -> DataFrame:
+        marked = replace(listed, rows=listed.rows.select(on, F.lit(True).alias(flag)))
+        return join_stage(candidates, marked, on, "left").fillna({flag: False})
+
+    if _can_broadcast(listed):
+        return exactly(rows)
+    word = F.pmod(F.xxhash64(on), _FILTER_WORDS).alias("filter_word")
+    bit = F.expr(f"shiftleft(1L, hash({on}) & 63)")
+    bloom = listed.rows.groupBy(word).agg(F.bit_or(bit).alias("filter_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "filter_word", "left")
+    passes = F.zeroifnull("filter_bits").bitwiseAND(bit) != 0
+    unlisted = probed.where(~passes).select(*rows.columns, F.lit(False).alias(flag))
+    return unlisted.unionByName(exactly(probed.where(passes).select(rows.columns)))

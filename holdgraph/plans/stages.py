@@ -85,19 +85,34 @@ class Stage:
             self.folder.file_system.delete(self.folder.hadoop_path, True)
 
 
-_open_scope: ContextVar[list[Stage] | None] = ContextVar("open_scope", default=None)
+class Scope:
+    """The scratch tables written inside one :func:`scratch_scope`."""
+
+    def __init__(self, outer: "Scope | None"):
+        self._outer = outer
+        self.tables: dict[str, Stage] = {}
+
+    def keep(self, table: Stage) -> Stage:
+        """Let a table outlive this scope, as the result of a round does."""
+        del self.tables[table.folder.path]
+        if self._outer:
+            self._outer.tables[table.folder.path] = table
+        return table
+
+
+_open_scope: ContextVar[Scope | None] = ContextVar("open_scope", default=None)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Scope]:
     """Free every scratch table written inside the block, for applications that run for long."""
-    written: list[Stage] = []
-    token = _open_scope.set(written)
+    scope = Scope(_open_scope.get())
+    token = _open_scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
         _open_scope.reset(token)
-        for table in written:
+        for table in scope.tables.values():
             table.release()
 
 
@@ -123,7 +138,7 @@ def stage(rows: DataFrame, **measures: Column) -> Stage:
     figures = _write(rows, folder, measures)
     written = Stage(_read(folder, rows), figures, folder, is_scratch=True)
     if (scope := _open_scope.get()) is not None:
-        scope.append(written)
+        scope.tables[folder.path] = written
     return written
 
 
@@ -167,20 +182,38 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 SaveStep = Callable[..., Stage]
 
 
-def fingerprint(spark: SparkSession, *inputs: Any) -> str:
+def _scanned_paths(rows: DataFrame) -> list[str]:
+    """The paths behind a table that is nothing but a scan of files."""
+    plan = rows._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation":
+        return []
+    if plan.relation().getClass().getSimpleName() != "HadoopFsRelation":
+        return []
+    return plan.relation().location().rootPaths().mkString("\n").splitlines()
+
+
+def content_hash(columns: Sequence[str]) -> Column:
+    """An aggregate that changes with any row, but not with the order of the rows."""
+    # The hash skips nulls, so their places are hashed as well.
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38,0)"))
+
+
+def fingerprint(spark: SparkSession, *inputs: Any, by_content: bool = False) -> str:
     """A short name that changes with the inputs of a job.
 
-    Text files are told apart by name, size and time, tables by content, parameters by value.
+    Files are told apart by name, size and time, and are not read; a stored table goes by its
+    files unless ``by_content`` is set. Other tables go by content, and parameters by value.
     """
 
     def describe(source: Any) -> Any:
-        if isinstance(source, TextFiles):
-            listing = spark.read.load(source.path, "binaryFile", recursiveFileLookup=True)
+        paths = [source.path] if isinstance(source, TextFiles) else []
+        if isinstance(source, DataFrame) and not by_content:
+            paths = _scanned_paths(source)
+        if paths:
+            listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
             source = listing.select("path", "length", "modificationTime")
         if isinstance(source, DataFrame):
-            # The hash skips nulls, so their places are hashed as well.
-            row = F.xxhash64(*source.columns, *map(F.isnull, source.columns))
-            return tuple(source.agg(F.count("*"), F.sum(row.cast("decimal(38,0)"))).first())
+            return source.agg(content_hash(source.columns)).first()[0]
         return source
 
     descriptions = concurrently(spark, *(partial(describe, source) for source in inputs))

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 from os import PathLike
 
@@ -45,6 +45,15 @@ class Folder:
         """The bytes of all files below."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
+    def write_text(self, text: str) -> None:
+        """Make this path a small file."""
+        with closing(self.file_system.create(self.hadoop_path, False)) as file:
+            file.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self.file_system.open(self.hadoop_path)) as file:
+            return file.readAllBytes().decode()
+
     def names(self) -> list[str]:
         """The sorted names of the children that Spark would read."""
         if not self.exists():

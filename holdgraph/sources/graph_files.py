@@ -11,6 +11,8 @@ from holdgraph.sources.screening import accepted, rejected_lines, require_clean,
 from holdgraph.sources.text import TextFiles, TextSource, as_text_files, read_lines
 
 Layout = Mapping[str, str]
+# The ids that a search starts from: one, several, or a file of them.
+Targets = int | Iterable[int] | TextSource
 
 VERTEX: Layout = {"id": "bigint", "vtype": "int"}
 WEIGHTED_EDGE: Layout = {"src": "bigint", "dst": "bigint", "share": "double"}
@@ -79,6 +81,13 @@ def id_table(spark: SparkSession, ids: Iterable[int]) -> DataFrame:
     return spark.range(0, 1, numPartitions=1).select(F.explode(values).alias("id"))
 
 
+def read_targets(spark: SparkSession, targets: Targets) -> DataFrame:
+    """The distinct ``id`` values, however they are given."""
+    if isinstance(targets, str | PathLike | TextFiles):
+        return read_graph_file(spark, targets, TARGET).distinct()
+    return id_table(spark, [targets] if isinstance(targets, int) else set(targets))
+
+
 class GraphFiles:
     """The text input of a search: a vertex file, an edge file, and the ids to search from.
 
@@ -92,7 +101,7 @@ class GraphFiles:
         vertices: TextSource,
         edges: TextSource,
         edge_layout: Layout,
-        targets: int | Iterable[int] | TextSource = (),
+        targets: Targets = (),
     ):
         self._spark = spark
         self._screened: dict[str, DataFrame] = {}

@@ -35,6 +35,14 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNotNull())
 
 
+def text_only_if_rejected(screened: DataFrame) -> DataFrame:
+    """Blank the text and the position of accepted lines, which are most of their size."""
+    is_rejected = F.col("reason").isNotNull()
+    return screened.withColumns(
+        {name: F.when(is_rejected, F.col(name)) for name in ("line_id", "line")}
+    )
+
+
 def rejected_lines(**screened: DataFrame) -> DataFrame:
     """One quarantine table (source, line_id, line, reason) for several screened text inputs."""
     first, *others = (

@@ -1,47 +1,100 @@
 """Parquet tables that grow by atomic commits, for incremental and streaming jobs.
 
 A commit is one folder, ``commit-00000003-BATCH``, with a Parquet folder for each table that it
-touches. It appears in a single rename, so rows, quarantine and bookkeeping always agree, and a
-stop leaves the previous state readable. A commit holds only the rows that changed, and nothing
-is ever overwritten.
+touches and a manifest of all parts in force. It appears in a single rename, so rows, quarantine and
+bookkeeping always agree, and a stop leaves the previous state readable. A commit holds only the
+rows that changed, and nothing is ever overwritten.
+
+Small recent parts are merged from time to time, and large ones are cut into hash buckets of the
+column by which they are looked up. A batch therefore reads what it touches, not all history.
 """
 
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdgraph.plans.concurrency import concurrently
 from holdgraph.plans.skew import skew_join
-from holdgraph.plans.stages import write_tables
+from holdgraph.plans.stages import fingerprint, scratch_scope
 from holdgraph.sources.folders import Folder
 
 DELETED = "is_deleted"
+ROWS_PER_BUCKET = 2_000_000
+
 _COMMIT = "commit_number"
-_WHOLE = ".whole"
+_COMPACTION, _OPENING = "compaction", "opening"
+_MANIFEST = "_manifest.json"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Commits append to it, or upsert into it if it has a ``key``."""
+    """A stored table. Commits append to it, or upsert into it if it has a ``key``.
+
+    ``bucket_by`` is the column by which rows are looked up; it must be part of any key.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    bucket_by: str | None = None
+
+    def bucket(self, n_buckets: int) -> Column:
+        stored_type = StructType.fromDDL(self.schema)[self.bucket_by].dataType
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast(stored_type)), n_buckets)
+
+
+class _Part(NamedTuple):
+    """A Parquet folder of a table. ``n_buckets`` is a power of two, and 1 if it is not cut."""
+
+    path: str
+    n_rows: int
+    n_buckets: int
 
 
 class Store:
-    """The tables of one job. Keyed tables are rewritten whole once they have ``max_parts``."""
+    """The tables of one job, which is their only writer. No table has over ``max_parts`` parts."""
 
     def __init__(self, spark: SparkSession, path: str, max_parts: int = 32):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.max_parts = max_parts
+        self._own_commits: list[str] | None = None
+
+    def batches(self) -> list[str]:
+        """The names that the commits were given, oldest first."""
+        return [name.split("-", 2)[2] for name in self._commits()]
 
     def has(self, batch: str) -> bool:
         """Whether a commit of that name was made."""
-        return any(name.split("-", 2)[2] == batch for name in self._commits())
+        return batch in self.batches()
+
+    def latest(self) -> str | None:
+        """The name of the last commit that changed any rows."""
+        return next((name for name in reversed(self.batches()) if name != _COMPACTION), None)
+
+    def open(self, first_rows: Callable[[], Mapping[Table, DataFrame]], *inputs: Any) -> None:
+        """Fill a new store from its ``inputs``, and refuse one that started from others.
+
+        Inputs are known by their files, and are read only if those have been moved or rewritten.
+        """
+
+        def by_content() -> str:
+            return fingerprint(self.spark, *inputs, by_content=True)
+
+        by_files = fingerprint(self.spark, *inputs)
+        marks = [name.split("-") for name in self.batches() if name.startswith(_OPENING)]
+        if not marks:
+            with scratch_scope():
+                content, rows = concurrently(self.spark, by_content, first_rows)
+                self.commit(f"{_OPENING}-{by_files}-{content}", rows)
+        elif by_files not in marks[0] and by_content() not in marks[0]:
+            raise FileExistsError(f"{self.folder.path} began with other inputs; use a new folder")
 
     def commit(self, batch: str, changes: Mapping[Table, DataFrame]) -> None:
         """Write to several tables at once.
@@ -49,69 +102,130 @@ class Store:
         Rows for a keyed table must have distinct keys; those with a true ``is_deleted`` column
         remove their key.
         """
-        self._write(batch, changes)
+        manifest = self._write(batch, changes, self._manifest())
         for table in changes:
-            if table.key and len(self._parts(table)) >= self.max_parts:
-                self._write("compaction", {table: self.read(table)}, _WHOLE)
+            if n_merged := self._parts_to_merge(table, manifest[table.name]):
+                manifest = self._compact(table, manifest, n_merged)
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The current rows of a table, or those that agree with some row of ``matching``.
 
         For a keyed table, the columns of ``matching`` must be part of the key.
         """
+        rows = self._merged(table, self._manifest().get(table.name, []), matching)
+        return rows.where(~F.col(DELETED)).drop(DELETED, _COMMIT) if table.key else rows
 
-        def scan(parts: list[str], schema: str) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*parts)
-            if matching is None:
+    def _merged(self, table: Table, parts: list[_Part], matching: DataFrame | None) -> DataFrame:
+        """The rows of consecutive parts; of a key only the last, be it a deletion."""
+        schema = f"{table.schema}, {DELETED} boolean, {_COMMIT} int" if table.key else table.schema
+        folders = self._folders(table, parts, matching)
+
+        def scan(some: list[list[str]]) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*(path for part in some for path in part))
+            if matching is None or not any(some):
                 return rows
             wanted = skew_join(rows, matching.distinct(), matching.columns, "left_semi")
             return wanted.select(rows.columns)
 
-        parts = self._parts(table)
-        if not table.key or not parts:
-            return scan(parts, table.schema)
-
+        if not table.key or len(parts) < 2:
+            return scan(folders)
         # The oldest part is usually by far the largest, so it stays out of the aggregation.
-        schema = f"{table.schema}, {DELETED} boolean, {_COMMIT} int"
-        rows = scan(parts[:1], schema)
-        if len(parts) > 1:
-            newer = (
-                scan(parts[1:], schema)
-                .groupBy(*table.key)
-                .agg(F.max_by(F.struct(*rows.columns), _COMMIT).alias("row"))
-                .select("row.*")
-            )
-            rows = newer.unionByName(rows.join(newer, list(table.key), "left_anti"))
-        return rows.where(~F.col(DELETED)).drop(DELETED, _COMMIT)
-
-    def _write(self, batch: str, changes: Mapping[Table, DataFrame], suffix: str = "") -> None:
+        oldest = scan(folders[:1])
+        newer = (
+            scan(folders[1:])
+            .groupBy(*table.key)
+            .agg(F.max_by(F.struct(*oldest.columns), _COMMIT).alias("row"))
+            .select("row.*")
+        )
+        return newer.unionByName(oldest.join(newer, list(table.key), "left_anti"))
+
+    def _folders(
+        self, table: Table, parts: list[_Part], matching: DataFrame | None
+    ) -> list[list[str]]:
+        """For each part, the folders that can hold matching rows."""
+        finest = max((part.n_buckets for part in parts), default=1)
+        touched = None
+        if finest > 1 and matching is not None and table.bucket_by in matching.columns:
+            touched = [row[0] for row in matching.select(table.bucket(finest)).distinct().collect()]
+
+        def folders(part: _Part) -> list[str]:
+            root = self.folder / part.path
+            if part.n_buckets == 1:
+                return [root.path]
+            if touched is None:
+                return [f"{root.path}/bucket=*"]
+            buckets = (root / f"bucket={n}" for n in {n % part.n_buckets for n in touched})
+            return [bucket.path for bucket in buckets if bucket.exists()]
+
+        return [folders(part) for part in parts]
+
+    def _parts_to_merge(self, table: Table, parts: list[_Part]) -> int:
+        """How many of the newest parts are due to become one.
+
+        An older part joins in only if it is not much larger than they are, so a row is rewritten
+        a logarithmic number of times.
+        """
+        loose = [part.n_rows for part in parts if part.n_buckets == 1 and table.bucket_by]
+        n_merged = len(loose) if sum(loose) > ROWS_PER_BUCKET else 0
+        if len(parts) >= self.max_parts:
+            n_merged = max(len(loose), 2)
+        sizes = [part.n_rows for part in reversed(parts)]
+        while 0 < n_merged < len(sizes) and sizes[n_merged] <= 2 * sum(sizes[:n_merged]):
+            n_merged += 1
+        return n_merged
+
+    def _compact(self, table: Table, manifest: dict, n_merged: int) -> dict[str, list[_Part]]:
+        older, merging = manifest[table.name][:-n_merged], manifest[table.name][-n_merged:]
+        rows = self._merged(table, merging, None)
+        if table.key and not older:
+            rows = rows.where(~F.col(DELETED))
+        full_buckets = (sum(part.n_rows for part in merging) - 1) // ROWS_PER_BUCKET
+        n_buckets = 2 ** full_buckets.bit_length() if table.bucket_by else 1
+        return self._write(_COMPACTION, {table: rows}, manifest | {table.name: older}, n_buckets)
+
+    def _write(
+        self, batch: str, changes: Mapping[Table, DataFrame], manifest: dict, n_buckets: int = 1
+    ) -> dict[str, list[_Part]]:
+        """Publish a commit that adds a part per table to ``manifest``, and return the result."""
         commits = self._commits()
         number = int(commits[-1].split("-")[1]) + 1 if commits else 0
-        tables = {}
-        for table, rows in changes.items():
+        name = f"commit-{number:08d}-{batch}"
+
+        def write(draft: Folder, table: Table, rows: DataFrame) -> list[_Part]:
             fields = StructType.fromDDL(table.schema)
             columns = [f"cast({field.name} AS {field.dataType.simpleString()})" for field in fields]
             if table.key:
                 deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
                 columns += [deleted, f"{number} AS {_COMMIT}"]
-            tables[f"{table.name}{suffix}"] = rows.selectExpr(*columns)
-        write_tables(self.folder / f"commit-{number:08d}-{batch}", tables)
+            rows, counted = rows.selectExpr(*columns), Observation()
+            if n_buckets > 1:
+                rows = rows.withColumn("bucket", table.bucket(n_buckets))
+                rows = rows.hint("rebalance", "bucket")
+            rows.observe(counted, F.count("*").alias("n")).write.parquet(
+                (draft / table.name).path, partitionBy="bucket" if n_buckets > 1 else None
+            )
+            n_rows = counted.get["n"]
+            return [_Part(f"{name}/{table.name}", n_rows, n_buckets)] if n_rows else []
+
+        with (self.folder / name).publishing() as draft:
+            writes = (partial(write, draft, table, rows) for table, rows in changes.items())
+            for table, added in zip(changes, concurrently(self.spark, *writes), strict=True):
+                manifest = manifest | {table.name: [*manifest.get(table.name, []), *added]}
+            (draft / _MANIFEST).write_text(json.dumps(manifest))
+        self._own_commits = [*commits, name]
+        return manifest
 
     def _commits(self) -> list[str]:
+        """The writer knows them; anybody else has to look."""
+        if self._own_commits:
+            return self._own_commits
         return [name for name in self.folder.names() if name.startswith("commit-")]
 
-    def _parts(self, table: Table) -> list[str]:
-        """The folders that make up a table, oldest first, back to its last whole copy."""
-        parts = []
-        for commit in reversed(self._commits()):
-            part = self.folder / commit / table.name
-            whole = self.folder / commit / f"{table.name}{_WHOLE}"
-            if part.exists():
-                parts.append(part.path)
-            elif whole.exists():
-                parts.append(whole.path)
-                break
-        return parts[::-1]
+    def _manifest(self) -> dict[str, list[_Part]]:
+        if not (commits := self._commits()):
+            return {}
+        listed = json.loads((self.folder / commits[-1] / _MANIFEST).read_text())
+        return {table: [_Part(*part) for part in parts] for table, parts in listed.items()}
 
 
 def difference(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:

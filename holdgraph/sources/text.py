@@ -58,13 +58,9 @@ def write_lines(lines: DataFrame, path: str) -> TextFiles:
 def append_lines(lines: DataFrame, path: str, batch: str) -> None:
     """Add the ``line`` column to a folder of text files, once per ``batch`` name.
 
-    The batch is first written in full to a hidden folder, and its files are then moved in. The
-    emptied folder stays as the record of the batch, so a restart moves only what is left.
+    The batch becomes the subfolder ``batch=NAME`` in one rename, however many files it has.
     """
-    target = Folder(lines.sparkSession, path)
-    waiting = target / "_batches" / batch
-    if not waiting.exists():
-        with waiting.publishing() as draft:
+    target = Folder(lines.sparkSession, path) / f"batch={batch}"
+    if not target.exists():
+        with target.publishing() as draft:
             write_lines(lines, draft.path)
-    for name in waiting.names():
-        (waiting / name).move_to(target / f"{batch}-{name}")

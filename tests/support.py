@@ -1,6 +1,7 @@
 """Building small tables, comparing results, and plain-Python versions of graph searches."""
 
 import math
+import os
 import random
 from collections import Counter, defaultdict, deque
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from holdgraph.plans.skew import skew_join
 from holdgraph.sources.folders import Folder
 from holdgraph.sources.registry import SCHEMAS
 
@@ -128,8 +130,43 @@ def text_file(path: Path, lines, ending: str = "\n") -> str:
 
 
 def folder_lines(folder: Path) -> list[str]:
-    """The sorted lines of the visible files that lie directly in a folder."""
-    return sorted(line for file in folder.glob("[!_.]*") for line in file.read_text().splitlines())
+    """The sorted lines of the visible files in a folder and in its appended batches."""
+    files = [*folder.glob("[!_.]*"), *folder.glob("batch=*/[!_.]*")]
+    texts = (file.read_text() for file in files if file.is_file())
+    return sorted(line for text in texts for line in text.splitlines())
+
+
+def scans_of(name: str, rows: DataFrame) -> int:
+    """How often the plan of a result reads files with this name in their path."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    files = (scan.relation().inputFiles() for scan in scans if scan.nodeName() == "LogicalRelation")
+    return sum(any(name in file for file in some) for some in files)
+
+
+def shuffles(rows: DataFrame) -> int:
+    """How many shuffles the plan of a result has."""
+    return rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def join_sizes(monkeypatch, module) -> list[int]:
+    """A list that gets the number of rows of every skew join that a module makes from now on."""
+    sizes = []
+
+    def counted(*arguments) -> DataFrame:
+        joined = skew_join(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(module, "skew_join", counted)
+    return sizes
+
+
+def spoil(path: Path) -> None:
+    """Make a file unreadable without changing its size or time, to show that nothing reads it."""
+    before = path.stat()
+    path.write_bytes(bytes(before.st_size))
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
 
 
 def day(number: float) -> datetime:

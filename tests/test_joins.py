@@ -2,15 +2,16 @@
 
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
+from holdgraph import operators
 from holdgraph.operators.edit_distance import near_texts
 from holdgraph.operators.pairs import repeatedly_shared_items, similar_sets
 from holdgraph.operators.periods import ALWAYS_END, ALWAYS_START, Timelines, least_over_time
 from holdgraph.plans.stages import materialize
-from tests.support import assert_rows, neighbours, random_graphs, settings, table
+from tests.support import assert_rows, join_sizes, neighbours, random_graphs, settings, table
 
 MEMBERSHIPS = "member bigint, item bigint"
 ITEMS = neighbours([*random_graphs(5, size=7), *random_graphs(6, size=7)])
@@ -107,3 +108,15 @@ def test_looking_up_the_least_value_at_any_instant(spark):
     timelines = Timelines(materialize(timeline), periods_per_cell=3)
     found = timelines.look_up(table(spark, "id int, at long", lookups))
     assert_rows(found, [(*lookup, least(*lookup)) for lookup in lookups])
+
+
+def test_a_burst_of_periods_beside_an_outlier_fills_no_cell(spark, monkeypatch):
+    borders = [ALWAYS_START, *range(5000), 10**15, ALWAYS_END]
+    periods = [(1, start, end, n) for n, (start, end) in enumerate(pairwise(borders))]
+    timelines = Timelines(table(spark, "id int, start long, end long, value int", periods))
+    joined = join_sizes(monkeypatch, operators.periods)
+    lookups = [(1, start) for _, start, _, _ in periods]
+    found = timelines.look_up(table(spark, "id int, at long", lookups))
+    assert_rows(found, [(*lookup, n) for n, lookup in enumerate(lookups)])
+    assert set(joined) == {len(lookups)}
+    assert all(cells.where("size(entries) > 32").isEmpty() for cells in timelines.levels)

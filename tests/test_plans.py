@@ -7,11 +7,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from holdgraph.plans import lookups
 from holdgraph.plans.concurrency import concurrently
 from holdgraph.plans.ordered import SLICE, Ordering
 from holdgraph.plans.skew import skew_join
-from holdgraph.plans.stages import JobFolder, scratch_path, scratch_scope, stage
-from tests.support import PAIRS, assert_rows, settings, table
+from holdgraph.plans.stages import SHARED_MOUNT, JobFolder, scratch_path, scratch_scope, stage
+from holdgraph.sources.folders import Folder
+from tests.support import PAIRS, assert_rows, settings, shuffles, spoil, table
 
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -63,8 +65,9 @@ def test_sliced_windows_equal_plain_ones_while_a_hot_group_spans_slices(spark):
 def test_a_stage_is_measured_and_freed_with_its_scope(spark):
     kept = stage(spark.range(3))
     with scratch_scope():
-        inner = stage(spark.range(5), total=F.sum("id"))
-        assert (inner.count, inner["total"]) == (5, 10)
+        with scratch_scope() as one_round:
+            inner = one_round.keep(stage(spark.range(5), total=F.sum("id")))
+        assert (inner.count, inner["total"]) == (5, 10) and inner.folder.exists()
     assert kept.folder.exists()
     assert not inner.folder.exists()
 
@@ -82,6 +85,27 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_path(cluster, "stage")
 
 
+def test_a_cluster_takes_a_local_path_only_if_that_is_declared_a_shared_mount(monkeypatch):
+    monkeypatch.setattr(Folder, "is_mounted", lambda folder: True)
+    conf = {"spark.checkpoint.dir": "file:///scratch"}
+    cluster = Mock(conf=conf, **{"sparkContext.master": "yarn"})
+    with pytest.raises(ValueError, match="each machine"):
+        scratch_path(cluster, "stage")
+    conf[SHARED_MOUNT] = "true"
+    assert scratch_path(cluster, "stage").startswith("file:///scratch/")
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 10])
+def test_listed_values_are_flagged_with_or_without_a_filter(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(lookups, "_FILTER_WORDS", 4)
+    listed = stage(spark.range(0, 1000, 7))
+    with settings(spark, SMALL_CLUSTER):
+        flagged = lookups.flag_listed(spark.range(1000), listed, "id", "is_listed")
+        assert bool(shuffles(flagged)) == (broadcast_rows < listed.count)
+        assert_rows(flagged, [(n, n % 7 == 0) for n in range(1000)])
+
+
 def test_concurrent_actions_keep_the_properties_and_the_scope_of_their_caller(spark):
     context = spark.sparkContext
     context.setLocalProperty("desk", "north")
@@ -101,3 +125,12 @@ def test_a_job_folder_reuses_its_tables_and_refuses_other_inputs(spark, tmp_path
     assert_rows(again.result("result", lambda: pytest.fail("computed again")), inputs)
     with pytest.raises(FileExistsError):
         JobFolder(spark, tmp_path, table(spark, PAIRS, [(None, 1), (2, 3)]))
+
+
+def test_restarting_a_finished_job_reads_no_input_rows(spark, tmp_path):
+    table(spark, PAIRS, [(1, 2)]).write.parquet(str(tmp_path / "in"))
+    for _ in range(2):
+        inputs = spark.read.schema(PAIRS).parquet(str(tmp_path / "in"))
+        assert_rows(JobFolder(spark, tmp_path / "out", inputs).table("result", inputs), [(1, 2)])
+        for file in tmp_path.glob("in/*.parquet"):
+            spoil(file)

@@ -1,9 +1,11 @@
 """Text files and stored tables."""
 
 import gzip
+from dataclasses import replace
 
 import pytest
 
+from holdgraph.sources import store as stores
 from holdgraph.sources.graph_files import TYPED_EDGE, WEIGHTED_EDGE, read_graph_file
 from holdgraph.sources.screening import MalformedInput
 from holdgraph.sources.store import Store, Table, difference
@@ -35,12 +37,12 @@ def test_a_malformed_line_is_skipped_unless_reading_is_strict(spark, tmp_path):
         read_graph_file(spark, path, TYPED_EDGE, strict=True)
 
 
-@pytest.mark.parametrize("stop", ["_batches/first", "first-part-00001"])
-def test_an_append_that_is_stopped_and_restarted_writes_each_line_once(spark, tmp_path, stop):
+def test_an_append_that_is_stopped_and_restarted_writes_each_line_once(spark, tmp_path):
     text_file(tmp_path / "old.txt", ["old"])
     lines = spark.range(0, 6, numPartitions=3).selectExpr("string(id) AS line")
-    with stopping_at(stop):
+    with stopping_at("batch=first"):
         append_lines(lines, str(tmp_path), "first")
+    assert_rows(read_lines(spark, str(tmp_path)).select("line"), [("old",)])
     append_lines(lines, str(tmp_path), "first")
     append_lines(lines, str(tmp_path), "first")
     assert folder_lines(tmp_path) == [*"012345", "old"]
@@ -57,7 +59,7 @@ def test_a_keyed_table_follows_upserts_and_deletes_through_compaction(spark, tmp
         new = table(spark, PRICES.schema, state)
         store.commit(f"state-{number}", {PRICES: difference(PRICES, store.read(PRICES), new)})
         assert_rows(store.read(PRICES), state)
-    assert store.has("compaction")
+    assert store.has("compaction") and store.latest() == "state-4"
     assert_rows(store.read(PRICES, matching=table(spark, "item bigint", [(1,), (3,)])), [(1, 8)])
 
 
@@ -72,3 +74,35 @@ def test_a_stopped_commit_changes_none_of_its_tables(spark, tmp_path):
     store.commit("second", {PRICES: second, LOG: second})
     assert_rows(store.read(PRICES), [(1, 2)])
     assert_rows(store.read(LOG), [(1, 1), (1, 2)])
+
+
+def test_a_lookup_reads_only_its_buckets_and_small_parts_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "ROWS_PER_BUCKET", 50)
+    prices, log = (replace(stored, bucket_by="item") for stored in (PRICES, LOG))
+    store = Store(spark, str(tmp_path), max_parts=3)
+    first = spark.range(800).selectExpr("id AS item", "0 AS price")
+    store.commit("first", {prices: first, log: first})
+    for price in range(1, 5):
+        rows = [(7, price, False), (price, 0, True)]
+        changed = table(spark, f"{PRICES.schema}, is_deleted boolean", rows)
+        store.commit(str(price), {prices: changed, log: changed})
+
+    assert (store.read(prices).count(), store.read(log).count()) == (796, 808)
+    wanted = table(spark, "item int", [(1,), (7,), (None,)])
+    assert_rows(store.read(prices, matching=wanted), [(7, 4)])
+    for stored in (prices, log):
+        files = store.read(stored, matching=wanted).inputFiles()
+        assert spark.read.parquet(*files).count() < 200
+        assert len({file.split("/commit-")[1][:8] for file in files}) <= 2
+
+
+def test_a_store_knows_its_opening_input_also_after_that_has_moved(spark, tmp_path):
+    def stored_at(name: str, price: int):
+        table(spark, PRICES.schema, [(1, price)]).write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    store, first = Store(spark, str(tmp_path / "store")), stored_at("first", 1)
+    store.open(lambda: {PRICES: first}, first)
+    store.open(lambda: pytest.fail("opened twice"), stored_at("moved", 1))
+    with pytest.raises(FileExistsError):
+        store.open(dict, stored_at("other", 2))
