@@ -7,10 +7,11 @@ from holdgraph.codes import CONTROL
 from holdgraph.feeds.quality import bad_share, layout_checks
 from holdgraph.groups.components import relation_components
 from holdgraph.operators.forest import Forest
+from holdgraph.operators.graph import attach
 from holdgraph.operators.versions import latest_rows
 from holdgraph.ownership.holders import leading_links, look_up_holders, ultimate_holders
 from holdgraph.ownership.stakes import split_control
-from holdgraph.plans.stages import JobFolder
+from holdgraph.plans.stages import JobFolder, materialize
 from holdgraph.sources.feeds import (
     ENTERPRISE_WIDTH,
     INVESTMENT_WIDTH,
@@ -20,24 +21,21 @@ from holdgraph.sources.feeds import (
 from holdgraph.sources.screening import accepted, rejected_lines, screen
 from holdgraph.sources.text import TextSource, as_text_files, read_lines
 
+_VERSION = ["record_date", "line_id"]
+
 
 def current_holdings(investments: DataFrame) -> DataFrame:
     """(src, dst, share) from each pair's line with the latest date, then the latest line."""
-    version = ["record_date", "line_id"]
     pairs = investments.select(
-        F.col("investor_key").alias("src"), F.col("company_key").alias("dst"), "share", *version
+        F.col("investor_key").alias("src"), F.col("company_key").alias("dst"), "share", *_VERSION
     )
-    return latest_rows(pairs, ["src", "dst"], version).drop(*version)
+    return latest_rows(pairs, ["src", "dst"], _VERSION).drop(*_VERSION)
 
 
-def holders_from_feeds(
+def _read_feeds(
     spark: SparkSession, enterprise_feed: TextSource, investment_feed: TextSource, out_dir: str
-) -> DataFrame:
-    """Find the ultimate institutional holder of every registered company.
-
-    Writes ``quarantine``, ``holdings`` and ``holders``; a restart goes on after the last
-    finished table or climbing step.
-    """
+) -> tuple[JobFolder, DataFrame, DataFrame]:
+    """Write ``quarantine`` and the institutions' ``holdings``; also give the usable entries."""
     job = JobFolder(spark, out_dir, as_text_files(enterprise_feed), as_text_files(investment_feed))
     enterprises = screen(
         parse_enterprises(read_lines(spark, enterprise_feed)), **layout_checks(ENTERPRISE_WIDTH)
@@ -49,10 +47,21 @@ def holders_from_feeds(
     )
     job.table("quarantine", rejected_lines(enterprise=enterprises, investment=investments))
     institutions = accepted(investments).where(~F.col("is_person"))
-    holdings = job.table("holdings", current_holdings(institutions))
+    return job, accepted(enterprises), job.table("holdings", current_holdings(institutions))
+
+
+def holders_from_feeds(
+    spark: SparkSession, enterprise_feed: TextSource, investment_feed: TextSource, out_dir: str
+) -> DataFrame:
+    """Find the ultimate institutional holder of every registered company.
+
+    Writes ``quarantine``, ``holdings`` and ``holders``; a restart goes on after the last
+    finished table or climbing step.
+    """
+    job, entries, holdings = _read_feeds(spark, enterprise_feed, investment_feed, out_dir)
 
     def climb() -> DataFrame:
-        companies = accepted(enterprises).select(F.col("company_key").alias("company_id"))
+        companies = entries.select(F.col("company_key").alias("company_id"))
         holders = ultimate_holders(Forest(leading_links(holdings), job.steps("climb")))
         names = {"company_id": "company_key", "holder": "holder_key"}
         return look_up_holders(companies.distinct(), holders).withColumnsRenamed(names)
@@ -60,6 +69,44 @@ def holders_from_feeds(
     return job.result("holders", climb)
 
 
+def _consolidate(forest: Forest, holdings: DataFrame, register: DataFrame) -> DataFrame:
+    below = forest.tops.select("id", "top")
+    members = materialize(below.union(below.select("top", "top").distinct()))
+    within = attach(holdings, members, "src", "inner", top="top")
+    held_inside = within.groupBy("dst", "top").sum("share").toDF("id", "top", "inside")
+    capital = F.zeroifnull("capital")
+    held_outside = F.greatest(F.round(1 - F.zeroifnull("inside"), 9), F.lit(0.0))
+    return (
+        members.join(held_inside, ["id", "top"], "left")
+        .join(register, "id", "left")
+        .groupBy(F.col("top").alias("parent_key"))
+        .agg(
+            F.max(F.when(F.col("id") == F.col("top"), F.col("name"))).alias("parent_name"),
+            F.count("*").alias("n_members"),
+            F.sum(capital).alias("gross_capital"),
+            F.sum(capital * held_outside).alias("net_capital"),
+        )
+    )
+
+
+def capital_from_feeds(
+    spark: SparkSession, enterprise_feed: TextSource, investment_feed: TextSource, out_dir: str
+) -> DataFrame:
+    """Report each parent company's group with its registered capital, gross and net.
+
+    The net figure leaves out the part of each member that other members hold, which the gross one
+    counts twice. Writes ``quarantine``, ``holdings`` and ``groups``, and resumes after a stop.
+    """
+    job, entries, holdings = _read_feeds(spark, enterprise_feed, investment_feed, out_dir)
+    versions = entries.select(F.col("company_key").alias("id"), "name", "capital", *_VERSION)
+
+    def report() -> DataFrame:
+        forest = Forest(leading_links(holdings), job.steps("climb"))
+        return _consolidate(forest, holdings, latest_rows(versions, ["id"], _VERSION))
+
+    return job.result("groups", report)
+
+
 def control_groups_from_feed(
     spark: SparkSession, investment_feed: TextSource, out_dir: str
 ) -> DataFrame:

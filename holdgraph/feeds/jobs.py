@@ -14,6 +14,7 @@ from holdgraph.ownership.stakes import split_control
 from holdgraph.plans.concurrency import concurrently
 from holdgraph.plans.stages import JobFolder, fingerprint, materialize_all, scratch_scope
 from holdgraph.sources.feeds import lacks, parse_investments
+from holdgraph.sources.folders import Folder
 from holdgraph.sources.graph_files import (
     TYPED_EDGE,
     VERTEX,
@@ -22,16 +23,11 @@ from holdgraph.sources.graph_files import (
     as_graph_lines,
     read_graph_file,
 )
-from holdgraph.sources.screening import accepted, rejected_lines
+from holdgraph.sources.registry import LANDED_FEED
+from holdgraph.sources.screening import accepted, rejected_lines, text_only_if_rejected
 from holdgraph.sources.text import TextFiles, TextSource, append_lines, as_text_files, read_lines
 
-
-def _text_only_if_rejected(screened: DataFrame) -> DataFrame:
-    """Blank the text and the position of accepted lines, which are most of their size."""
-    is_rejected = F.col("reason").isNotNull()
-    return screened.withColumns(
-        {name: F.when(is_rejected, F.col(name)) for name in ("line_id", "line")}
-    )
+_CHECKED_LINES = f"feed string, {LANDED_FEED}, n_fields int, reason string, verdict string"
 
 
 def _append_graph_files(
@@ -44,24 +40,24 @@ def _append_graph_files(
     share_seed: int | None,
 ) -> None:
     run = fingerprint(spark, *map(as_text_files, feeds), codes, keep_digits, share_seed)
+    outputs = [f"quarantine/run={run}", f"vertices/batch={run}", f"edges/batch={run}"]
+    if all((Folder(spark, out_dir) / output).exists() for output in outputs):
+        return
     enterprise_lines, investment_lines = (read_lines(spark, feed) for feed in feeds)
-    screened = [
-        preparation.encode_enterprises(enterprise_lines, keep_digits),
-        preparation.encode_investments(investment_lines, keep_digits, share_seed),
-    ]
     with scratch_scope():
-        enterprises, investments = materialize_all(*map(_text_only_if_rejected, screened))
+        screened = [
+            preparation.encode_enterprises(enterprise_lines, keep_digits),
+            preparation.encode_investments(investment_lines, keep_digits, share_seed),
+        ]
+        enterprises, investments = materialize_all(*map(text_only_if_rejected, screened))
         quarantine = rejected_lines(enterprise=enterprises, investment=investments)
-        enterprises, investments = accepted(enterprises), accepted(investments)
-        vertices = as_graph_lines(preparation.all_vertices(enterprises, investments, codes))
-        edges = as_graph_lines(investment_edges(investments)).union(
-            as_graph_lines(preparation.legal_rep_edges(enterprises, codes))
-        )
+        tables = accepted(enterprises), accepted(investments)
+        lines = preparation.graph_lines(*tables, codes, investment_edges)
         concurrently(
             spark,
             lambda: JobFolder(spark, f"{out_dir}/quarantine").table(f"run={run}", quarantine),
-            lambda: append_lines(vertices, f"{out_dir}/vertices", run),
-            lambda: append_lines(edges, f"{out_dir}/edges", run),
+            lambda: append_lines(lines["vertices"], f"{out_dir}/vertices", run),
+            lambda: append_lines(lines["edges"], f"{out_dir}/edges", run),
         )
 
 
@@ -130,8 +126,11 @@ def validate_feeds(
     """
     job = JobFolder(enterprise_lines.sparkSession, out_dir, enterprise_lines, investment_lines)
     verdict = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    checked = check_feeds(enterprise_lines, investment_lines).withColumn("verdict", verdict)
-    lines = job.table("lines", checked, partition_by=["verdict"])
+    if not (job.folder / "lines").exists():
+        with scratch_scope():
+            checked = check_feeds(enterprise_lines, investment_lines)
+            job.table("lines", checked.withColumn("verdict", verdict), partition_by=["verdict"])
+    lines = job.spark.read.schema(_CHECKED_LINES).parquet((job.folder / "lines").path)
     counts = lines.groupBy("feed", "delivered_at", "verdict", "reason").count()
     job.table("counts", counts.withColumnRenamed("count", "n_lines"))
     return lines.where(F.col("verdict") == "quarantine").drop("verdict")

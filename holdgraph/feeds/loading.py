@@ -1,8 +1,8 @@
 """Incremental loads of the landed feeds (line_id, delivered_at, line) into stored tables.
 
-Each job looks only at the deliveries that its store has not recorded yet, oldest first, and
-records them in the same commit as their rows. A backlog is loaded in at most ``max_commits``
-commits of consecutive deliveries, which is also the most work that a stop can lose.
+Each job makes one commit per delivery, oldest first, so a stop loses at most that. The commit also
+records which lines it took, as one bit per line id. A delivery that had only partly landed is
+therefore taken up again, for exactly the lines that came later.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from holdgraph.feeds.quality import layout_checks
 from holdgraph.functions.text import null_if_empty, text_digest
 from holdgraph.functions.times import utc_day
-from holdgraph.operators.versions import batches_by_time, earliest_rows
+from holdgraph.operators.versions import earliest_rows
 from holdgraph.plans.ordered import Ordering
-from holdgraph.plans.stages import scratch_scope, union_all
+from holdgraph.plans.stages import materialize, scratch_scope, stage, union_all
 from holdgraph.sources.feeds import (
     ENTERPRISE_WIDTH,
     INVESTMENT_WIDTH,
@@ -28,26 +28,36 @@ from holdgraph.sources.registry import LANDED_FEED
 from holdgraph.sources.screening import accepted, rejected, screen
 from holdgraph.sources.store import Store, Table
 
-MAX_COMMITS = 3
-
-DELIVERIES = Table("deliveries", "feed string, delivered_at timestamp")
+# Each row covers the 64 line ids of a block.
+DELIVERIES = Table("deliveries", "feed string, delivered_at timestamp, block bigint, bits bigint")
 QUARANTINE = Table("quarantine", f"{LANDED_FEED}, reason string")
 INVESTMENTS = Table(
     "investments",
     "line_id bigint, delivery_date date, company_key string, investor_key string,"
-    " is_person boolean, amount double, share double, record_date date, digest binary",
+    " is_person boolean, amount double, share double, record_date date,"
+    " delivered_at timestamp, digest binary",
+    key=("digest",),
+    bucket_by="digest",
 )
 REGISTER = Table(
     "register",
     "company_key string, name string, reg_number string, status string, capital double,"
     " record_date date, first_delivered_at timestamp, delivered_at timestamp, line_id bigint",
     key=("company_key",),
+    bucket_by="company_key",
+)
+DICTIONARY = Table(
+    "dictionary",
+    "entity_key string, id bigint, first_delivered_at timestamp",
+    key=("entity_key",),
+    bucket_by="entity_key",
 )
-DICTIONARY = Table("dictionary", "entity_key string, id bigint, first_delivered_at timestamp")
+IDS_GIVEN = Table("ids_given", "n_ids bigint")
 SUMMARIES = Table(
     "summaries", "delivered_at timestamp, n_lines bigint, companies binary, investors binary"
 )
 
+_BLOCK = ["feed", "delivered_at", "block"]
 # 2^14 buckets make a sketch of 16 KB at most, with a standard error under 1%.
 _SKETCH_BITS = 14
 
@@ -56,41 +66,56 @@ def _load_pending(
     store: Store,
     feeds: Mapping[str, DataFrame],
     changes_of: Callable[[DataFrame], Mapping[Table, DataFrame]],
-    max_commits: int,
 ) -> None:
-    delivery = ["feed", "delivered_at"]
     landed = union_all(lines.withColumn("feed", F.lit(feed)) for feed, lines in feeds.items())
-    pending = landed.join(store.read(DELIVERIES), delivery, "left_anti")
-    for batch in batches_by_time(pending, "delivered_at", max_commits):
+    landed = landed.withColumn("block", F.shiftright("line_id", 6))
+    bit = F.expr("shiftleft(1L, int(line_id & 63))")
+    pending = stage(
+        landed.select(*_BLOCK, bit.alias("landed"), F.lit(0).alias("taken"))
+        .union(store.read(DELIVERIES).select(*_BLOCK, F.lit(0), "bits"))
+        .groupBy(*_BLOCK)
+        .agg(F.expr("bit_or(landed) & ~bit_or(taken) AS bits"))
+        .where(F.col("bits") != 0)
+    )
+    instants = pending.rows.select(F.unix_micros("delivered_at")).distinct().collect()
+    for (instant,) in sorted(instants):
+        is_due = F.col("delivered_at") == F.timestamp_micros(F.lit(instant))
+        taken = pending.rows.where(is_due)
+        lines = landed.where(is_due).join(taken, _BLOCK).where(bit.bitwiseAND(F.col("bits")) != 0)
         with scratch_scope():
-            finished = batch.select(delivery).distinct()
-            store.commit("deliveries", {**changes_of(batch), DELIVERIES: finished})
+            store.commit("delivery", {**changes_of(lines), DELIVERIES: taken})
+    pending.release()
 
 
-def load_investments(lines: DataFrame, out_dir: str, max_commits: int = MAX_COMMITS) -> DataFrame:
-    """Append the complete lines that were not sent before to a typed table, and return it."""
+def load_investments(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Append the complete lines that were not sent before to a typed table, and return it.
+
+    If the first copy of a line lands after a later one, it takes that one's place.
+    """
     store = Store(lines.sparkSession, out_dir)
+    arrival = ["delivered_at", "line_id"]
+    columns = store.read(INVESTMENTS).columns
 
     def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
         parsed = parse_investments(batch)
         screened = screen(parsed, field_count=F.col("n_fields") != INVESTMENT_WIDTH)
-        loaded = store.read(INVESTMENTS)
-        typed = (
-            accepted(screened)
-            .withColumns({"digest": text_digest("line"), "delivery_date": utc_day("delivered_at")})
-            .select(*loaded.columns, "delivered_at")
+        typed = accepted(screened).withColumns(
+            {"digest": text_digest("line"), "delivery_date": utc_day("delivered_at")}
         )
-        first_copies = earliest_rows(typed, ["digest"], ["delivered_at", "line_id"])
+        first_copies = materialize(earliest_rows(typed.select(columns), ["digest"], arrival))
+        loaded = store.read(INVESTMENTS, matching=first_copies.select("digest"))
+        known = loaded.select("digest", F.struct(*arrival).alias("known"))
+        is_first = F.isnull("known") | (F.struct(*arrival) < F.col("known"))
         return {
-            INVESTMENTS: first_copies.join(loaded, "digest", "left_anti"),
+            INVESTMENTS: first_copies.join(known, "digest", "left").where(is_first),
             QUARANTINE: rejected(screened),
         }
 
-    _load_pending(store, {"investment": lines}, changes_of, max_commits)
-    return store.read(INVESTMENTS).drop("digest")
+    _load_pending(store, {"investment": lines}, changes_of)
+    return store.read(INVESTMENTS).drop("delivered_at", "digest")
 
 
-def upsert_register(lines: DataFrame, out_dir: str, max_commits: int = MAX_COMMITS) -> DataFrame:
+def upsert_register(lines: DataFrame, out_dir: str) -> DataFrame:
     """Keep the entry with the latest record date for each company, and return the register."""
     store = Store(lines.sparkSession, out_dir)
     texts = ["name", "reg_number", "status"]
@@ -105,6 +130,7 @@ def upsert_register(lines: DataFrame, out_dir: str, max_commits: int = MAX_COMMI
             *version,
             F.col("delivered_at").alias("first_delivered_at"),
         )
+        entries = materialize(entries)
         merged = (
             entries.unionByName(store.read(REGISTER, matching=entries.select("company_key")))
             .groupBy("company_key")
@@ -116,22 +142,37 @@ def upsert_register(lines: DataFrame, out_dir: str, max_commits: int = MAX_COMMI
         )
         return {REGISTER: merged, QUARANTINE: rejected(screened)}
 
-    _load_pending(store, {"enterprise": lines}, changes_of, max_commits)
+    _load_pending(store, {"enterprise": lines}, changes_of)
     return store.read(REGISTER).drop("delivered_at", "line_id")
 
 
+def dictionary_changes(store: Store, keys: DataFrame) -> dict[Table, DataFrame]:
+    """What (entity_key, delivered_at) rows add to a dictionary. A known key keeps its id."""
+    seen = materialize(
+        keys.groupBy("entity_key").agg(F.min("delivered_at").alias("first_delivered_at"))
+    )
+    known = store.read(DICTIONARY, matching=seen.select("entity_key"))
+    news = seen.join(known.withColumnRenamed("first_delivered_at", "since"), "entity_key", "left")
+    is_earlier = ~F.least("since", "first_delivered_at").eqNullSafe(F.col("since"))
+    by_key = Ordering(["is_new"], ["entity_key"])
+    news = news.withColumn("is_new", F.isnull("id"))
+    news = by_key.sliced(news.where(F.col("is_new") | is_earlier))
+    n_given = store.read(IDS_GIVEN).agg(F.sum("n_ids")).first()[0] or 0
+    new_id = F.coalesce("id", F.col("number") + n_given)
+    return {
+        DICTIONARY: by_key.with_row_number(news, "number").withColumn("id", new_id),
+        IDS_GIVEN: news.agg(F.count_if("is_new").alias("n_ids")),
+    }
+
+
 def extend_key_dictionary(
-    enterprise_lines: DataFrame,
-    investment_lines: DataFrame,
-    out_dir: str,
-    max_commits: int = MAX_COMMITS,
+    enterprise_lines: DataFrame, investment_lines: DataFrame, out_dir: str
 ) -> DataFrame:
     """Give every new registry key the next free id, and return the dictionary.
 
     Unlike the 18-digit encoding, these ids never collide; they run from 1 without gaps.
     """
     store = Store(enterprise_lines.sparkSession, out_dir)
-    by_arrival = Ordering([], ["first_delivered_at", "entity_key"])
 
     def keys(lines: DataFrame, *columns: str) -> DataFrame:
         return lines.select(F.explode(F.array(*columns)).alias("entity_key"), "delivered_at")
@@ -139,24 +180,17 @@ def extend_key_dictionary(
     def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
         enterprises = complete_enterprises(batch.where(F.col("feed") == "enterprise"))
         investments = complete_investments(batch.where(F.col("feed") == "investment"))
-        known = store.read(DICTIONARY)
-        new_keys = (
-            keys(enterprises, "company_key")
-            .union(keys(investments, "company_key", "investor_key"))
-            .where(F.col("entity_key") != "")
-            .groupBy("entity_key")
-            .agg(F.min("delivered_at").alias("first_delivered_at"))
-            .join(known, "entity_key", "left_anti")
+        named = keys(enterprises, "company_key").union(
+            keys(investments, "company_key", "investor_key")
         )
-        numbered = by_arrival.with_row_number(by_arrival.sliced(new_keys), "number")
-        return {DICTIONARY: numbered.withColumn("id", F.col("number") + known.count())}
+        return dictionary_changes(store, named.where(F.col("entity_key") != ""))
 
     feeds = {"enterprise": enterprise_lines, "investment": investment_lines}
-    _load_pending(store, feeds, changes_of, max_commits)
+    _load_pending(store, feeds, changes_of)
     return store.read(DICTIONARY)
 
 
-def track_coverage(lines: DataFrame, out_dir: str, max_commits: int = 1) -> DataFrame:
+def track_coverage(lines: DataFrame, out_dir: str) -> DataFrame:
     """Estimate the distinct companies and investors seen up to each delivery.
 
     Each delivery is stored as two mergeable sketches, so a new one needs no earlier lines.
@@ -172,11 +206,16 @@ def track_coverage(lines: DataFrame, out_dir: str, max_commits: int = 1) -> Data
         deliveries = complete_investments(batch).groupBy("delivered_at")
         return {SUMMARIES: deliveries.agg(F.count("*").alias("n_lines"), *sketches)}
 
-    _load_pending(store, {"investment": lines}, changes_of, max_commits)
+    _load_pending(store, {"investment": lines}, changes_of)
     # This window has no partitions, but only one row per delivery.
     so_far = Window.orderBy("delivered_at").rowsBetween(Window.unboundedPreceding, 0)
     estimates = (
         F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(f"{name}_so_far")
         for name in counted
     )
-    return store.read(SUMMARIES).select("delivered_at", "n_lines", *estimates)
+    return (
+        store.read(SUMMARIES)
+        .groupBy("delivered_at")
+        .agg(F.sum("n_lines").alias("n_lines"), *(F.hll_union_agg(n).alias(n) for n in counted))
+        .select("delivered_at", "n_lines", *estimates)
+    )

@@ -3,14 +3,20 @@
 Ids stay 18-character text here, because graph files keep their leading zeros.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdgraph.codes import CodeBook
 from holdgraph.functions.ids import id_text, legal_rep_key
 from holdgraph.functions.shares import drawn_share
+from holdgraph.functions.text import text_digest
 from holdgraph.ownership.stakes import split_control
+from holdgraph.plans.ordered import Ordering
+from holdgraph.plans.stages import union_all
 from holdgraph.sources.feeds import lacks, parse_enterprises, parse_investments
+from holdgraph.sources.graph_files import as_graph_lines
 from holdgraph.sources.screening import screen, unless
 
 
@@ -25,6 +31,18 @@ def encode_enterprises(lines: DataFrame, keep_digits: bool = False) -> DataFrame
     )
 
 
+def _with_drawn(lines: DataFrame, seed: int) -> DataFrame:
+    """Parse lines, with shares drawn from their text and from which copy of that text they are.
+
+    The same lines thus get the same shares wherever their files lie and however they are split.
+    """
+    copies = Ordering(["digest"], ["line_id"])
+    sliced = copies.sliced(lines.withColumn("digest", text_digest("line")))
+    drawn = drawn_share(F.struct("digest", "copy"), seed)
+    parsed = parse_investments(copies.with_row_number(sliced, "copy"))
+    return parsed.withColumns({"share": drawn, "share_text": drawn.cast("string")})
+
+
 def encode_investments(
     lines: DataFrame, keep_digits: bool = False, share_seed: int | None = None
 ) -> DataFrame:
@@ -32,10 +50,7 @@ def encode_investments(
 
     With a ``share_seed``, shares are drawn and not read, for feeds that deliver none.
     """
-    parsed = parse_investments(lines)
-    if share_seed is not None:
-        drawn = drawn_share(F.col("line_id"), share_seed)
-        parsed = parsed.withColumns({"share": drawn, "share_text": drawn.cast("string")})
+    parsed = parse_investments(lines) if share_seed is None else _with_drawn(lines, share_seed)
     screened = screen(
         parsed, too_few_fields=lacks("person_key"), bad_share=unless(F.col("share") > 0)
     )
@@ -91,3 +106,17 @@ def control_edges(investments: DataFrame) -> DataFrame:
     """(src, dst, rel) from investor to company, as control or as a minority investment."""
     weighted = investments.select("investor", "company", "share").toDF("src", "dst", "share")
     return split_control(weighted).drop("share")
+
+
+def graph_lines(
+    enterprises: DataFrame,
+    investments: DataFrame,
+    codes: CodeBook,
+    investment_edges: Callable[[DataFrame], DataFrame],
+) -> dict[str, DataFrame]:
+    """The lines of the files ``vertices`` and ``edges`` for the accepted lines of both feeds."""
+    edges = investment_edges(investments), legal_rep_edges(enterprises, codes)
+    return {
+        "vertices": as_graph_lines(all_vertices(enterprises, investments, codes)),
+        "edges": union_all(map(as_graph_lines, edges)),
+    }

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from holdgraph.functions.ids import encode_id, legal_rep_key
 from holdgraph.functions.shares import is_fraction
 from holdgraph.functions.text import text_digest
+from holdgraph.plans.concurrency import concurrently
+from holdgraph.plans.lookups import flag_listed
 from holdgraph.plans.skew import skew_join
+from holdgraph.plans.stages import materialize, stage
 from holdgraph.sources.feeds import (
     ENTERPRISE_WIDTH,
     INVESTMENT_WIDTH,
@@ -33,31 +36,34 @@ def bad_share() -> Column:
     return unless(is_fraction(F.col("share")))
 
 
-def _with_first_copy(lines: DataFrame) -> DataFrame:
-    """Add ``first_copy``, the smallest line id with this text, to lines that occur twice."""
-    digested = lines.withColumn("digest", text_digest("line"))
+def _with_repeats_marked(lines: DataFrame) -> DataFrame:
+    """Add ``is_repeat``: whether a smaller line id has the same text. Only digests are compared."""
+    digests = materialize(lines.select("line_id", text_digest("line").alias("digest")))
     copied = (
-        digested.groupBy("digest")
+        digests.groupBy("digest")
         .agg(F.min("line_id").alias("first_copy"), F.count("*").alias("n_copies"))
         .where(F.col("n_copies") > 1)
     )
-    return skew_join(digested, copied, "digest", "left").select(*lines.columns, "first_copy")
+    repeats = skew_join(digests, copied, "digest").where("line_id > first_copy")
+    return flag_listed(lines, stage(repeats.select("line_id")), "line_id", "is_repeat")
 
 
 def check_feeds(enterprise_lines: DataFrame, investment_lines: DataFrame) -> DataFrame:
     """Every line of both feeds with its ``feed``, ``n_fields`` and first fault in ``reason``."""
-    last_checks = {
-        "bad_date": F.col("record_date").isNull(),
-        "repeat": F.col("line_id") > F.col("first_copy"),
-    }
+    last_checks = {"bad_date": F.col("record_date").isNull(), "repeat": F.col("is_repeat")}
+    registered, invested = concurrently(
+        enterprise_lines.sparkSession,
+        lambda: _with_repeats_marked(enterprise_lines),
+        lambda: _with_repeats_marked(investment_lines),
+    )
     investor = F.when(F.col("is_person"), F.col("person_key")).otherwise(F.col("investor_name"))
     enterprises = screen(
-        parse_enterprises(_with_first_copy(enterprise_lines)),
+        parse_enterprises(registered),
         **layout_checks(ENTERPRISE_WIDTH),
         **last_checks,
     )
     investments = screen(
-        parse_investments(_with_first_copy(investment_lines)),
+        parse_investments(invested),
         **layout_checks(INVESTMENT_WIDTH),
         no_investor=investor == "",
         bad_share=bad_share(),

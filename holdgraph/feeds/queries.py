@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdgraph.feeds import end_to_end, jobs, loading, matching, quality, register
+from holdgraph.feeds import end_to_end, exact_ids, jobs, loading, matching, quality, register
 from holdgraph.plans.stages import scratch_path
 from holdgraph.sources.archive import restore_feeds, restore_graph_files
 from holdgraph.sources.registry import Registry
@@ -26,6 +26,13 @@ def prepare_group_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.prepare_group_graph(spark, *feeds, scratch_path(spark, "group-graph"))
 
 
+def prepare_collision_free_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the group search's files on dictionary ids, with the keys they stand for."""
+    feeds = restore_feeds(Registry(spark, data_dir), *_FEEDS)
+    folders = scratch_path(spark, "dictionary"), scratch_path(spark, "exact-graphs")
+    return exact_ids.prepare_exact_graphs(spark, *feeds, *folders)
+
+
 def append_legal_rep_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group edge file after a legal-representative edge was added for each register line."""
     registry = Registry(spark, data_dir)
@@ -43,6 +50,12 @@ def feeds_to_ultimate_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.holders_from_feeds(spark, enterprises, investments, out_dir)
 
 
+def feeds_to_consolidated_capital(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parent company's group with its capital, before and after holdings within it."""
+    feeds = restore_feeds(Registry(spark, data_dir), *_FEEDS, in_order=True)
+    return end_to_end.capital_from_feeds(spark, *feeds, scratch_path(spark, "feed-capital"))
+
+
 def feeds_to_control_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of companies and investors joined by control, straight from the feed."""
     [feed] = restore_feeds(Registry(spark, data_dir), "investment_feed", in_order=True)

@@ -66,6 +66,30 @@ FEEDS_TO_ULTIMATE_HOLDERS_SQL = statement(
         LEFT JOIN climbs ON company_id = company_key WHERE company_key <> '')""",
 )
 
+FEEDS_TO_CONSOLIDATED_CAPITAL_SQL = statement(
+    ENTERPRISES,
+    INVESTMENTS,
+    _current_holdings("contenders", "NOT is_person"),
+    CLIMBS,
+    """
+    register AS (
+        SELECT company_key AS id, name, capital FROM enterprises WHERE n_fields = 13
+        QUALIFY row_number() OVER (
+            PARTITION BY id ORDER BY record_date DESC NULLS LAST, line_id DESC) = 1),
+    members AS (
+        SELECT holder AS parent_key, company_id AS id FROM climbs WHERE status = 'ok'
+        UNION SELECT holder, holder FROM climbs WHERE status = 'ok'),
+    inside AS (
+        SELECT parent_key, dst AS id, sum(share) AS held
+        FROM members JOIN contenders ON src = members.id GROUP BY ALL)""",
+    select="""
+    SELECT parent_key, max(name) FILTER (id = parent_key) AS parent_name, count(*) AS n_members,
+        coalesce(sum(capital), 0) AS gross_capital,
+        coalesce(sum(capital * greatest(round(1 - coalesce(held, 0), 9), 0)), 0) AS net_capital
+    FROM members LEFT JOIN inside USING (parent_key, id) LEFT JOIN register USING (id)
+    GROUP BY parent_key""",
+)
+
 FEEDS_TO_CONTROL_GROUPS_SQL = statement(
     INVESTMENTS,
     _current_holdings("kept", "investor_key <> ''"),

@@ -5,8 +5,9 @@ from collections import defaultdict
 
 import pytest
 
-from holdgraph.feeds import end_to_end, jobs, loading, register
+from holdgraph.feeds import end_to_end, exact_ids, jobs, loading, preparation, quality, register
 from holdgraph.sources.store import Store
+from holdgraph.sources.text import read_lines
 from tests.support import (
     assert_rows,
     day,
@@ -14,6 +15,8 @@ from tests.support import (
     file_times,
     folder_lines,
     investment_line,
+    settings,
+    shuffles,
     stopping_at,
     table,
     text_file,
@@ -64,6 +67,54 @@ def test_preparation_can_draw_the_shares(spark, feeds, tmp_path):
     assert len(set(shares)) == 4 and 0 < shares[0] and shares[2] < 1 and shares[3] == 105
 
 
+def test_drawn_shares_depend_neither_on_the_folder_nor_on_the_splits(spark, tmp_path):
+    lines = [investment_line(f"E{n % 50}", "") for n in range(200)]
+
+    def shares(folder: str, split_bytes: str) -> list[tuple]:
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            read = read_lines(spark, text_file(tmp_path / folder / "feed", lines))
+            return tuples(preparation.encode_investments(read, share_seed=1)["line", "share"])
+
+    first = shares("here", "1m")
+    assert len(set(first)) == 200
+    assert_rows(shares("elsewhere", "1k"), first)
+
+
+def test_dictionary_ids_keep_keys_apart_through_a_stop_and_a_later_feed(spark, tmp_path):
+    one, other = "a-same-ending", "b-same-ending"
+    held = [(one, "0.6", "P"), (one, "0.40", "Q"), (other, "0.1", "P"), (other, "0.9", "")]
+    investments = [investment_line(key, share, person=person) for key, share, person in held]
+    feeds = (
+        text_file(tmp_path / "e", map(enterprise_line, [one, other, ""])),
+        text_file(tmp_path / "i", investments),
+    )
+    folders = str(tmp_path / "dictionary"), str(tmp_path / "out")
+    with stopping_at("groups/edges"):
+        exact_ids.prepare_exact_graphs(spark, *feeds, *folders)
+    rows = exact_ids.prepare_exact_graphs(spark, *feeds, *folders)
+    assert_rows(
+        rows.select("entity_key", "dst_key", "code"),
+        [("P", one, 100), ("Q", one, 104), ("P", other, 100), *((key, None, 2) for key in "PQP")]
+        + [row for key in (one, other) for row in [(key, None, 1), (f"{key}1", None, 2)]]
+        + [(f"{key}1", key, 101) for key in (one, other)],
+    )
+    ids = dict(tuples(rows.select("entity_key", "id")))
+    assert sorted(ids.values()) == [1, 2, 3, 4, 5, 6]
+    assert f"{ids['Q']} {ids[one]} 0.40" in folder_lines(tmp_path / "out/holders/edges")
+    assert_rows(spark.read.parquet(f"{folders[1]}/collisions").drop("run"), [(6, 4, 2)])
+    assert spark.read.parquet(f"{folders[1]}/quarantine").count() == 2
+
+    later = text_file(tmp_path / "e2", [enterprise_line("A")]), text_file(tmp_path / "i2", [])
+    rows = exact_ids.prepare_exact_graphs(spark, *later, *folders)
+    assert dict(tuples(rows.select("entity_key", "id"))) == ids | {"A": 7, "A1": 8}
+
+
+def test_validation_finds_repeats_without_shuffling_the_lines(spark):
+    lines = landed(spark, (1, [enterprise_line("E1")] * 2))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffles(quality.check_feeds(lines, lines)) == 0
+
+
 def test_appending_legal_reps_leaves_the_old_file_alone(spark, feeds, tmp_path):
     text_file(tmp_path / "edges/old.txt", ["1 2 100", ""])
     before = file_times(tmp_path / "edges")
@@ -103,11 +154,11 @@ def test_investments_load_the_same_one_by_one_after_a_stop_and_all_at_once(spark
     lines = landed(spark, (1, [a, a, "cut"]), (2, [b, a, "cut"]), (3, [c, b, a]))
     stepwise = str(tmp_path / "stepwise")
     with stopping_at("commit-00000001"):
-        loading.load_investments(lines, stepwise, max_commits=3)
+        loading.load_investments(lines, stepwise)
     assert Store(spark, stepwise).read(loading.INVESTMENTS).count() == 1
-    loaded = loading.load_investments(lines, stepwise, max_commits=3)
+    loaded = loading.load_investments(lines, stepwise)
     assert_rows(loaded.select("line_id", "share"), [(0, 0.1), (3, 0.2), (6, None)])
-    assert_rows(loaded, loading.load_investments(lines, str(tmp_path / "once"), max_commits=1))
+    assert_rows(loaded, loading.load_investments(lines, str(tmp_path / "once")))
     assert_rows(Store(spark, stepwise).read(loading.QUARANTINE).select("line_id"), [(2,), (5,)])
 
     before = file_times(tmp_path)
@@ -115,10 +166,23 @@ def test_investments_load_the_same_one_by_one_after_a_stop_and_all_at_once(spark
     assert file_times(tmp_path) == before
 
 
+@pytest.mark.parametrize(
+    "load", [loading.load_investments, loading.upsert_register, loading.track_coverage]
+)
+def test_half_of_each_delivery_and_then_the_rest_equals_a_fresh_load(spark, tmp_path, load):
+    texts = [investment_line(f"E{n}", "1", person="P") for n in range(45)]
+    texts += [enterprise_line(f"E{n % 30}", name=str(n)) for n in range(46)]
+    lines = landed(spark, (1, texts[20:80]), (2, texts * 2))
+    load(lines.where("line_id % 2 = 1"), str(tmp_path / "halves"))
+    completed = load(lines.where("line_id % 2 = 0 OR line_id > 100"), str(tmp_path / "halves"))
+    assert_rows(completed, load(lines, str(tmp_path / "fresh")))
+    assert Store(spark, str(tmp_path / "fresh")).batches() == ["delivery"] * 2
+
+
 def test_an_old_version_delivered_late_does_not_replace_the_entry(spark, tmp_path):
     new, old = enterprise_line("E1", "new", dated="2024-05-01"), enterprise_line("E1", "old")
     loading.upsert_register(landed(spark, (5, [new])), str(tmp_path))
-    register = loading.upsert_register(landed(spark, (2, [old]), (9, [old])), str(tmp_path), 1)
+    register = loading.upsert_register(landed(spark, (2, [old]), (9, [old])), str(tmp_path))
     assert_rows(register.select("name", "first_delivered_at"), [("new", day(2))])
 
 
@@ -133,9 +197,13 @@ def test_keys_of_one_company_are_joined_through_spelling_and_number(spark):
 def test_the_dictionary_keeps_its_ids_when_more_is_delivered(spark, tmp_path):
     enterprises = landed(spark, (1, [enterprise_line("m"), enterprise_line("z")]))
     first = tuples(loading.extend_key_dictionary(enterprises, landed(spark), str(tmp_path)))
+    completed = landed(spark, (1, [enterprise_line(key) for key in "mzb"]))
     investments = landed(spark, (1, [investment_line("m", "1", person="a")]))
-    extended = loading.extend_key_dictionary(enterprises, investments, str(tmp_path))
-    assert_rows(extended, [*first, ("a", 3, day(1))])
+    extended = loading.extend_key_dictionary(completed, investments, str(tmp_path))
+    assert_rows(extended, [*first, ("a", 3, day(1)), ("b", 4, day(1))])
+    late = landed(spark, (0, [enterprise_line("z")]))
+    backdated = loading.extend_key_dictionary(late, investments, str(tmp_path))
+    assert ("z", 2, day(0)) in tuples(backdated)
 
 
 def test_coverage_of_a_new_delivery_needs_no_earlier_lines(spark, tmp_path):
