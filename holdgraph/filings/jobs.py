@@ -1,5 +1,7 @@
 """Jobs that keep the stored holdings in step with the filings."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from holdgraph.filings.changes import (
     screen_changes,
     usable_changes,
 )
-from holdgraph.operators.versions import batches_by_time
+from holdgraph.functions.times import micros, period_number
 from holdgraph.ownership.stakes import stakes
-from holdgraph.plans.stages import JobFolder, fingerprint
+from holdgraph.plans.stages import JobFolder, content_hash
 from holdgraph.sources.registry import SCHEMAS
 from holdgraph.sources.screening import rejected
 from holdgraph.sources.store import Store, Table
@@ -22,15 +24,15 @@ HOLDINGS = Table(
     "holdings",
     "src bigint, dst bigint, share double, effective_at timestamp, change_id bigint",
     key=("src", "dst"),
+    bucket_by="dst",
 )
 QUARANTINE = Table("quarantine", f"{SCHEMAS['holding_changes']}, reason string", key=("change_id",))
 
 
-def open_holdings(store: Store, holdings: DataFrame) -> None:
-    """Fill a new store with the stakes from before the first filing."""
-    if not store.has("opening"):
-        never = {"effective_at": F.lit(None), "change_id": F.lit(None)}
-        store.commit("opening", {HOLDINGS: stakes(holdings).withColumns(never)})
+def opening_holdings(holdings: DataFrame) -> dict[Table, DataFrame]:
+    """The first rows of a store: the stakes from before any filing."""
+    never = {"effective_at": F.lit(None), "change_id": F.lit(None)}
+    return {HOLDINGS: stakes(holdings).withColumns(never)}
 
 
 def unusable_changes(changes: DataFrame) -> DataFrame:
@@ -39,18 +41,21 @@ def unusable_changes(changes: DataFrame) -> DataFrame:
 
 
 def merge_holdings(
-    holdings: DataFrame, changes: DataFrame, out_dir: str, max_commits: int = 3
+    holdings: DataFrame, changes: DataFrame, out_dir: str, span: timedelta = timedelta(days=30)
 ) -> DataFrame:
-    """Merge filings into the stored holdings in batches by arrival, and return the holdings.
+    """Merge filings into the stored holdings, and return those.
 
-    Each pair keeps its latest filing, so late and repeated filings do no harm. A batch that was
-    merged before is recognised by its content and skipped.
+    The filings received within one ``span`` are one commit, which is skipped if the same ones
+    were merged before. Each pair keeps its latest filing, so late and repeated ones do no harm.
+    A store that started from other ``holdings`` is refused.
     """
     store = Store(holdings.sparkSession, out_dir)
-    open_holdings(store, holdings)
-    for batch in batches_by_time(changes, "received_at", max_commits):
-        name = fingerprint(store.spark, batch)
-        if not store.has(name):
+    store.open(lambda: opening_holdings(holdings), holdings)
+    periods = changes.groupBy(period_number("received_at", span)).agg(content_hash(changes.columns))
+    for period, content in sorted(periods.collect()):
+        if not store.has(name := f"{period}-{content}"):
+            start, end = (F.timestamp_micros(F.lit(n * micros(span))) for n in (period, period + 1))
+            batch = changes.where((F.col("received_at") >= start) & (F.col("received_at") < end))
             stored = store.read(HOLDINGS, matching=usable_changes(batch).select(PAIR))
             merged = apply_changes(stored, batch)
             store.commit(name, {HOLDINGS: merged, QUARANTINE: unusable_changes(batch)})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdgraph.filings import as_of, changes, jobs, refresh
+from holdgraph.filings import as_of, changes, jobs, refresh, transfers
 from holdgraph.plans.stages import scratch_path
 from holdgraph.sources.registry import Registry
 
@@ -35,6 +35,12 @@ def stake_threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.threshold_crossings(registry["holding_edges"], registry["holding_changes"])
 
 
+def stake_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each filed decrease of a stake with the increases that it pays for."""
+    registry = Registry(spark, data_dir)
+    return transfers.match_transfers(registry["holding_edges"], registry["holding_changes"])
+
+
 def ultimate_holder_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

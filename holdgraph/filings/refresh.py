@@ -1,35 +1,36 @@
 """Keeping the stored ultimate holders in step with the filings.
 
-Only the trees in which a best holder changed are climbed again, and only the rows that differ
-are written.
+Only the trees in which a best holder changed are read and climbed again, and only the rows that
+differ are written. For that, each row is stored twice: by its company and by its tree.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdgraph.filings.changes import apply_changes
 from holdgraph.operators.forest import Forest
-from holdgraph.operators.graph import attach
 from holdgraph.ownership.holders import (
+    CYCLE,
     NONE,
-    OK,
     enterprise_holdings,
     leading_links,
     ultimate_holders,
 )
 from holdgraph.ownership.stakes import stakes
+from holdgraph.plans.skew import skew_join
 from holdgraph.plans.stages import fingerprint, materialize, scratch_scope
-from holdgraph.sources.store import Store, Table, difference
+from holdgraph.sources.store import DELETED, Store, Table, difference
 
-HOLDERS = Table(
-    "holders",
+_HOLDER = (
     "company_id bigint, status string, holder bigint, cum_share double, hops int,"
-    " direct_holder bigint, direct_share double",
-    key=("company_id",),
+    " direct_holder bigint, direct_share double"
 )
+HOLDERS = Table("holders", _HOLDER, key=("company_id",), bucket_by="company_id")
+TREES = Table("trees", f"{_HOLDER}, tree string", key=("tree", "company_id"), bucket_by="tree")
+OPENING_HOLDERS = Table("opening_holders", "company_id bigint, status string, holder bigint")
 HANDOVERS = Table(
     "handovers",
-    "refresh string, company_id bigint, old_status string, old_holder bigint,"
+    "refresh int, company_id bigint, old_status string, old_holder bigint,"
     " new_status string, new_holder bigint",
 )
 
@@ -41,34 +42,16 @@ def best_links(pairs: DataFrame, listed: DataFrame) -> DataFrame:
     return leading_links(enterprise_holdings(pairs, listed)).toDF(*LINK)
 
 
-def _climb(links: DataFrame, intact: DataFrame) -> DataFrame:
-    """``HOLDERS`` rows for these links. A climb that reaches an ``intact`` row takes its result."""
-    climbed = ultimate_holders(Forest(links.toDF("id", "up", "weight")))
-    rest = intact.withColumnRenamed("company_id", "id")
-    return (
-        attach(climbed, rest, "holder", top="holder", rest_share="cum_share", rest_hops="hops")
-        .select(
-            "company_id",
-            "status",
-            F.coalesce("top", "holder").alias("holder"),
-            (F.col("cum_share") * F.coalesce("rest_share", F.lit(1.0))).alias("cum_share"),
-            (F.col("hops") + F.zeroifnull("rest_hops")).alias("hops"),
-        )
-        .join(links, "company_id")
-    )
+def _tree() -> Column:
+    """A tree is named by its top. All companies that cycles trap count as one tree."""
+    top = F.coalesce("holder", "company_id").cast("string")
+    return F.when(F.col("status") == CYCLE, CYCLE).otherwise(top).alias("tree")
 
 
-def _with_staleness(stored: DataFrame, links: DataFrame) -> DataFrame:
-    """Mark the stored rows under every top whose tree has a changed link, and those in cycles."""
-    changed_trees = (
-        stored.join(links.withColumn("is_current", F.lit(True)), LINK, "full")
-        .where(F.col("status").isNull() | F.col("is_current").isNull())
-        .select(F.coalesce("holder", "company_id").alias("id"))
-        .distinct()
-    )
-    is_stale = F.col("changed_tree").isNotNull() | (F.col("status") != OK)
-    marked = attach(stored, changed_trees, "holder", changed_tree="id")
-    return marked.select(*stored.columns, is_stale.alias("is_stale"))
+def _climb(links: DataFrame) -> DataFrame:
+    """``HOLDERS`` rows for these links alone."""
+    forest = Forest(links.toDF("id", "up", "weight"))
+    return materialize(ultimate_holders(forest).join(forest.links.toDF(*LINK), "company_id"))
 
 
 def _handovers(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -85,38 +68,65 @@ def _handovers(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def open_holders(store: Store, holdings: DataFrame, listed: DataFrame) -> None:
-    """Fill a new store with the ultimate holders from before the first filing."""
-    if not store.has("opening-holders"):
-        with scratch_scope():
-            links = materialize(best_links(stakes(holdings), listed))
-            store.commit("opening-holders", {HOLDERS: _climb(links, store.read(HOLDERS))})
+def opening_holders(holdings: DataFrame, listed: DataFrame) -> dict[Table, DataFrame]:
+    """The first rows of a store: the ultimate holders from before any filing."""
+    holders = _climb(best_links(stakes(holdings), listed))
+    return {HOLDERS: holders, TREES: holders.select("*", _tree())}
+
 
+def climb_again(
+    store: Store, old_links: DataFrame, links: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that go stale when ``links`` replace ``old_links``, and their successors."""
+    changed = materialize(difference(HOLDERS, old_links.select(LINK), links))
+    moved = changed.select("company_id")
+    trees = moved.join(store.read(HOLDERS, matching=moved), "company_id", "left").select(_tree())
+    stale = materialize(store.read(TREES, matching=trees).drop("tree"))
+    staying = stale.select(LINK).join(moved, "company_id", "left_anti")
+    climbed = _climb(staying.union(changed.where(~F.col(DELETED)).select(LINK)))
+
+    # A climb that leaves these trees takes over the stored result of the company it reaches.
+    reached = store.read(HOLDERS, matching=climbed.select(F.col("holder").alias("company_id")))
+    intact = reached.join(stale, "company_id", "left_anti").selectExpr(
+        "company_id AS holder", "struct(status, holder, cum_share, hops) AS rest"
+    )
+    fresh = skew_join(climbed, intact, "holder", "left").selectExpr(
+        "company_id",
+        "coalesce(rest.status, status) AS status",
+        "if(rest IS NULL, holder, rest.holder) AS holder",
+        "if(rest IS NULL, cum_share, cum_share * rest.cum_share) AS cum_share",
+        "if(rest IS NULL, hops, hops + rest.hops) AS hops",
+        *LINK[1:],
+    )
+    return stale, materialize(fresh)
 
-def climb_again(stored: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``stored`` rows that the current ``links`` may have outdated, and their replacements."""
-    links = materialize(links)
-    marked = materialize(_with_staleness(stored, links))
-    intact = marked.where(~F.col("is_stale"))
-    fresh = materialize(_climb(links.join(intact, "company_id", "left_anti"), intact))
-    return marked.where("is_stale").drop("is_stale"), fresh
+
+def holder_updates(stale: DataFrame, fresh: DataFrame) -> dict[Table, DataFrame]:
+    """The changes that store the outcome of :func:`climb_again`."""
+    by_tree = (rows.select("*", _tree()) for rows in (stale, fresh))
+    return {HOLDERS: difference(HOLDERS, stale, fresh), TREES: difference(TREES, *by_tree)}
 
 
 def refresh_holders(
     holdings: DataFrame, changes: DataFrame, listed: DataFrame, out_dir: str
 ) -> DataFrame:
-    """Bring the stored ultimate holders up to all ``changes``, and list who changed hands.
+    """Bring the stored ultimate holders up to ``changes``, and list who differs from the start.
 
-    A new store starts from ``holdings`` alone. Repeating a run repeats its list.
+    A new store starts from ``holdings`` and ``listed``, and later refuses others. What each
+    refresh by itself changed is kept in the table ``handovers``, under a rising number.
     """
     store = Store(holdings.sparkSession, out_dir)
-    open_holders(store, holdings, listed)
-    refresh = fingerprint(store.spark, holdings, changes, listed)
-    if not store.has(refresh):
+
+    def first_rows() -> dict[Table, DataFrame]:
+        tables = opening_holders(holdings, listed)
+        return {**tables, OPENING_HOLDERS: tables[HOLDERS]}
+
+    store.open(first_rows, holdings, listed)
+    refresh = fingerprint(store.spark, changes)
+    if store.latest() != refresh:
         with scratch_scope():
             links = best_links(apply_changes(stakes(holdings), changes), listed)
-            stale, fresh = climb_again(store.read(HOLDERS), links)
-            handovers = _handovers(stale, fresh).withColumn("refresh", F.lit(refresh))
-            updates = difference(HOLDERS, stale, fresh)
-            store.commit(refresh, {HOLDERS: updates, HANDOVERS: handovers})
-    return store.read(HANDOVERS).where(F.col("refresh") == refresh).drop("refresh")
+            stale, fresh = climb_again(store, store.read(HOLDERS), links)
+            handovers = _handovers(stale, fresh).withColumn("refresh", F.lit(len(store.batches())))
+            store.commit(refresh, {**holder_updates(stale, fresh), HANDOVERS: handovers})
+    return _handovers(store.read(OPENING_HOLDERS), store.read(HOLDERS))

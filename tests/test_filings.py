@@ -1,7 +1,13 @@
 """Merging filings into stored holdings and holders."""
 
+import random
+from decimal import Decimal
+
+import pytest
+
 from holdgraph.filings import jobs, refresh
 from holdgraph.filings.changes import apply_changes, holding_history
+from holdgraph.filings.transfers import match_transfers
 from holdgraph.ownership.holders import holder_forest, ultimate_holders
 from holdgraph.ownership.stakes import stakes
 from holdgraph.sources.registry import Registry
@@ -27,17 +33,19 @@ def test_a_late_filing_neither_overwrites_nor_revives_and_a_stop_loses_nothing(s
     changes = filings(spark, *on_time, (1, 9, 0.4, 2, 50), (2, 9, 0.4, 2, 50), (5, 9, 0.1, 2, 50))
     store = Store(spark, str(tmp_path))
     with stopping_at("commit-00000002"):
-        jobs.merge_holdings(holdings, changes, str(tmp_path), max_commits=2)
+        jobs.merge_holdings(holdings, changes, str(tmp_path))
     assert_rows(store.read(jobs.HOLDINGS).select("src", "share"), [(1, 0.5), (2, None), (3, 0.3)])
     assert_rows(
-        jobs.merge_holdings(holdings, changes, str(tmp_path), max_commits=2),
+        jobs.merge_holdings(holdings, changes, str(tmp_path)),
         [(1, 9, 0.5, 0, day(5)), (3, 9, 0.3, None, None), (5, 9, 0.1, 5, day(2))],
     )
     assert_rows(store.read(jobs.QUARANTINE).select("change_id", "reason"), [(2, "bad_share")])
 
     before = file_times(tmp_path)
-    jobs.merge_holdings(holdings, changes, str(tmp_path), max_commits=2)
+    jobs.merge_holdings(holdings, changes, str(tmp_path))
     assert file_times(tmp_path) == before
+    with pytest.raises(FileExistsError):
+        jobs.merge_holdings(holdings.where("src > 1"), changes, str(tmp_path))
 
 
 def test_history_skips_repeated_shares_and_overruled_filings(spark):
@@ -55,11 +63,13 @@ def test_refreshed_holders_equal_a_fresh_run(spark, awkward_dir, tmp_path):
     holdings, listed = registry["holding_edges"], registry["holding_vertices"]
     changes = registry["holding_changes"]
     refresh.refresh_holders(holdings, changes.where("change_id % 2 > 0"), listed, str(tmp_path))
-    before = dict(tuples(Store(spark, str(tmp_path)).read(refresh.HOLDERS)["company_id", "holder"]))
     handovers = refresh.refresh_holders(holdings, changes, listed, str(tmp_path))
-    fresh = ultimate_holders(holder_forest(apply_changes(stakes(holdings), changes), listed))
+    opening, fresh = (
+        ultimate_holders(holder_forest(pairs, listed))
+        for pairs in (stakes(holdings), apply_changes(stakes(holdings), changes))
+    )
     assert_rows(Store(spark, str(tmp_path)).read(refresh.HOLDERS).select(fresh.columns), fresh)
-    after = dict(tuples(fresh["company_id", "holder"]))
+    before, after = (dict(tuples(rows["company_id", "holder"])) for rows in (opening, fresh))
     changed = {company for company, _ in before.items() ^ after.items()}
     assert changed
     assert_rows(
@@ -67,3 +77,49 @@ def test_refreshed_holders_equal_a_fresh_run(spark, awkward_dir, tmp_path):
         [(company, before.get(company), after.get(company)) for company in changed],
     )
     assert_rows(refresh.refresh_holders(holdings, changes, listed, str(tmp_path)), handovers)
+
+
+def test_going_back_to_earlier_filings_restores_their_holders(spark, tmp_path):
+    holdings = table(spark, "holding_edges", [(1, 9, 0.1)])
+    listed = table(spark, "holding_vertices", [(n, 100) for n in (1, 2, 3)])
+    store = Store(spark, str(tmp_path))
+    for holder in (2, 3, 2):
+        changes = filings(spark, (holder, 9, 0.9, 1, 1))
+        handovers = refresh.refresh_holders(holdings, changes, listed, str(tmp_path))
+        assert_rows(handovers, [(9, "ok", 1, "ok", holder)])
+        assert_rows(store.read(refresh.HOLDERS).select("holder"), [(holder,)])
+    steps = store.read(refresh.HANDOVERS).orderBy("refresh").select("old_holder", "new_holder")
+    assert tuples(steps) == [(1, 2), (2, 3), (3, 2)]
+    with pytest.raises(FileExistsError):
+        refresh.refresh_holders(holdings.limit(0), changes, listed, str(tmp_path))
+
+
+def test_transfers_against_searching_all_earlier_filings(spark):
+    chance = random.Random(40)
+    draw = chance.randrange
+    opening = {(src, dst): chance.choice([0.1, 0.3]) for src in range(2) for dst in range(9)}
+    rows = [
+        (draw(4), chance.choice([0, draw(9)]), share, draw(0, 600, 5), 0)
+        for share in chance.choices([None, 0.1, 0.2, 0.3, 0.1 + 0.2, 0.123456789], k=600)
+    ]
+    shares, earlier, expected = dict(opening), [], []
+    for change, (src, dst, share, when, _) in sorted(enumerate(rows), key=lambda row: row[1][3]):
+        amount = Decimal(f"{share or 0:.9f}") - Decimal(f"{shares.get((src, dst), 0):.9f}")
+        shares[src, dst], left = share or 0, abs(amount)
+        while left and (
+            fitting := [
+                e for e in earlier
+                if e[1] != src and e[2] == dst and e[3] >= when - 30 and e[4] * amount < 0 and e[5]
+            ]
+        ):
+            other = next((e for e in fitting if e[5] == left), fitting[0])
+            moved = min(left, other[5])
+            left, other[5] = left - moved, other[5] - moved
+            sale, purchase = (other, (change, src)) if amount > 0 else ((change, src), other)
+            parties = sale[0], purchase[0], dst, sale[1], purchase[1]
+            expected.append((*parties, float(moved), day(when)))
+        earlier.append([change, src, dst, when, amount, left])
+
+    holdings = table(spark, "holding_edges", [(*pair, share) for pair, share in opening.items()])
+    changes = filings(spark, *rows)
+    assert_rows(match_transfers(holdings, changes.union(changes)), expected)
