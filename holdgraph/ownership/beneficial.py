@@ -14,7 +14,9 @@ companies. It therefore stays an entry of its own until the end, and then hands
 owners; its small ones are looked up for the few persons who come near the threshold.
 """
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdgraph.codes import HOLDER_CODES
@@ -39,7 +41,10 @@ _LARGE_OWNER, _CONTENDER = 0.25, 0.5
 
 # An entry is (src, kind, share) together with these columns about the company that it is in.
 _HELD = ["dst", "n_firms", "n_stakes"]
-_IS_HUB = f"greatest(n_firms, n_stakes) >= {_HUB_LINKS}"
+
+
+def _is_hub() -> Column:
+    return F.greatest("n_firms", "n_stakes") >= _HUB_LINKS
 
 
 def _direct_entries(holdings: DataFrame, listed: DataFrame) -> DataFrame:
@@ -60,7 +65,7 @@ def _direct_entries(holdings: DataFrame, listed: DataFrame) -> DataFrame:
             F.count_if("holds").alias("n_stakes"),
         )
     )
-    hubs = companies.where(_IS_HUB).withColumnRenamed("dst", "id")
+    hubs = companies.where(_is_hub()).withColumnRenamed("dst", "id")
     kind = F.when(F.isnotnull("person"), PERSON).when(F.isnotnull("hub"), HUB).otherwise(COMPANY)
     return attach(skew_join(stakes, companies, "dst"), hubs, "src", hub="id").select(
         "src", kind.alias("kind"), F.expr("share / total AS share"), *_HELD
@@ -105,9 +110,12 @@ def _without_companies(start: DataFrame, floor: float) -> DataFrame:
     """Replace the ``COMPANY`` entries until no further walk adds to the other entries."""
     entries = _fold_small(start.withColumn("grew", F.lit(True)), floor)
     is_company, finished = F.col("kind") == COMPANY, []
-    for _ in range(_MAX_DOUBLINGS):
+    for n_doublings in count():
         if not (entries["open"] and entries["grown"]):
             break
+        if n_doublings == _MAX_DOUBLINGS:
+            company = entries.rows.where(F.col("grew") & ~is_company).first().dst
+            raise ArithmeticError(f"the shares in {company} do not settle; check its rings")
         rows = entries.rows
         if entries.count > _MOSTLY_FINISHED * entries["open"]:
             involved = edge_ends(rows.where(is_company)).distinct()
@@ -125,7 +133,7 @@ def _look_through(direct: DataFrame, floor: float, threshold: float) -> DataFram
     holders = _without_companies(direct.where("n_stakes > 0"), floor)
     hubs, others = concurrently(
         direct.sparkSession,
-        lambda: _without_companies(holders.where(_IS_HUB).replace(HUB, COMPANY, "kind"), floor),
+        lambda: _without_companies(holders.where(_is_hub()).replace(HUB, COMPANY, "kind"), floor),
         lambda: materialize(_substituted(direct.where("n_stakes = 0"), holders, COMPANY)),
     )
     is_doubt, share = F.col("kind") == DOUBT, F.col("share")

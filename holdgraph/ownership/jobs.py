@@ -1,14 +1,12 @@
 """Restartable jobs that publish ultimate holders."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from holdgraph.codes import HOLDER_CODES, CodeBook
 from holdgraph.ownership.holders import holder_forest, look_up_holders, ultimate_holders
 from holdgraph.plans.concurrency import concurrently
-from holdgraph.plans.stages import JobFolder
-from holdgraph.sources.graph_files import WEIGHTED_EDGE, GraphFiles
+from holdgraph.plans.stages import JobFolder, fingerprint
+from holdgraph.sources.graph_files import WEIGHTED_EDGE, GraphFiles, Targets
 from holdgraph.sources.text import TextSource
 
 
@@ -16,16 +14,20 @@ def find_ultimate_holders(
     spark: SparkSession,
     vertices: TextSource,
     edges: TextSource,
-    companies: int | Iterable[int] | TextSource,
+    companies: Targets,
     out_dir: str,
     codes: CodeBook = HOLDER_CODES,
 ) -> DataFrame:
     """Run the holder search on graph text files, for one id, a list, or a file of ids.
 
-    Writes ``holders`` and ``quarantine`` under ``out_dir``, and returns the former.
+    Each question adds a run to the tables ``holders`` and ``quarantine`` under ``out_dir``, and
+    returns its holders. Later questions on the same files reuse the saved steps of the climb.
     """
     files = GraphFiles(spark, vertices, edges, WEIGHTED_EDGE, companies)
-    job = JobFolder(spark, out_dir, *files.sources, codes)
+    *graph, wanted = files.sources
+    job, run = concurrently(
+        spark, lambda: JobFolder(spark, out_dir, *graph, codes), lambda: fingerprint(spark, wanted)
+    )
 
     def answers() -> DataFrame:
         forest = holder_forest(files.edges, files.vertices, codes, job.steps("climb"))
@@ -33,8 +35,8 @@ def find_ultimate_holders(
 
     holders, _ = concurrently(
         spark,
-        lambda: job.result("holders", answers),
-        lambda: job.table("quarantine", files.quarantine()),
+        lambda: job.result(f"holders/run={run}", answers),
+        lambda: job.table(f"quarantine/run={run}", files.quarantine()),
     )
     return holders
 

@@ -1,4 +1,8 @@
-"""Majority control that counts the stakes of the companies a holder already controls."""
+"""Majority control that counts the stakes of the companies a holder already controls.
+
+The minority stakes of *hubs*, the holders with very many, are not handed to each of their
+controllers. They are looked up where a controller has other votes, or enough of the hubs.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,50 +12,77 @@ from holdgraph.operators.graph import without_loops
 from holdgraph.operators.traversal import transitive_closure
 from holdgraph.ownership.stakes import outside_stakes
 from holdgraph.plans.skew import skew_join
-from holdgraph.plans.stages import materialize, stage, union_all
+from holdgraph.plans.stages import content_hash, materialize, scratch_scope, stage, union_all
 
 _HUB_STAKES = 100
 
 
-def _hubs_set_aside(stakes: DataFrame) -> DataFrame:
-    """The stakes without one minority stake per company, which the others name as their ``hub``.
+class _Stakes:
+    """The ``ordinary`` stakes, and those of hubs with what is known about them per company."""
 
-    That stake is the one of the most active holder. It gives nobody a majority on its own, so it
-    need not be handed to each of the hub's controllers, only added where they have other votes.
-    """
-    hubs = stakes.groupBy("src").count().where(F.col("count") >= _HUB_STAKES)
-    aside = (
-        skew_join(stakes.where(~exceeds(F.col("share"), MAJORITY)), hubs, "src")
-        .groupBy("dst")
-        .agg(F.max(F.struct("count", "src", "share")).alias("stake"))
-        .selectExpr("dst", "stake.src AS hub", "stake.share AS hub_share")
-    )
-    return skew_join(stakes, aside, "dst", "left").where("src IS DISTINCT FROM hub")
+    def __init__(self, holdings: DataFrame):
+        stakes = materialize(outside_stakes(holdings))
+        hubs = stakes.groupBy("src").count().where(F.col("count") >= _HUB_STAKES)
+        is_aside = F.isnotnull("count") & ~exceeds(F.col("share"), MAJORITY)
+        marked = materialize(
+            skew_join(stakes, hubs, "src", "left").select(*stakes.columns, is_aside.alias("aside"))
+        )
+        self.ordinary = marked.where("NOT aside").drop("aside")
+        self._aside = marked.where("aside").selectExpr("src AS voter", "dst", "share")
+        # Companies with the same set of hubs have the same bloc.
+        self._companies = materialize(
+            self._aside.groupBy("dst").agg(
+                F.sum("share").alias("hub_votes"), content_hash(["voter"]).alias("bloc")
+            )
+        )
 
+    def contenders(self, voters: DataFrame) -> DataFrame:
+        """(src, dst, votes, own_votes) from ordinary stakes, where hubs could make a majority."""
+        own_stake = F.when(F.col("voter") == F.col("src"), F.col("share")).otherwise(0.0)
+        ordinary = skew_join(voters, self.ordinary.withColumnRenamed("src", "voter"), "voter")
+        cast = ordinary.select("src", "dst", "share", own_stake.alias("own_votes")).union(
+            self._through_hubs_alone(voters).select("src", "dst", F.lit(0.0), F.lit(0.0))
+        )
+        return (
+            without_loops(cast)
+            .groupBy("src", "dst")
+            .agg(F.sum("share").alias("votes"), F.max("own_votes").alias("own_votes"))
+            .transform(skew_join, self._companies, "dst", "left")
+            .where(exceeds(F.col("votes") + F.zeroifnull("hub_votes"), MAJORITY))
+            .select("src", "dst", "votes", "own_votes")
+        )
 
-def _majorities(controlled: DataFrame, stakes: DataFrame) -> DataFrame:
+    def hub_votes(self, contenders: DataFrame, voters: DataFrame) -> DataFrame:
+        """The same columns, for the stakes that each contender commands through hubs."""
+        offered = skew_join(contenders.select("src", "dst"), self._aside, "dst")
+        return skew_join(offered, voters, ["src", "voter"], "left_semi").selectExpr(
+            "src", "dst", "share AS votes", "if(voter = src, share, 0) AS own_votes"
+        )
+
+    def _through_hubs_alone(self, voters: DataFrame) -> DataFrame:
+        """A controller with a bloc's companies, if the best stakes of its hubs are a majority."""
+        open_to_hubs = self._companies.where(exceeds(F.col("hub_votes"), MAJORITY))
+        strong = (
+            skew_join(self._aside, open_to_hubs, "dst")
+            .groupBy("bloc", "voter")
+            .agg(F.max("share").alias("share"))
+            .transform(skew_join, voters, "voter")
+            .groupBy("bloc", "src")
+            .agg(F.sum("share").alias("at_most"))
+            .where(exceeds(F.col("at_most"), MAJORITY))
+        )
+        return skew_join(open_to_hubs, strong, "bloc")
+
+
+def _majorities(controlled: DataFrame, stakes: _Stakes) -> DataFrame:
     """Where a controller and its companies together hold a majority, and whether that is new."""
     themselves = controlled.select("src", "src").distinct()
     voters = controlled.union(themselves).toDF("src", "voter")
-    own_stake = F.when(F.col("voter") == F.col("src"), F.col("share")).otherwise(0.0)
-    contenders = (
-        without_loops(skew_join(voters, stakes.withColumnRenamed("src", "voter"), "voter"))
-        .groupBy("src", "dst", F.col("hub").alias("voter"))
-        .agg(
-            F.sum("share").alias("votes"),
-            F.max(own_stake).alias("own_votes"),
-            F.max(F.zeroifnull("hub_share")).alias("hub_votes"),
-        )
-        .where(exceeds(F.col("votes") + F.col("hub_votes"), MAJORITY))
-    )
+    contenders = materialize(stakes.contenders(voters))
     return (
-        skew_join(contenders, voters.withColumn("has_hub", F.lit(True)), ["src", "voter"], "left")
-        .selectExpr(
-            "src",
-            "dst",
-            "votes + if(has_hub, hub_votes, 0) AS commanded_share",
-            "if(voter = src, hub_votes, own_votes) AS direct_share",
-        )
+        contenders.union(stakes.hub_votes(contenders, voters))
+        .groupBy("src", "dst")
+        .agg(F.sum("votes").alias("commanded_share"), F.max("own_votes").alias("direct_share"))
         .where(exceeds(F.col("commanded_share"), MAJORITY))
         .join(controlled.withColumn("is_new", F.lit(False)), ["src", "dst"], "left")
         .fillna({"is_new": True})
@@ -64,11 +95,13 @@ def joint_majority_control(holdings: DataFrame) -> DataFrame:
     Chains of outright majorities are closed by doubling. After that, each pass counts the votes
     again only for the controllers that just gained a company, which brings all of its own along.
     """
-    stakes = materialize(_hubs_set_aside(materialize(outside_stakes(holdings))))
-    controlled = transitive_closure(stakes.where(exceeds(F.col("share"), MAJORITY)))
+    stakes = _Stakes(holdings)
+    controlled = transitive_closure(stakes.ordinary.where(exceeds(F.col("share"), MAJORITY)))
     settled: list[DataFrame] = []
     while True:
-        counted = stage(_majorities(controlled, stakes), gains=F.count_if("is_new"))
+        with scratch_scope() as scope:
+            majorities = _majorities(materialize(controlled) if settled else controlled, stakes)
+            counted = scope.keep(stage(majorities, gains=F.count_if("is_new")))
         known = union_all([*settled, counted.rows])
         if not counted["gains"]:
             names = {"src": "controller", "dst": "company_id"}
@@ -78,7 +111,7 @@ def joint_majority_control(holdings: DataFrame) -> DataFrame:
         growing = gains.select("src").distinct()
         settled.append(skew_join(counted.rows, growing, "src", "left_anti"))
         brought_along = skew_join(gains, known.withColumnRenamed("src", "gained"), "gained")
-        controlled = materialize(
+        controlled = (
             skew_join(counted.rows.select("src", "dst"), growing, "src", "left_semi")
             .union(without_loops(brought_along.select("src", "dst")))
             .distinct()

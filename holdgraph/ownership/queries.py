@@ -6,6 +6,7 @@ from holdgraph.operators.ancestry import Ancestry
 from holdgraph.operators.forest import Forest
 from holdgraph.ownership import beneficial, holders, jobs, joint_control, patterns, stakes
 from holdgraph.ownership.strongest import strongest_owners
+from holdgraph.ownership.voting import voting_power
 from holdgraph.plans.stages import scratch_path
 from holdgraph.sources.archive import restore_graph_files
 from holdgraph.sources.registry import Registry
@@ -103,6 +104,11 @@ def ownership_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return stakes.concentration(Registry(spark, data_dir)["holding_edges"])
 
 
+def holder_voting_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each holder's stake decides a majority vote in its company."""
+    return voting_power(Registry(spark, data_dir)["holding_edges"])
+
+
 def holding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults in each company's holdings that could mislead the holder search."""
     registry = Registry(spark, data_dir)

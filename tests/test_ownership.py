@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdgraph.operators.graph import edge_ends
 from holdgraph.operators.messages import pass_messages
-from holdgraph.ownership import beneficial, holders, jobs
+from holdgraph.ownership import beneficial, holders, jobs, joint_control, voting
 from holdgraph.ownership.beneficial import beneficial_owners
 from holdgraph.ownership.joint_control import joint_majority_control
 from holdgraph.ownership.stakes import share_quantiles, split_control
@@ -19,6 +19,7 @@ from holdgraph.ownership.strongest import strongest_owners
 from tests.support import (
     assert_rows,
     file_times,
+    join_sizes,
     random_graphs,
     stopping_at,
     table,
@@ -26,15 +27,24 @@ from tests.support import (
     tuples,
 )
 
-# An example holder graph: a chain from 10 down to 2 with side holders. 1 is a person, 10 a body.
+# An example holder graph: a chain of eight links from 30 up to 38, with smaller side holders.
+# The person 50 and the public body 60 hold more, but a climb follows only enterprises.
 EXAMPLE_EDGES = [
-    *((n + 1, n, 106) for n in range(9, 1, -1)),
-    (1, 2, 105),
-    *[(11, 2, 1), (11, 3, 1), (11, 4, 1), (12, 5, 1)],
-    *[(13, 6, 1), (14, 7, 1), (15, 8, 1), (15, 9, 1)],
+    (31, 30, 0.5),
+    (32, 31, 0.5),
+    (33, 32, 0.5),
+    (34, 33, 0.5),
+    (35, 34, 0.5),
+    (36, 35, 0.5),
+    (37, 36, 0.5),
+    (38, 37, 0.5),
+    (40, 30, 0.25),
+    (40, 33, 0.125),
+    (50, 31, 105.0),
+    (60, 38, 1.0),
 ]
-EXAMPLE_VERTICES = [(n, {1: 101, 10: 102}.get(n, 100)) for n in range(1, 16)]
-EXAMPLE_HOLDERS = [(n, "ok", 15, 106.0 ** (9 - n), 10 - n) for n in range(2, 10)]
+EXAMPLE_VERTICES = [*((n, 100) for n in range(30, 41)), (50, 101), (60, 102)]
+EXAMPLE_HOLDERS = [(n, "ok", 38, 0.5 ** (38 - n), 38 - n) for n in range(30, 38)]
 
 
 def example(spark):
@@ -47,10 +57,15 @@ def test_the_search_for_one_company_from_text_files(spark, tmp_path):
     edges = text_file(
         tmp_path / "e", ["a b c", *(f"{a} {b} {share}" for a, b, share in EXAMPLE_EDGES)]
     )
-    found = jobs.find_ultimate_holders(spark, vertices, edges, 2, str(tmp_path / "out"))
-    assert tuples(found) == [(2, "ok", 15, 150363025899136.0, 8)]
+    found = jobs.find_ultimate_holders(spark, vertices, edges, 30, str(tmp_path / "out"))
+    assert tuples(found) == [(30, "ok", 38, 1 / 256, 8)]
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
-    assert_rows(quarantine.drop("line_id"), [("edges", "a b c", "bad_id")])
+    assert_rows(quarantine.drop("line_id", "run"), [("edges", "a b c", "bad_id")])
+
+    climbed = file_times(tmp_path / "out/progress")
+    found = jobs.find_ultimate_holders(spark, vertices, edges, [36], str(tmp_path / "out"))
+    assert tuples(found) == [(36, "ok", 38, 0.25, 2)]
+    assert climbed == file_times(tmp_path / "out/progress")
 
 
 def test_a_stopped_run_resumes_from_its_saved_steps(spark, tmp_path):
@@ -118,6 +133,49 @@ def test_the_small_stakes_of_a_nominee_count_without_going_to_each_of_its_contro
     )
 
 
+@pytest.mark.parametrize("n_nominees", [2, 3])
+def test_nominees_in_the_same_companies_are_not_multiplied_out(spark, monkeypatch, n_nominees):
+    # Each nominee has 200 claimants and a fifth of 2,000 companies. Only 7 commands them all.
+    nominees, companies = range(1, n_nominees + 1), range(10_000, 12_000)
+    claims = [(-1000 * n - k, n, 0.6) for n in nominees for k in range(200)]
+    claims += [(7, n, 0.6) for n in nominees]
+    small = [(n, company, 0.2) for n in nominees for company in companies]
+    joined = join_sizes(monkeypatch, joint_control)
+    holdings = table(spark, "holding_edges", [*claims, *small, (-1000, 10_000, 0.35)])
+    assert_rows(
+        joint_majority_control(holdings),
+        [(*claim, 0.6) for claim in claims]
+        + [(-1000, 10_000, 0.55, 0.35)]
+        + [(7, company, 0.6, 0.0) for company in companies if n_nominees == 3],
+    )
+    assert max(joined) <= 2 * len(small)
+
+
+def test_voting_power_against_counting_the_ballots_by_their_sums(spark, monkeypatch):
+    monkeypatch.setattr(voting, "NAMED_HOLDERS", 200)
+    chance = random.Random(14)
+    companies = [[2], [3, 3], [5, 2, 2], [9, 9, 2], [4, 2, 1, 1], [0, 0], [0, 1, 1], [7] * 30 + [1]]
+    companies += [chance.choices(range(1, 40), k=size) for size in (5, 12, 17, 18, 60)]
+    companies.append([60, 40, *chance.choices([1, 2, 3], k=400)])
+
+    def power(votes: list[int], holder: int) -> float:
+        sums = np.ones(1)
+        for other in votes[:holder] + votes[holder + 1 :]:
+            sums = (np.pad(sums, (0, other)) + np.pad(sums, (other, 0))) / 2
+        return sums[max(sum(votes) // 2 + 1 - votes[holder], 0) : sum(votes) // 2 + 1].sum()
+
+    stakes = [
+        (holder, -1 - number, n_votes / 1000 or 1e-12)
+        for number, votes in enumerate(companies)
+        for holder, n_votes in enumerate(votes)
+    ]
+    found = tuples(voting.voting_power(table(spark, "holding_edges", [*stakes, (-1, -1, 0.9)])))
+    assert_rows([(holder, company, share) for company, holder, share, _ in found], stakes)
+    for company, holder, _, estimate in found:
+        votes = companies[-1 - company]
+        assert estimate == pytest.approx(power(votes, holder), abs=0.006 * (len(votes) > 17))
+
+
 def test_the_strongest_chain_need_not_start_with_the_largest_stake(spark):
     stakes = [(1, 10, 0.5), (10, 12, 0.6), (2, 11, 1.0), (11, 12, 0.4), (3, 13, 0.4)]
     stakes += [(12, 13, 1.0), (13, 14, 1.0), (14, 13, 1.0), (20, 21, 1.0), (10, 2, 1.0)]
@@ -136,7 +194,9 @@ def sum_over_walks(direct: np.ndarray) -> np.ndarray:
     return true
 
 
-def test_beneficial_owners_against_solving_the_linear_system(spark):
+@pytest.mark.parametrize("hub_links", [2, 2**62])
+def test_beneficial_owners_against_solving_the_linear_system(spark, monkeypatch, hub_links):
+    monkeypatch.setattr(beneficial, "_HUB_LINKS", hub_links)
     chance = random.Random(11)
     stakes = {(a, b): chance.choice([0.05, 0.25, 0.5, 0.9]) for a, b in random_graphs(11) if a != b}
     persons = {n for n in range(-12, 480) if n % 4 == 0}
@@ -166,6 +226,13 @@ def test_beneficial_owners_against_solving_the_linear_system(spark):
     assert (1002, 0) in due and due <= {row[:2] for row in owners}
 
 
+def test_shares_that_have_not_settled_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(beneficial, "_MAX_DOUBLINGS", 2)
+    ring = table(spark, "holding_edges", [(0, 1, 0.01), (2, 1, 0.99), (1, 2, 1.0)])
+    with pytest.raises(ArithmeticError, match="do not settle"):
+        beneficial_owners(ring, table(spark, "holding_vertices", [(0, 101)]))
+
+
 def test_an_owner_hidden_behind_very_many_tiny_stakes_is_found(spark):
     shells = spark.range(10, 50_010)
     edges = shells.selectExpr("stack(2, 1L, id, 1.0D, id, 2L, 0.000006D) AS (src, dst, share)")
