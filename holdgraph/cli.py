@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdgraph import catalog
 from holdgraph.codes import SPREADING_RELATIONS
-from holdgraph.feeds import end_to_end
+from holdgraph.feeds import end_to_end, exact_ids
 from holdgraph.feeds import jobs as feed_jobs
 from holdgraph.graphs.jobs import load_graph, validate_graph_files
+from holdgraph.groups import snapshots
 from holdgraph.groups.jobs import find_group_members, publish_components, publish_genealogy
 from holdgraph.ownership.jobs import find_ultimate_holders
 from holdgraph.plans.stages import write_table
@@ -104,9 +105,11 @@ def _parser() -> argparse.ArgumentParser:
         prepare = command(name, job, *feeds, "out-dir")
         prepare.add_argument("--keep-digits", action="store_true", help="do not encode digits")
         prepare.add_argument("--share-seed", type=int, help="draw shares instead of reading them")
+    command("prepare-exact", exact_ids.prepare_exact_graphs, *feeds, "dictionary-dir", "out-dir")
     appended = ("enterprise-feed", "edge-dir", "quarantine-dir")
     command("append-legal-reps", feed_jobs.append_legal_rep_edges, *appended)
     command("holders-from-feeds", end_to_end.holders_from_feeds, *feeds, "out-dir")
+    command("capital-from-feeds", end_to_end.capital_from_feeds, *feeds, "out-dir")
     command("groups-from-feed", end_to_end.control_groups_from_feed, "investment-feed", "out-dir")
 
     graph = ("vertices", "edges", "out-dir")
@@ -117,6 +120,11 @@ def _parser() -> argparse.ArgumentParser:
     add_ids(groups, "parents")
     add_relations(groups)
 
+    saved, both = ("snapshot", "out-dir"), ("holder-snapshot", "group-snapshot", "out-dir")
+    add_ids(command("snapshot-holders", snapshots.holders_in_snapshot, *saved), "companies")
+    add_ids(command("snapshot-groups", snapshots.members_in_snapshot, *saved), "parents")
+    add_ids(command("company-groups", snapshots.company_groups, *both), "companies")
+
     tables = ("data-dir", "out-dir")
     validate = command("validate-graph-files", _validate, *tables)
     validate.add_argument("--strict", action="store_true", help="fail on any malformed line")

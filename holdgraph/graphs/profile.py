@@ -5,26 +5,36 @@ from pyspark.sql import functions as F
 
 from holdgraph.codes import GROUP_CODES, HOLDER_CODES, CodeBook
 from holdgraph.functions.text import null_if_empty, sorted_list
-from holdgraph.operators.graph import PropertyGraph, among, typed_edges, vertex_types, with_type
-from holdgraph.plans.stages import union_all
+from holdgraph.operators.graph import (
+    PropertyGraph,
+    among,
+    edge_ends,
+    typed_edges,
+    vertex_types,
+    with_own_type,
+)
 
 # Partial sketches are merged in this many groups first, so that no task merges them all.
 _SKETCH_GROUPS = 256
 
 
-def graph_sizes(listed: DataFrame, edges: DataFrame, codes: CodeBook) -> DataFrame:
+def graph_sizes(listed: DataFrame, edges: DataFrame) -> DataFrame:
     """(built_from, n_vertices, n_edges) for both ways of building a graph.
 
     The searches know only the ids on 'edges'; a snapshot built from both 'lists' also keeps the
     listed ids without any.
     """
-    edges = edges.dropna(subset=["src", "dst"])
-    graphs = {
-        "edges": PropertyGraph.from_edges(edges, listed, codes.unlisted),
-        "lists": PropertyGraph.from_lists(listed, edges),
-    }
-    return union_all(
-        graph.counts().select(F.lit(way).alias("built_from"), "*") for way, graph in graphs.items()
+    ends = edge_ends(edges.dropna(subset=["src", "dst"])).withColumn("n_ends", F.lit(1))
+    return (
+        ends.union(listed.select("id", F.lit(0)).dropna())
+        .groupBy("id")
+        .agg(F.sum("n_ends").alias("n_ends"))
+        .agg(F.count("*"), F.count_if(F.col("n_ends") > 0), F.sum("n_ends"))
+        .toDF("n_ids", "n_linked", "n_ends")
+        .selectExpr(
+            "stack(2, 'edges', n_linked, 'lists', n_ids) AS (built_from, n_vertices)",
+            "coalesce(n_ends div 2, 0) AS n_edges",
+        )
     )
 
 
@@ -44,7 +54,7 @@ def vertex_degrees(relations: DataFrame, listed: DataFrame) -> DataFrame:
             F.count_distinct(F.nullif("other", "id")).alias("n_neighbours"),
         )
     )
-    return with_type(counted, listed, GROUP_CODES.unlisted).select(
+    return with_own_type(counted, listed, GROUP_CODES.unlisted).select(
         "id", "vtype", "out_degree", "in_degree", "n_neighbours"
     )
 

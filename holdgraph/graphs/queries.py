@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdgraph.codes import GROUP_CODES, HOLDER_CODES
+from holdgraph.codes import HOLDER_CODES
 from holdgraph.functions.shares import is_finite_positive
 from holdgraph.graphs import jobs, profile
 from holdgraph.operators.graph import PropertyGraph, elements, vertex_types
@@ -33,8 +33,8 @@ def graph_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of vertices and edges in both graphs, to reconcile a load with its source."""
     registry = Registry(spark, data_dir)
     sizes = {
-        name: profile.graph_sizes(registry[f"{name}_vertices"], registry[f"{name}_edges"], codes)
-        for name, codes in {"holding": HOLDER_CODES, "relation": GROUP_CODES}.items()
+        name: profile.graph_sizes(registry[f"{name}_vertices"], registry[f"{name}_edges"])
+        for name in ("holding", "relation")
     }
     return union_all(rows.select(F.lit(name).alias("graph"), "*") for name, rows in sizes.items())
 

@@ -11,7 +11,7 @@ from holdgraph.groups.search import Groups
 from holdgraph.operators.graph import PropertyGraph
 from holdgraph.plans.concurrency import concurrently
 from holdgraph.plans.stages import JobFolder, fingerprint, materialize
-from holdgraph.sources.graph_files import TYPED_EDGE, GraphFiles
+from holdgraph.sources.graph_files import TYPED_EDGE, GraphFiles, Targets
 from holdgraph.sources.store import Store, Table, difference
 from holdgraph.sources.text import TextSource, append_lines
 
@@ -20,6 +20,7 @@ GENEALOGY = Table(
     "parent_id bigint, company_id bigint, invested boolean, controlled boolean,"
     " people_control boolean, people_position boolean, shared_address boolean",
     key=("parent_id", "company_id"),
+    bucket_by="parent_id",
 )
 
 
@@ -27,7 +28,7 @@ def find_group_members(
     spark: SparkSession,
     vertices: TextSource,
     edges: TextSource,
-    parents: int | Iterable[int] | TextSource,
+    parents: Targets,
     out_dir: str,
     spreading: Iterable[int] = SPREADING_RELATIONS,
 ) -> DataFrame:
@@ -80,6 +81,8 @@ def publish_genealogy(
     """
     store = Store(relations.sparkSession, out_dir)
     members = MembershipRules(relations, parents).genealogy(listed, addresses)
-    stored = store.read(GENEALOGY, matching=parents.select("parent_id"))
-    store.commit("genealogy", {GENEALOGY: difference(GENEALOGY, stored, members)})
+    if store.batches():
+        stored = store.read(GENEALOGY, matching=parents.select("parent_id"))
+        members = difference(GENEALOGY, stored, members)
+    store.commit("genealogy", {GENEALOGY: members})
     return store.read(GENEALOGY)

@@ -1,6 +1,6 @@
 """Ties between companies that run through people: shared addresses and shared officers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdgraph.codes import CONTROL, EXECUTIVE, INVESTMENT_RELATIONS, LEGAL_REP, POSITION
@@ -8,7 +8,10 @@ from holdgraph.functions.text import comparable
 from holdgraph.operators.graph import attach, links, typed_edges
 from holdgraph.operators.pairs import PAIR, repeatedly_shared_items
 from holdgraph.plans.skew import skew_join
-from holdgraph.plans.stages import materialize
+from holdgraph.plans.stages import content_hash, materialize
+
+_COUNTED = {"n_controlled": CONTROL, "n_represented": LEGAL_REP}
+_BUSY_TIES = 100
 
 
 def residents(addresses: DataFrame) -> DataFrame:
@@ -23,39 +26,54 @@ def with_crowd(homes: DataFrame) -> DataFrame:
     return skew_join(homes, crowds, "address_key")
 
 
+def _tie_counts() -> list[Column]:
+    return [F.count_if(F.col("rel") == rel).alias(name) for name, rel in _COUNTED.items()]
+
+
+def _further_ties(members: DataFrame, ties: DataFrame) -> DataFrame:
+    """Replace ``src`` by the distinct (dst, rel) of the members that their ``busiest`` lacks."""
+    listed = skew_join(members.where("src IS DISTINCT FROM busiest"), ties, "src").drop("src")
+    of_busiest = ties.withColumnRenamed("src", "busiest")
+    return materialize(skew_join(listed, of_busiest, of_busiest.columns, "left_anti").distinct())
+
+
 def shared_addresses(addresses: DataFrame, relations: DataFrame) -> DataFrame:
     """Addresses of several persons, with how many companies those control and represent.
 
-    The busiest resident of an address brings only their counts, and the others the companies that
-    are not also theirs. A nominee's many companies are thus not listed at each of its addresses.
+    The companies of nominees must not be listed at each of their addresses. So the busy residents
+    of an address form a *crew*, whose companies are counted once wherever it recurs, and within a
+    crew the busiest brings only their counts. Ordinary residents add what the crew lacks.
     """
-    ties = materialize(typed_edges(relations, [CONTROL, LEGAL_REP]).distinct())
-    counts = [
-        F.count_if(F.col("rel") == CONTROL).alias("n_controlled"),
-        F.count_if(F.col("rel") == LEGAL_REP).alias("n_represented"),
-    ]
-    mandates = ties.groupBy("src").agg(*counts)
+    ties = materialize(typed_edges(relations, _COUNTED.values()).distinct())
+    n_ties = sum(map(F.col, _COUNTED))
+    busy = ties.groupBy("src").agg(*_tie_counts()).where(n_ties >= _BUSY_TIES)
     homes = residents(addresses).withColumnRenamed("person_id", "src")
-    busiest = "max_by(struct(src, n_controlled, n_represented), n_controlled + n_represented)"
-    shared = materialize(
-        skew_join(homes, mandates, "src", "left")
-        .fillna(0, ["n_controlled", "n_represented"])
-        .groupBy("address_key")
-        .agg(F.count("*").alias("n_persons"), F.expr(busiest).alias("busiest"))
-        .where(F.col("n_persons") > 1)
-    )
-    other_ties = (
-        skew_join(homes, shared, "address_key")
-        .where("src != busiest.src")
-        .transform(skew_join, ties, "src")
-        .select("address_key", "busiest.src", "dst", "rel")
+    homes = materialize(skew_join(homes, busy, "src", "left"))
+    busy_homes, plain_homes = homes.where(n_ties.isNotNull()), homes.where(n_ties.isNull())
+
+    busiest = F.max(F.struct(n_ties, "src", *_COUNTED))
+    crew_at = busy_homes.groupBy("address_key").agg(
+        content_hash(["src"]).alias("crew"),
+        busiest["src"].alias("busiest"),
+        *(busiest[name].alias(name) for name in _COUNTED),
     )
-    further = skew_join(other_ties, ties, ties.columns, "left_anti").distinct()
+    crowds = homes.groupBy("address_key").agg(F.count("*").alias("n_persons"))
+    shared = materialize(crowds.where("n_persons > 1").join(crew_at, "address_key", "left"))
+    one_address = F.min("address_key").alias("address_key")
+    crews = shared.dropna().groupBy("crew", "busiest").agg(one_address)
+
+    in_crews = skew_join(busy_homes, crews, "address_key").select("crew", "busiest", "src")
+    of_crews = _further_ties(in_crews, ties)
+    others = skew_join(plain_homes, shared.select("address_key", "crew", "busiest"), "address_key")
+    of_others = _further_ties(others.drop(*_COUNTED), ties)
+    beyond_crew = skew_join(of_others, of_crews, ["crew", "dst", "rel"], "left_anti")
+    crew_counts = of_crews.groupBy("crew").agg(*_tie_counts())
+    added = skew_join(shared.select("address_key", "crew"), crew_counts, "crew").drop("crew")
+    added = added.unionByName(beyond_crew.groupBy("address_key").agg(*_tie_counts()))
     return (
-        shared.select("address_key", "n_persons", "busiest.*")
-        .unionByName(further.groupBy("address_key").agg(*counts), allowMissingColumns=True)
+        shared.unionByName(added, allowMissingColumns=True)
         .groupBy("address_key")
-        .agg(*(F.sum(name).alias(name) for name in ("n_persons", "n_controlled", "n_represented")))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_persons", *_COUNTED)))
     )
 
 

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdgraph.groups import components, jobs, people, search
+from holdgraph.graphs.jobs import load_graph
+from holdgraph.groups import components, cuts, jobs, people, search, snapshots
 from holdgraph.groups.rules import MembershipRules
+from holdgraph.plans.concurrency import concurrently
 from holdgraph.plans.stages import materialize, scratch_path
 from holdgraph.sources.archive import restore_graph_files
+from holdgraph.sources.graph_files import TYPED_EDGE, WEIGHTED_EDGE, Layout
 from holdgraph.sources.registry import Registry
 
 
@@ -28,6 +31,22 @@ def group_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.find_group_members(spark, *files, scratch_path(spark, "group-search"))
 
 
+def snapshot_company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parent of each company in the target file and that parent's group, from snapshots."""
+    registry = Registry(spark, data_dir)
+
+    def saved(graph: str, edge_layout: Layout) -> str:
+        files = restore_graph_files(registry, f"{graph}_vertices", f"{graph}_edges")
+        load_graph(spark, *files, folder := scratch_path(spark, "snapshot"), edge_layout)
+        return folder
+
+    folders = concurrently(
+        spark, lambda: saved("holder", WEIGHTED_EDGE), lambda: saved("group", TYPED_EDGE)
+    )
+    [companies] = restore_graph_files(registry, "holder_targets")
+    return snapshots.company_groups(spark, *folders, companies, scratch_path(spark, "published"))
+
+
 def parent_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone directly tied to a watched parent, which is where its label starts."""
     registry = Registry(spark, data_dir)
@@ -73,6 +92,14 @@ def group_link_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.link_paths(registry["relation_edges"], registry["group_parents"])
 
 
+def group_cut_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members whose removal would split a watched group, and what each would cut off."""
+    registry = Registry(spark, data_dir)
+    return cuts.cut_vertices(
+        registry["relation_edges"], registry["relation_vertices"], registry["group_parents"]
+    )
+
+
 def relation_components(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -39,6 +39,27 @@ def _role() -> Column:
     return role.otherwise("executive").alias("role")
 
 
+def _peers(key_people: DataFrame, homes: DataFrame) -> DataFrame:
+    """(parent_id, person_id, via_person): who shares an address with which key person.
+
+    The two smallest key people of an address are enough to give every resident the smallest one
+    other than themselves, so a mailbox firm never pairs all its customers.
+    """
+    place = F.dense_rank().over(Window.partitionBy("parent_id", "address_key").orderBy("person_id"))
+    contacts = (
+        skew_join(key_people, homes, "person_id")
+        .withColumn("place", place)
+        .where(F.col("place") <= 2)
+        .select("parent_id", "address_key", F.col("person_id").alias("via_person"))
+    )
+    return (
+        skew_join(homes, contacts, "address_key")
+        .where(F.col("person_id") != F.col("via_person"))
+        .groupBy("parent_id", "person_id")
+        .agg(F.min("via_person").alias("via_person"))
+    )
+
+
 class MembershipRules:
     """The rules for a set of parents. The cores are searched once and shared between rules."""
 
@@ -50,7 +71,7 @@ class MembershipRules:
     def cores(self) -> DataFrame:
         """(parent_id, company_id): each parent and all that it controls at any depth."""
         reached = self._search(self._control)
-        return materialize(reached.select("parent_id", F.col("id").alias("company_id")))
+        return reached.select("parent_id", F.col("id").alias("company_id"))
 
     def direct_investments(self) -> DataFrame:
         """Rule 1: (parent_id, company_id, rel, company_is_parent)."""
@@ -76,16 +97,8 @@ class MembershipRules:
 
     def key_people(self, listed: DataFrame) -> DataFrame:
         """(parent_id, person_id, role): the core's officers and the persons above the parent."""
-        upwards = reverse(self._control)
-        above, officers = concurrently(
-            listed.sparkSession, lambda: self._search(upwards), lambda: self._officers
-        )
-        # One more step from everything above also finds a parent that is on a control ring.
-        holders = skew_join(above.withColumnRenamed("id", "dst"), self._control, "dst")
-        controllers = of_type(holders, listed, GROUP_CODES.person, "src")
         return materialize(
-            officers.select("parent_id", "person_id", "rel")
-            .union(controllers.select("parent_id", "src", "rel"))
+            self._key_ties(listed)
             .groupBy("parent_id", "person_id")
             .agg(F.min("rel").alias("rel"))
             .select("parent_id", "person_id", _role())
@@ -101,47 +114,48 @@ class MembershipRules:
         return self._outside_ties(officers, POSITION)
 
     def shared_address(self, key_people: DataFrame, addresses: DataFrame) -> DataFrame:
-        """Rule 5: (parent_id, peer_id, company_id, via_person).
-
-        The two smallest key people of an address are enough to give every resident the smallest
-        one other than themselves, so a mailbox firm never pairs all its customers.
-        """
-        homes = materialize(residents(addresses))
-        place = F.row_number().over(
-            Window.partitionBy("parent_id", "address_key").orderBy("person_id")
-        )
-        contacts = (
-            skew_join(key_people, homes, "person_id")
-            .withColumn("place", place)
-            .where(F.col("place") <= 2)
-            .select("parent_id", "address_key", F.col("person_id").alias("via_person"))
-        )
-        peers = (
-            skew_join(homes, contacts, "address_key")
-            .where(F.col("person_id") != F.col("via_person"))
-            .groupBy("parent_id", "person_id")
-            .agg(F.min("via_person").alias("via_person"))
-        )
+        """Rule 5: (parent_id, peer_id, company_id, via_person)."""
+        peers = _peers(key_people, materialize(residents(addresses)))
         return self._outside_ties(peers, CONTROL).withColumnRenamed("person_id", "peer_id")
 
     def genealogy(self, listed: DataFrame, addresses: DataFrame) -> DataFrame:
-        """(parent_id, company_id) for every member company, with a flag for each rule."""
-        key_people = self.key_people(listed)
-        rules = {
-            "invested": self.direct_investments(),
-            "controlled": self.cores,
-            "people_control": self.people_control(key_people),
-            "people_position": self.people_positions(),
-            "shared_address": self.shared_address(key_people, addresses),
+        """(parent_id, company_id) for every member company, with a flag for each rule.
+
+        Each rule but the second follows one kind of tie from some ids. These are tagged with
+        their rule and joined to the edges together.
+        """
+        key_ties, homes = concurrently(
+            listed.sparkSession,
+            lambda: self._key_ties(listed),
+            lambda: materialize(residents(addresses)),
+        )
+        parents = self._parents.withColumnRenamed("id", "person_id")
+        outside = {
+            "people_control": (key_ties, CONTROL),
+            "people_position": (self._officers, POSITION),
+            "shared_address": (_peers(key_ties, homes), CONTROL),
         }
-        admissions = union_all(
-            members.select("parent_id", "company_id", F.lit(rule).alias("rule"))
-            for rule, members in rules.items()
+        investing = [("invested", (parents, rel)) for rel in INVESTMENT_RELATIONS]
+        followed = [*investing, *outside.items()]
+        starts = union_all(
+            people.selectExpr("parent_id", "person_id", f"{rel} AS rel", f"'{rule}' AS rule")
+            for rule, (people, rel) in followed
         )
+        ties = self._ties(*INVESTMENT_RELATIONS, POSITION)
+        admitted = skew_join(starts, ties, ["person_id", "rel"])
+
+        def by(rule: str) -> Column:
+            return F.bool_or(F.col("rule") == rule)
+
         return (
-            admissions.where(F.col("company_id") != F.col("parent_id"))
+            admitted.select(*self.cores.columns, "rule")
+            .union(self.cores.withColumn("rule", F.lit("controlled")))
+            .where(F.col("company_id") != F.col("parent_id"))
             .groupBy("parent_id", "company_id")
-            .agg(*(F.bool_or(F.col("rule") == rule).alias(rule) for rule in rules))
+            .agg(
+                *(by(rule).alias(rule) for rule in ("invested", "controlled")),
+                *((by(rule) & ~by("controlled")).alias(rule) for rule in outside),
+            )
         )
 
     def bridging_people(self, listed: DataFrame) -> DataFrame:
@@ -171,12 +185,25 @@ class MembershipRules:
 
     @cached_property
     def _officers(self) -> DataFrame:
-        return (
+        return materialize(
             skew_join(self.cores, self._ties(LEGAL_REP, EXECUTIVE), "company_id")
             .groupBy("parent_id", "person_id")
             .agg(F.min("rel").alias("rel"), F.min("company_id").alias("via_company"))
         )
 
+    def _key_ties(self, listed: DataFrame) -> DataFrame:
+        """(parent_id, person_id, rel) for each way in which somebody is a key person."""
+        control = self._control
+
+        def controllers() -> DataFrame:
+            # One more step from everything above also finds a parent that is on a control ring.
+            above = self._search(reverse(control)).withColumnRenamed("id", "dst")
+            persons = of_type(skew_join(above, control, "dst"), listed, GROUP_CODES.person, "src")
+            return materialize(persons.selectExpr("parent_id", "src AS person_id", "rel"))
+
+        above, officers = concurrently(listed.sparkSession, controllers, lambda: self._officers)
+        return above.union(officers.select(above.columns))
+
     def _outside_ties(self, people: DataFrame, relation: int) -> DataFrame:
         details = people.drop("parent_id", "person_id").columns
         tied = skew_join(people, self._ties(relation), "person_id")

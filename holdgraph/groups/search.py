@@ -6,6 +6,7 @@ is one run of connected components and one join, however many parents there are.
 """
 
 from collections.abc import Iterable
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,16 +23,18 @@ from holdgraph.operators.graph import (
     degrees,
     links,
     typed_edges,
-    with_type,
+    with_own_type,
 )
-from holdgraph.operators.traversal import Trail, first_path, search
+from holdgraph.operators.traversal import Trail, search, search_levels
 from holdgraph.plans.concurrency import concurrently
 from holdgraph.plans.skew import skew_join
-from holdgraph.plans.stages import materialize
+from holdgraph.plans.stages import materialize, stage
 
 # A membership line: the id, the tag 1 with its type, and the tag 2 with its labels.
 MEMBERSHIP_LINE = "%s  1   %s    2    %s"
 
+_TRACED_PER_STEP = 8
+
 
 def watched(parents: DataFrame) -> DataFrame:
     """The distinct non-null ``parent_id`` values, each also as its own ``id``."""
@@ -64,7 +67,8 @@ class Groups:
     """The outcome of the group search, kept per component and not per id.
 
     Labels spread along ``spreading`` relations. The first step from a parent may use any
-    relation, unless ``first_relations`` narrows that.
+    relation, unless ``first_relations`` narrows that. Stored ``components`` over the spreading
+    relations spare the search for them.
     """
 
     def __init__(
@@ -73,9 +77,12 @@ class Groups:
         parents: DataFrame,
         spreading: Iterable[int] = SPREADING_RELATIONS,
         first_relations: Iterable[int] | None = None,
+        components: DataFrame | None = None,
     ):
         self._edges = typed_edges(relations, spreading)
-        linked = materialize(connected_components(self._edges))
+        if components is None:
+            components = materialize(connected_components(self._edges))
+        linked = components.where(F.col("component_size") > 1)
         self._labelled = materialize(
             skew_join(first_ring(relations, parents, first_relations), linked, "id", "left")
             .select(
@@ -94,7 +101,7 @@ class Groups:
 
     def typed_labels(self, listed: DataFrame) -> DataFrame:
         """:meth:`labels` with ``vtype``, which is looked up once per id and not per label."""
-        typed = with_type(self.members(), listed, GROUP_CODES.unlisted)
+        typed = with_own_type(self.members(), listed, GROUP_CODES.unlisted)
         return typed.select(F.explode("labels").alias("parent_id"), "id", "vtype")
 
     def members(self) -> DataFrame:
@@ -111,7 +118,7 @@ class Groups:
         """(id, vtype, labels, line): each member with its type, as text for the result file."""
         labels = joined(F.col("labels"))
         line = F.format_string(MEMBERSHIP_LINE, "id", "vtype", labels)
-        return with_type(self.members(), listed, GROUP_CODES.unlisted).select(
+        return with_own_type(self.members(), listed, GROUP_CODES.unlisted).select(
             "id", "vtype", labels.alias("labels"), line.alias("line")
         )
 
@@ -171,16 +178,36 @@ def member_distances(relations: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def link_paths(relations: DataFrame, parents: DataFrame) -> DataFrame:
-    """(parent_a, parent_b, hops, path): a shortest chain of spreading ties between two parents."""
-    starts = watched(parents)
+    """(parent_a, parent_b, hops, path): a shortest chain of spreading ties between two parents.
+
+    The components tell which pairs have one, so the search ends with the last of them. It keeps
+    one predecessor per id, and only the paths of those pairs are traced back.
+    """
     pairs = materialize(links(typed_edges(relations, SPREADING_RELATIONS)))
+    starts = materialize(watched(parents).join(connected_components(pairs), "id"))
+    others = starts.select("id", "component")
+    wanted = stage(skew_join(starts.drop("id"), others, "component").where("parent_id < id"))
     # Most ids have a single link, and no path between two others leads through those.
     dead_ends = degrees(pairs).where(F.col("degree") == 1).join(starts, "id", "left_anti")
     passable = attach(attach(pairs, dead_ends, "src", "left_anti"), dead_ends, "dst", "left_anti")
-    routes = search(starts, materialize(passable), first_path(), undirected=True)
-    return among(routes.where(F.col("parent_id") < F.col("id")), starts, "id").select(
+
+    route, last_stop = ["parent_id", "id"], Trail(start=F.col("id"), extend=F.col("src"))
+    searching = search_levels(watched(wanted.rows), materialize(passable), last_stop, True)
+    levels, n_found = [next(searching).rows], 0
+    while n_found < wanted.count:
+        levels.append(next(searching).rows)
+        n_found += levels[-1].join(wanted.rows, route).count()
+
+    paths = wanted.rows.select(*route, F.array("id").alias("path"))
+    further = F.array_compact(F.array_prepend("path", F.col("trail")))
+    for some in batched(reversed(levels[1:]), _TRACED_PER_STEP):
+        for level in some:
+            stepped = paths.join(level, route, "left").withColumn("path", further)
+            paths = stepped.select("parent_id", F.coalesce("trail", "id").alias("id"), "path")
+        paths = materialize(paths)
+    return paths.select(
         F.col("parent_id").alias("parent_a"),
-        F.col("id").alias("parent_b"),
-        "hops",
-        joined(F.col("trail"), ">").alias("path"),
+        F.element_at("path", -1).alias("parent_b"),
+        (F.size("path") - 1).alias("hops"),
+        joined(F.col("path"), ">").alias("path"),
     )

@@ -1,5 +1,6 @@
 """The corporate-group queries in plain DuckDB SQL, as an independent check."""
 
+from holdgraph.ownership.sql import ULTIMATE_HOLDER_JOB_SQL
 from holdgraph.sources.sql import GROUP_FILES, RELATION_GRAPH, comparable, statement
 
 PARENTS = """
@@ -79,6 +80,23 @@ GROUP_MEMBERS_JOB_SQL = statement(
     FROM members LEFT JOIN types USING (id)""",
 )
 
+SNAPSHOT_COMPANY_GROUPS_SQL = statement(
+    f"""
+    answers AS (
+        SELECT company_id, status, if(status = 'none', company_id, holder) AS parent_id
+        FROM ({ULTIMATE_HOLDER_JOB_SQL})),
+    parents AS (SELECT DISTINCT parent_id FROM answers)""",
+    GROUP_FILES,
+    LABELS,
+    select="""
+    SELECT company_id, status, parent_id,
+        if(status = 'cycle', NULL, count(id)) AS n_members,
+        if(status = 'cycle', NULL, count(id) FILTER (vtype = 2)) AS n_persons,
+        if(status = 'cycle', NULL, count(id) FILTER (id = company_id) > 0) AS in_group
+    FROM answers LEFT JOIN labelled USING (parent_id) LEFT JOIN types USING (id)
+    GROUP BY company_id, status, parent_id""",
+)
+
 PARENT_NEIGHBOURS_SQL = statement(
     RELATION_GRAPH,
     PARENTS,

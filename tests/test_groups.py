@@ -1,25 +1,30 @@
 """The group search and the membership rules on cases worked out by hand."""
 
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from holdgraph.codes import SPREADING_RELATIONS
 from holdgraph.functions.ids import PLACEHOLDER_ID
-from holdgraph.groups import jobs
-from holdgraph.groups.people import shared_addresses
+from holdgraph.groups import jobs, people, snapshots
+from holdgraph.groups.cuts import cut_vertices
 from holdgraph.groups.rules import MembershipRules
 from holdgraph.groups.search import Groups, first_ring, link_paths, placeholder_inflation
-from holdgraph.operators.graph import both_ways, edge_ends, typed_edges
+from holdgraph.operators import traversal
+from holdgraph.operators.graph import PropertyGraph, both_ways, edge_ends, typed_edges
 from holdgraph.operators.messages import pass_messages
+from holdgraph.sources.registry import Registry
 from tests.support import (
     assert_rows,
     distances,
     file_times,
     folder_lines,
+    join_sizes,
     neighbours,
     random_graphs,
+    scans_of,
     stopping_at,
     table,
     text_file,
@@ -47,8 +52,13 @@ EXAMPLE_LINES = """\
 1600 1700 100
 1900 2000 100
 2000 2100 100""".splitlines()
-TYPES = dict.fromkeys(range(100, 2200, 100), 1) | dict.fromkeys([300, 400, 600, 700, 1600], 2)
-TYPES[1100] = 3
+# Its ids by type: enterprises, persons and one other body.
+IDS = {
+    1: [100, 200, 500, 800, 900, 1000, 1200, 1300, 1400, 1500, 1700, 1800, 1900, 2000, 2100],
+    2: [300, 400, 600, 700, 1600],
+    3: [1100],
+}
+TYPES = {n: vtype for vtype, ids in IDS.items() for n in ids}
 LABELS = {n: [100] if n == 1800 else [100, 200] for n in TYPES if n != 1100}
 
 
@@ -70,7 +80,7 @@ def test_the_search_from_text_files_appends_its_lines_once(spark, tmp_path):
     vertices = text_file(tmp_path / "v", [f"{n} {vtype}" for n, vtype in TYPES.items()])
     edges = text_file(tmp_path / "e", EXAMPLE_LINES)
     arguments = spark, vertices, edges, [100, 200], str(tmp_path / "out")
-    with stopping_at("result/_batches"):
+    with stopping_at("result/batch="):
         jobs.find_group_members(*arguments)
     jobs.find_group_members(*arguments)
     jobs.find_group_members(*arguments)
@@ -141,15 +151,76 @@ def test_a_key_person_is_the_peer_of_another_but_not_of_themselves(spark, relati
 
 def test_the_companies_of_a_nominee_are_not_listed_at_each_of_its_addresses(spark):
     # Nominee 0 controls 50,000 companies, and shares an address and a company with as many people.
-    people = spark.range(1, 50_001)
-    homes = people.selectExpr("explode(array(0L, id)) AS person_id", "id || ' Lane' AS address")
-    edges = people.selectExpr(
+    persons = spark.range(1, 50_001)
+    homes = persons.selectExpr("explode(array(0L, id)) AS person_id", "id || ' Lane' AS address")
+    edges = persons.selectExpr(
         "stack(4, 0L, -id, 100, id, -id, 100, id, -id, 101, id, id, 100) AS (src, dst, rel)"
     )
-    counts = shared_addresses(homes, edges).drop("address_key")
+    counts = people.shared_addresses(homes, edges).drop("address_key")
     assert_rows(counts.groupBy(counts.columns).count(), [(2, 50_001, 1, 50_000)])
 
 
+@pytest.mark.parametrize("n_nominees", [2, 3])
+def test_several_nominees_at_many_addresses_are_counted_once(spark, monkeypatch, n_nominees):
+    # Each nominee shares half of its 1,000 companies with the next, and 300 addresses with all.
+    held = [(-n, 500 * n + k, 100) for n in range(1, n_nominees + 1) for k in range(1000)]
+    own = [(n, company, 100) for n in range(1, 301) for company in (-n, 500, 1999)]
+    homes = [(who, f"{n} Lane") for n in range(1, 301) for who in (n, *range(-n_nominees, 0))]
+    joined = join_sizes(monkeypatch, people)
+    counts = people.shared_addresses(
+        table(spark, "person_addresses", homes), table(spark, "relation_edges", held + own)
+    )
+    assert_rows(counts.drop("address_key"), [(n_nominees + 1, 500 * n_nominees + 501, 0)] * 300)
+    assert max(joined) <= len(held)
+
+
+def test_the_genealogy_follows_all_its_ties_in_one_scan(spark, awkward_dir):
+    registry = Registry(spark, awkward_dir)
+    rules = MembershipRules(registry["relation_edges"], registry["group_parents"])
+    members = rules.genealogy(registry["relation_vertices"], registry["person_addresses"])
+    assert scans_of("relation_edges", members) == 1
+
+
+def test_questions_on_snapshots_reuse_only_their_own_tables(spark, relations, listed, tmp_path):
+    PropertyGraph.from_lists(listed, relations).save(typed := f"{tmp_path}/typed")
+    firms = table(spark, "holding_vertices", [(100, 100), (200, 100), (5, 100)])
+    for holder in (100, 200):
+        stakes = table(spark, "holding_edges", [(holder, 1800, 0.3), (5, 5, 1.0)])
+        PropertyGraph.from_lists(firms, stakes).save(f"{tmp_path}/{holder}")
+    out = tmp_path / "out"
+
+    def ask(holder: int, companies):
+        return snapshots.company_groups(spark, f"{tmp_path}/{holder}", typed, companies, str(out))
+
+    assert_rows(ask(100, 1800), [(1800, "ok", 100, 20, 5, True)])
+    published = file_times(out)
+    assert_rows(ask(100, [5, 6]), [(5, "cycle", *[None] * 4), (6, "none", 6, 0, 0, False)])
+    holders = snapshots.holders_in_snapshot(spark, f"{tmp_path}/100", 1800, str(out))
+    assert_rows(holders, [(1800, "ok", 100, 0.3, 1)])
+    members = snapshots.members_in_snapshot(spark, typed, [100, 200], str(out))
+    assert_rows(members["id", "labels"], [(n, ",".join(map(str, LABELS[n]))) for n in LABELS])
+    assert file_times(out) == published
+    assert_rows(ask(200, 1800), [(1800, "ok", 200, 19, 5, False)])
+
+
+def test_cut_vertices_against_removing_each_member(spark):
+    edges = [(a, b, 100 + (a + 2 * b) % 5) for a, b in random_graphs(15, size=20)]
+    # A long ring with a tail, which is cut only where the two meet and along the tail.
+    edges += [(n, n + 1, 100) for n in range(1000, 1024)] + [(1020, 1000, 101)]
+    everywhere = neighbours([edge[:2] for edge in edges], undirected=True)
+    around = neighbours([(a, b) for a, b, rel in edges if rel != 104], undirected=True)
+    watched, expected = [*range(0, 780, 7), 1003], []
+    for parent in watched:
+        routes = around | {parent: everywhere.get(parent, ())}
+        members = distances(routes, parent).keys()
+        for member in members - {parent}:
+            lost = members - distances(routes | {member: ()}, parent).keys()
+            pieces = {frozenset(distances(around | {member: ()}, n)) for n in lost}
+            expected += [(parent, member, 0, len(lost), len(pieces))] * bool(lost)
+    graph = table(spark, "relation_edges", edges), table(spark, "relation_vertices", [])
+    assert_rows(cut_vertices(*graph, parents(spark, *watched, None)), expected)
+
+
 def test_a_genealogy_rerun_replaces_only_the_rows_of_its_parents(spark, listed, tmp_path):
     addresses = table(spark, "person_addresses", [])
 
@@ -174,6 +245,24 @@ def test_components_over_chosen_relations_resume_after_a_stop(spark, tmp_path):
     assert saved and saved == file_times(tmp_path / "progress")
 
 
+def test_components_resume_in_the_middle_of_their_contraction(spark, tmp_path):
+    chain = spark.range(3000).selectExpr("id AS src", "id + 1 AS dst", "100 AS rel")
+    scattered = chain.repartition(8, "src")
+    with stopping_at("contraction-0003"):
+        jobs.publish_components(scattered, str(tmp_path))
+    saved = file_times(tmp_path / "progress")
+    found = jobs.publish_components(scattered, str(tmp_path))
+    assert_rows(found, [(n, 0, 3001) for n in range(3001)])
+    assert saved.items() < file_times(tmp_path / "progress").items()
+
+
+def test_the_search_for_link_paths_ends_with_the_last_pair(spark, monkeypatch):
+    monkeypatch.setattr(traversal, "stage", levels := Mock(wraps=traversal.stage))
+    chains = table(spark, "relation_edges", [(n, n + 1, 100) for n in range(200) if n != 100])
+    assert_rows(link_paths(chains, parents(spark, 1, 3, 150)), [(1, 3, 2, "1>2>3")])
+    assert levels.call_count == 3
+
+
 def test_link_paths_are_shortest_and_made_of_spreading_edges(spark):
     edges = [(a, b, 100 + (a + 2 * b) % 5) for a, b in random_graphs(13)]
     around = neighbours([(a, b) for a, b, rel in edges if rel != 104], undirected=True)
