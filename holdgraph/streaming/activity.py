@@ -2,12 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdgraph.filings.changes import REMOVE, SET, usable_changes
-from holdgraph.functions.times import micros, micros_between, period_number, utc_midnight
-from holdgraph.plans.skew import skew_join
+from holdgraph.filings.changes import REMOVE, SET, usable_changes, with_run
+from holdgraph.functions.times import micros, micros_between, utc_midnight
 from holdgraph.plans.stages import materialize
 from holdgraph.sources.store import Store, Table, difference
 from holdgraph.streaming.runner import StreamJob, committing, without_repeats
@@ -18,12 +17,15 @@ DAILY_COUNTS = Table(
     key=("day_start",),
 )
 FILINGS = Table(
-    "filings", "change_id bigint, company_id bigint, src bigint, effective_at timestamp"
+    "filings",
+    "change_id bigint, company_id bigint, src bigint, effective_at timestamp",
+    bucket_by="company_id",
 )
 BURSTS = Table(
     "bursts",
     "company_id bigint, first_at timestamp, last_at timestamp, n_changes bigint, n_holders bigint",
     key=("company_id", "first_at"),
+    bucket_by="company_id",
 )
 
 
@@ -59,23 +61,10 @@ def daily_counts(
 
 
 def find_bursts(filings: DataFrame, gap: timedelta) -> DataFrame:
-    """The runs of two or more filings for a company with at most ``gap`` between neighbours.
-
-    Filings within one period of that length are always in one run. The window therefore orders
-    a company's periods, of which there are few, and never its filings.
-    """
-    dated = filings.withColumn("period", period_number("effective_at", gap))
+    """The runs of two or more filings for a company with at most ``gap`` between neighbours."""
     span = [F.min("effective_at").alias("first_at"), F.max("effective_at").alias("last_at")]
-    in_order = Window.partitionBy("company_id").orderBy("period")
-    after_pause = micros_between(F.lag("last_at").over(in_order), "first_at") > micros(gap)
-    runs = (
-        dated.groupBy("company_id", "period")
-        .agg(*span)
-        .withColumn("after_pause", after_pause)
-        .select("company_id", "period", F.count_if("after_pause").over(in_order).alias("run"))
-    )
     return (
-        skew_join(dated, runs, ["company_id", "period"])
+        with_run(filings, gap)
         .groupBy("company_id", "run")
         .agg(*span, F.count("*").alias("n_changes"), F.count_distinct("src").alias("n_holders"))
         .where(F.col("n_changes") > 1)

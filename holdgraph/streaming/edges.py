@@ -1,19 +1,45 @@
-"""Streams that keep the edge tables, and the holders that follow from them, current."""
+"""Streams that keep the edge tables, and the holders and groups that follow from them, current."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdgraph.codes import CONTROL
 from holdgraph.feeds.preparation import encode_investments
-from holdgraph.filings.changes import apply_changes, existing, usable_changes
-from holdgraph.filings.jobs import HOLDINGS, QUARANTINE, open_holdings, unusable_changes
-from holdgraph.filings.refresh import HOLDERS, LINK, best_links, climb_again, open_holders
-from holdgraph.ownership.stakes import split_control
-from holdgraph.plans.stages import materialize
+from holdgraph.filings.changes import PAIR, apply_changes, existing, usable_changes
+from holdgraph.filings.jobs import HOLDINGS, QUARANTINE, opening_holdings, unusable_changes
+from holdgraph.filings.refresh import (
+    HOLDERS,
+    best_links,
+    climb_again,
+    holder_updates,
+    opening_holders,
+)
+from holdgraph.operators.components import connected_components
+from holdgraph.operators.graph import attach, degrees, edge_ends, vertex_types, without_loops
+from holdgraph.ownership.stakes import split_control, stakes
+from holdgraph.plans.stages import materialize, materialize_all
+from holdgraph.sources.registry import VERTEX_LIST
 from holdgraph.sources.screening import accepted, rejected
-from holdgraph.sources.store import Store, Table, difference
+from holdgraph.sources.store import DELETED, Store, Table, difference
 from holdgraph.streaming.runner import StreamJob, appending, committing, without_repeats
 
-CONTROL_EDGES = Table("edges", "src bigint, dst bigint, share double, rel int", key=("src", "dst"))
+CONTROL_EDGES = Table(
+    "edges", "src bigint, dst bigint, share double, rel int", key=("src", "dst"), bucket_by="dst"
+)
+TYPES = Table("types", VERTEX_LIST, bucket_by="id")
+# An id's degree counts its stakes, held or given, and tells when it leaves the table.
+GROUPS = Table(
+    "groups",
+    "id bigint, group_id bigint, group_size bigint, degree bigint",
+    key=("id",),
+    bucket_by="id",
+)
+GROUP_LINKS = Table(
+    "group_links",
+    "src bigint, dst bigint, group_id bigint",
+    key=("group_id", "src", "dst"),
+    bucket_by="group_id",
+)
 
 
 def investment_edges(lines: DataFrame, out_dir: str) -> StreamJob:
@@ -32,12 +58,18 @@ def investment_edges(lines: DataFrame, out_dir: str) -> StreamJob:
     )
 
 
-def _merge_filings(store: Store, batch: DataFrame) -> tuple[DataFrame, dict[Table, DataFrame]]:
-    """All stakes in the companies of a batch after its filings, and the changes that store them."""
-    stored = store.read(HOLDINGS, matching=usable_changes(batch).select("dst"))
-    merged = materialize(apply_changes(stored, batch))
-    changes = {HOLDINGS: difference(HOLDINGS, stored, merged), QUARANTINE: unusable_changes(batch)}
-    return existing(merged), changes
+class _Refiling:
+    """The ``companies`` of a batch of filings, with all their stakes ``before`` and ``after``."""
+
+    def __init__(self, store: Store, batch: DataFrame):
+        self.companies = usable_changes(batch).select("dst")
+        stored = materialize(store.read(HOLDINGS, matching=self.companies))
+        merged = materialize(apply_changes(stored, batch))
+        self.before, self.after = existing(stored), existing(merged)
+        self.changes = {
+            HOLDINGS: difference(HOLDINGS, stored, merged),
+            QUARANTINE: unusable_changes(batch),
+        }
 
 
 def control_edges(changes: DataFrame, holdings: DataFrame, out_dir: str) -> StreamJob:
@@ -46,12 +78,13 @@ def control_edges(changes: DataFrame, holdings: DataFrame, out_dir: str) -> Stre
     A batch splits only its own companies again, and writes only the edges that differ.
     """
     store = Store(holdings.sparkSession, out_dir)
-    open_holdings(store, holdings)
+    store.open(lambda: opening_holdings(holdings), holdings)
 
     def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        current, merge = _merge_filings(store, batch)
-        stored = store.read(CONTROL_EDGES, matching=usable_changes(batch).select("dst"))
-        return {**merge, CONTROL_EDGES: difference(CONTROL_EDGES, stored, split_control(current))}
+        refiling = _Refiling(store, batch)
+        stored = store.read(CONTROL_EDGES, matching=refiling.companies)
+        edges = difference(CONTROL_EDGES, stored, split_control(refiling.after))
+        return {**refiling.changes, CONTROL_EDGES: edges}
 
     return committing(changes, store, changes_of, CONTROL_EDGES)
 
@@ -64,15 +97,80 @@ def current_holders(
     A batch chooses new best holders only for its own companies, and climbs only their trees.
     """
     store = Store(holdings.sparkSession, out_dir)
-    open_holdings(store, holdings)
-    open_holders(store, holdings, listed)
+
+    def first_rows() -> dict[Table, DataFrame]:
+        types = {TYPES: vertex_types(listed)}
+        return opening_holdings(holdings) | opening_holders(holdings, listed) | types
 
     def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        current, merge = _merge_filings(store, batch)
-        stored = store.read(HOLDERS)
-        refiled = usable_changes(batch).select(F.col("dst").alias("company_id")).distinct()
-        kept_links = stored.select(LINK).join(refiled, "company_id", "left_anti")
-        stale, fresh = climb_again(stored, kept_links.unionByName(best_links(current, listed)))
-        return {**merge, HOLDERS: difference(HOLDERS, stale, fresh)}
+        refiling = _Refiling(store, batch)
+        types = store.read(TYPES, matching=refiling.after.select(F.col("src").alias("id")))
+        stored = store.read(HOLDERS, matching=refiling.companies.toDF("company_id"))
+        stale, fresh = climb_again(store, stored, best_links(refiling.after, types))
+        return refiling.changes | holder_updates(stale, fresh)
 
+    store.open(first_rows, holdings, listed)
     return committing(changes, store, changes_of, HOLDERS)
+
+
+def _control_links(pairs: DataFrame) -> DataFrame:
+    return without_loops(split_control(pairs).where(F.col("rel") == CONTROL)).select(PAIR)
+
+
+def _regrouped(members: DataFrame, links: DataFrame) -> dict[Table, DataFrame]:
+    """Give ``members`` the groups that ``links`` form. The others keep theirs, or are alone."""
+    links = materialize(links)
+    found = materialize(connected_components(links))
+    groups = members.join(found, "id", "left").selectExpr(
+        "id",
+        "coalesce(component, group_id, id) AS group_id",
+        "coalesce(component_size, group_size, 1) AS group_size",
+        "degree",
+    )
+    return {GROUPS: groups, GROUP_LINKS: attach(links, found, "src", group_id="component")}
+
+
+def control_groups(changes: DataFrame, holdings: DataFrame, out_dir: str) -> StreamJob:
+    """Keep (id, group_id, group_size, degree) current: the sets that control connects.
+
+    A lost link may split a group anywhere, so each group in which a batch adds or removes a link
+    is connected anew from its stored links. No other group is read.
+    """
+    store = Store(holdings.sparkSession, out_dir)
+    group = ["group_id", "group_size"]
+
+    def first_rows() -> dict[Table, DataFrame]:
+        pairs = materialize(stakes(holdings))
+        members = degrees(pairs).withColumns(dict.fromkeys(group, F.lit(None)))
+        return opening_holdings(pairs) | _regrouped(members, _control_links(pairs))
+
+    def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
+        refiling = _Refiling(store, batch)
+        before, after = refiling.before, refiling.after
+        lost = degrees(before).withColumn("degree", -F.col("degree"))
+        relinked, gains = materialize_all(
+            difference(CONTROL_EDGES, _control_links(before), _control_links(after)),
+            degrees(after).union(lost).groupBy("id").agg(F.sum("degree").alias("gain")),
+        )
+        shaken = store.read(GROUPS, matching=edge_ends(relinked)).select("group_id")
+        old_links = materialize(store.read(GROUP_LINKS, matching=shaken))
+        loosened = edge_ends(old_links).distinct().withColumn("is_loose", F.lit(True))
+        involved = gains.select("id").union(edge_ends(old_links))
+        stored = materialize(store.read(GROUPS, matching=involved))
+        members = (
+            stored.join(gains, "id", "full")
+            .join(loosened, "id", "left")
+            .withColumns({name: F.when(F.isnull("is_loose"), F.col(name)) for name in group})
+            .withColumn("degree", F.zeroifnull("degree") + F.zeroifnull("gain"))
+            .where(F.col("degree") > 0)
+        )
+        staying = old_links.join(relinked, PAIR, "left_anti").select(PAIR)
+        new = _regrouped(members, staying.union(relinked.where(~F.col(DELETED)).select(PAIR)))
+        return {
+            **refiling.changes,
+            GROUPS: difference(GROUPS, stored, new[GROUPS]),
+            GROUP_LINKS: difference(GROUP_LINKS, old_links, new[GROUP_LINKS]),
+        }
+
+    store.open(first_rows, holdings)
+    return committing(changes, store, changes_of, GROUPS)

@@ -9,39 +9,53 @@ from holdgraph.codes import SPREADING_RELATIONS
 from holdgraph.filings.changes import usable_changes
 from holdgraph.groups.search import first_ring
 from holdgraph.operators.components import connected_components, rename_ids
-from holdgraph.operators.graph import attach, typed_edges
+from holdgraph.operators.graph import attach, edge_ends, typed_edges
 from holdgraph.plans.skew import skew_join
-from holdgraph.plans.stages import materialize
-from holdgraph.sources.store import Store, Table
+from holdgraph.plans.stages import materialize, materialize_all
+from holdgraph.sources.store import DELETED, Store, Table
 from holdgraph.streaming.runner import StreamJob, committing
 
-# Every id that is not the smallest of its component, with that smallest id.
-MERGED = Table("merged", "id bigint, into bigint", key=("id",))
-MEMBERS = Table("members", "id bigint, labels array<bigint>", key=("id",))
+# A component is named by one of its ids. Its other ids are stored twice, by id and by that name.
+# A name that is given up never returns, so the rows under it are simply never read again.
+MERGED = Table("merged", "id bigint, into bigint", key=("id",), bucket_by="id")
+ABSORBED = Table("absorbed", "id bigint, into bigint", bucket_by="into")
+SIZES = Table("sizes", "id bigint, size bigint", key=("id",), bucket_by="id")
+MEMBERS = Table("members", "id bigint, labels array<bigint>", key=("id",), bucket_by="id")
 ALERTS = Table(
     "alerts",
     "parent_id bigint, change_id bigint, direction string, kind string, src bigint, dst bigint,"
     " share double",
+    bucket_by="change_id",
 )
 
 
-def _touched_components(links: DataFrame, ring: DataFrame, members: DataFrame) -> DataFrame:
-    """(id, into, labels, relabelled) for the stored components that a batch links or labels."""
-    merges = connected_components(links).select("id", F.col("component").alias("into"))
+def _touched_components(store: Store, links: DataFrame, ring: DataFrame) -> DataFrame:
+    """(id, into, size, labels, relabelled) for the stored components that a batch links or labels.
+
+    Linked components take the name of the largest, so an id is renamed only a few times.
+    """
+    names = edge_ends(links).union(ring.select("id")).distinct()
     touched = materialize(
-        merges.join(ring.select("id").distinct(), "id", "full")
-        .withColumn("into", F.coalesce("into", "id"))
-        .join(members.withColumnRenamed("labels", "old_labels"), "id", "left")
+        connected_components(links, names)
+        .join(store.read(SIZES, matching=names), "id", "left")
+        .fillna({"size": 1})
+        .join(store.read(MEMBERS, matching=names).toDF("id", "old_labels"), "id", "left")
     )
+    heard = attach(ring, touched, "id", "inner", component="component")
     label_sets = (
-        touched.select("into", F.explode("old_labels").alias("parent_id"))
-        .unionByName(attach(ring, touched, "id", "inner", into="into").drop("id"))
-        .groupBy("into")
+        touched.select("component", F.explode("old_labels").alias("parent_id"))
+        .unionByName(heard.drop("id"))
+        .groupBy("component")
         .agg(F.sort_array(F.collect_set("parent_id")).alias("labels"))
     )
+    outcomes = (
+        touched.groupBy("component")
+        .agg(F.max_by("id", F.struct("size", "id")).alias("into"), F.sum("size").alias("size"))
+        .join(label_sets, "component", "left")
+    )
     relabelled = ~F.col("labels").eqNullSafe(F.col("old_labels"))
-    return skew_join(touched, label_sets, "into", "left").select(
-        "id", "into", "labels", relabelled.alias("relabelled")
+    return skew_join(touched.drop("size"), outcomes, "component").select(
+        "id", "into", "size", "labels", relabelled.alias("relabelled")
     )
 
 
@@ -60,17 +74,25 @@ def group_members(
     spreading = list(spreading)
 
     def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        merged = store.read(MERGED)
-        links = materialize(rename_ids(typed_edges(batch, spreading), merged, "src", "dst"))
-        ring = materialize(rename_ids(first_ring(batch, parents), merged, "id"))
-        touched = materialize(_touched_components(links, ring, store.read(MEMBERS)))
+        merged = materialize(store.read(MERGED, matching=edge_ends(batch)))
+        links, ring = materialize_all(
+            rename_ids(typed_edges(batch, spreading), merged, "src", "dst"),
+            rename_ids(first_ring(batch, parents), merged, "id"),
+        )
+        touched = materialize(_touched_components(store, links, ring))
+        renamed = F.col("into") != F.col("id")
+        altered = touched.where(renamed | F.col("relabelled")).select(F.col("id").alias("into"))
+        absorbed = store.read(ABSORBED, matching=altered)
 
         def for_every_member(components: DataFrame, column: str) -> DataFrame:
-            others = attach(merged, components, "into", "inner", value=column)
+            others = attach(absorbed, components, "into", "inner", value=column)
             return components.select("id", column).union(others.select("id", "value"))
 
+        moves = for_every_member(touched.where(renamed), "into")
         return {
-            MERGED: for_every_member(touched.where(F.col("into") != F.col("id")), "into"),
+            MERGED: moves,
+            ABSORBED: moves,
+            SIZES: touched.withColumn(DELETED, renamed),
             MEMBERS: for_every_member(touched.where("relabelled"), "labels"),
         }
 
@@ -104,6 +126,7 @@ def border_alerts(changes: DataFrame, cores: DataFrame, out_dir: str) -> StreamJ
 
     def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
         alerts = border_crossings(batch, cores)
-        return {ALERTS: alerts.join(store.read(ALERTS), ["parent_id", "change_id"], "left_anti")}
+        raised = store.read(ALERTS, matching=batch.select("change_id"))
+        return {ALERTS: alerts.join(raised, ["parent_id", "change_id"], "left_anti")}
 
     return committing(changes, store, changes_of, ALERTS)

@@ -14,9 +14,11 @@ from holdgraph.sources.registry import SCHEMAS
 from holdgraph.sources.store import Store, Table
 from holdgraph.streaming.runner import StreamJob, appending, committing
 
-REQUESTS = Table("requests", SCHEMAS["holder_requests"])
+REQUESTS = Table("requests", SCHEMAS["holder_requests"], bucket_by="company_id")
 FILINGS = Table(
-    "filings", "change_id bigint, company_id bigint, effective_at timestamp, received_at timestamp"
+    "filings",
+    "change_id bigint, company_id bigint, effective_at timestamp, received_at timestamp",
+    bucket_by="company_id",
 )
 NOTICES = Table(
     "notices", "request_id bigint, change_id bigint, company_id bigint, backdated boolean"
@@ -59,7 +61,7 @@ def stale_lookups(
 
     Either side may be any amount late, so a stream-to-stream join could never evict a row, and
     would keep each company in one task. Both sides are kept as tables instead, and each batch is
-    joined to them with adaptive execution.
+    joined to the rows of its own companies, with adaptive execution.
     """
     store = Store(requests.sparkSession, out_dir)
     filings = usable_changes(changes).select(
@@ -67,7 +69,9 @@ def stale_lookups(
     )
 
     def changes_of(batch: DataFrame) -> dict[Table, DataFrame]:
-        old_requests, old_filings = store.read(REQUESTS), store.read(FILINGS)
+        companies = batch.select("company_id")
+        old_requests = store.read(REQUESTS, matching=companies)
+        old_filings = store.read(FILINGS, matching=companies)
         new_requests = batch.select(old_requests.columns).dropna()
         arrived = batch.select(old_filings.columns).dropna().distinct()
         new_filings = materialize(arrived.join(old_filings, "change_id", "left_anti"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from holdgraph.functions.text import joined
 from holdgraph.groups.rules import MembershipRules
-from holdgraph.ownership.queries import ultimate_holders_all
-from holdgraph.plans.stages import scratch_path
+from holdgraph.ownership.jobs import publish_ultimate_holders
+from holdgraph.plans.stages import JobFolder, fingerprint, scratch_path
 from holdgraph.sources.registry import Registry
 from holdgraph.streaming import activity, edges, groups, lookups
 
@@ -42,16 +42,26 @@ def stream_ultimate_holders(
     return holders.drop("direct_holder", "direct_share")
 
 
+def stream_control_groups(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The group that control ties each id into, after the filings that have arrived."""
+    out_dir = out_dir or scratch_path(spark, "control-groups")
+    registry = Registry(spark, data_dir)
+    changes = registry.stream("holding_changes")
+    job = edges.control_groups(changes, registry["holding_edges"], out_dir)
+    return job.catch_up().drop("degree")
+
+
 def stream_holder_lookups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The ultimate holder for each request."""
     out_dir = out_dir or scratch_path(spark, "lookups")
-    return lookups.holder_lookups(
-        Registry(spark, data_dir).stream("holder_requests"),
-        ultimate_holders_all(spark, data_dir),
-        out_dir,
-    ).catch_up()
+    registry = Registry(spark, data_dir)
+    graph = registry["holding_edges"], registry["holding_vertices"]
+    holders = publish_ultimate_holders(*graph, f"{out_dir}/graph-{fingerprint(spark, *graph)}")
+    return lookups.holder_lookups(registry.stream("holder_requests"), holders, out_dir).catch_up()
 
 
 def stream_stale_lookups(
@@ -83,7 +93,9 @@ def stream_group_alerts(
     """The filings that cross the border of a watched group's core."""
     out_dir = out_dir or scratch_path(spark, "alerts")
     registry = Registry(spark, data_dir)
-    cores = MembershipRules(registry["relation_edges"], registry["group_parents"]).cores
+    graph = registry["relation_edges"], registry["group_parents"]
+    job = JobFolder(spark, f"{out_dir}/graph-{fingerprint(spark, *graph)}")
+    cores = job.result("cores", lambda: MembershipRules(*graph).cores)
     changes = registry.stream("holding_changes")
     return groups.border_alerts(changes, cores, out_dir).catch_up()
 

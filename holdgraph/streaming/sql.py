@@ -2,7 +2,7 @@
 
 from holdgraph.feeds.sql import ENCODED
 from holdgraph.filings.sql import EVENTS, FILINGS, TYPES, climbs_over
-from holdgraph.groups.sql import CORES, LABELS, PARENTS
+from holdgraph.groups.sql import COMPONENTS, CORES, LABELS, PARENTS
 from holdgraph.ownership.sql import ANSWER, HOLDER_CLIMBS
 from holdgraph.sources.sql import RELATION_GRAPH, statement
 
@@ -24,6 +24,18 @@ STREAM_ULTIMATE_HOLDERS_SQL = statement(
     EVENTS, TYPES, select=f"SELECT * EXCLUDE weakest FROM ({climbs_over('closing')})"
 )
 
+STREAM_CONTROL_GROUPS_SQL = statement(
+    EVENTS,
+    """
+    edges AS (
+        SELECT src, dst, if(share < max(share) OVER (PARTITION BY dst), 104, 100) AS rel
+        FROM closing)""",
+    COMPONENTS,
+    select="""
+    SELECT id, component AS group_id, count(*) OVER (PARTITION BY component) AS group_size
+    FROM components""",
+)
+
 STREAM_HOLDER_LOOKUPS_SQL = statement(
     HOLDER_CLIMBS,
     select=f"""

@@ -15,6 +15,7 @@ STREAMED_TABLES = {
     "stream_investment_edges": ["investment_feed"],
     "stream_control_edges": ["holding_changes"],
     "stream_ultimate_holders": ["holding_changes"],
+    "stream_control_groups": ["holding_changes"],
     "stream_holder_lookups": ["holder_requests"],
     "stream_stale_lookups": ["holder_requests", "holding_changes"],
     "stream_group_members": ["relation_edges"],
