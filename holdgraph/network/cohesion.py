@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdgraph.operators.graph import among, attach, both_ways, degrees, links
+from holdgraph.operators.trees import peel_trees
 from holdgraph.plans.skew import skew_join
-from holdgraph.plans.stages import Stage, materialize, stage, union_all
+from holdgraph.plans.stages import materialize, stage
 
-# The links are shuffled once for all the estimates of a saved step.
-_ESTIMATES_PER_STEP = 4
+# Every id that is left without the trees has at least this core number.
+_CORE_LEVEL = 2
 
 
 def triangles(edges: DataFrame) -> DataFrame:
@@ -60,35 +61,34 @@ def _supported_levels(arcs: DataFrame, estimates: DataFrame) -> DataFrame:
     )
 
 
-def _above(levels: DataFrame, floor: int) -> Stage:
-    return stage(levels.where(F.col("level") > floor), total=F.sum("level"), lowest=F.min("level"))
+def _lowered(arcs: DataFrame, levels: DataFrame) -> DataFrame:
+    """(id, level, was) after the ids that counted on a neighbour's former level look again."""
+    fallen = attach(arcs, levels.where("level < was"), "src", "inner", now="level", was="was")
+    doubted = (
+        attach(fallen, levels.where(F.col("level") > _CORE_LEVEL), "dst", "inner", level="level")
+        .where("now < level AND level <= was")
+        .select(F.col("dst").alias("id"))
+        .distinct()
+    )
+    supported = _supported_levels(among(arcs, doubted, "dst"), levels).toDF("id", "supported")
+    return levels.join(supported, "id", "left").selectExpr(
+        "id", "least(level, supported) AS level", "level AS was"
+    )
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """(id, degree, core_number) for every id with a link.
 
-    Estimates start at the degree and fall to what the neighbours' estimates support (Montresor,
-    De Pellegrini and Miorandi, 2013). An id that has fallen to a level that all are known to
-    reach is settled, and its links leave the graph, which soon shrinks to its tightest parts.
+    Trees have core number 1 and are peeled off first. In the rest, estimates start at the degree
+    and fall to what the neighbours support (Montresor, De Pellegrini and Miorandi, 2013).
     """
     pairs = materialize(links(edges))
-    sizes = materialize(degrees(pairs))
-    floor = 1
-    proven = [sizes.select("id", F.lit(floor).alias("level"))]
-    estimates = _above(sizes.toDF("id", "level"), floor)
-    while estimates.count:
-        pairs = materialize(among(among(pairs, estimates.rows, "src"), estimates.rows, "dst"))
-        arcs, levels = both_ways(pairs), estimates.rows
-        for _ in range(_ESTIMATES_PER_STEP):
-            levels = _supported_levels(arcs, levels)
-        previous, estimates = estimates, _above(levels, floor)
+    core = peel_trees(pairs).where("core_degree > 0")
+    fell = F.count_if(F.col("level") < F.col("was"))
+    levels = stage(core.selectExpr("id", "core_degree AS level", f"{2**62} AS was"), fell=fell)
+    arcs = materialize(both_ways(among(among(pairs, levels.rows, "src"), levels.rows, "dst")))
+    while levels["fell"]:
+        previous, levels = levels, stage(_lowered(arcs, levels.rows), fell=fell)
         previous.release()
-        if estimates["total"] == previous["total"]:
-            break
-        if estimates.count == previous.count:
-            # Nobody left, so these ids support one another at the lowest of their levels.
-            floor = estimates["lowest"]
-            proven.append(estimates.rows.withColumn("level", F.lit(floor)))
-            estimates = _above(estimates.rows, floor)
-    highest = F.max("level").cast("int").alias("core_number")
-    return sizes.join(union_all([*proven, estimates.rows]).groupBy("id").agg(highest), "id")
+    core_number = F.coalesce("level", F.lit(1)).cast("int").alias("core_number")
+    return degrees(pairs).join(levels.rows, "id", "left").select("id", "degree", core_number)

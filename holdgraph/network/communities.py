@@ -1,4 +1,4 @@
-"""Splitting oversized connected groups into communities, by merging while modularity rises."""
+"""Splitting connected groups into communities, by merging while modularity rises."""
 
 from collections.abc import Iterator
 
@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdgraph.operators.components import connected_components, rename_ids
-from holdgraph.operators.graph import attach, both_ways, links, without_loops
+from holdgraph.operators.forest import Forest
+from holdgraph.operators.graph import among, attach, both_ways, links, without_loops
 from holdgraph.plans.skew import skew_join
-from holdgraph.plans.stages import materialize, stage
+from holdgraph.plans.stages import materialize, stage, union_all
 
 
 def _wanted_merges(ties: DataFrame) -> DataFrame:
-    """(id, into, gain) for each cluster whose most rewarding neighbour is larger than itself.
+    """(id, into, component) for each cluster whose most rewarding neighbour is the larger one.
 
     A tie stands for ``n_links`` of its component's ``total``; inner ties are self-loops. The
     gain is the number of links between two clusters beyond what chance would put there.
@@ -27,53 +28,55 @@ def _wanted_merges(ties: DataFrame) -> DataFrame:
     tie_break = F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst"))
     best = F.max(F.struct(gain.alias("gain"), tie_break, "dst", is_larger.alias("is_larger")))
     return (
-        sized.groupBy(F.col("src").alias("id"))
+        sized.groupBy(F.col("src").alias("id"), "component")
         .agg(best.alias("best"))
         .where((F.col("best.gain") > 0) & F.col("best.is_larger"))
-        .select("id", F.col("best.dst").alias("into"), "best.gain")
+        .select("id", F.col("best.dst").alias("into"), "component")
     )
 
 
-def _merge_passes(first_ties: DataFrame, min_gain: float) -> Iterator[DataFrame]:
-    """Merge clusters in parallel passes, and yield the (id, into) moves of each."""
+def _merge_passes(first_ties: DataFrame) -> Iterator[DataFrame]:
+    """Merge clusters in parallel passes, and yield the (id, into) moves of each.
+
+    A component in which no merge gains anything is finished, and leaves the ties.
+    """
     ties = stage(first_ties)
-    worthwhile = min_gain * ties.count
-    while True:
-        wanted = stage(_wanted_merges(ties.rows), gain=F.sum("gain"))
-        if not wanted.count or wanted["gain"] < worthwhile:
-            return
+    while (wanted := stage(_wanted_merges(ties.rows))).count:
         # A cluster joins only one that stays put, since that is what its gain was computed for.
         moves = attach(wanted.rows, wanted.rows, "into", "left_anti").select("id", "into")
         yield moves
+        unfinished = wanted.rows.select(F.col("component").alias("id")).distinct()
+        ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
         merged = (
-            rename_ids(ties.rows, moves, "src", "dst")
-            .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-            .agg(F.sum("n_links").alias("n_links"), F.max("total").alias("total"))
+            rename_ids(among(ties.rows, unfinished, "component"), moves, "src", "dst")
+            .groupBy(*ends, "component", "total")
+            .agg(F.sum("n_links").alias("n_links"))
         )
         previous, ties = ties, stage(merged)
         previous.release()
 
 
-def communities(edges: DataFrame, oversized: int = 100, min_gain: float = 0.002) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """(id, component, community, community_size) for every id with a link.
 
-    Components of fewer than ``oversized`` ids stay whole. In the others every id starts alone,
-    and merging stops when a pass would add less than ``min_gain`` to their mean modularity.
+    Every id starts alone, and each component merges until no merge would raise its own modularity.
+    Its division therefore depends neither on its size nor on the other components.
     """
     pairs = materialize(links(edges))
     members = materialize(connected_components(pairs))
-    is_oversized = F.col("component_size") >= oversized
-    inside = attach(pairs, members.where(is_oversized), "src", "inner", component="component")
+    inside = attach(pairs, members, "src", "inner", component="component")
     totals = inside.groupBy("component").agg(F.count("*").alias("total"))
-    ties = skew_join(inside, totals, "component").select(
-        "src", "dst", F.lit(1.0).alias("n_links"), "total"
-    )
+    ties = skew_join(inside, totals, "component").withColumn("n_links", F.lit(1.0))
 
-    first_cluster = F.when(is_oversized, F.col("id")).otherwise(F.col("component"))
-    clusters = members.select("id", "component", first_cluster.alias("into"))
-    for moves in _merge_passes(ties, min_gain):
-        clusters = rename_ids(clusters, moves, "into")
-    clusters = materialize(clusters)
+    # The last cluster of an id is the top of the forest that the moves of all passes form.
+    no_moves = members.select("id", F.col("id").alias("into")).limit(0)
+    moves = union_all([no_moves, *_merge_passes(ties)])
+    moves = moves.selectExpr("id", "into AS up", "1D AS weight")
+    clusters = materialize(
+        members.join(Forest(moves).tops, "id", "left").select(
+            "id", "component", F.coalesce("top", "id").alias("into")
+        )
+    )
     summary = clusters.groupBy("into").agg(
         F.min("id").alias("community"), F.count("*").alias("community_size")
     )

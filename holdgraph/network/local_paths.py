@@ -1,0 +1,46 @@
+"""Counting shortest paths from a few pivots, in cores small enough for one task each."""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+
+def credit_in_task(arcs: pa.Table, pivots: pa.Table) -> pa.Table:
+    """(id, estimate, variance) from arcs (src, dst, weight) and (id, number, scale, doubt).
+
+    Pivots with the same number lie in different components, and are searched together.
+    """
+    arcs = arcs.sort_by("src")
+    ids, first_arc, src, degree = np.unique_all(arcs["src"].to_numpy())
+    dst, weight = np.searchsorted(ids, arcs["dst"].to_numpy()), arcs["weight"].to_numpy()
+    numbers, scale, doubt = (pivots[name].to_numpy() for name in ("number", "scale", "doubt"))
+    starts = np.searchsorted(ids, pivots["id"].to_numpy())
+    estimate, variance = np.zeros((2, len(ids)))
+
+    for number in np.unique(numbers):
+        n_paths, hops, beyond = np.zeros((3, len(ids)))
+        pivot, searched = np.zeros(len(ids), int), np.flatnonzero(numbers == number)
+        front, levels = starts[searched], []
+        n_paths[front], pivot[front] = 1, searched
+        while len(front):
+            ends = np.cumsum(degree[front])
+            shifts = first_arc[front] + degree[front] - ends
+            out = np.arange(ends[-1]) + np.repeat(shifts, degree[front])
+            levels.append(out := out[n_paths[dst[out]] == 0])
+            np.add.at(n_paths, dst[out], n_paths[src[out]])
+            hops[dst[out]], pivot[dst[out]] = len(levels), pivot[src[out]]
+            front = np.unique(dst[out])
+        for out in reversed(levels):
+            near, far = src[out], dst[out]
+            share = n_paths[near] / n_paths[far]
+            np.add.at(beyond, near, share * (weight[out] / hops[far] + beyond[far]))
+        credit = hops * beyond * scale[pivot]
+        estimate += credit
+        variance += doubt[pivot] * credit**2
+    return pa.table([ids, estimate, variance], ["id", "estimate", "variance"])
+
+
+# This function travels with the tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,10 +6,14 @@ from itertools import combinations
 
 import pytest
 
+from holdgraph.codes import SPREADING_RELATIONS
+from holdgraph.network import brokers
 from holdgraph.network.brokers import betweenness
 from holdgraph.network.cohesion import core_numbers
 from holdgraph.network.communities import communities
 from holdgraph.network.reach import downstream_reach
+from holdgraph.operators.graph import links, typed_edges
+from holdgraph.sources.registry import Registry
 from tests.support import (
     PAIRS,
     assert_rows,
@@ -36,6 +40,25 @@ def test_core_numbers_against_peeling(spark):
     assert_rows(core_numbers(table(spark, PAIRS, edges)), expected)
 
 
+def exact_betweenness(around: dict) -> Counter:
+    scores = Counter(dict.fromkeys(around, 0.0))
+    for start in around:
+        hops, n_paths = shortest_paths(around, start)
+        beyond = dict.fromkeys(hops, 0.0)
+        for far in reversed(hops):
+            for near in around[far]:
+                if 0 < hops[near] < hops[far]:
+                    beyond[near] += n_paths[near] / n_paths[far] * (1 + beyond[far])
+            scores[far] += beyond[far] / 2
+    return scores
+
+
+@pytest.fixture(scope="module")
+def registry_links(spark, data_root):
+    relations = Registry(spark, str(data_root / "sf0.01"))["relation_edges"]
+    return links(typed_edges(relations, SPREADING_RELATIONS))
+
+
 def test_betweenness_is_exact_in_small_components(spark):
     edges = random_graphs(21, n_graphs=15)
     around = neighbours(edges, undirected=True)
@@ -50,12 +73,29 @@ def test_betweenness_is_exact_in_small_components(spark):
     assert_rows(scores, [(n, passing(n), True) for n in around])
 
 
-def test_sampled_betweenness_singles_out_the_chain_between_two_stars(spark):
-    edges = [(1, 0), (0, 2), *((1 + n % 2, n) for n in range(10, 410))]
-    top = betweenness(table(spark, PAIRS, edges)).where("betweenness > 0").collect()
-    assert {row.id for row in top} == {0, 1, 2}
-    assert not any(row.is_exact for row in top)
-    assert next(row.betweenness for row in top if row.id == 0) == pytest.approx(201 * 201, rel=0.1)
+def test_betweenness_is_exact_in_a_tree_of_any_size(spark):
+    edges = [(1, 0), (0, 2), *((1 + n % 2, n) for n in range(10, 4010))]
+    top = betweenness(table(spark, PAIRS, edges)).where("betweenness > 0 AND is_exact")
+    centre = 2000 * 1999 / 2 + 2000 * 2002
+    assert_rows(top.select("id", "betweenness"), [(0, 2001.0**2), (1, centre), (2, centre)])
+
+
+def test_pivots_are_added_until_the_bound_holds_in_tasks_as_by_joins(spark, monkeypatch):
+    chance = random.Random(24)
+    edges = table(spark, PAIRS, [(n, chance.randrange(n // 8 + 1)) for n in [*range(300)] * 2])
+    in_tasks = betweenness(edges, precision=0.3, first_pivots=32).toArrow()
+    rows = in_tasks.to_pandas()
+    assert rows.standard_error.max() > 0
+    assert all(rows.standard_error <= 0.3 * rows.betweenness.clip(lower=299 * 298 / 200))
+    monkeypatch.setattr(brokers, "TASK_ARCS", 100)
+    assert_rows(betweenness(edges, precision=0.3, first_pivots=32), in_tasks)
+
+
+def test_nine_in_ten_of_the_top_brokers_of_a_registry_are_found(registry_links):
+    exact = exact_betweenness(neighbours(tuples(registry_links), undirected=True))
+    found = betweenness(registry_links).toPandas().nlargest(50, "betweenness")
+    assert len(set(found.id) & {n for n, _ in exact.most_common(50)}) >= 45
+    assert all(abs(found.betweenness - found.id.map(exact)) <= 4 * found.standard_error + 1e-6)
 
 
 def test_reach_is_close_to_the_true_count(spark):
@@ -69,22 +109,36 @@ def test_reach_is_close_to_the_true_count(spark):
         assert n_direct <= estimate == pytest.approx(len(distances(around, n)) - 1, rel=0.06)
 
 
-def test_communities_split_an_oversized_component_and_leave_small_ones_whole(spark):
+def modularity(edges: list[tuple], community: dict) -> float:
+    volumes = Counter(community[end] for pair in edges for end in pair)
+    inside = sum(community[a] == community[b] for a, b in edges) / len(edges)
+    return inside - sum((volume / 2 / len(edges)) ** 2 for volume in volumes.values())
+
+
+def test_components_of_any_size_fall_into_their_communities(spark):
     chance = random.Random(23)
     clubs = [range(start, start + 25) for start in range(0, 200, 25)]
     large = [pair for club in clubs for pair in combinations(club, 2) if chance.random() < 0.3]
     large += [(club[0], (club[0] + 30) % 200) for club in clubs]
-    small = [(1000, 1001), (1002, 1001), (1002, 1003), (1003, 1002), (1004, 1004)]
+    # Pairs of cliques with one link between them, of 8, 99 and 100 ids, and a triangle.
+    sizes = {1000: 4, 1100: 4, 2000: 49, 2100: 50, 3000: 50, 3100: 50, 4000: 3}
+    small = [pair for n, size in sizes.items() for pair in combinations(range(n, n + size), 2)]
+    small += [(1000, 1100), (2000, 2100), (3000, 3100), (5000, 5000)]
     rows = tuples(communities(table(spark, PAIRS, large + small)))
 
     members = defaultdict(list)
     for n, _, community, _ in rows:
         members[community].append(n)
-    assert sorted(members[1000]) == [1000, 1001, 1002, 1003]
+    assert {first: len(ids) for first, ids in members.items() if first >= 1000} == sizes
     for n, component, community, size in rows:
-        assert component == (0 if n < 200 else 1000)
+        assert component == n - n % 1000
         assert (community, size) == (min(members[community]), len(members[community]))
-    of = {n: community for n, _, community, _ in rows}
-    volumes = Counter(of[end] for pair in large for end in pair)
-    inside = sum(of[a] == of[b] for a, b in large) / len(large)
-    assert inside - sum((volume / 2 / len(large)) ** 2 for volume in volumes.values()) > 0.8
+    assert modularity(large, {n: community for n, _, community, _ in rows}) > 0.8
+
+
+def test_the_largest_component_of_a_registry_is_divided_well(registry_links):
+    rows = communities(registry_links).toPandas()
+    largest = rows[rows.component == rows.component.mode()[0]]
+    community = dict(zip(largest.id, largest.community, strict=True))
+    inside = [pair for pair in tuples(registry_links) if pair[0] in community]
+    assert modularity(inside, community) > 0.8
