@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from holdgraph.learning import queries
 from holdgraph.learning.embeddings import embed_vertices
+from holdgraph.learning.next_investors import best_candidates, predict_next_investors
 from holdgraph.learning.segments import segment_investors
+from holdgraph.learning.shares import estimate_shares
 from holdgraph.learning.shells import score_shell_companies
 from holdgraph.learning.training import TEST_FROM
 from holdgraph.learning.vertex_types import predict_vertex_types
+from holdgraph.operators.versions import earliest_rows
 from holdgraph.ownership.sql import STAKES
 from holdgraph.sources.registry import Registry
 from holdgraph.sources.sql import statement
@@ -83,6 +86,19 @@ def test_estimated_shares_halve_the_error_of_the_median(spark, data_root):
     assert error <= (tested.known_share - median).abs().mean() / 2
 
 
+def test_held_out_shares_change_no_estimate(spark, awkward_dir, tmp_path):
+    registry = Registry(spark, awkward_dir)
+    lines = earliest_rows(registry["investment_feed"], ["line"], ["line_id"])
+    other_share = r"regexp_replace(line, '^((?:[^\\x01]*\\x01){8})[^\\x01]*', '$1\\0.' || line_id)"
+    altered = lines.withColumn("line", F.expr(f"if(line_id % 5 = 0, {other_share}, line)"))
+    one, other = (
+        estimate_shares(feed, registry["enterprise_feed"], str(tmp_path / name))
+        for name, feed in {"a": lines, "b": altered}.items()
+    )
+    assert_rows(one["line_id", "est_share"], other["line_id", "est_share"])
+    assert not one.select("known_share").exceptAll(other.select("known_share")).isEmpty()
+
+
 def test_six_segments_explain_most_of_the_variance(spark, data_root, tmp_path):
     holders = queries.investor_segments(spark, str(data_root / "sf0.01"), str(tmp_path)).toPandas()
     styles = holders[["mean_share", "max_share", "majority_rate"]].assign(
@@ -127,6 +143,59 @@ def test_a_tenth_of_the_later_holders_are_predicted(spark, data_root, tmp_path):
         assert place == len(lists[company]) <= 5 and score == min(lists[company])
 
 
+def test_later_filings_change_no_prediction(spark, awkward_dir, tmp_path):
+    registry = Registry(spark, awkward_dir)
+    graph = registry["holding_edges"], registry["relation_edges"]
+    changes = registry["holding_changes"]
+    past = changes.where(F.col("effective_at") < F.lit(TEST_FROM))
+    assert_rows(
+        predict_next_investors(*graph, changes, str(tmp_path / "all")),
+        predict_next_investors(*graph, past, str(tmp_path / "past")),
+    )
+
+
+def test_pruned_candidates_give_the_lists_that_all_routes_would(spark):
+    chance = random.Random(31)
+    near = [
+        (anchor, 0, src, chance.randrange(5))
+        for anchor, size in enumerate([1, 3, 9, 27, 60, 90])
+        for src in chance.sample(range(90), size)
+    ]
+    taken = {dst: set(chance.sample(range(90), 3 * dst)) for dst in range(20)}
+    anchored = [
+        (anchor, 0, dst, chance.randrange(3), len(taken[dst]) + 1)
+        for dst in taken
+        for anchor in chance.sample(range(6), 2)
+    ]
+    expected = []
+    for dst, barred in taken.items():
+        pulls = {anchor: pull for anchor, _, company, pull, _ in anchored if company == dst}
+        routes = [(appeal + pulls[a], src) for a, _, src, appeal in near if a in pulls]
+        best = {src: odds for odds, src in sorted(routes) if src not in {dst, *barred}}
+        ranked = sorted(best, key=lambda src: (-best[src], src))[:5]
+        expected += [(dst, place, src, best[src]) for place, src in enumerate(ranked, 1)]
+    found = best_candidates(
+        table(spark, "anchor int, is_direct int, src int, appeal int", near),
+        table(spark, "anchor int, is_direct int, dst int, pull int, n_taken int", anchored),
+        table(spark, "src int, dst int", [(src, dst) for dst in taken for src in taken[dst]]),
+        places=5,
+    )
+    assert_rows(found, expected)
+
+
+def test_embeddings_of_a_registry_predict_its_held_out_links(spark, data_root):
+    registry = Registry(spark, str(data_root / "sf0.01"))
+    edges = registry["relation_edges"].dropna().where("src != dst")
+    is_held_out = F.pmod(F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst")), 10) == 0
+    embedded = embed_vertices(edges.where(~is_held_out), registry["relation_vertices"])
+    vectors = {n: np.array(vector) for n, _, vector in tuples(embedded)}
+    linked = {end for edge in tuples(edges.where(~is_held_out)) for end in edge[:2]}
+    held_out = [edge[:2] for edge in tuples(edges.where(is_held_out)) if linked >= set(edge[:2])]
+    strangers = [(a, random.Random(n).choice(held_out)[1]) for n, (a, _) in enumerate(held_out)]
+    near, far = ([vectors[a] @ vectors[b] for a, b in pairs] for pairs in (held_out, strangers))
+    assert area_under_roc(near, far) > 0.7
+
+
 def test_embeddings_bring_the_ends_of_held_out_links_together(spark):
     chance = random.Random(30)
     same_club = [
