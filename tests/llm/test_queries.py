@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from holdgraph.llm import corpus, queries
+from holdgraph.llm.__main__ import main
 from holdgraph.plans.stages import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, passed_through, prose
 from tests.support import assert_rows, sql_of, table
@@ -85,6 +86,14 @@ def test_trigrams_predict_held_out_texts_better_than_word_counts(spark, data_dir
     assert totals.base_score < totals.score < 0
 
 
+def test_the_command_line_saves_a_report(spark, data_dir, tmp_path):
+    main(["quality_verdicts", "--data-dir", data_dir, "--save-as", str(tmp_path / "verdicts")])
+    verdicts = pd.read_parquet(tmp_path / "verdicts").merge(
+        pd.read_parquet(f"{data_dir}/labels.parquet")
+    )
+    assert all(verdicts.kept == (verdicts.quality == 1) & ~verdicts.base_failed)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     footer, question, original = prose("footer", 60), prose("question", 30), prose("original", 200)
     table(spark, "item_id bigint, text string", [(1, question)]).write.parquet(
