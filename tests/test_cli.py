@@ -30,12 +30,14 @@ def test_from_feed_files_to_both_searches(spark, tmp_path):
         f"prepare-group-graph {feeds} --out-dir ~/g",
         f"groups --vertices ~/g/vertices --edges ~/g/edges --parents {institution} --out-dir ~/in",
         "snapshot --vertices ~/h/vertices --edges ~/h/edges --weighted --out-dir ~/snapshot",
+        f"snapshot-holders --snapshot ~/snapshot --companies {company} --out-dir ~/published",
     ]:
         cli.main(command.replace("~", str(tmp_path)).split())
-    holders = spark.read.parquet(str(tmp_path / "top/holders"))
+    holders = spark.read.parquet(str(tmp_path / "top/holders")).drop("run")
     assert_rows(holders, [(company, "ok", institution, 0.6, 1)])
     assert f"{company}  1   1    2    {institution}" in folder_lines(tmp_path / "in/result")
     assert spark.read.parquet(str(tmp_path / "snapshot/edges")).count() == 2
+    assert_rows(spark.read.parquet(f"{tmp_path}/published/*/holders"), holders)
 
 
 def test_a_named_query_is_run_and_saved(spark, awkward_dir, tmp_path):
