@@ -1,8 +1,9 @@
 """A trigram language model of a whole corpus, in shards of Elias-Fano tries.
 
 No n-gram is pruned and no machine holds the model. To train, each task sends its counted windows to
-the shard of their last two words, and each shard becomes one trie. To score, windows take the same
-way, and what comes back is one sum per document and shard.
+the shard of their last two words, and each shard becomes one trie. A shard is as large as a task
+can build, but a task can map many of them: a *shelf*. To score, windows are sent to their shelf,
+and what comes back is one sum per document and shelf.
 
 The most frequent words get ids, which are broadcast. The others are one class as contexts, and
 share its probability by their exact counts, which are joined in.
@@ -45,12 +46,13 @@ from holdgraph.llm.trigrams import (
     windows,
 )
 from holdgraph.plans.skew import skew_join
-from holdgraph.plans.stages import scratch_path, stage, write_table
+from holdgraph.plans.stages import materialize, scratch_path, stage, write_table
 from holdgraph.sources.folders import Folder
 
-# How many tokens a task holds before it sends them on, and how many it looks up at once.
-_BLOCK_TOKENS = 1_500_000
-_LOOKUP_TOKENS = 250_000
+# About a gigabyte of tries, which an executor's page cache keeps for all its tasks.
+SHELF_SHARDS = 128
+# How many tokens a task holds before it sends them on.
+_BLOCK_TOKENS = 1_000_000
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,76 +79,82 @@ def _count_windows(
 
 
 def _build_shard(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, smoothing: Smoothing, folder: str
-) -> dict:
+    shared: Broadcast, smoothing: Smoothing, folder: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Counts are merged as they arrive, so a window that all tasks send takes room only once."""
     packets = (
         (unpack_keys(keys.as_py()), unpack_numbers(counts.as_py())[0])
         for batch in batches
         for keys, counts in zip(batch["keys"], batch["counts"], strict=True)
     )
-    keys = counts = np.zeros(0, np.int64)
-    for more_keys, more_counts in gathered(packets, _BLOCK_TOKENS):
-        keys, counts = sum_by(np.append(keys, more_keys), np.append(counts, more_counts))
-    trie = smoothing.encode_trie(keys, counts, vocabulary)
-    if not folder:
-        return {"n_tokens": counts.sum(), "file": "", "trie": trie.tobytes()}
-    # Every attempt has a name of its own, and only that of a finished one gets into the table.
-    name = f"{uuid.uuid4().hex}.trie"
-    trie.tofile(Path(folder, name))
-    return {"n_tokens": counts.sum(), "file": name, "trie": b""}
+    totals = [np.zeros(0, np.int64)] * 2
+    for block in gathered(packets, _BLOCK_TOKENS // 2):
+        totals = sum_by(*map(np.append, totals, block))
+    if n_tokens := totals[1].sum():
+        trie = smoothing.encode_trie(*totals, Vocabulary(**shared.value))
+        # Every attempt has a name of its own, and only that of a finished one gets into the table.
+        file, image = (f"{uuid.uuid4().hex}.trie", b"") if folder else ("", trie.tobytes())
+        if file:
+            trie.tofile(Path(folder, file))
+        yield pa.record_batch({"n_tokens": [n_tokens], "file": [file], "trie": [image]})
 
 
 def _send_windows(
-    shared: Broadcast, lanes: np.ndarray, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast,
+    n_shards: int,
+    shelf_size: int,
+    n_lanes: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Packets of windows, with the documents that they belong to and how many each has."""
-    vocabulary, first_route = Vocabulary(**shared.value), offsets_of(lanes)
-    shard_of_route = np.repeat(np.arange(len(lanes)), lanes)
+    vocabulary, first_lane = Vocabulary(**shared.value), offsets_of(n_lanes)
 
     def routed(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         tokens = token_hashes(chunk["text"])
         keys = windows(vocabulary.ids_of(tokens.values))
         documents = np.repeat(chunk["document"].to_numpy(), tokens.lengths)
-        shards = shard_of(keys, len(lanes))
-        return keys, documents, first_route[shards] + documents % lanes[shards]
+        shelves = shard_of(keys, n_shards) // shelf_size
+        return keys, documents, first_lane[shelves] + documents % n_lanes[shelves]
 
-    def packet(route: int, keys: np.ndarray, documents: np.ndarray) -> dict:
+    def packet(lane: int, keys: np.ndarray, documents: np.ndarray) -> dict:
         starts, lengths = runs(documents)
         return {
-            "shard": shard_of_route[route],
-            "lane": route - first_route[shard_of_route[route]],
+            "lane": lane,
             "keys": pack_keys(keys),
             "documents": documents[starts].tobytes(),
             "lengths": pack_numbers(lengths),
         }
 
-    for keys, documents, routes in gathered(map(routed, chunks(batches)), _BLOCK_TOKENS):
+    for keys, documents, lanes in gathered(map(routed, chunks(batches)), _BLOCK_TOKENS):
         yield pa.RecordBatch.from_pylist(
-            [packet(route, keys[at], documents[at]) for route, at in by_destination(routes)]
+            [packet(lane, keys[at], documents[at]) for lane, at in by_destination(lanes)]
         )
 
 
-def _answer(shard: pa.Table, packets: pa.Table, folder: str) -> pa.Table:
-    """(document, steps): what one trie adds to the documents that asked it."""
-    answers = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-    for file, image in zip(shard["file"].to_pylist(), shard["trie"].to_pylist(), strict=True):
-        trie = Trie.mapped(f"{folder}/{file}") if file else Trie(np.frombuffer(image, np.uint64))
-        requests = (
-            (
-                unpack_keys(keys.as_py()),
-                np.frombuffer(documents.as_py(), np.int64),
-                unpack_numbers(lengths.as_py())[0],
-            )
-            for keys, documents, lengths in zip(
-                packets["keys"], packets["documents"], packets["lengths"], strict=True
-            )
-        )
-        for keys, documents, lengths in gathered(requests, _LOOKUP_TOKENS):
-            steps = Ragged(trie.path_sums(keys), offsets_of(lengths)).reduce()
-            answers.append((documents[steps != 0], steps[steps != 0]))
-    columns = [np.concatenate(column) for column in zip(*answers, strict=True)]
-    return pa.table(columns, ["document", "steps"])
+def _answer(
+    n_shards: int, folder: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """(document, steps) for one lane, whose rows are the tries of its shelf and then packets."""
+    tries = {}
+
+    def requests() -> Iterator[tuple[np.ndarray, ...]]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if row["keys"] is None:
+                tries[row["shard"]] = row["file"], row["trie"]
+                continue
+            documents = np.frombuffer(row["documents"], np.int64)
+            yield unpack_keys(row["keys"]), documents, unpack_numbers(row["lengths"])[0]
+
+    def opened(file: str, image: bytes) -> Trie:
+        return Trie.mapped(f"{folder}/{file}") if file else Trie(np.frombuffer(image, np.uint64))
+
+    for keys, documents, lengths in gathered(requests(), 2 * _BLOCK_TOKENS):
+        steps = np.zeros(len(keys), np.int32)
+        for shard, at in by_destination(shard_of(keys, n_shards)):
+            if shard in tries:
+                steps[at] = opened(*tries[shard]).path_sums(keys[at])
+        totals = Ragged(steps, offsets_of(lengths)).reduce()
+        yield pa.record_batch([documents, totals], ["document", "steps"])
 
 
 def _trie_folder(model: Folder) -> str:
@@ -174,7 +182,7 @@ class TrigramModel:
     """A model in a folder, with the tables ``words`` and ``shards``.
 
     On a mounted file system, each trie is a file that the scoring tasks map into memory. A remote
-    store cannot be mapped, so there the tries lie in the table of shards.
+    store cannot be mapped, so there the tries lie in the table of shards, each a shelf of its own.
     """
 
     folder: Folder
@@ -214,21 +222,16 @@ class TrigramModel:
             smoothing = Smoothing.tuned(sample["text"], vocabulary)
 
         n_shards = max(ceil(vocabulary.mass / shard_tokens), spark.sparkContext.defaultParallelism)
-        shared, trie_folder = spark.sparkContext.broadcast(vars(vocabulary)), _trie_folder(folder)
+        shared = spark.sparkContext.broadcast(vars(vocabulary))
         (folder / "tries").create()
-
-        def build(
-            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            shard = _build_shard(batches, Vocabulary(**shared.value), smoothing, trie_folder)
-            yield pa.RecordBatch.from_pylist([{"shard": key[0].as_py(), **shard}])
-
-        settings = {"n_shards": n_shards, "max_words": max_words, **asdict(smoothing)}
         count_windows = partial(_count_windows, shared, n_shards)
+        build = partial(_build_shard, shared, smoothing, _trie_folder(folder))
+        settings = {"n_shards": n_shards, "max_words": max_words, **asdict(smoothing)}
         shards = (
             texts.mapInArrow(count_windows, "shard bigint, keys binary, counts binary")
-            .groupBy("shard")
-            .applyInArrow(build, "shard bigint, n_tokens bigint, file string, trie binary")
+            .repartitionById(n_shards, F.col("shard").cast("int"))
+            .mapInArrow(build, "n_tokens bigint, file string, trie binary")
+            .withColumn("shard", F.spark_partition_id())
             .withColumns({name: F.lit(value) for name, value in settings.items()})
         )
         shards = write_table(shards, (folder / "shards").path)
@@ -253,14 +256,14 @@ class TrigramModel:
         """(doc_id, n_tokens, n_known, unigram_score, score), the scores as log10 probabilities.
 
         ``unigram_score`` is exact, with a half added to every count. ``score`` is off by at most
-        one step of the quantisation per token. A shard that is likely to be asked about more than
+        one step of the quantisation per token. A shelf that is likely to be asked about more than
         ``lane_tokens`` tokens answers in several tasks.
 
         A null or empty text is its end alone. Every row gets the score of its own text, whether
         it is repeated or has no id. A model without training texts gives every token the chance 1.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(vars(self.vocabulary))
-        text = or_empty("text")
+        context, text = docs.sparkSession.sparkContext, or_empty("text")
+        shared = context.broadcast(vars(self.vocabulary))
         document = F.xxhash64("doc_id", text).alias("document")
         texts = docs.select("doc_id", document, text.alias("text"))
         rows = stage(self._without_context(texts, shared), n_tokens=F.sum("n_tokens"))
@@ -269,7 +272,8 @@ class TrigramModel:
         known = skew_join(rare, self.words, "word").select(
             "document", F.lit(1).alias("known"), F.log10(2 * F.col("count") + 1).alias("gain")
         )
-        steps = self._ask_shards(texts, shared, (rows["n_tokens"] or 0) / lane_tokens)
+        n_lanes = max((rows["n_tokens"] or 0) / lane_tokens, context.defaultParallelism - 1)
+        steps = materialize(self._ask_shelves(texts, shared, n_lanes))
         totals = (
             rows.rows.select("document", F.lit(1).alias("copies"))
             .unionByName(known, allowMissingColumns=True)
@@ -318,24 +322,26 @@ class TrigramModel:
         described = texts.withColumn("described", of_text(describe, fields))
         return described.select("doc_id", "document", "described.*")
 
-    def _ask_shards(self, texts: DataFrame, shared: Broadcast, n_lanes: float) -> DataFrame:
-        """(document, steps). The lanes are shared out by the shards' parts of the training text."""
-        loads = self.shards.select("shard", "n_tokens").toArrow()
-        per_token = n_lanes / max(self.n_tokens, 1)
-        lanes = np.ones(self.n_shards, np.int64)
-        lanes[loads["shard"].to_numpy()] += (loads["n_tokens"].to_numpy() * per_token).astype(int)
-        lane = F.explode(F.sequence(F.lit(0), F.floor(F.col("n_tokens") * per_token)))
-        tries = self.shards.select("shard", lane.alias("lane"), "file", "trie")
-
+    def _ask_shelves(self, texts: DataFrame, shared: Broadcast, more_lanes: float) -> DataFrame:
+        """(document, steps). Each shelf has a lane, and more by its part of the training text."""
+        folder = _trie_folder(self.folder)
+        shelf_size = SHELF_SHARDS if folder else 1
+        shards = self.shards.withColumn("shelf", F.expr(f"shard div {shelf_size}"))
+        n_lanes = np.ones(ceil(self.n_shards / shelf_size), np.int64)
+        for shelf, load in shards.groupBy("shelf").sum("n_tokens").collect():
+            n_lanes[shelf] += int(more_lanes * load / self.n_tokens)
+
+        bounds = offsets_of(n_lanes)
+        first, beyond = (F.lit(bounds)[F.col("shelf") + step] for step in (0, 1))
+        lane = F.explode(F.sequence(first, beyond - 1)).alias("lane")
         packets = texts.select("document", "text").mapInArrow(
-            partial(_send_windows, shared, lanes),
-            "shard bigint, lane bigint, keys binary, documents binary, lengths binary",
+            partial(_send_windows, shared, self.n_shards, shelf_size, n_lanes),
+            "lane bigint, keys binary, documents binary, lengths binary",
         )
-        folder = _trie_folder(self.folder)
         return (
-            tries.groupBy("shard", "lane")
-            .cogroup(packets.groupBy("shard", "lane"))
-            .applyInArrow(
-                lambda shard, asked: _answer(shard, asked, folder), "document bigint, steps bigint"
-            )
+            shards.select(lane, "shard", "file", "trie")
+            .unionByName(packets, allowMissingColumns=True)
+            .repartitionById(int(bounds[-1]), F.col("lane").cast("int"))
+            .sortWithinPartitions(F.isnull("shard"))
+            .mapInArrow(partial(_answer, self.n_shards, folder), "document bigint, steps bigint")
         )

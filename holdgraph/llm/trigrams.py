@@ -119,21 +119,30 @@ class Smoothing:
         as_pair = 1 + counts * (ids == END) / self.trigram
         return -np.log10((1 + counts / self.bigram) * as_pair)
 
-    def encode_trie(self, keys: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary):
+    def encode_trie(
+        self, keys: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary
+    ) -> np.ndarray:
         """The trie of sorted windows. A node holds its probability over the backed-off one."""
-        starts, n_longer = runs(keys >> ID_BITS)
-        pairs, pair_counts = keys[starts] >> ID_BITS, np.add.reduceat(counts, starts)
-        last = pairs >> ID_BITS
-        prior = self.bigram * vocabulary.chances(last)
-        as_context = 1 + pair_counts * (last != END) / self.trigram
-        bigram = (pair_counts + prior) / (vocabulary.counts[pairs & ID_MASK] + self.bigram)
-
-        def steps(ratios: np.ndarray) -> np.ndarray:
-            return np.rint(np.log10(ratios) / STEP).astype(np.int32)
+        *upper_levels, priors = self._encode_bigrams(keys, counts, vocabulary)
+        return join_parts(*upper_levels, encode_level(keys, _steps(1 + counts / priors)))
 
-        words = last[runs(last)[0]]
-        return join_parts(
+    def _encode_bigrams(
+        self, keys: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary
+    ) -> tuple[np.ndarray, ...]:
+        """The first two levels, and ``b P(w | v)`` for each window."""
+        starts, n_longer = runs(keys >> ID_BITS)
+        pairs, counts = keys[starts] >> ID_BITS, np.add.reduceat(counts, starts)
+        words, n_pairs = np.unique(pairs >> ID_BITS, return_counts=True)
+        prior = np.repeat(self.bigram * vocabulary.chances(words), n_pairs)
+        goes_on = np.repeat(words != END, n_pairs)
+        steps = _steps((1 + counts / prior) / (1 + counts * goes_on / self.trigram))
+        chances = (counts + prior) / (vocabulary.counts[pairs & ID_MASK] + self.bigram)
+        return (
             encode_level(words, np.zeros(len(words), np.int32)),
-            encode_level(pairs, steps((1 + pair_counts / prior) / as_context)),
-            encode_level(keys, steps(1 + counts / np.repeat(self.trigram * bigram, n_longer))),
+            encode_level(pairs, steps),
+            np.repeat(self.trigram * chances, n_longer),
         )
+
+
+def _steps(ratios: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(ratios) / STEP).astype(np.int32)

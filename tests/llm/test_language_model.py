@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from holdgraph.llm import language_model
 from holdgraph.llm.elias_fano import EliasFano, PackedInts, join_parts
 from holdgraph.llm.language_model import TrigramModel
 from holdgraph.llm.packets import pack_keys, unpack_keys
@@ -106,7 +107,8 @@ def assert_scores(spark, model: TrigramModel, plain: PlainModel) -> None:
         assert abs(row.score - score) <= STEP * min(len(tokens), 2 * hypot(*repeats))
 
 
-def test_a_saved_model_scores_from_mapped_files(spark, tmp_path):
+def test_a_saved_model_scores_from_mapped_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "SHELF_SHARDS", 3)
     TrigramModel.fit(documents(spark, enumerate(TRAINING)), str(tmp_path / "model"), SMOOTHING)
     assert len(list(tmp_path.glob("model/tries/*.trie"))) > 1
     assert_scores(spark, TrigramModel.load(spark, str(tmp_path / "model")), PlainModel(TRAINING, 1))
