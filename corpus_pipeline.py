@@ -13,7 +13,7 @@ from holdgraph.llm.lines import LineDeduplicator
 from holdgraph.llm.near_duplicates import drop_near_duplicates
 from holdgraph.llm.packing import pack
 from holdgraph.llm.quality_rules import Cascade
-from holdgraph.plans.stages import stage
+from holdgraph.plans.stages import scratch_scope, stage
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +58,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus in a folder, saving each one's result for the next."""
     docs, previous = corpus.read(spark, sf_dir, "documents"), None
     for _, apply_stage in STAGES:
-        saved = stage(apply_stage(spark, docs, sf_dir))
+        with scratch_scope() as scope:
+            saved = scope.keep(stage(apply_stage(spark, docs, sf_dir)))
         if previous:
             previous.release()
         docs, previous = saved.rows, saved
