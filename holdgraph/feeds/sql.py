@@ -37,6 +37,31 @@ PREPARE_GROUP_GRAPH_SQL = statement(
         UNION ALL SELECT 'vertex', src, NULL, if(is_person, 2, 1) FROM invested)""",
 )
 
+PREPARE_COLLISION_FREE_GRAPHS_SQL = statement(
+    ENTERPRISES,
+    INVESTMENTS,
+    f"""
+    registered AS (SELECT company_key FROM enterprises WHERE n_fields = 13 AND company_key <> ''),
+    invested AS (
+        SELECT * FROM investments
+        WHERE n_fields = 35 AND company_key <> '' AND investor_key <> '' AND share > 0),
+    items(element, entity_key, dst_key, code) AS (
+        SELECT 'edge', investor_key, company_key,
+            if(share < max(share) OVER (PARTITION BY company_key), 104, 100) FROM invested
+        UNION ALL SELECT 'edge', {_REP_KEY}, company_key, 101 FROM registered
+        UNION ALL SELECT 'vertex', company_key, NULL, 1 FROM registered
+        UNION ALL SELECT 'vertex', {_REP_KEY}, NULL, 2 FROM registered
+        UNION ALL SELECT 'vertex', investor_key, NULL, if(is_person, 2, 1) FROM invested),
+    ids AS (
+        SELECT key, row_number() OVER (ORDER BY key) AS id
+        FROM (SELECT entity_key AS key FROM items UNION SELECT dst_key FROM items)
+        WHERE key IS NOT NULL)""",
+    select="""
+    SELECT element, entity_key, source.id, dst_key, target.id AS dst, code
+    FROM items JOIN ids source ON source.key = entity_key
+    LEFT JOIN ids target ON target.key = dst_key""",
+)
+
 APPEND_LEGAL_REP_EDGES_SQL = statement(
     ENCODED,
     select="""

@@ -67,7 +67,8 @@ def results(request, spark, tmp_path_factory):
         folder, out_dir = root / name, str(root / name / "out")
         land(folder, dict.fromkeys(SCHEMAS, []) | HISTORY, "history.parquet")
         getattr(queries, name)(spark, str(folder), out_dir)
-        land(folder, NEWS, "news.parquet")
+        streamed = "relation_edges" if name == "stream_group_members" else "holding_changes"
+        land(folder, {streamed: NEWS[streamed]}, "news.parquet")
         files_read[out_dir].clear()
         return folder, getattr(queries, name)(spark, str(folder), out_dir), before_commit[out_dir]
 
