@@ -1,4 +1,8 @@
-"""Joining a large table with a saved one whose size is known."""
+"""Joining a large table with a saved one whose size is known.
+
+A small one is broadcast. A larger one needs a shuffle, but a Bloom filter of its keys, which has a
+fixed size, keeps most rows without a partner out of that.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -11,7 +15,7 @@ from holdgraph.plans.stages import Stage
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 16 * 2**20
-# With 30 million values listed, this many 64-bit words let through a tenth of the other rows.
+# With 30 million keys, this many 64-bit words let through a tenth of the other rows.
 _FILTER_WORDS = 2**22
 
 
@@ -19,32 +23,43 @@ def _can_broadcast(saved: Stage) -> bool:
     return saved.count <= BROADCAST_ROWS and saved.folder.size() <= BROADCAST_BYTES
 
 
+def _filter_pays(saved: Stage) -> bool:
+    return saved.count <= 64 * _FILTER_WORDS
+
+
+def _sift(rows: DataFrame, saved: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a partner, and those that surely have none."""
+    typed = [F.col(key).try_cast(saved.schema[key].dataType) for key in keys]
+    word = F.pmod(F.xxhash64(*typed), _FILTER_WORDS).alias("filter_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(*typed), 64))
+    bloom = saved.groupBy(word).agg(F.bit_or(bit).alias("filter_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bloom), "filter_word", "left")
+    passes = F.zeroifnull("filter_bits").bitwiseAND(bit) != 0
+    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
+
+
 def join_stage(
     left: DataFrame, right: Stage, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Broadcast ``right`` if its measured rows and bytes allow it, and else shuffle both sides."""
     if _can_broadcast(right):
         return left.join(F.broadcast(right.rows), on, how)
+    if how == "inner" and _filter_pays(right):
+        left, _ = _sift(left, right.rows, [on] if isinstance(on, str) else on)
     return skew_join(left, right.rows, on, how)
 
 
 def flag_listed(rows: DataFrame, listed: Stage, on: str, flag: str) -> DataFrame:
     """Add a ``flag`` that tells whether column ``on`` is among the distinct ``listed`` values.
 
-    A list too large to broadcast is first hashed into a Bloom filter of fixed size. Only the rows
-    that it lets through are shuffled for the exact test, at the price of a second scan.
+    For wide rows of which few are listed: it rather scans them twice than shuffles them all.
     """
 
     def exactly(candidates: DataFrame) -> DataFrame:
         marked = replace(listed, rows=listed.rows.select(on, F.lit(True).alias(flag)))
         return join_stage(candidates, marked, on, "left").fillna({flag: False})
 
-    if _can_broadcast(listed):
+    if _can_broadcast(listed) or not _filter_pays(listed):
         return exactly(rows)
-    word = F.pmod(F.xxhash64(on), _FILTER_WORDS).alias("filter_word")
-    bit = F.expr(f"shiftleft(1L, hash({on}) & 63)")
-    bloom = listed.rows.groupBy(word).agg(F.bit_or(bit).alias("filter_bits"))
-    probed = rows.select("*", word).join(F.broadcast(bloom), "filter_word", "left")
-    passes = F.zeroifnull("filter_bits").bitwiseAND(bit) != 0
-    unlisted = probed.where(~passes).select(*rows.columns, F.lit(False).alias(flag))
-    return unlisted.unionByName(exactly(probed.where(passes).select(rows.columns)))
+    possible, unlisted = _sift(rows, listed.rows, [on])
+    return exactly(possible).unionByName(unlisted.withColumn(flag, F.lit(False)))

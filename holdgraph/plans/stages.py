@@ -93,7 +93,7 @@ class Scope:
         self.tables: dict[str, Stage] = {}
 
     def keep(self, table: Stage) -> Stage:
-        """Let a table outlive this scope, as the result of a round does."""
+        """Let a table outlive this scope, as the result of a step does."""
         del self.tables[table.folder.path]
         if self._outer:
             self._outer.tables[table.folder.path] = table

@@ -4,10 +4,19 @@ from collections import Counter
 
 import pytest
 
-from holdgraph.graphs import jobs
+from holdgraph.graphs import jobs, queries
 from holdgraph.graphs.profile import hub_vertices
 from holdgraph.sources.screening import MalformedInput
-from tests.support import assert_rows, stopping_at, table, text_file, tuples
+from tests.support import (
+    assert_rows,
+    scans_of,
+    settings,
+    shuffles,
+    stopping_at,
+    table,
+    text_file,
+    tuples,
+)
 
 
 def test_only_a_finished_snapshot_is_loaded_and_it_needs_no_text_files(spark, tmp_path):
@@ -47,6 +56,13 @@ def test_the_enterprise_subgraph_keeps_vertices_without_edges(spark, tmp_path):
         assert_rows(subgraph.edges, [(1, 2, 100)])
 
 
+def test_counts_and_degrees_take_no_needless_scan_or_shuffle(spark, awkward_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counts = queries.graph_counts(spark, awkward_dir)
+        assert (scans_of(".parquet", counts), shuffles(counts)) == (4, 2)
+        assert shuffles(queries.graph_vertices_from_edges(spark, awkward_dir)) == 3
+
+
 def test_hubs_are_found_among_far_more_ids_than_the_sketch_holds(spark):
     counts = Counter({-n: 10 * n for n in range(1, 60)} | dict.fromkeys(range(200_000), 1))
     edges = table(spark, "relation_edges", [(src, 0, 104) for src in [*counts.elements(), None]])

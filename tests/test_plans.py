@@ -65,8 +65,8 @@ def test_sliced_windows_equal_plain_ones_while_a_hot_group_spans_slices(spark):
 def test_a_stage_is_measured_and_freed_with_its_scope(spark):
     kept = stage(spark.range(3))
     with scratch_scope():
-        with scratch_scope() as one_round:
-            inner = one_round.keep(stage(spark.range(5), total=F.sum("id")))
+        with scratch_scope() as one_step:
+            inner = one_step.keep(stage(spark.range(5), total=F.sum("id")))
         assert (inner.count, inner["total"]) == (5, 10) and inner.folder.exists()
     assert kept.folder.exists()
     assert not inner.folder.exists()
@@ -104,6 +104,8 @@ def test_listed_values_are_flagged_with_or_without_a_filter(spark, monkeypatch,
         flagged = lookups.flag_listed(spark.range(1000), listed, "id", "is_listed")
         assert bool(shuffles(flagged)) == (broadcast_rows < listed.count)
         assert_rows(flagged, [(n, n % 7 == 0) for n in range(1000)])
+        narrower = spark.range(1000).selectExpr("int(id) AS id")
+        assert_rows(lookups.join_stage(narrower, listed, "id"), listed.rows)
 
 
 def test_concurrent_actions_keep_the_properties_and_the_scope_of_their_caller(spark):
