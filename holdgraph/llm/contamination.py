@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdgraph.llm.columns import ascii_lower, document_key, keyed_rows, or_empty, with_new_text
-from holdgraph.plans.lookups import join_stage
+from holdgraph.plans.lookups import flag_listed, join_stage
 from holdgraph.plans.stages import Stage, read_together, stage
 
 # Every ASCII character but the letters and digits ends a word.
@@ -61,7 +61,8 @@ class Decontaminator:
     def drop_documents(self, docs: DataFrame) -> DataFrame:
         """The rows that are not contaminated, unchanged."""
         contaminated = stage(self._findings(docs).where("contaminated").select("document"))
-        return join_stage(keyed_rows(docs), contaminated, "document", "left_anti").select("row.*")
+        flagged = flag_listed(keyed_rows(docs), contaminated, "document", "contaminated")
+        return flagged.where("NOT contaminated").select("row.*")
 
     def cut_spans(self, docs: DataFrame) -> DataFrame:
         """All rows, without any hit word or the punctuation and spaces that follow it."""

@@ -24,7 +24,7 @@ def with_labels(rows: DataFrame, labels: DataFrame, how: str = "inner") -> DataF
 
 
 def bounded_sample(rows: DataFrame, size: Column, budget: int) -> pa.Table:
-    """Distinct, whole rows for the driver, whose ``size`` adds up to ``budget`` for each ``label``.
+    """Collect distinct, whole rows whose ``size`` adds up to ``budget`` for each ``label``.
 
     The draw depends only on the rows' content. No label gets more than twice its budget.
     """
