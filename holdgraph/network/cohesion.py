@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdgraph.operators.graph import among, attach, both_ways, degrees, links
-from holdgraph.operators.trees import peel_trees
+from holdgraph.network.cores import BY_JOINS, IN_TASK, Cores, peeled_components
+from holdgraph.network.local_cores import peel_in_task
+from holdgraph.operators.graph import among, attach, degrees, links
 from holdgraph.plans.skew import skew_join
 from holdgraph.plans.stages import materialize, stage
 
@@ -76,19 +77,27 @@ def _lowered(arcs: DataFrame, levels: DataFrame) -> DataFrame:
     )
 
 
-def core_numbers(edges: DataFrame) -> DataFrame:
-    """(id, degree, core_number) for every id with a link.
+def _levels_by_joins(ids: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Estimates start at the degree and fall to what the neighbours' estimates support.
 
-    Trees have core number 1 and are peeled off first. In the rest, estimates start at the degree
-    and fall to what the neighbours support (Montresor, De Pellegrini and Miorandi, 2013).
+    This is the method of Montresor, De Pellegrini and Miorandi (2013).
     """
-    pairs = materialize(links(edges))
-    core = peel_trees(pairs).where("core_degree > 0")
     fell = F.count_if(F.col("level") < F.col("was"))
-    levels = stage(core.selectExpr("id", "core_degree AS level", f"{2**62} AS was"), fell=fell)
-    arcs = materialize(both_ways(among(among(pairs, levels.rows, "src"), levels.rows, "dst")))
+    levels = stage(ids.selectExpr("id", "core_degree AS level", f"{2**62} AS was"), fell=fell)
     while levels["fell"]:
         previous, levels = levels, stage(_lowered(arcs, levels.rows), fell=fell)
         previous.release()
+    return levels.rows.drop("was")
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """(id, degree, core_number) for every id with a link. Trees have 1, and are peeled first."""
+    pairs = materialize(links(edges))
+    cores = Cores(peeled_components(pairs).where("core_degree > 0"), pairs)
+    tasks = cores.arcs.where(IN_TASK).groupBy("bucket")
+    levels = tasks.applyInArrow(peel_in_task, "id bigint, level bigint")
+    if cores.any_large:
+        large = cores.ids.where(BY_JOINS), cores.arcs.where(BY_JOINS)
+        levels = levels.union(_levels_by_joins(*large))
     core_number = F.coalesce("level", F.lit(1)).cast("int").alias("core_number")
-    return degrees(pairs).join(levels.rows, "id", "left").select("id", "degree", core_number)
+    return degrees(pairs).join(levels, "id", "left").select("id", "degree", core_number)

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from holdgraph.codes import SPREADING_RELATIONS
-from holdgraph.network import brokers
+from holdgraph.network import cores
 from holdgraph.network.brokers import betweenness
 from holdgraph.network.cohesion import core_numbers
 from holdgraph.network.communities import communities
@@ -26,7 +26,9 @@ from tests.support import (
 )
 
 
-def test_core_numbers_against_peeling(spark):
+@pytest.mark.parametrize("task_arcs", [10, 10_000])
+def test_core_numbers_against_peeling_by_joins_and_in_tasks(spark, monkeypatch, task_arcs):
+    monkeypatch.setattr(cores, "TASK_ARCS", task_arcs)
     # A strip of triangles unravels slowly from its ends, long after the loose ids have settled.
     strip = [(n, n + ahead) for n in range(2000, 2034) for ahead in (1, 2)]
     edges = [*random_graphs(20), *combinations(range(1000, 1008), 2), *strip]
@@ -87,7 +89,7 @@ def test_pivots_are_added_until_the_bound_holds_in_tasks_as_by_joins(spark, monk
     rows = in_tasks.to_pandas()
     assert rows.standard_error.max() > 0
     assert all(rows.standard_error <= 0.3 * rows.betweenness.clip(lower=299 * 298 / 200))
-    monkeypatch.setattr(brokers, "TASK_ARCS", 100)
+    monkeypatch.setattr(cores, "TASK_ARCS", 100)
     assert_rows(betweenness(edges, precision=0.3, first_pivots=32), in_tasks)
 
 
