@@ -33,7 +33,7 @@ from holdgraph.llm.packets import (
     unpack_keys,
     unpack_numbers,
 )
-from holdgraph.llm.texts import chunks, of_text
+from holdgraph.llm.texts import chunks, map_batches, of_text
 from holdgraph.llm.trie import ID_MASK, Trie
 from holdgraph.llm.trigrams import (
     END_HASH,
@@ -211,7 +211,7 @@ class TrigramModel:
         spark = docs.sparkSession
         folder = Folder(spark, path or scratch_path(spark, "trigrams"))
         texts = docs.select(or_empty("text").alias("text"))
-        counted = texts.mapInArrow(_count_words, "word bigint, count bigint")
+        counted = map_batches(texts, _count_words, "word bigint, count bigint")
         words = write_table(
             counted.groupBy("word").agg(F.sum("count").alias("count")), (folder / "words").path
         )
@@ -228,9 +228,9 @@ class TrigramModel:
         build = partial(_build_shard, shared, smoothing, _trie_folder(folder))
         settings = {"n_shards": n_shards, "max_words": max_words, **asdict(smoothing)}
         shards = (
-            texts.mapInArrow(count_windows, "shard bigint, keys binary, counts binary")
+            map_batches(texts, count_windows, "shard bigint, keys binary, counts binary")
             .repartitionById(n_shards, F.col("shard").cast("int"))
-            .mapInArrow(build, "n_tokens bigint, file string, trie binary")
+            .transform(map_batches, build, "n_tokens bigint, file string, trie binary")
             .withColumn("shard", F.spark_partition_id())
             .withColumns({name: F.lit(value) for name, value in settings.items()})
         )
@@ -334,14 +334,16 @@ class TrigramModel:
         bounds = offsets_of(n_lanes)
         first, beyond = (F.lit(bounds)[F.col("shelf") + step] for step in (0, 1))
         lane = F.explode(F.sequence(first, beyond - 1)).alias("lane")
-        packets = texts.select("document", "text").mapInArrow(
+        packets = map_batches(
+            texts.select("document", "text"),
             partial(_send_windows, shared, self.n_shards, shelf_size, n_lanes),
             "lane bigint, keys binary, documents binary, lengths binary",
         )
+        answer = partial(_answer, self.n_shards, folder)
         return (
             shards.select(lane, "shard", "file", "trie")
             .unionByName(packets, allowMissingColumns=True)
             .repartitionById(int(bounds[-1]), F.col("lane").cast("int"))
             .sortWithinPartitions(F.isnull("shard"))
-            .mapInArrow(partial(_answer, self.n_shards, folder), "document bigint, steps bigint")
+            .transform(map_batches, answer, "document bigint, steps bigint")
         )

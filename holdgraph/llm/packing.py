@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from holdgraph.llm.arrays import offsets_of
 from holdgraph.llm.columns import or_empty
-from holdgraph.llm.texts import chunks
+from holdgraph.llm.texts import chunks, map_batches
 from holdgraph.llm.tokens import ID, Encoder
 from holdgraph.plans.lookups import join_stage
 from holdgraph.plans.stages import materialize, stage
@@ -60,7 +60,7 @@ def pack(
     tokenise = partial(_tokenise, Path(tokenizer_file).read_text("utf-8"), end_id)
     tokenised = materialize(
         docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
-        .mapInArrow(tokenise, _TOKENISED)
+        .transform(map_batches, tokenise, _TOKENISED)
         .withColumn("part", F.spark_partition_id())
     )
     # The window sees one row per partition.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 
 from holdgraph.llm.columns import or_empty
 from holdgraph.llm.measures import Measures
-from holdgraph.llm.texts import chunks, of_text
+from holdgraph.llm.texts import chunks, map_batches, of_text
 
 # A sample spread over all tasks would time the cost of a call and not that of a text.
 _TRIAL_TASKS = 4
@@ -68,7 +68,7 @@ def try_rules(docs: DataFrame, rules: Sequence[Rule], sample_size: int) -> dict[
         docs.select(or_empty("text").alias("text"))
         .sample(min(1.0, sample_size / max(docs.count(), 1)), seed=0)
         .repartition(_TRIAL_TASKS)
-        .mapInArrow(run, "seconds array<double>, rejected array<array<boolean>>")
+        .transform(map_batches, run, "seconds array<double>, rejected array<array<boolean>>")
         .collect()
     )
     return {

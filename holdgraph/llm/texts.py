@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,6 +20,8 @@ from holdgraph.llm.columns import or_empty
 # cache. A longer text is not cut, so memory is bounded by the chunk or by the longest text.
 CHUNK_BYTES = 2**19
 _BYTES_PER_ROW = 64
+# Spark's default lets a batch of texts reach 64 MB, of which the JVM and Python each hold copies.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 2**20
 
 _LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 _LONG_WORD = 32
@@ -148,6 +150,24 @@ def chunks(
             yield from (batch[rows] for rows in _chunk_slices(batch["text"], chunk_bytes))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, unless the deployment has chosen a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` on small batches. Workers outlive a task, so it hands freed memory back."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
 def of_text(
     compute: Callable[[pa.Array], Mapping], fields: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
@@ -163,5 +183,6 @@ def of_text(
         parts = _chunk_slices(texts, chunk_bytes)
         return pa.concat_arrays([as_struct(compute(texts[rows])) for rows in parts])
 
+    _use_small_batches(SparkSession.active())
     # Spark would otherwise feel free to run the function again for a filter on its result.
     return F.arrow_udf(on_texts, schema).asNondeterministic()(or_empty("text"))

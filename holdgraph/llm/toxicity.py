@@ -18,7 +18,7 @@ from holdgraph.llm.arrays import ODD, factorize, ranges, runs
 from holdgraph.llm.columns import or_empty
 from holdgraph.llm.crf import ChainTagger, Sequences
 from holdgraph.llm.fitting import bounded_sample, fit_logistic, sigmoid, with_labels
-from holdgraph.llm.texts import Texts, chunks, of_text
+from holdgraph.llm.texts import Texts, chunks, map_batches, of_text
 from holdgraph.plans.stages import stage
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
@@ -75,7 +75,7 @@ def toxic_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     A toxic use counts once per pair of neighbours, so that copies of one text prove nothing.
     """
     counts = stage(
-        examples.mapInArrow(_count_terms, "term bigint, context bigint, n_clean bigint")
+        map_batches(examples, _count_terms, "term bigint, context bigint, n_clean bigint")
         .groupBy("term")
         .agg(F.count_distinct("context").alias("toxic"), F.sum("n_clean").alias("clean")),
         toxic=F.sum("toxic"),
