@@ -175,11 +175,15 @@ def _compare(members: DataFrame, minhash: MinHash) -> Stage:
     row_end = row_start + width - 1
     column = F.sequence(F.pmod(F.xxhash64("doc_id"), width), height * width - 1, width)
     tiles = F.when(F.col("probes"), F.array_union(column, F.sequence(row_start, row_end)))
+    # The tiles of one grid go to consecutive tasks, which is more even than hashing each.
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.hash("leader") + F.col("tile"), n_tasks).cast("int").alias("task")
     return stage(
         join_stage(members, grids, "leader")
         .withColumn("tile", F.explode(tiles.otherwise(column)))
         .withColumn("probes", F.col("probes") & F.col("tile").between(row_start, row_end))
-        .select("leader", "tile", "doc_id", "text", "prefix", "cluster", "probes")
-        .groupBy("leader", "tile")
+        .select(task, "leader", "tile", "doc_id", "text", "prefix", "cluster", "probes")
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "leader", "tile")
         .applyInArrow(lambda tile: minhash.link(tile), "src bigint, dst bigint")
     )
