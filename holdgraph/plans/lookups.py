@@ -49,17 +49,18 @@ def join_stage(
     return skew_join(left, right.rows, on, how)
 
 
-def flag_listed(rows: DataFrame, listed: Stage, on: str, flag: str) -> DataFrame:
-    """Add a ``flag`` that tells whether column ``on`` is among the distinct ``listed`` values.
+def join_sparse(rows: DataFrame, saved: Stage, on: str) -> DataFrame:
+    """A left join for wide rows of which few have a partner.
 
-    For wide rows of which few are listed: it rather scans them twice than shuffles them all.
+    It rather scans them twice than shuffles them all.
     """
+    if _can_broadcast(saved) or not _filter_pays(saved):
+        return join_stage(rows, saved, on, "left")
+    possible, alone = _sift(rows, saved.rows, [on])
+    return skew_join(possible, saved.rows, on, "left").unionByName(alone, allowMissingColumns=True)
 
-    def exactly(candidates: DataFrame) -> DataFrame:
-        marked = replace(listed, rows=listed.rows.select(on, F.lit(True).alias(flag)))
-        return join_stage(candidates, marked, on, "left").fillna({flag: False})
 
-    if _can_broadcast(listed) or not _filter_pays(listed):
-        return exactly(rows)
-    possible, unlisted = _sift(rows, listed.rows, [on])
-    return exactly(possible).unionByName(unlisted.withColumn(flag, F.lit(False)))
+def flag_listed(rows: DataFrame, listed: Stage, on: str, flag: str) -> DataFrame:
+    """Add a ``flag`` that tells whether column ``on`` is among a few distinct ``listed`` values."""
+    marked = replace(listed, rows=listed.rows.select(on, F.lit(True).alias(flag)))
+    return join_sparse(rows, marked, on).fillna({flag: False})

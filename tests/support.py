@@ -149,6 +149,22 @@ def shuffles(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute a result, and count the rows that its plan writes to shuffles."""
+
+    def written(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(written(children.apply(at)) for at in range(children.size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def join_sizes(monkeypatch, module) -> list[int]:
     """A list that gets the number of rows of every skew join that a module makes from now on."""
     sizes = []

@@ -13,7 +13,7 @@ from holdgraph.plans.ordered import SLICE, Ordering
 from holdgraph.plans.skew import skew_join
 from holdgraph.plans.stages import SHARED_MOUNT, JobFolder, scratch_path, scratch_scope, stage
 from holdgraph.sources.folders import Folder
-from tests.support import PAIRS, assert_rows, settings, shuffles, spoil, table
+from tests.support import PAIRS, assert_rows, settings, shuffled_rows, shuffles, spoil, table
 
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -108,6 +108,17 @@ def test_listed_values_are_flagged_with_or_without_a_filter(spark, monkeypatch,
         assert_rows(lookups.join_stage(narrower, listed, "id"), listed.rows)
 
 
+def test_a_sparse_join_shuffles_few_of_the_rows_without_a_partner(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 10)
+    notes = stage(spark.range(0, 10_000, 100).selectExpr("id", "array(id) AS note"))
+    rows = spark.range(10_000).selectExpr("nullif(id, 1) AS id")
+    with settings(spark, SMALL_CLUSTER):
+        joined = lookups.join_sparse(rows, notes, "id")
+        assert_rows(joined, rows.join(notes.rows, "id", "left"))
+        assert shuffled_rows(joined) < 4 * notes.count
+        assert shuffled_rows(lookups.join_stage(rows, notes, "id", "left")) > 10_000
+
+
 def test_concurrent_actions_keep_the_properties_and_the_scope_of_their_caller(spark):
     context = spark.sparkContext
     context.setLocalProperty("desk", "north")
