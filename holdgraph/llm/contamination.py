@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdgraph.llm.columns import ascii_lower, document_key, keyed_rows, or_empty, with_new_text
-from holdgraph.plans.lookups import flag_listed, join_stage
+from holdgraph.plans.lookups import flag_listed, join_sparse, join_stage
 from holdgraph.plans.stages import Stage, read_together, stage
 
 # Every ASCII character but the letters and digits ends a word.
@@ -73,7 +73,7 @@ class Decontaminator:
         firsts = F.array_prepend(F.transform("spans", lambda span: span["end"] + 1), 0)
         lasts = F.array_append(F.col("spans.start"), F.size("pieces") - 1)
         staying = F.zip_with(firsts, lasts, lambda a, b: F.slice("pieces", a + 1, b - a + 1))
-        rows = join_stage(keyed_rows(docs), hit, "document", "left")
+        rows = join_sparse(keyed_rows(docs), hit, "document")
         rows = rows.withColumn("pieces", F.when(F.col("spans").isNotNull(), pieces))
         return with_new_text(rows, F.substr(F.array_join(F.flatten(staying), ""), F.lit(2)))
 

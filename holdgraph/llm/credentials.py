@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from holdgraph.llm.columns import document_key, keyed_rows, with_new_text
 from holdgraph.llm.texts import of_text
-from holdgraph.plans.lookups import join_stage
+from holdgraph.plans.lookups import join_sparse, join_stage
 from holdgraph.plans.stages import Stage, materialize, stage
 
 LIVE, EXAMPLE, WEAK = "live", "example", "weak"
@@ -126,7 +126,7 @@ class CredentialScanner:
 
         live = F.filter("findings", lambda finding: finding["verdict"] == LIVE)
         values = F.sort_array(F.transform(live, value_of))
-        rows = join_stage(keyed_rows(docs), self._findings(self._scan(docs)), "document", "left")
+        rows = join_sparse(keyed_rows(docs), self._findings(self._scan(docs)), "document")
         return with_new_text(rows, F.aggregate(values, progress(F.lit(""), F.lit(0)), hide, finish))
 
     def _scan(self, docs: DataFrame) -> DataFrame:

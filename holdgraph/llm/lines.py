@@ -17,7 +17,7 @@ from holdgraph.llm.columns import (
     or_empty,
     with_new_text,
 )
-from holdgraph.plans.lookups import join_stage
+from holdgraph.plans.lookups import join_sparse, join_stage
 from holdgraph.plans.stages import Stage, stage
 
 # Two hashes of a line, since a large corpus has too many lines for 64 bits.
@@ -52,7 +52,7 @@ class LineDeduplicator:
         return with_new_text(self._reassembled(docs), F.col("shortened"))
 
     def _reassembled(self, docs: DataFrame) -> DataFrame:
-        rows = join_stage(keyed_rows(docs), self._dropped_positions(docs), "document", "left")
+        rows = join_sparse(keyed_rows(docs), self._dropped_positions(docs), "document")
         staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
         text = F.array_join(F.transform(staying, lambda at: F.col("lines")[at]), "\n")
         rows = rows.withColumn("lines", F.split(or_empty("row.text"), "\n"))

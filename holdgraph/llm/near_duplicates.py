@@ -20,7 +20,7 @@ from holdgraph.llm.columns import keyed_rows
 from holdgraph.llm.minhash import SKETCH, MinHash
 from holdgraph.llm.texts import of_text
 from holdgraph.operators.components import connected_components
-from holdgraph.plans.lookups import join_stage
+from holdgraph.plans.lookups import join_sparse, join_stage
 from holdgraph.plans.skew import skew_join
 from holdgraph.plans.stages import Stage, materialize, read_together, stage
 
@@ -79,8 +79,11 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
         repeated=F.count_if("kept"),
     )
     rows = keyed_rows(docs).withColumn("doc_id", F.col("row.doc_id").cast("bigint"))
-    rows = join_stage(rows, irregular, "doc_id", "left").where("kept IS NOT false")
-    return (rows.dropDuplicates(["document"]) if irregular["repeated"] else rows).select("row.*")
+    rows = join_sparse(rows, irregular, "doc_id").where("kept IS NOT false")
+    if irregular["repeated"]:
+        may_repeat = F.expr("kept IS NOT NULL OR doc_id IS NULL")
+        rows = rows.where(~may_repeat).union(rows.where(may_repeat).dropDuplicates(["document"]))
+    return rows.select("row.*")
 
 
 def _prefixes(sketches: DataFrame, min_collisions: int) -> DataFrame:

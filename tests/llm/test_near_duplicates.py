@@ -9,8 +9,9 @@ import pyarrow as pa
 from holdgraph.llm import near_duplicates
 from holdgraph.llm.minhash import MinHash
 from holdgraph.llm.near_duplicates import drop_near_duplicates, duplicate_classes
+from holdgraph.plans.stages import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, lower, passed_through, prose, words_of
-from tests.support import assert_rows, distances, neighbours
+from tests.support import assert_rows, distances, neighbours, shuffled_rows
 
 
 def edited(text: str, seed, n_edits: int) -> str:
@@ -69,14 +70,21 @@ def test_a_crowd_of_copies_is_settled_by_its_leaders(spark, monkeypatch):
     assert sum(compared) < 5 * len(rows)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, either_join):
     text, other = prose(1, 200), prose(2, 200)
     staying = [(1, text), (4, other), (4, "same id"), (None, text), (5, None), (6, ""), (7, "")]
     going = [(2, edited(text, 0, 1)), (3, text.replace("a", "A")), (1, text), (8, "SAME id")]
-    kept = drop_near_duplicates(documents(spark, staying + going))
+    kept = drop_near_duplicates(documents(spark, [*staying, *going, (None, text)]))
     assert_rows(passed_through(kept), staying)
 
 
+def test_a_repeated_row_does_not_send_the_other_texts_through_a_shuffle(spark, either_join):
+    rows = [(number, prose(number, 30)) for number in range(500)]
+    kept = drop_near_duplicates(materialize(documents(spark, [*rows, rows[0], (500, rows[1][1])])))
+    assert_rows(passed_through(kept), rows)
+    assert 0 < shuffled_rows(kept) < 20
+
+
 def test_no_documents(spark):
     assert duplicate_classes(documents(spark, [])).isEmpty()
 
