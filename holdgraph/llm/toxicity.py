@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdgraph.llm.arrays import ODD, factorize, ranges, runs
@@ -19,7 +19,7 @@ from holdgraph.llm.columns import or_empty
 from holdgraph.llm.crf import ChainTagger, Sequences
 from holdgraph.llm.fitting import bounded_sample, fit_logistic, sigmoid, with_labels
 from holdgraph.llm.texts import Texts, chunks, map_batches, of_text
-from holdgraph.plans.stages import stage
+from holdgraph.plans.stages import stage, write_table
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 # A word's features are these slices of it: all of it, two stems and an ending.
@@ -180,6 +180,22 @@ class ToxicityModel:
         summaries = np.vstack([_summarise(texts, tagger.tag(tokens)), obvious])
         return cls(tagger, fit_logistic(summaries, np.append(labels, [0, 1]), ridge=0.1))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as a Parquet table of one row."""
+        arrays = {
+            "features": [self.tagger.features.view(np.int64)],
+            "weights": [self.tagger.weights],
+            "calibration": [self.calibration],
+        }
+        write_table(spark.createDataFrame(pa.table(arrays)), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read what :meth:`save` wrote, to score other corpora without their labels."""
+        saved = spark.read.parquet(path).first()
+        features = np.array(saved.features, np.int64).view(np.uint64)
+        return cls(ChainTagger(features, np.array(saved.weights)), np.array(saved.calibration))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """(doc_id, score, spans), in one pass and without a shuffle.
 

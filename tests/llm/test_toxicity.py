@@ -10,7 +10,7 @@ import pytest
 from holdgraph.llm.crf import ChainTagger, Sequences, marginals
 from holdgraph.llm.toxicity import ToxicityModel
 from tests.llm.corpora import LABELS, ODD_TEXTS, documents, prose
-from tests.support import table
+from tests.support import assert_rows, table
 
 INSULTS = ["nitwit", "dolt", "buffoon", "crétin"]
 INSULT_RUNS = re.compile("(?:{0})(?: (?:{0}))*".format("|".join(INSULTS)))
@@ -70,12 +70,17 @@ def test_document_labels_teach_the_spans_and_copies_do_not_mislead(spark):
     assert_finds_the_insults(spark, ToxicityModel.from_labels(docs, labels, sample_bytes=30_000))
 
 
-def test_marked_spans_teach_the_tagger(spark):
+def test_marked_spans_teach_a_tagger_that_can_be_saved(spark, tmp_path):
     texts = [text_of(number) for number in range(200)]
     rows = [(text, [found.span() for found in INSULT_RUNS.finditer(text)]) for text in texts]
     rows += [(None, None), ("ba ke", [(None, 1), (4, 2), None])]
     examples = table(spark, "text string, spans array<struct<start int, end int>>", rows)
-    assert_finds_the_insults(spark, ToxicityModel.from_spans(examples))
+    model = ToxicityModel.from_spans(examples)
+    assert_finds_the_insults(spark, model)
+
+    model.save(spark, f"{tmp_path}/model")
+    docs = documents(spark, list(enumerate(texts)))
+    assert_rows(ToxicityModel.load(spark, f"{tmp_path}/model").score(docs), model.score(docs))
 
 
 def test_without_examples_nothing_is_toxic(spark):
