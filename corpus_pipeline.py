@@ -4,6 +4,10 @@ Each stage takes all that the one before kept, and all but the last return the c
 given, whatever these are. An empty table stays empty through all of them.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +15,10 @@ from holdgraph.llm import corpus
 from holdgraph.llm.contamination import Decontaminator
 from holdgraph.llm.lines import LineDeduplicator
 from holdgraph.llm.near_duplicates import drop_near_duplicates
-from holdgraph.llm.packing import pack
+from holdgraph.llm.packing import assemble, pack
 from holdgraph.llm.quality_rules import Cascade
-from holdgraph.plans.stages import scratch_scope, stage
+from holdgraph.plans.stages import JobFolder, scratch_scope, stage, union_all
+from holdgraph.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +69,48 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.release()
         docs, previous = saved.rows, saved
     return docs
+
+
+def _sizes(corpora: dict[str, DataFrame]) -> DataFrame:
+    """(step, stage, n_documents, n_bytes): how much text is left at each step."""
+    return union_all(
+        docs.select(
+            F.lit(step).alias("step"),
+            F.lit(name).alias("stage"),
+            F.count("*").alias("n_documents"),
+            F.zeroifnull(F.sum(F.octet_length("text"))).alias("n_bytes"),
+        )
+        for step, (name, docs) in enumerate(corpora.items())
+    )
+
+
+def publish(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep a table per stage in ``out_dir``, and resume a stopped run there.
+
+    It adds the padded ``sequences`` for a training loader, and the ``sizes`` of the corpus before
+    and after each filter, which it returns. A folder that was begun on other documents, another
+    benchmark or another tokenizer is refused.
+    """
+    docs, benchmark = (corpus.read(spark, data_dir, name) for name in ("documents", "benchmark"))
+    job = JobFolder(spark, out_dir, docs, benchmark, corpus.tokenizer_file().read_bytes())
+    tables = {"input": docs}
+    for name, apply_stage in STAGES:
+        with scratch_scope():
+            docs = tables[name] = job.result(name, partial(apply_stage, spark, docs, data_dir))
+    _, pieces = tables.popitem()
+    job.table("sequences", assemble(pieces, corpus.END_OF_DOCUMENT, corpus.SEQUENCE_LENGTH))
+    return job.table("sizes", _sizes(tables))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish training sequences from a corpus, and show what each filter left of it."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, metavar="PATH")
+    parser.add_argument("--out-dir", required=True, metavar="PATH")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    publish(spark, options.data_dir, options.out_dir).orderBy("step").show()
+
+
+if __name__ == "__main__":
+    main()

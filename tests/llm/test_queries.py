@@ -13,7 +13,7 @@ from holdgraph.llm import corpus, queries
 from holdgraph.llm.__main__ import main
 from holdgraph.plans.stages import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, passed_through, prose
-from tests.support import assert_rows, sql_of, table
+from tests.support import assert_rows, file_times, sql_of, stopping_at, table
 
 # The known shapes of credentials, each with the group that must have a certain length.
 SHAPES = {
@@ -128,3 +128,22 @@ def test_the_pipeline_runs_on_a_corpus_and_on_an_empty_one(spark, data_root, tmp
     for name in ("documents", "benchmark"):
         corpus.read(spark, folder, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stopped_pipeline_resumes_after_its_last_finished_stage(spark, data_root, tmp_path):
+    folder, out_dir = str(data_root / "sf0.001"), str(tmp_path)
+    with stopping_at("/decontamination"):
+        corpus_pipeline.publish(spark, folder, out_dir)
+    finished = file_times(tmp_path / "near_dedup")
+    corpus_pipeline.main(["--data-dir", folder, "--out-dir", out_dir])
+    assert finished and file_times(tmp_path / "near_dedup") == finished
+
+    names = "sizes", "decontamination", "packing", "sequences"
+    sizes, kept, pieces, sequences = (pd.read_parquet(tmp_path / name) for name in names)
+    sizes = sizes.sort_values("step")
+    assert list(sizes.stage) == ["input", *(name for name, _ in corpus_pipeline.STAGES[:-1])]
+    assert sizes.n_bytes.is_monotonic_decreasing and sizes.n_documents.iloc[-1] == len(kept)
+    assert set(pieces.doc_id) == set(kept.doc_id)
+    assert sequences.n_tokens.sum() == pieces.length.sum()
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.publish(spark, str(data_root / "sf0.01"), out_dir)
