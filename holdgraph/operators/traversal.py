@@ -56,9 +56,20 @@ def search_levels(
     next_hops = (F.min("hops") + 1).alias("hops")
     arrival = [*starts.drop("id").columns, F.col("dst").alias("id")]
 
-    def one_further(rows: DataFrame) -> DataFrame:
-        moved = skew_join(rows.withColumnRenamed("id", "src"), arcs, "src")
-        return moved.groupBy(*arrival).agg(next_hops, *next_trail)
+    def leaving(rows: DataFrame) -> DataFrame:
+        return skew_join(rows.withColumnRenamed("id", "src"), arcs, "src")
+
+    def arrived(moves: DataFrame) -> DataFrame:
+        return moves.groupBy(*arrival).agg(next_hops, *next_trail)
+
+    def reached_from(front: DataFrame) -> DataFrame:
+        moves = [leaving(front)]
+        while len(moves) < stride:
+            moves.append(leaving(arrived(moves[-1])))
+        if trail and stride > 1:
+            # Only the trails of equally long routes may be merged.
+            return earliest_rows(union_all(map(arrived, moves)), keys, ["hops"])
+        return arrived(union_all(moves))
 
     step = stage(starts.select("*", F.lit(0).alias("hops"), *first_trail))
     yield step
@@ -66,10 +77,7 @@ def search_levels(
     for hops in count(0, stride):
         # Without direction, an edge leads back by one level at most.
         seen = [*(seen[-1:] if undirected else seen), step]
-        ahead = [one_further(step.rows.where(f"hops = {hops}"))]
-        while len(ahead) < stride:
-            ahead.append(one_further(ahead[-1]))
-        reached = earliest_rows(union_all(ahead), keys, ["hops"]) if stride > 1 else ahead[0]
+        reached = reached_from(step.rows.where(f"hops = {hops}"))
         step = stage(reached.join(read_together(seen), keys, "left_anti"), farthest=F.max("hops"))
         if step.count:
             yield step
