@@ -13,6 +13,7 @@ from holdgraph.llm.arrays import ODD, Ragged, factorize, mix, offsets_of, ranges
 from holdgraph.llm.texts import Texts
 
 SKETCH = "n_shingles bigint, digest binary, signature array<bigint>"
+SHINGLES = "n_shingles bigint, shingles array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,11 @@ class MinHash:
         at_most = accumulate(comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
         return max(1, sum(chance <= self.miss_chance for chance in at_most))
 
+    @property
+    def slack(self) -> float:
+        """How many unshared shingles a linked pair may have for each shared one, rounded up."""
+        return (100 - self.min_percent) / self.min_percent + 1e-9
+
     def shingle_sets(self, strings: pa.Array) -> Ragged:
         """The sorted, distinct 64-bit hashes of each text's shingles."""
         texts = Texts(pc.ascii_lower(strings))
@@ -47,6 +53,12 @@ class MinHash:
         is_new[shingles.offsets[:-1][shingles.lengths > 0]] = True
         return shingles.where(is_new)
 
+    def shingles(self, strings: pa.Array) -> dict:
+        """The size and the members of each text's set."""
+        sets = self.shingle_sets(strings)
+        signed = Ragged(sets.values.view(np.int64), sets.offsets)
+        return {"n_shingles": sets.lengths, "shingles": signed.to_arrow()}
+
     def signatures(self, sets: Ragged) -> np.ndarray:
         """A row per non-empty set, each entry packing a coordinate with its minimum."""
         coordinates = np.arange(self.n_coordinates, dtype=np.uint64)

@@ -7,6 +7,8 @@
 3. Each list is led by its most typical member, and lists with the same leader are merged. Members
    are first compared with their leader alone, which settles a crowd of copies in linear time.
 4. Members outside the largest cluster of a list then probe all of it, so that no link is lost.
+   Where these are many, as with the pages of one template, those with too much text of their own
+   to reach the threshold are ruled out first, by counting and without forming a pair.
 
 Both comparisons run in tiles of bounded size and emit only links that join two clusters.
 """
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdgraph.llm.columns import keyed_rows
-from holdgraph.llm.minhash import SKETCH, MinHash
+from holdgraph.llm.minhash import SHINGLES, SKETCH, MinHash
 from holdgraph.llm.texts import of_text
 from holdgraph.operators.components import connected_components
 from holdgraph.plans.lookups import join_sparse, join_stage
@@ -28,6 +30,7 @@ from holdgraph.plans.stages import Stage, materialize, read_together, stage
 TILE_DOCUMENTS = 200
 TILE_BYTES = 4 * 2**20
 _LINKS_PER_TASK = 500_000
+_MEMBER = ["leader", "doc_id", "text_hash"]
 
 
 def duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -57,7 +60,7 @@ def duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFram
     leads = F.col("doc_id") == F.col("leader")
     to_leaders = _compare(members.withColumns({"cluster": "doc_id", "probes": leads}), minhash)
     clusters = _clusters([to_leaders, copies])
-    remaining = _compare(_unsettled(members.where(~leads), clusters), minhash)
+    remaining = _compare(_unsettled(members.where(~leads), clusters, minhash), minhash)
     if remaining.count:
         clusters = _clusters([to_leaders, copies, remaining])
 
@@ -126,8 +129,7 @@ def _with_texts(members: Stage, docs: DataFrame) -> DataFrame:
         join_stage(texts, members, "doc_id")
         .where(F.col("text").rlike(r"\S"))
         .withColumns({"text_hash": F.xxhash64("text"), "bytes": F.octet_length("text")})
-        .dropDuplicates(["leader", "doc_id", "text_hash"])
-        .drop("text_hash")
+        .dropDuplicates(_MEMBER)
     )
 
 
@@ -143,21 +145,58 @@ def _with_cluster(rows: DataFrame, clusters: Stage) -> DataFrame:
     return joined.withColumn("cluster", F.coalesce("cluster", "doc_id"))
 
 
-def _unsettled(members: DataFrame, clusters: Stage) -> DataFrame:
+def _unsettled(members: DataFrame, clusters: Stage, minhash: MinHash) -> DataFrame:
     """The members of lists that span several clusters; those outside the largest one probe."""
     members = _with_cluster(members, clusters)
+    is_crowded = F.col("n_probes") > TILE_DOCUMENTS
     mixed = stage(
         members.groupBy("leader", "cluster")
         .count()
         .groupBy("leader")
         .agg(
             F.max_by("cluster", F.struct("count", "cluster")).alias("largest"),
-            F.count("*").alias("n_clusters"),
+            (F.sum("count") - F.max("count")).alias("n_probes"),
         )
-        .where("n_clusters > 1")
+        .where("n_probes > 0"),
+        crowded=F.count_if(is_crowded),
     )
     probes = F.col("cluster") != F.col("largest")
-    return join_stage(members, mixed, "leader").withColumn("probes", probes)
+    members = join_stage(members, mixed, "leader").withColumn("probes", probes)
+    if not mixed["crowded"]:
+        return members
+    crowds = members.where(is_crowded)
+    thinned = join_stage(crowds, _within_reach(crowds, minhash), _MEMBER)
+    return members.where(~is_crowded).unionByName(thinned)
+
+
+def _within_reach(members: DataFrame, minhash: MinHash) -> Stage:
+    """(leader, doc_id, text_hash) of the members that may link to another cluster of their list.
+
+    A shingle that no other cluster has is in the union of each such pair, and in no intersection.
+    A member's ``excess`` is the ratio of these to its other shingles, and the excesses at the two
+    ends of a link add up to the threshold's slack at most.
+    """
+    sets = members.withColumn("set", of_text(minhash.shingles, SHINGLES))
+    held = sets.select(*_MEMBER, "cluster", "probes", "set.*").withColumn(
+        "shingle", F.explode("shingles")
+    )
+    shared = stage(
+        held.groupBy("leader", "shingle")
+        .agg((F.min("cluster") != F.max("cluster")).alias("is_shared"))
+        .where("is_shared")
+    )
+    excesses = materialize(
+        join_stage(held.drop("shingles"), shared, ["leader", "shingle"])
+        .groupBy(*_MEMBER, "probes")
+        .agg((F.max("n_shingles") / F.count("*") - 1).alias("excess"))
+    )
+    excess, probes = F.col("excess"), F.col("probes")
+    least = excesses.groupBy("leader").agg(
+        F.min(excess).alias("of_all"), F.min(F.when(probes, excess)).alias("of_probes")
+    )
+    of_partner = F.when(probes, F.col("of_all")).otherwise(F.col("of_probes"))
+    is_near = excess + of_partner <= minhash.slack
+    return stage(skew_join(excesses, least, "leader").where(is_near).select(_MEMBER))
 
 
 def _compare(members: DataFrame, minhash: MinHash) -> Stage:

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from holdgraph.llm import near_duplicates
 from holdgraph.llm.minhash import MinHash
@@ -56,20 +57,49 @@ def test_classes_equal_brute_force_in_small_tiles(spark, monkeypatch, either_joi
     assert_rows(duplicate_classes(documents(spark, rows), MinHash(4)), brute_force(rows, 4))
 
 
-def test_a_crowd_of_copies_is_settled_by_its_leaders(spark, monkeypatch):
-    compare, compared = near_duplicates._compare, []
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many members are compared with their leaders, and then with each other."""
+    compare, counts = near_duplicates._compare, []
 
     def counting(members, minhash):
-        compared.append(members.count())
+        counts.append(members.count())
         return compare(members, minhash)
 
     monkeypatch.setattr(near_duplicates, "_compare", counting)
+    return counts
+
+
+def test_a_crowd_of_copies_is_settled_by_its_leaders(spark, compared):
     rows = [(number, edited(prose("crowd", 300), number, 1)) for number in range(1000)]
     classes = duplicate_classes(documents(spark, rows))
     assert_rows(classes.groupBy("component_id").count(), [(0, 1000)])
     assert sum(compared) < 5 * len(rows)
 
 
+def page(name, n_own: int) -> str:
+    """A template of 200 four-word shingles, followed by ``n_own`` that only this page has."""
+    return " ".join([*(f"menu{n}" for n in range(203)), *(f"{name}-{n}" for n in range(n_own))])
+
+
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, compared):
+    pages = [page(number, 30 + number % 40) for number in range(600)]
+    rows = list(enumerate([*pages, *(f"{text} again" for text in pages[:100])]))
+    assert_rows(duplicate_classes(documents(spark, rows), MinHash(4)), brute_force(rows, 4))
+    with_leaders, with_each_other = compared
+    assert with_leaders >= len(rows) and with_each_other < len(rows) / 2
+
+
+@pytest.mark.parametrize(("n_own", "in_reach"), [(25, [(1,), (2,)]), (26, [])])
+def test_own_text_rules_a_pair_out_only_below_the_threshold(spark, either_join, n_own, in_reach):
+    rows = [(1, page(1, n_own)), (2, page(2, n_own)), (3, page(3, 60)), (4, "nothing shared")]
+    members = documents(spark, rows).selectExpr(
+        "0 AS leader", "doc_id", "text", "0 AS text_hash", "doc_id AS cluster", "doc_id > 1 probes"
+    )
+    reached = near_duplicates._within_reach(members, MinHash(4))
+    assert_rows(reached.rows.select("doc_id"), in_reach)
+
+
 def test_one_row_of_each_group_stays(spark, either_join):
     text, other = prose(1, 200), prose(2, 200)
     staying = [(1, text), (4, other), (4, "same id"), (None, text), (5, None), (6, ""), (7, "")]
