@@ -5,8 +5,8 @@ the shard of their last two words, and each shard becomes one trie. A shard is a
 can build, but a task can map many of them: a *shelf*. To score, windows are sent to their shelf,
 and what comes back is one sum per document and shelf.
 
-The most frequent words get ids, which are broadcast. The others are one class as contexts, and
-share its probability by their exact counts, which are joined in.
+The most frequent words get small ids, which are broadcast. The others travel as their hashes, and
+their counts are joined in. Which way a word takes changes no score.
 """
 
 import uuid
@@ -34,14 +34,16 @@ from holdgraph.llm.packets import (
     unpack_numbers,
 )
 from holdgraph.llm.texts import chunks, map_batches, of_text
-from holdgraph.llm.trie import ID_MASK, Trie
+from holdgraph.llm.trie import mapped
 from holdgraph.llm.trigrams import (
     END_HASH,
-    RARE,
     STEP,
+    Grams,
+    Shard,
     Smoothing,
     Vocabulary,
     shard_of,
+    sum_windows,
     token_hashes,
     windows,
 )
@@ -69,7 +71,7 @@ def _count_windows(
     tokens = (token_hashes(chunk["text"]).values for chunk in chunks(batches))
     keyed = ((windows(vocabulary.ids_of(hashes)),) for hashes in tokens)
     for (block,) in gathered(keyed, _BLOCK_TOKENS):
-        keys, counts = np.unique(block, return_counts=True)
+        keys, counts = sum_windows(block, np.ones(len(block), np.int64))
         yield pa.RecordBatch.from_pylist(
             [
                 {"shard": shard, "keys": pack_keys(keys[at]), "counts": pack_numbers(counts[at])}
@@ -78,20 +80,55 @@ def _count_windows(
         )
 
 
-def _build_shard(
-    shared: Broadcast, smoothing: Smoothing, folder: str, batches: Iterator[pa.RecordBatch]
+def _place_rare_words(
+    shared: Broadcast, n_shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Counts are merged as they arrive, so a window that all tasks send takes room only once."""
-    packets = (
-        (unpack_keys(keys.as_py()), unpack_numbers(counts.as_py())[0])
+    """Each rare token with the shards that need its count: its own window's and the next one's."""
+    vocabulary = Vocabulary(**shared.value)
+    for chunk in chunks(batches):
+        keys = windows(vocabulary.ids_of(token_hashes(chunk["text"]).values))
+        at = np.flatnonzero(vocabulary.is_rare(keys[:, 0]))
+        shards = (shard_of(keys[at + step], n_shards) for step in (0, 1))
+        yield pa.record_batch([keys[at, 0], *shards], ["word", "shard", "next_shard"])
+
+
+def _send_word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    placed = (
+        tuple(batch[name].to_numpy() for name in ("word", "count", destination))
         for batch in batches
-        for keys, counts in zip(batch["keys"], batch["counts"], strict=True)
+        if batch.num_rows
+        for destination in ("shard", "next_shard")
     )
-    totals = [np.zeros(0, np.int64)] * 2
-    for block in gathered(packets, _BLOCK_TOKENS // 2):
-        totals = sum_by(*map(np.append, totals, block))
+    for words, counts, shards in gathered(placed, _BLOCK_TOKENS):
+        yield pa.RecordBatch.from_pylist(
+            [
+                {"shard": shard, "words": words[at].tobytes(), "counts": pack_numbers(counts[at])}
+                for shard, at in by_destination(shards)
+            ]
+        )
+
+
+def _build_shard(
+    shared: Broadcast, folder: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Counts are merged as they arrive, so a window that all tasks send takes room only once."""
+    vocabulary, repeated = Vocabulary(**shared.value), []
+
+    def packets() -> Iterator[tuple[np.ndarray, ...]]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            [counts] = unpack_numbers(row["counts"])
+            if row["keys"] is None:
+                repeated.append((np.frombuffer(row["words"], np.int64), counts))
+                continue
+            yield unpack_keys(row["keys"]), counts
+
+    totals = np.zeros((0, 3), np.int64), np.zeros(0, np.int64)
+    for block in gathered(packets(), _BLOCK_TOKENS // 2):
+        totals = [np.concatenate(both) for both in zip(totals, block, strict=True)]
+        totals = sum_windows(*totals)
     if n_tokens := totals[1].sum():
-        trie = smoothing.encode_trie(*totals, Vocabulary(**shared.value))
+        grams = Grams.of(*totals, vocabulary, repeated)
+        trie = Shard.encode(grams)
         # Every attempt has a name of its own, and only that of a finished one gets into the table.
         file, image = (f"{uuid.uuid4().hex}.trie", b"") if folder else ("", trie.tobytes())
         if file:
@@ -127,15 +164,19 @@ def _send_windows(
 
     for keys, documents, lanes in gathered(map(routed, chunks(batches)), _BLOCK_TOKENS):
         yield pa.RecordBatch.from_pylist(
-            [packet(lane, keys[at], documents[at]) for lane, at in by_destination(lanes)]
+            [packet(lane, keys.take(at, 0), documents[at]) for lane, at in by_destination(lanes)]
         )
 
 
 def _answer(
-    n_shards: int, folder: str, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast,
+    smoothing: Smoothing,
+    n_shards: int,
+    folder: str,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """(document, steps) for one lane, whose rows are the tries of its shelf and then packets."""
-    tries = {}
+    vocabulary, tries = Vocabulary(**shared.value), {}
 
     def requests() -> Iterator[tuple[np.ndarray, ...]]:
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -145,14 +186,16 @@ def _answer(
             documents = np.frombuffer(row["documents"], np.int64)
             yield unpack_keys(row["keys"]), documents, unpack_numbers(row["lengths"])[0]
 
-    def opened(file: str, image: bytes) -> Trie:
-        return Trie.mapped(f"{folder}/{file}") if file else Trie(np.frombuffer(image, np.uint64))
+    def opened(file: str, image: bytes) -> Shard:
+        words = mapped(f"{folder}/{file}") if file else np.frombuffer(image, np.uint64)
+        return Shard(words, vocabulary)
 
     for keys, documents, lengths in gathered(requests(), 2 * _BLOCK_TOKENS):
         steps = np.zeros(len(keys), np.int32)
         for shard, at in by_destination(shard_of(keys, n_shards)):
             if shard in tries:
-                steps[at] = opened(*tries[shard]).path_sums(keys[at])
+                asked = keys.take(at, 0)
+                steps[at] = smoothing.steps(asked, opened(*tries[shard]), vocabulary.mass)
         totals = Ragged(steps, offsets_of(lengths)).reduce()
         yield pa.record_batch([documents, totals], ["document", "steps"])
 
@@ -204,10 +247,9 @@ class TrigramModel:
     ) -> "TrigramModel":
         """Count every row's text into a new folder, or into scratch storage without a ``path``.
 
+        ``max_words`` bounds the broadcast, not the model: all words have their own n-grams.
         Unless ``smoothing`` is given, it is tuned on whole texts of about ``tuning_bytes``.
         """
-        if max_words > ID_MASK - RARE:
-            raise ValueError(f"at most {ID_MASK - RARE} words can have ids")
         spark = docs.sparkSession
         folder = Folder(spark, path or scratch_path(spark, "trigrams"))
         texts = docs.select(or_empty("text").alias("text"))
@@ -225,10 +267,17 @@ class TrigramModel:
         shared = spark.sparkContext.broadcast(vars(vocabulary))
         (folder / "tries").create()
         count_windows = partial(_count_windows, shared, n_shards)
-        build = partial(_build_shard, shared, smoothing, _trie_folder(folder))
+        build = partial(_build_shard, shared, _trie_folder(folder))
+        place = partial(_place_rare_words, shared, n_shards)
+        word_counts = (
+            map_batches(texts, place, "word bigint, shard bigint, next_shard bigint")
+            .transform(skew_join, words.where("count > 1"), "word")
+            .transform(map_batches, _send_word_counts, "shard bigint, words binary, counts binary")
+        )
         settings = {"n_shards": n_shards, "max_words": max_words, **asdict(smoothing)}
         shards = (
             map_batches(texts, count_windows, "shard bigint, keys binary, counts binary")
+            .unionByName(word_counts, allowMissingColumns=True)
             .repartitionById(n_shards, F.col("shard").cast("int"))
             .transform(map_batches, build, "n_tokens bigint, file string, trie binary")
             .withColumn("shard", F.spark_partition_id())
@@ -250,7 +299,7 @@ class TrigramModel:
     @property
     def n_tokens(self) -> int:
         """The number of training tokens, the ends of the texts included."""
-        return int(self.vocabulary.counts[1:].sum())
+        return self.vocabulary.n_tokens
 
     def score(self, docs: DataFrame, lane_tokens: int = 4_000_000) -> DataFrame:
         """(doc_id, n_tokens, n_known, unigram_score, score), the scores as log10 probabilities.
@@ -270,7 +319,10 @@ class TrigramModel:
 
         rare = rows.rows.select("document", F.explode("rare_words").alias("word"))
         known = skew_join(rare, self.words, "word").select(
-            "document", F.lit(1).alias("known"), F.log10(2 * F.col("count") + 1).alias("gain")
+            "document",
+            F.lit(1).alias("known"),
+            F.log10(2 * F.col("count") + 1).alias("gain"),
+            (-F.log10(1 + F.col("count") / self.smoothing.bigram)).alias("rare_backoff"),
         )
         n_lanes = max((rows["n_tokens"] or 0) / lane_tokens, context.defaultParallelism - 1)
         steps = materialize(self._ask_shelves(texts, shared, n_lanes))
@@ -282,17 +334,18 @@ class TrigramModel:
             .agg(
                 *(
                     (F.zeroifnull(F.sum(name)) / F.sum("copies")).alias(name)
-                    for name in ("known", "gain", "steps")
+                    for name in ("known", "gain", "rare_backoff", "steps")
                 )
             )
         )
         unigram_score = F.col("unigram_score") + F.col("gain")
+        backoff = F.col("backoff") + F.col("rare_backoff")
         return skew_join(rows.rows, totals, "document").select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.col("known").cast("bigint")).alias("n_known"),
             unigram_score.alias("unigram_score"),
-            (unigram_score + F.col("backoff") + F.col("steps") * STEP).alias("score"),
+            (unigram_score + backoff + F.col("steps") * STEP).alias("score"),
         )
 
     def _without_context(self, texts: DataFrame, shared: Broadcast) -> DataFrame:
@@ -302,7 +355,7 @@ class TrigramModel:
         def describe(strings: pa.Array) -> dict:
             vocabulary, tokens = Vocabulary(**shared.value), token_hashes(strings)
             ids = vocabulary.ids_of(tokens.values)
-            counts = vocabulary.counts[ids] * (ids != RARE)
+            counts = vocabulary.counts_of(ids)
 
             def total(values: np.ndarray) -> np.ndarray:
                 return Ragged(values, tokens.offsets).reduce()
@@ -312,7 +365,7 @@ class TrigramModel:
                 "n_known": total(counts > 0),
                 "unigram_score": total(np.log10((counts + 0.5) / vocabulary.mass)),
                 "backoff": total(smoothing.backoffs(ids, vocabulary)),
-                "rare_words": tokens.where(ids == RARE).to_arrow(),
+                "rare_words": tokens.where(vocabulary.is_rare(ids)).to_arrow(),
             }
 
         fields = (
@@ -339,7 +392,7 @@ class TrigramModel:
             partial(_send_windows, shared, self.n_shards, shelf_size, n_lanes),
             "lane bigint, keys binary, documents binary, lengths binary",
         )
-        answer = partial(_answer, self.n_shards, folder)
+        answer = partial(_answer, shared, self.smoothing, self.n_shards, folder)
         return (
             shards.select(lane, "shard", "file", "trie")
             .unionByName(packets, allowMissingColumns=True)

@@ -6,7 +6,7 @@ import numpy as np
 import zstandard
 
 from holdgraph.llm.arrays import runs
-from holdgraph.llm.trie import ID_MASK, SHIFTS
+from holdgraph.llm.trie import ID_MASK
 
 
 def pack_numbers(*columns: np.ndarray) -> bytes:
@@ -27,12 +27,20 @@ def unpack_numbers(packet: bytes, n_columns: int = 1) -> np.ndarray:
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
-    return pack_numbers(*(keys >> shift & ID_MASK for shift in SHIFTS))
+    """Rows of three 64-bit ids. The few that need over 32 bits leave a 0, and follow in full."""
+    is_wide = keys.view(np.uint64) >= ID_MASK
+    numbers = keys.astype(np.uint32) + 1
+    numbers[is_wide] = 0
+    narrow, wide = pack_numbers(*numbers.T), zstandard.compress(keys[is_wide].tobytes(), 1)
+    return len(narrow).to_bytes(8) + narrow + wide
 
 
 def unpack_keys(packet: bytes) -> np.ndarray:
-    ids = unpack_numbers(packet, len(SHIFTS))
-    return sum(column << shift for column, shift in zip(ids, SHIFTS, strict=True))
+    end = 8 + int.from_bytes(packet[:8])
+    keys = np.stack(unpack_numbers(packet[8:end], 3), axis=1)
+    keys -= 1
+    keys[keys < 0] = np.frombuffer(zstandard.decompress(packet[end:]), np.int64)
+    return keys
 
 
 def gathered(parts: Iterable[tuple[np.ndarray, ...]], size: int) -> Iterator[list[np.ndarray]]:

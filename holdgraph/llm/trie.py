@@ -1,20 +1,20 @@
-"""A trie of word-id sequences in Elias-Fano levels, with a small integer at every node.
+"""A trie of word-id sequences in Elias-Fano levels, with an integer at every node.
 
 The layout is that of Pibiri and Venturini, "Efficient data structures for massive n-gram
 datasets" (SIGIR 2017). A level lists the children of each parent together and in order. Adding the
 last value of the siblings before makes the whole level one rising sequence, so a child is found by
-a successor search relative to where its context starts.
+a successor search relative to where its context starts. Few values are distinct, so a node only has
+the place of its value in a list of them.
 """
 
 import numpy as np
 
-from holdgraph.llm.arrays import offsets_of, runs
+from holdgraph.llm.arrays import factorize, offsets_of, runs
 from holdgraph.llm.elias_fano import EliasFano, PackedInts, join_parts, split_parts
 
-# A path of three ids is one 63-bit key, with the first step in the highest bits.
-ID_BITS = 21
+# A path is the number of the parent node in its level, followed by an id of this many bits.
+ID_BITS = 32
 ID_MASK = 2**ID_BITS - 1
-SHIFTS = 2 * ID_BITS, ID_BITS, 0
 
 
 def encode_level(paths: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -22,18 +22,23 @@ def encode_level(paths: np.ndarray, values: np.ndarray) -> np.ndarray:
     starts, n_children = runs(paths >> ID_BITS)
     ids = (paths & ID_MASK) + 1
     ids += np.repeat(offsets_of(ids[starts + n_children - 1])[:-1], n_children)
+    distinct, places = factorize(values.astype(np.int64))
     return join_parts(
         EliasFano.encode(np.append(starts, len(paths))),
         EliasFano.encode(np.append(0, ids)),
-        PackedInts.encode(values),
+        PackedInts.encode(places),
+        distinct.view(np.uint64),
     )
 
 
 class _Level:
     def __init__(self, words: np.ndarray):
-        pointers, ids, values = split_parts(words)
+        pointers, ids, places, values = split_parts(words)
         self._pointers, self._ids = EliasFano(pointers), EliasFano(ids)
-        self.values = PackedInts(values)
+        self._places, self._values = PackedInts(places), values.view(np.int64)
+
+    def values(self, nodes: np.ndarray) -> np.ndarray:
+        return self._values[self._places[nodes]]
 
     def children(self, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The node for each id below each parent, or -1."""
@@ -49,22 +54,23 @@ class Trie:
     def __init__(self, words: np.ndarray):
         self._levels = [_Level(level) for level in split_parts(words)]
 
-    @classmethod
-    def mapped(cls, path: str) -> "Trie":
-        """Map a file into memory: only touched pages are read, and tasks share them."""
-        return cls(np.asarray(np.memmap(path, np.uint64, "r")))
-
-    def path_sums(self, keys: np.ndarray) -> np.ndarray:
-        """The sum of the values along each key, as far as the trie has it."""
-        sums, nodes = np.zeros((2, len(keys)), np.int64)
+    def path_values(self, keys: np.ndarray) -> np.ndarray:
+        """For each level, the value on the way of each row of ids, or 0 once the trie lacks it."""
+        values = np.zeros((len(self._levels), len(keys)), np.int64)
+        nodes = np.zeros(len(keys), np.int64)
         # In order, keys with a common start are neighbours and take that step only once.
-        walking = np.argsort(keys)
-        for level, shift in zip(self._levels, SHIFTS, strict=True):
-            paths = keys[walking] >> shift
+        walking = np.argsort(keys[:, 0] << ID_BITS | keys[:, 1])
+        for level, ids, reached in zip(self._levels, keys.T, values, strict=True):
+            paths = nodes << ID_BITS | ids[walking]
             starts, repeats = runs(paths)
             children = level.children(nodes[starts], paths[starts] & ID_MASK)
             found = children >= 0
             walking = walking[np.repeat(found, repeats)]
             nodes = np.repeat(children[found], repeats[found])
-            sums[walking] += np.repeat(level.values[children[found]], repeats[found])
-        return sums
+            reached[walking] = np.repeat(level.values(children[found]), repeats[found])
+        return values
+
+
+def mapped(path: str) -> np.ndarray:
+    """Map a file into memory: only touched pages are read, and tasks share them."""
+    return np.asarray(np.memmap(path, np.uint64, "r"))

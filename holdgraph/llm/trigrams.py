@@ -8,25 +8,32 @@ The model is a hierarchy of Dirichlet priors (MacKay and Peto, 1995), with count
 The last denominator does not involve ``w``, so it is charged one token earlier, at ``v``. All that
 a token adds to its text's log probability then depends on counts that end in its last two words.
 The trie is sharded by those two, and the shards' answers are simply added up.
+
+A frequent word has a small id, and the id of any other is its hash. Each shard numbers the rare
+words that occur in it, so every word has n-grams of its own.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from holdgraph.llm.arrays import Ragged, factorize, mix, positions_in, runs
-from holdgraph.llm.elias_fano import join_parts
+from holdgraph.llm.arrays import ODD, Ragged, factorize, mix, positions_in, runs
+from holdgraph.llm.elias_fano import PackedInts, join_parts, split_parts
 from holdgraph.llm.texts import Texts
-from holdgraph.llm.trie import ID_BITS, ID_MASK, encode_level
+from holdgraph.llm.trie import ID_BITS, Trie, encode_level
 
-START, END, RARE = range(3)
+START, END, UNKNOWN = range(3)
 END_HASH = 0
-# The trie holds log10 probabilities as multiples of this, which takes about eight bits each.
+# Shards answer log10 probabilities in whole multiples of this, which add up alike in any order.
 STEP = 1 / 32
 _STRENGTHS = 4.0 ** np.arange(1, 9)
+# Ids from here on are sorted by their ranks, so that two of them fit one number.
+_FIRST_WIDE = 2**30
 
 
 def token_hashes(strings: pa.Array) -> Ragged:
@@ -37,20 +44,39 @@ def token_hashes(strings: pa.Array) -> Ragged:
 
 
 def windows(ids: np.ndarray) -> np.ndarray:
-    """For each token of whole texts, the key of it and the two before it, latest first."""
+    """For each token of whole texts, a row of its id and the two before it, latest first."""
     before = np.roll(ids, 1)
     before[before == END] = START
     earlier = np.where(before == START, START, np.roll(before, 1))
-    return (ids << ID_BITS | before) << ID_BITS | earlier
+    return np.stack([ids, before, earlier], axis=1)
 
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    return ((mix((keys >> ID_BITS).view(np.uint64)) >> 32) * n_shards >> 32).view(np.int64)
+    last, before, _ = keys.view(np.uint64).T
+    return ((mix(last * ODD + before) >> 32) * n_shards >> 32).view(np.int64)
+
+
+def sum_windows(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct windows, in the order of their ids read as unsigned, and the total of each."""
+
+    def narrowed(ids: np.ndarray) -> np.ndarray:
+        ids = ids.astype(np.uint64)
+        wide = np.flatnonzero(ids >= _FIRST_WIDE)
+        ids[wide] = _FIRST_WIDE + np.unique(ids[wide], return_inverse=True)[1]
+        return ids.view(np.int64)
+
+    paths = narrowed(keys[:, 0]) << ID_BITS | narrowed(keys[:, 1])
+    order = np.argsort(paths)
+    _, lengths = runs(paths[order])
+    paths = np.repeat(np.arange(len(lengths)), lengths) << ID_BITS | narrowed(keys[:, 2])[order]
+    within = np.argsort(paths)
+    order, (starts, _) = order[within], runs(paths[within])
+    return keys.take(order[starts], axis=0), np.add.reduceat(counts[order], starts)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``ids`` of the sorted ``hashes`` of frequent words; all other words are ``RARE``.
+    """The small ``ids`` of the sorted ``hashes`` of frequent words; all other words are rare.
 
     Ids rise as ``counts`` fall, which keeps the common ones small. ``mass`` is the number of
     training tokens, plus a half for each distinct one and a half for the unknown.
@@ -59,28 +85,98 @@ class Vocabulary:
     hashes: np.ndarray
     ids: np.ndarray
     counts: np.ndarray
+    n_tokens: int
     mass: float
 
     @classmethod
     def of(cls, hashes: np.ndarray, counts: np.ndarray, n_tokens: int, n_kinds: int):
         ranked = np.lexsort([hashes, -counts, hashes != END_HASH])
         by_id = np.concatenate([[0, counts[ranked[:1]].sum(), 0], counts[ranked[1:]]])
-        by_id[START], by_id[RARE] = by_id[END], n_tokens - by_id.sum()
-        ids = np.append(END, np.arange(RARE + 1, len(by_id)))[: len(ranked)]
+        by_id[START] = by_id[END]
+        ids = np.append(END, np.arange(UNKNOWN + 1, len(by_id)))[: len(ranked)]
         by_hash = np.argsort(hashes[ranked])
         mass = n_tokens + (n_kinds + 1) / 2
-        return cls(hashes[ranked][by_hash], ids[by_hash].astype(np.int32), by_id, mass)
+        return cls(hashes[ranked][by_hash], ids[by_hash].astype(np.int32), by_id, n_tokens, mass)
 
     def ids_of(self, hashes: np.ndarray) -> np.ndarray:
         distinct, codes = factorize(hashes)
-        at, ids = positions_in(self.hashes, distinct), np.full(len(distinct), RARE)
+        at, ids = positions_in(self.hashes, distinct), distinct.copy()
         ids[at >= 0] = self.ids[at[at >= 0]]
         return ids[codes]
 
-    def chances(self, ids: np.ndarray) -> np.ndarray:
-        """P(w), where ``RARE`` has what the other tokens leave."""
-        others = self.counts[END] + self.counts[RARE + 1 :].sum() + len(self.hashes) / 2
-        return np.where(ids == RARE, self.mass - others, self.counts[ids] + 0.5) / self.mass
+    def is_rare(self, ids: np.ndarray) -> np.ndarray:
+        return ids.view(np.uint64) >= len(self.counts)
+
+    def counts_of(self, ids: np.ndarray) -> np.ndarray:
+        """The count of each frequent word, and 0 for a rare one."""
+        return self.counts[np.where(self.is_rare(ids), UNKNOWN, ids)]
+
+
+@dataclass(frozen=True)
+class Grams:
+    """A shard's sorted windows, in which its ``rare_words`` are numbered after the frequent."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    rare_words: np.ndarray
+    word_counts: np.ndarray
+
+    @classmethod
+    def of(
+        cls,
+        keys: np.ndarray,
+        counts: np.ndarray,
+        vocabulary: Vocabulary,
+        repeated: Iterable[tuple[np.ndarray, np.ndarray]] = (),
+    ) -> "Grams":
+        """Renumber, in place, what :func:`sum_windows` gave.
+
+        ``repeated`` has the hashes and corpus counts of the rare words that occur more than once.
+        """
+        first_rare, is_rare = len(vocabulary.counts), vocabulary.is_rare(keys)
+        rare_words, places = np.unique(keys[is_rare].view(np.uint64), return_inverse=True)
+        keys[is_rare] = first_rare + places
+        word_counts = np.append(vocabulary.counts, np.ones(len(rare_words), np.int64))
+        for hashes, totals in repeated:
+            word_counts[first_rare + np.searchsorted(rare_words, hashes.view(np.uint64))] = totals
+        return cls(keys, counts, rare_words, word_counts)
+
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, ...]:
+        """For each pair of last words: its first window, how many it has, and its count."""
+        starts, n_longer = runs(self.keys[:, 0] << ID_BITS | self.keys[:, 1])
+        return starts, n_longer, np.add.reduceat(self.counts, starts)
+
+
+class Shard:
+    """The counts of the windows that end in some pairs of words, and of the rare words in them."""
+
+    def __init__(self, image: np.ndarray, vocabulary: Vocabulary):
+        self._rare_words, rare_counts, trie = split_parts(image)
+        self._rare_counts, self._trie = PackedInts(rare_counts), Trie(trie)
+        self._vocabulary = vocabulary
+
+    @staticmethod
+    def encode(grams: Grams) -> np.ndarray:
+        starts, n_longer, pair_counts = grams.pairs
+        last, before = grams.keys[starts, 0], grams.keys[starts, 1]
+        words, parents = last[runs(last)[0]], np.repeat(np.arange(len(starts)), n_longer)
+        trie = join_parts(
+            encode_level(words, grams.word_counts[words]),
+            encode_level(last << ID_BITS | before, pair_counts),
+            encode_level(parents << ID_BITS | grams.keys[:, 2], grams.counts),
+        )
+        rare_counts = grams.word_counts[len(grams.word_counts) - len(grams.rare_words) :]
+        return join_parts(grams.rare_words, PackedInts.encode(rare_counts), trie)
+
+    def counts(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        """c(v), c(w), c(v w) and c(u v w). The first two hold only where the third is not 0."""
+        first_rare, is_rare = len(self._vocabulary.counts), self._vocabulary.is_rare(keys)
+        at, keys = positions_in(self._rare_words, keys[is_rare].view(np.uint64)), keys.copy()
+        keys[is_rare] = np.where(at < 0, UNKNOWN, first_rare + at)
+        before, rare = self._vocabulary.counts_of(keys[:, 1]), keys[:, 1] >= first_rare
+        before[rare] = self._rare_counts[keys[rare, 1] - first_rare]
+        return before, *self._trie.path_values(keys)
 
 
 @dataclass(frozen=True)
@@ -95,17 +191,15 @@ class Smoothing:
         """The strengths under which most of the texts best predict every fifth."""
         tokens = token_hashes(sample)
         keys, is_tested = windows(vocabulary.ids_of(tokens.values)), tokens.rows % 5 == 4
-        known, tested = keys[~is_tested], keys[is_tested]
-        if not len(tested):
+        if not is_tested.any():
             return cls()
 
-        def seen(shift: int, n_words: int) -> np.ndarray:
-            mask = 2 ** (n_words * ID_BITS) - 1
-            grams, counts = np.unique(known >> shift & mask, return_counts=True)
-            return np.append(counts, 0)[positions_in(grams, tested >> shift & mask)]
+        def seen(ids: np.ndarray) -> np.ndarray:
+            _, grams = np.unique(ids, axis=0, return_inverse=True)
+            return np.bincount(grams, ~is_tested)[grams[is_tested]]
 
-        unigram = vocabulary.chances(tested >> 2 * ID_BITS)
-        v, vw, uv, uvw = seen(ID_BITS, 1), seen(ID_BITS, 2), seen(0, 2), seen(0, 3)
+        unigram = (vocabulary.counts_of(keys[is_tested, 0]) + 0.5) / vocabulary.mass
+        v, vw, uv, uvw = seen(keys[:, 1]), seen(keys[:, :2]), seen(keys[:, 1:]), seen(keys)
 
         def likelihood(strengths: tuple[float, float]) -> float:
             a, b = strengths
@@ -115,34 +209,14 @@ class Smoothing:
 
     def backoffs(self, ids: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
         """What each token, as a context, takes from the next. An end pays for its text's start."""
-        counts = vocabulary.counts[ids]
+        counts = vocabulary.counts_of(ids)
         as_pair = 1 + counts * (ids == END) / self.trigram
         return -np.log10((1 + counts / self.bigram) * as_pair)
 
-    def encode_trie(
-        self, keys: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary
-    ) -> np.ndarray:
-        """The trie of sorted windows. A node holds its probability over the backed-off one."""
-        *upper_levels, priors = self._encode_bigrams(keys, counts, vocabulary)
-        return join_parts(*upper_levels, encode_level(keys, _steps(1 + counts / priors)))
-
-    def _encode_bigrams(
-        self, keys: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary
-    ) -> tuple[np.ndarray, ...]:
-        """The first two levels, and ``b P(w | v)`` for each window."""
-        starts, n_longer = runs(keys >> ID_BITS)
-        pairs, counts = keys[starts] >> ID_BITS, np.add.reduceat(counts, starts)
-        words, n_pairs = np.unique(pairs >> ID_BITS, return_counts=True)
-        prior = np.repeat(self.bigram * vocabulary.chances(words), n_pairs)
-        goes_on = np.repeat(words != END, n_pairs)
-        steps = _steps((1 + counts / prior) / (1 + counts * goes_on / self.trigram))
-        chances = (counts + prior) / (vocabulary.counts[pairs & ID_MASK] + self.bigram)
-        return (
-            encode_level(words, np.zeros(len(words), np.int32)),
-            encode_level(pairs, steps),
-            np.repeat(self.trigram * chances, n_longer),
-        )
-
-
-def _steps(ratios: np.ndarray) -> np.ndarray:
-    return np.rint(np.log10(ratios) / STEP).astype(np.int32)
+    def steps(self, keys: np.ndarray, shard: Shard, mass: float) -> np.ndarray:
+        """Each window's log10 probability over the backed-off one, in multiples of ``STEP``."""
+        v, w, vw, uvw = shard.counts(keys)
+        prior = self.bigram * (w + 0.5) / mass
+        as_pair = (1 + vw / prior) / (1 + vw * (keys[:, 0] != END) / self.trigram)
+        as_triple = 1 + uvw * (v + self.bigram) / (self.trigram * (vw + prior))
+        return np.rint(np.log10(as_pair * as_triple) / STEP).astype(np.int32)

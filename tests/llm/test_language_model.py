@@ -14,13 +14,14 @@ from holdgraph.llm import language_model
 from holdgraph.llm.elias_fano import EliasFano, PackedInts, join_parts
 from holdgraph.llm.language_model import TrigramModel
 from holdgraph.llm.packets import pack_keys, unpack_keys
-from holdgraph.llm.trie import SHIFTS, Trie, encode_level
-from holdgraph.llm.trigrams import STEP, Smoothing, Vocabulary, token_hashes
+from holdgraph.llm.trie import ID_BITS, Trie, encode_level, mapped
+from holdgraph.llm.trigrams import STEP, Smoothing, Vocabulary, sum_windows, token_hashes
 from holdgraph.sources.folders import Folder
 from tests.llm.corpora import ODD_TEXTS, documents, lower, prose, words_of
 
 SMOOTHING = Smoothing(bigram=8, trigram=2)
 TRAINING = [*(prose(seed, 80) for seed in range(40)), *["To be or not to be"] * 5, *ODD_TEXTS]
+IDS = st.sampled_from([0, 2, 2**21, 2**30, 2**32 - 1, 2**63, 2**64 - 1]) | st.integers(0, 2**64 - 1)
 
 
 @settings(deadline=None, database=None)
@@ -44,27 +45,35 @@ def test_access_and_successor(values):
 def test_a_mapped_trie_is_small_and_finds_the_longest_known_path(tmp_path):
     chance = np.random.default_rng(0)
     ids = chance.zipf(1.3, (3, 200_000)) % 50_000
-    keys = sum(column << shift for column, shift in zip(ids, SHIFTS, strict=True))
+    keys = np.ascontiguousarray(ids.T)
     assert np.array_equal(unpack_keys(pack_keys(keys)), keys)
 
-    levels = [np.unique(keys[:150_000] >> shift) for shift in SHIFTS]
+    walks = [ids[0], ids[0] << ID_BITS | ids[1]]
+    walks.append(np.unique(walks[1], return_inverse=True)[1] << ID_BITS | ids[2])
+    levels = [np.unique(walk[:150_000]) for walk in walks]
     join_parts(*(encode_level(paths, paths % 200 - 99) for paths in levels)).tofile(tmp_path / "t")
     assert (tmp_path / "t").stat().st_size < 3.5 * sum(map(len, levels))
-    expected = sum(
-        np.isin(keys >> shift, paths) * ((keys >> shift) % 200 - 99)
-        for paths, shift in zip(levels, SHIFTS, strict=True)
-    )
-    assert np.array_equal(Trie.mapped(tmp_path / "t").path_sums(keys), expected)
+    expected = [
+        np.isin(walk, paths) * (walk % 200 - 99) for paths, walk in zip(levels, walks, strict=True)
+    ]
+    assert np.array_equal(Trie(mapped(tmp_path / "t")).path_values(keys), expected)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(IDS, IDS, IDS), min_size=1))
+def test_windows_of_any_ids_are_sent_and_counted(rows):
+    keys = np.array(rows * 2, np.uint64).view(np.int64)
+    distinct, counts = sum_windows(unpack_keys(pack_keys(keys)), np.ones(len(keys), np.int64))
+    counted = zip(map(tuple, distinct.view(np.uint64).tolist()), counts.tolist(), strict=True)
+    assert list(counted) == sorted(Counter(rows * 2).items())
 
 
 class PlainModel:
     """The same model from the textbook formulas, without shards, tries or rounding."""
 
-    def __init__(self, texts, floor: int):
+    def __init__(self, texts):
         self.words = Counter(token for text in texts for token in self.tokens(text))
-        self.frequent = {word for word, count in self.words.items() if count > floor} | {" end"}
         self.mass = self.words.total() + (len(self.words) + 1) / 2
-        self.rare = 1 - sum(map(self.unigram, self.frequent))
         self.grams, self.contexts = Counter(), Counter()
         for text in texts:
             for u, v, w in self.windows(text):
@@ -78,14 +87,14 @@ class PlainModel:
         return (self.words[word] + 0.5) / self.mass
 
     def windows(self, text):
-        classes = [word if word in self.frequent else " rare" for word in self.tokens(text)]
-        return zip([" start", " start", *classes], [" start", *classes], classes, strict=False)
+        words = self.tokens(text)
+        return zip([" start", " start", *words], [" start", *words], words, strict=False)
 
     def scores(self, text) -> tuple[float, float]:
         alone = score = sum(log10(self.unigram(word)) for word in self.tokens(text))
         a, b = SMOOTHING.bigram, SMOOTHING.trigram
         for u, v, w in self.windows(text):
-            unigram = self.rare if w == " rare" else self.unigram(w)
+            unigram = self.unigram(w)
             bigram = (self.grams[v, w] + a * unigram) / (self.contexts[v] + a)
             score += log10((self.grams[u, v, w] + b * bigram) / (self.contexts[u, v] + b) / unigram)
         return alone, score
@@ -111,15 +120,31 @@ def test_a_saved_model_scores_from_mapped_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(language_model, "SHELF_SHARDS", 3)
     TrigramModel.fit(documents(spark, enumerate(TRAINING)), str(tmp_path / "model"), SMOOTHING)
     assert len(list(tmp_path.glob("model/tries/*.trie"))) > 1
-    assert_scores(spark, TrigramModel.load(spark, str(tmp_path / "model")), PlainModel(TRAINING, 1))
+    assert_scores(spark, TrigramModel.load(spark, str(tmp_path / "model")), PlainModel(TRAINING))
 
 
 def test_a_remote_store_and_a_small_vocabulary(spark, monkeypatch):
     monkeypatch.setattr(Folder, "is_mounted", lambda folder: False)
     docs = documents(spark, enumerate(TRAINING))
     model = TrigramModel.fit(docs, smoothing=SMOOTHING, max_words=30, shard_tokens=150)
-    floor = PlainModel(TRAINING, 1).words.most_common()[30][1]
-    assert_scores(spark, model, PlainModel(TRAINING, floor))
+    assert_scores(spark, model, PlainModel(TRAINING))
+
+
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark):
+    phrases = ["quince medlar sloe rowan", "gannet petrel skua fulmar"]
+    scrambled = ["quince sloe medlar rowan", "gannet skua petrel fulmar"]
+    training = documents(spark, enumerate([*TRAINING, *phrases, phrases[0]]))
+    docs = documents(spark, enumerate([*phrases, *scrambled, *TRAINING, prose("new", 300)]))
+
+    def scores(max_words: int) -> list[float]:
+        model = TrigramModel.fit(training, smoothing=SMOOTHING, max_words=max_words)
+        return [row.score for row in sorted(model.score(docs).collect())]
+
+    expected = scores(2**20)
+    twice, once, twice_scrambled, once_scrambled = expected[:4]
+    assert twice > twice_scrambled + 5 and once > once_scrambled + 5
+    for max_words in (0, 30):
+        assert scores(max_words) == pytest.approx(expected, rel=1e-9)
 
 
 def test_tuning_trusts_contexts_only_where_they_predict():
