@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from holdgraph.llm.arrays import Ragged, offsets_of, runs, sum_by
 from holdgraph.llm.columns import or_empty
-from holdgraph.llm.fitting import bounded_sample
 from holdgraph.llm.packets import (
     by_destination,
     gathered,
@@ -109,7 +108,7 @@ def _send_word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _build_shard(
-    shared: Broadcast, folder: str, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, folder: str, tuning: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Counts are merged as they arrive, so a window that all tasks send takes room only once."""
     vocabulary, repeated = Vocabulary(**shared.value), []
@@ -128,12 +127,15 @@ def _build_shard(
         totals = sum_windows(*totals)
     if n_tokens := totals[1].sum():
         grams = Grams.of(*totals, vocabulary, repeated)
+        likelihoods = grams.likelihoods(vocabulary.mass) if tuning else np.zeros(0)
         trie = Shard.encode(grams)
         # Every attempt has a name of its own, and only that of a finished one gets into the table.
         file, image = (f"{uuid.uuid4().hex}.trie", b"") if folder else ("", trie.tobytes())
         if file:
             trie.tofile(Path(folder, file))
-        yield pa.record_batch({"n_tokens": [n_tokens], "file": [file], "trie": [image]})
+        yield pa.record_batch(
+            {"n_tokens": [n_tokens], "file": [file], "trie": [image], "likelihoods": [likelihoods]}
+        )
 
 
 def _send_windows(
@@ -220,6 +222,12 @@ def _frequent_words(counts: DataFrame, max_words: int) -> Vocabulary:
     return Vocabulary.of(frequent["word"].to_numpy(), frequent["count"].to_numpy(), *totals)
 
 
+def _tuned_smoothing(shards: DataFrame) -> Smoothing:
+    parts = shards.select(F.posexplode("likelihoods").alias("candidate", "likelihood"))
+    totals = sorted(parts.groupBy("candidate").sum("likelihood").collect())
+    return Smoothing.tuned(np.array([total for _, total in totals]))
+
+
 @dataclass(frozen=True)
 class TrigramModel:
     """A model in a folder, with the tables ``words`` and ``shards``.
@@ -243,12 +251,11 @@ class TrigramModel:
         smoothing: Smoothing | None = None,
         max_words: int = 2**20,
         shard_tokens: int = 2_000_000,
-        tuning_bytes: int = 3_000_000,
     ) -> "TrigramModel":
         """Count every row's text into a new folder, or into scratch storage without a ``path``.
 
         ``max_words`` bounds the broadcast, not the model: all words have their own n-grams.
-        Unless ``smoothing`` is given, it is tuned on whole texts of about ``tuning_bytes``.
+        Unless ``smoothing`` is given, it is tuned by the leave-one-out likelihood of all tokens.
         """
         spark = docs.sparkSession
         folder = Folder(spark, path or scratch_path(spark, "trigrams"))
@@ -258,32 +265,31 @@ class TrigramModel:
             counted.groupBy("word").agg(F.sum("count").alias("count")), (folder / "words").path
         )
         vocabulary = _frequent_words(words, max_words)
-        if smoothing is None:
-            examples = texts.withColumn("label", F.lit(0))
-            sample = bounded_sample(examples, F.octet_length("text"), tuning_bytes)
-            smoothing = Smoothing.tuned(sample["text"], vocabulary)
 
         n_shards = max(ceil(vocabulary.mass / shard_tokens), spark.sparkContext.defaultParallelism)
         shared = spark.sparkContext.broadcast(vars(vocabulary))
         (folder / "tries").create()
         count_windows = partial(_count_windows, shared, n_shards)
-        build = partial(_build_shard, shared, _trie_folder(folder))
+        build = partial(_build_shard, shared, _trie_folder(folder), smoothing is None)
         place = partial(_place_rare_words, shared, n_shards)
         word_counts = (
             map_batches(texts, place, "word bigint, shard bigint, next_shard bigint")
             .transform(skew_join, words.where("count > 1"), "word")
             .transform(map_batches, _send_word_counts, "shard bigint, words binary, counts binary")
         )
-        settings = {"n_shards": n_shards, "max_words": max_words, **asdict(smoothing)}
+        settings = {"n_shards": n_shards, "max_words": max_words}
+        settings |= asdict(smoothing) if smoothing else {}
+        built = "n_tokens bigint, file string, trie binary, likelihoods array<double>"
         shards = (
             map_batches(texts, count_windows, "shard bigint, keys binary, counts binary")
             .unionByName(word_counts, allowMissingColumns=True)
             .repartitionById(n_shards, F.col("shard").cast("int"))
-            .transform(map_batches, build, "n_tokens bigint, file string, trie binary")
+            .transform(map_batches, build, built)
             .withColumn("shard", F.spark_partition_id())
             .withColumns({name: F.lit(value) for name, value in settings.items()})
         )
         shards = write_table(shards, (folder / "shards").path)
+        smoothing = smoothing or _tuned_smoothing(shards)
         return cls(folder, words, shards, n_shards, vocabulary, smoothing)
 
     @classmethod
@@ -291,10 +297,12 @@ class TrigramModel:
         """Open what :meth:`fit` wrote."""
         folder = Folder(spark, path)
         words, shards = (spark.read.parquet((folder / name).path) for name in ("words", "shards"))
-        settings = shards.select("n_shards", "max_words", *asdict(Smoothing())).first()
+        given = [name for name in asdict(Smoothing()) if name in shards.columns]
+        settings = shards.select("n_shards", "max_words", *given).first()
         n_shards, max_words, *strengths = settings or (1, 0)
         vocabulary = _frequent_words(words, max_words)
-        return cls(folder, words, shards, n_shards, vocabulary, Smoothing(*strengths))
+        smoothing = Smoothing(*strengths) if strengths else _tuned_smoothing(shards)
+        return cls(folder, words, shards, n_shards, vocabulary, smoothing)
 
     @property
     def n_tokens(self) -> int:

@@ -16,7 +16,6 @@ words that occur in it, so every word has n-grams of its own.
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -147,6 +146,29 @@ class Grams:
         starts, n_longer = runs(self.keys[:, 0] << ID_BITS | self.keys[:, 1])
         return starts, n_longer, np.add.reduceat(self.counts, starts)
 
+    def likelihoods(self, mass: float) -> np.ndarray:
+        """This shard's part of the corpus's log likelihood, for each candidate ``a`` and ``b``.
+
+        Every token is predicted from the counts of all others. The windows seen once, which are
+        most, are then left with ``b P(w | v)``, so they are taken together for each pair.
+        """
+        starts, n_longer, vw = self.pairs
+        last, before = self.keys[starts, 0], self.keys[starts, 1]
+        unigram, v = (self.word_counts[last] - 0.5) / (mass - 1), self.word_counts[before]
+        is_single = self.counts == 1
+        n_single = np.add.reduceat(is_single, starts, dtype=np.int64)
+        uvw, pair = self.counts[~is_single], np.repeat(np.arange(len(starts)), n_longer - n_single)
+        others, sums = uvw - 1.0, []
+        for a in _STRENGTHS:
+            bigram = (vw - 1 + a * unigram) / (v - 1 + a)
+            singles, bigram = (n_single * np.log(bigram)).sum(), bigram[pair]
+            sums.append([singles + (uvw * np.log(others + b * bigram)).sum() for b in _STRENGTHS])
+
+        uv, n_contexts = np.unique(vw[last != END], return_counts=True)
+        denominators = (uv * n_contexts * np.log(uv - 1 + _STRENGTHS[:, None])).sum(axis=1)
+        denominators += vw[before == START].sum() * np.log(self.word_counts[START] - 1 + _STRENGTHS)
+        return (np.array(sums) + n_single.sum() * np.log(_STRENGTHS) - denominators).ravel()
+
 
 class Shard:
     """The counts of the windows that end in some pairs of words, and of the rare words in them."""
@@ -187,25 +209,12 @@ class Smoothing:
     trigram: float = 100.0
 
     @classmethod
-    def tuned(cls, sample: pa.Array, vocabulary: Vocabulary) -> "Smoothing":
-        """The strengths under which most of the texts best predict every fifth."""
-        tokens = token_hashes(sample)
-        keys, is_tested = windows(vocabulary.ids_of(tokens.values)), tokens.rows % 5 == 4
-        if not is_tested.any():
+    def tuned(cls, likelihoods: np.ndarray) -> "Smoothing":
+        """The best strengths by the sum of all :meth:`Grams.likelihoods`; of equals the largest."""
+        if not len(likelihoods):
             return cls()
-
-        def seen(ids: np.ndarray) -> np.ndarray:
-            _, grams = np.unique(ids, axis=0, return_inverse=True)
-            return np.bincount(grams, ~is_tested)[grams[is_tested]]
-
-        unigram = (vocabulary.counts_of(keys[is_tested, 0]) + 0.5) / vocabulary.mass
-        v, vw, uv, uvw = seen(keys[:, 1]), seen(keys[:, :2]), seen(keys[:, 1:]), seen(keys)
-
-        def likelihood(strengths: tuple[float, float]) -> float:
-            a, b = strengths
-            return np.log((uvw + b * (vw + a * unigram) / (v + a)) / (uv + b)).sum()
-
-        return cls(*max(product(_STRENGTHS.tolist(), repeat=2), key=likelihood))
+        best = np.flatnonzero(np.isclose(likelihoods, likelihoods.max(), rtol=1e-10))[-1]
+        return cls(*(float(_STRENGTHS[at]) for at in divmod(best, len(_STRENGTHS))))
 
     def backoffs(self, ids: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
         """What each token, as a context, takes from the next. An end pays for its text's start."""

@@ -2,7 +2,8 @@
 
 from bisect import bisect_left
 from collections import Counter
-from math import hypot, log10
+from itertools import product
+from math import hypot, log, log10
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,15 @@ from holdgraph.llm.elias_fano import EliasFano, PackedInts, join_parts
 from holdgraph.llm.language_model import TrigramModel
 from holdgraph.llm.packets import pack_keys, unpack_keys
 from holdgraph.llm.trie import ID_BITS, Trie, encode_level, mapped
-from holdgraph.llm.trigrams import STEP, Smoothing, Vocabulary, sum_windows, token_hashes
+from holdgraph.llm.trigrams import (
+    STEP,
+    Grams,
+    Smoothing,
+    Vocabulary,
+    sum_windows,
+    token_hashes,
+    windows,
+)
 from holdgraph.sources.folders import Folder
 from tests.llm.corpora import ODD_TEXTS, documents, lower, prose, words_of
 
@@ -99,6 +108,14 @@ class PlainModel:
             score += log10((self.grams[u, v, w] + b * bigram) / (self.contexts[u, v] + b) / unigram)
         return alone, score
 
+    def left_out_likelihood(self, a: float, b: float) -> float:
+        total = 0
+        for u, v, w in (gram for gram in self.grams if len(gram) == 3):
+            unigram, count = (self.words[w] - 0.5) / (self.mass - 1), self.grams[u, v, w]
+            bigram = (self.grams[v, w] - 1 + a * unigram) / (self.contexts[v] - 1 + a)
+            total += count * log((count - 1 + b * bigram) / (self.contexts[u, v] - 1 + b))
+        return total
+
 
 def assert_scores(spark, model: TrigramModel, plain: PlainModel) -> None:
     texts = dict(enumerate([*TRAINING, prose("new", 300), "be to not or be to", "a b " * 50_000]))
@@ -149,14 +166,28 @@ def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark):
 
 def test_tuning_trusts_contexts_only_where_they_predict():
     def tuned(texts) -> Smoothing:
-        words, counts = np.unique(token_hashes(pa.array(texts)).values, return_counts=True)
+        hashes = token_hashes(pa.array(texts)).values
+        words, counts = np.unique(hashes, return_counts=True)
         vocabulary = Vocabulary.of(words, counts, counts.sum(), len(words))
-        return Smoothing.tuned(pa.array(texts), vocabulary)
+        counted = sum_windows(windows(vocabulary.ids_of(hashes)), np.ones_like(hashes))
+        return Smoothing.tuned(Grams.of(*counted, vocabulary).likelihoods(vocabulary.mass))
 
     assert tuned([prose(seed, 200) for seed in range(100)]).trigram > 100
     assert tuned([prose(seed % 3, 200) for seed in range(100)]).trigram < 10
 
 
+def test_smoothing_is_tuned_on_the_counts_of_all_texts(spark, tmp_path):
+    texts = [*TRAINING, *[prose("copied", 80)] * 200]
+    plain, candidates = PlainModel(texts), list(product([4**n for n in range(1, 9)], repeat=2))
+    expected = [plain.left_out_likelihood(*strengths) for strengths in candidates]
+    path = str(tmp_path / "model")
+    model = TrigramModel.fit(documents(spark, enumerate(texts)), path, max_words=100)
+    assert model.smoothing == Smoothing(*candidates[np.argmax(expected)])
+    assert TrigramModel.load(spark, path).smoothing == model.smoothing
+    totals = np.sum([row.likelihoods for row in model.shards.collect()], axis=0)
+    assert totals == pytest.approx(expected, rel=1e-9)
+
+
 def test_no_documents(spark):
     model = TrigramModel.fit(documents(spark, []))
     assert model.score(documents(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0)]
