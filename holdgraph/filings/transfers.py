@@ -3,6 +3,7 @@
 Each match changes what later filings can be matched with, so a company's filings are replayed in
 order. They are streamed, and only those of the last 30 days that still have a remainder are held.
 A pause of that length forgets everything, so the runs between pauses go to different tasks.
+Filings with none of the opposite sign that near are set aside first, so they bridge no pause.
 """
 
 import sys
@@ -16,12 +17,13 @@ from itertools import batched, chain, groupby
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdgraph.filings.changes import FILING_ORDER, share_steps, with_run
 from holdgraph.functions.shares import billionths
-from holdgraph.functions.times import micros
+from holdgraph.functions.times import micros, micros_between, period_number
+from holdgraph.plans.skew import skew_join
 from holdgraph.plans.stages import materialize
 
 _MATCH = ["decrease_id", "increase_id", "company_id", "seller", "buyer", "amount", "at"]
@@ -97,6 +99,34 @@ def _match_runs(within: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch(list(zip(*some, strict=True)), _MATCH)
 
 
+def _matchable(moves: DataFrame, within: timedelta) -> DataFrame:
+    """The filings whose company has one of the opposite sign at most ``within`` before or after.
+
+    That is any in the same period of that length, or else the last before it or the first after
+    it. So only periods are put in order, and never a company's filings.
+    """
+    dated = moves.withColumn("period", period_number("effective_at", within))
+    is_increase, in_order = F.col("amount") > 0, Window.partitionBy("company_id").orderBy("period")
+
+    def span(is_counted: Column) -> Column:
+        at = F.when(is_counted, F.col("effective_at"))
+        return F.struct(F.min(at).alias("first_at"), F.max(at).alias("last_at"))
+
+    def nearest(sign: str) -> Column:
+        first, last = F.col(sign)["first_at"], F.col(sign)["last_at"]
+        return F.array(F.lag(last).over(in_order), first, F.lead(first).over(in_order)).alias(sign)
+
+    periods = (
+        dated.groupBy("company_id", "period")
+        .agg(span(is_increase).alias("increases"), span(~is_increase).alias("decreases"))
+        .select("company_id", "period", nearest("increases"), nearest("decreases"))
+    )
+    reach = micros(within)
+    opposite = F.when(is_increase, F.col("decreases")).otherwise(F.col("increases"))
+    is_near = F.exists(opposite, lambda at: F.abs(micros_between(at, "effective_at")) <= reach)
+    return skew_join(dated, periods, ["company_id", "period"]).where(is_near).select(moves.columns)
+
+
 def match_transfers(
     holdings: DataFrame, changes: DataFrame, within: timedelta = timedelta(days=30)
 ) -> DataFrame:
@@ -109,7 +139,7 @@ def match_transfers(
     steps = share_steps(holdings, changes).withColumnRenamed("dst", "company_id")
     moves = materialize(steps.withColumn("amount", amount).where("amount != 0"))
     return (
-        with_run(moves, within)
+        with_run(materialize(_matchable(moves, within)), within)
         .repartition("company_id", "run")
         .sortWithinPartitions("company_id", "run", *FILING_ORDER)
         .select("company_id", "run", F.unix_micros("effective_at"), "change_id", "src", "amount")

@@ -5,8 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from holdgraph.filings import jobs, refresh
-from holdgraph.filings.changes import apply_changes, holding_history
+from holdgraph.filings import jobs, refresh, transfers
+from holdgraph.filings.changes import apply_changes, holding_history, with_run
 from holdgraph.filings.transfers import match_transfers
 from holdgraph.ownership.holders import holder_forest, ultimate_holders
 from holdgraph.ownership.stakes import stakes
@@ -123,3 +123,19 @@ def test_transfers_against_searching_all_earlier_filings(spark):
     holdings = table(spark, "holding_edges", [(*pair, share) for pair, share in opening.items()])
     changes = filings(spark, *rows)
     assert_rows(match_transfers(holdings, changes.union(changes)), expected)
+
+
+def test_filings_that_cannot_match_are_not_replayed_and_bridge_no_pause(spark, monkeypatch):
+    replayed = []
+
+    def recorded(*arguments):
+        replayed.append(with_run(*arguments))
+        return replayed[-1]
+
+    monkeypatch.setattr(transfers, "with_run", recorded)
+    purchases = [(10 + n, 9, 0.01, 10 * n, 0) for n in range(40)]
+    changes = filings(spark, *purchases, (1, 9, 0.4, 100, 0), (1, 9, 0.3, 300, 0))
+    matches = match_transfers(table(spark, "holding_edges", [(1, 9, 0.5)]), changes)
+    expected = [*((40, n) for n in range(7, 14)), *((41, n) for n in range(27, 34))]
+    assert_rows(matches.select("decrease_id", "increase_id"), expected)
+    assert_rows(replayed[0].groupBy("run").count(), [(0, 8), (1, 8)])
