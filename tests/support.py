@@ -90,6 +90,18 @@ def settings(spark, values: dict):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def as_cluster(spark, checkpoint_dir: str):
+    """Let the session name a made-up cluster as its master for a block. Tasks still run here."""
+    with (
+        pytest.MonkeyPatch.context() as patch,
+        settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        settings(spark, {"spark.checkpoint.dir": checkpoint_dir}),
+    ):
+        patch.setattr(spark.sparkContext, "master", "spark://cluster:7077")
+        yield
+
+
 @contextmanager
 def stopping_at(path_part: str):
     """Expect the block to fail, as if killed, just before it publishes a matching path."""
