@@ -3,9 +3,11 @@
 Each is one array of 64-bit words, which may be a view of a memory-mapped file.
 """
 
+from functools import cached_property
+
 import numpy as np
 
-from holdgraph.llm.arrays import offsets_of
+from holdgraph.llm.arrays import offsets_of, runs
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 # Entry 8 * b + k is the position of the k-th set bit of the byte b.
@@ -29,7 +31,7 @@ class PackedInts:
 
     def __init__(self, words: np.ndarray):
         self._smallest, self._width = words[:2].view(np.int64).tolist()
-        self._eight_from = np.ndarray(words.nbytes - 23, "<i8", words, offset=16, strides=(1,))
+        self._words, self._next_words = words[2:], words[3:]
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
@@ -47,7 +49,28 @@ class PackedInts:
 
     def __getitem__(self, index: np.ndarray) -> np.ndarray:
         bit = index * self._width
-        return (self._eight_from[bit >> 3] >> (bit & 7) & (1 << self._width) - 1) + self._smallest
+        word, shift = bit >> 6, (bit & 63).view(np.uint64)
+        excess = self._words.take(word) >> shift
+        excess |= self._next_words.take(word) << (64 - shift)
+        excess &= (1 << self._width) - 1
+        return excess.view(np.int64) + self._smallest
+
+    def bisect(self, first: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """In each sorted range, the index of the first value that is not below the wanted one.
+
+        Ranges are ordered by how often they can be halved, so the unfinished ones are a slice.
+        """
+        sizes = end - first
+        halvings = np.frexp(sizes)[1].astype(np.uint8)
+        order = np.argsort(halvings, kind="stable")
+        at, sizes, wanted = first.take(order), sizes.take(order), wanted.take(order)
+        for done in np.cumsum(np.bincount(halvings))[:-1]:
+            half = sizes[done:] >> 1
+            at[done:] += (self[at[done:] + half] < wanted[done:]) * (sizes[done:] - half)
+            sizes[done:] = half
+        found = np.empty_like(at)
+        found[order] = at
+        return found
 
 
 class EliasFano:
@@ -62,7 +85,10 @@ class EliasFano:
         self._low_width, self._n_buckets = header.tolist()
         self._lows = PackedInts(lows)
         self._ones_before = offsets_of(np.bitwise_count(self._bits))
-        self._zeros_before = 64 * np.arange(len(self._bits) + 1) - self._ones_before
+
+    @cached_property
+    def _zeros_before(self) -> np.ndarray:
+        return np.arange(0, 64 * len(self._ones_before), 64) - self._ones_before
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
@@ -81,20 +107,33 @@ class EliasFano:
         bucket = self._select(index, ones=True) - index - 1
         return bucket << self._low_width | self._lows[index]
 
+    def with_next(self, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values at each index and at the one after it."""
+        bucket, later = self._select_two(index, ones=True)
+        return (
+            (bucket - index - 1) << self._low_width | self._lows[index],
+            (later - index - 2) << self._low_width | self._lows[index + 1],
+        )
+
     def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value that is not below each wanted one, and if it equals it."""
         bucket = np.minimum(wanted >> self._low_width, self._n_buckets)
         low = wanted & (1 << self._low_width) - 1
-        first = self._select(bucket, ones=False) - bucket
-        end = self._select(bucket + 1, ones=False) - bucket - 1
-        beyond, searching = end.copy(), np.flatnonzero(first < end)
-        while len(searching):
-            middle = (first[searching] + beyond[searching]) >> 1
-            is_below = self._lows[middle] < low[searching]
-            first[searching[is_below]] = middle[is_below] + 1
-            beyond[searching[~is_below]] = middle[~is_below]
-            searching = searching[first[searching] < beyond[searching]]
-        return first, (first < end) & (self._lows[first] == low)
+        starts, repeats = runs(bucket)
+        bucket = bucket.take(starts)
+        opening, closing = self._select_two(bucket, ones=False)
+        first, end = np.repeat(opening - bucket, repeats), np.repeat(closing - bucket - 1, repeats)
+        at = self._lows.bisect(first, end, low)
+        return at, (at < end) & (self._lows[at] == low)
+
+    def _select_two(self, rank: np.ndarray, ones: bool) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`_select` for each rank and the next, which mostly lies in the same word."""
+        position = self._select(rank, ones)
+        word = self._bits.take(position >> 6)
+        rest = (word if ones else ~word) >> ((position & 63) + 1).view(np.uint64)
+        following, far = position + np.bitwise_count(rest ^ (rest - 1)), np.flatnonzero(rest == 0)
+        following[far] = self._select(rank[far] + 1, ones)
+        return position, following
 
     def _select(self, rank: np.ndarray, ones: bool) -> np.ndarray:
         """The position of the 1, or the 0, that has ``rank`` others of its kind before it."""

@@ -69,11 +69,15 @@ def _count_windows(
     vocabulary = Vocabulary(**shared.value)
     tokens = (token_hashes(chunk["text"]).values for chunk in chunks(batches))
     keyed = ((windows(vocabulary.ids_of(hashes)),) for hashes in tokens)
+
+    def packet(shard: int, keys: np.ndarray, counts: np.ndarray) -> dict:
+        return {"shard": shard, "keys": pack_keys(keys), "counts": pack_numbers(counts)}
+
     for (block,) in gathered(keyed, _BLOCK_TOKENS):
         keys, counts = sum_windows(block, np.ones(len(block), np.int64))
         yield pa.RecordBatch.from_pylist(
             [
-                {"shard": shard, "keys": pack_keys(keys[at]), "counts": pack_numbers(counts[at])}
+                packet(shard, keys.take(at, 0), counts[at])
                 for shard, at in by_destination(shard_of(keys, n_shards))
             ]
         )

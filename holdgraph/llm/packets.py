@@ -14,16 +14,21 @@ def pack_numbers(*columns: np.ndarray) -> bytes:
     compressor = zstandard.ZstdCompressor(level=1).compressobj()
     blocks = []
     for column in columns:
-        for plane in column.astype("<u4").view(np.uint8).reshape(-1, 4).T:
-            blocks.append(compressor.compress(plane.tobytes()))
+        numbers = column.astype(np.uint32)
+        for shift in range(0, 32, 8):
+            blocks.append(compressor.compress((numbers >> shift).astype(np.uint8).tobytes()))
             blocks.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*blocks, compressor.flush()])
 
 
 def unpack_numbers(packet: bytes, n_columns: int = 1) -> np.ndarray:
-    planes = zstandard.ZstdDecompressor().decompressobj().decompress(packet)
-    interleaved = np.frombuffer(planes, np.uint8).reshape(n_columns, 4, -1).transpose(0, 2, 1)
-    return np.ascontiguousarray(interleaved).view("<u4")[..., 0].astype(np.int64)
+    unpacked = zstandard.ZstdDecompressor().decompressobj().decompress(packet)
+    planes = np.frombuffer(unpacked, np.uint8).reshape(n_columns, 4, -1)
+    numbers = planes[:, 3].astype(np.uint32)
+    for plane in (2, 1, 0):
+        numbers <<= 8
+        numbers |= planes[:, plane]
+    return numbers.astype(np.int64)
 
 
 def pack_keys(keys: np.ndarray) -> bytes:

@@ -41,11 +41,21 @@ class _Level:
         return self._values[self._places[nodes]]
 
     def children(self, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The node for each id below each parent, or -1."""
+        """The node for each id below each parent, or -1.
+
+        Most parents have a single child, so the first child is compared before any is searched.
+        """
         starts, repeats = runs(parents)
-        first, end = self._pointers[parents[starts]], self._pointers[parents[starts] + 1]
-        at, is_equal = self._ids.successor(np.repeat(self._ids[first], repeats) + ids + 1)
-        return np.where(is_equal & (at <= np.repeat(end, repeats)), at - 1, -1)
+        first, end = self._pointers.with_next(parents[starts])
+        base, lowest = self._ids.with_next(first)
+        family = np.repeat(np.arange(len(starts)), repeats)
+        first, end, base, lowest = (part.take(family) for part in (first, end, base, lowest))
+        wanted = base + ids + 1
+        nodes = np.where(wanted == lowest, first, -1)
+        later = np.flatnonzero((wanted > lowest) & (end - first > 1))
+        at, is_equal = self._ids.successor(wanted[later])
+        nodes[later] = np.where(is_equal & (at <= end[later]), at - 1, -1)
+        return nodes
 
 
 class Trie:

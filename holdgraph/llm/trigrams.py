@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from holdgraph.llm.arrays import ODD, Ragged, factorize, mix, positions_in, runs
+from holdgraph.llm.arrays import ODD, Ragged, mix, positions_in, runs
 from holdgraph.llm.elias_fano import PackedInts, join_parts, split_parts
 from holdgraph.llm.texts import Texts
 from holdgraph.llm.trie import ID_BITS, Trie, encode_level
@@ -78,7 +78,9 @@ class Vocabulary:
     """The small ``ids`` of the sorted ``hashes`` of frequent words; all other words are rare.
 
     Ids rise as ``counts`` fall, which keeps the common ones small. ``mass`` is the number of
-    training tokens, plus a half for each distinct one and a half for the unknown.
+    training tokens, plus a half for each distinct one and a half for the unknown. ``guesses`` has,
+    for the last bits of a hash, the place of the commonest word that ends in them. Only the tokens
+    for which that guess is wrong are searched for.
     """
 
     hashes: np.ndarray
@@ -86,6 +88,7 @@ class Vocabulary:
     counts: np.ndarray
     n_tokens: int
     mass: float
+    guesses: np.ndarray
 
     @classmethod
     def of(cls, hashes: np.ndarray, counts: np.ndarray, n_tokens: int, n_kinds: int):
@@ -95,13 +98,22 @@ class Vocabulary:
         ids = np.append(END, np.arange(UNKNOWN + 1, len(by_id)))[: len(ranked)]
         by_hash = np.argsort(hashes[ranked])
         mass = n_tokens + (n_kinds + 1) / 2
-        return cls(hashes[ranked][by_hash], ids[by_hash].astype(np.int32), by_id, n_tokens, mass)
+        guesses = np.zeros(2 << len(hashes).bit_length(), np.int32)
+        endings, commonest = np.unique(hashes[ranked] & len(guesses) - 1, return_index=True)
+        guesses[endings] = np.argsort(by_hash)[commonest]
+        hashes, ids = hashes[ranked][by_hash], ids[by_hash].astype(np.int32)
+        return cls(hashes, ids, by_id, n_tokens, mass, guesses)
 
     def ids_of(self, hashes: np.ndarray) -> np.ndarray:
-        distinct, codes = factorize(hashes)
-        at, ids = positions_in(self.hashes, distinct), distinct.copy()
-        ids[at >= 0] = self.ids[at[at >= 0]]
-        return ids[codes]
+        if not len(self.hashes):
+            return hashes.copy()
+        guessed = self.guesses.take(hashes & len(self.guesses) - 1).astype(np.int64)
+        ids = self.ids.take(guessed).astype(np.int64)
+        wrong = np.flatnonzero(self.hashes.take(guessed) != hashes)
+        others, codes = np.unique(hashes[wrong], return_inverse=True)
+        at = positions_in(self.hashes, others)
+        ids[wrong] = np.where(at < 0, others, self.ids[at])[codes]
+        return ids
 
     def is_rare(self, ids: np.ndarray) -> np.ndarray:
         return ids.view(np.uint64) >= len(self.counts)
@@ -193,9 +205,11 @@ class Shard:
 
     def counts(self, keys: np.ndarray) -> tuple[np.ndarray, ...]:
         """c(v), c(w), c(v w) and c(u v w). The first two hold only where the third is not 0."""
-        first_rare, is_rare = len(self._vocabulary.counts), self._vocabulary.is_rare(keys)
-        at, keys = positions_in(self._rare_words, keys[is_rare].view(np.uint64)), keys.copy()
-        keys[is_rare] = np.where(at < 0, UNKNOWN, first_rare + at)
+        first_rare, keys = len(self._vocabulary.counts), keys.copy()
+        places = np.flatnonzero(self._vocabulary.is_rare(keys))
+        words, codes = np.unique(keys.take(places).view(np.uint64), return_inverse=True)
+        at = positions_in(self._rare_words, words)
+        keys.put(places, np.where(at < 0, UNKNOWN, first_rare + at)[codes])
         before, rare = self._vocabulary.counts_of(keys[:, 1]), keys[:, 1] >= first_rare
         before[rare] = self._rare_counts[keys[rare, 1] - first_rare]
         return before, *self._trie.path_values(keys)

@@ -4,6 +4,7 @@ from bisect import bisect_left
 from collections import Counter
 from itertools import product
 from math import hypot, log, log10
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdgraph.llm import language_model
+from holdgraph.llm import language_model, trigrams
 from holdgraph.llm.elias_fano import EliasFano, PackedInts, join_parts
 from holdgraph.llm.language_model import TrigramModel
 from holdgraph.llm.packets import pack_keys, unpack_keys
@@ -51,6 +52,35 @@ def test_access_and_successor(values):
     assert is_equal.tolist() == [value in values for value in wanted]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 300) | st.integers(0, 2**40), min_size=1).map(sorted))
+def test_values_come_back_with_the_next(values):
+    values = np.repeat(values, 5)
+    these, following = EliasFano(EliasFano.encode(values)).with_next(np.arange(len(values) - 1))
+    assert np.array_equal(these, values[:-1]) and np.array_equal(following, values[1:])
+
+
+def test_an_only_child_is_found_without_a_search():
+    words = np.arange(100)
+    levels = encode_level(words, words), encode_level(words << ID_BITS | 7, words + 1)
+    keys = np.array(list(product(words, (6, 7, 8))))
+    search = EliasFano.successor
+    with patch.object(EliasFano, "successor", autospec=True, side_effect=search) as spy:
+        _, values = Trie(join_parts(*levels)).path_values(keys)
+    assert values.tolist() == [(word + 1) * (child == 7) for word, child in keys]
+    assert sum(len(call.args[1]) for call in spy.call_args_list) < len(words)
+
+
+def test_few_frequent_words_are_searched_for():
+    hashes = token_hashes(pa.array([" ".join(map(str, range(2000)))])).values
+    rare, frequent = hashes[:1000], hashes[1000:]
+    vocabulary = Vocabulary.of(frequent, np.arange(2000, 999, -1), 2_000_000, len(hashes))
+    with patch.object(trigrams, "positions_in", wraps=trigrams.positions_in) as spy:
+        ids = vocabulary.ids_of(hashes)
+    assert ids.tolist() == [*rare, *range(3, 1003), trigrams.END]
+    assert np.isin(frequent, spy.call_args.args[1]).mean() < 0.3
+
+
 def test_a_mapped_trie_is_small_and_finds_the_longest_known_path(tmp_path):
     chance = np.random.default_rng(0)
     ids = chance.zipf(1.3, (3, 200_000)) % 50_000

@@ -3,10 +3,14 @@
 import pytest
 
 import corpus_pipeline
+from holdgraph.llm import queries
 from tests.llm.corpora import prose
 from tests.support import as_cluster, assert_rows, table
 
 IDS = range(40)
+REPORTS = [
+    "language_model_scores",
+]
 
 
 @pytest.fixture(scope="module")
@@ -29,3 +33,8 @@ def data_dir(spark, tmp_path_factory):
 def test_the_pipeline_packs_every_clean_document(spark, data_dir):
     first_pieces = corpus_pipeline.run(spark, data_dir).where("start = 0")
     assert_rows(first_pieces.select("doc_id"), [(n,) for n in IDS])
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_report_covers_every_row(spark, data_dir, name):
+    assert {row[0] for row in getattr(queries, name)(spark, data_dir).collect()} == set(IDS)
