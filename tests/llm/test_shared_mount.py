@@ -10,6 +10,7 @@ from tests.support import as_cluster, assert_rows, table
 IDS = range(40)
 REPORTS = [
     "language_model_scores",
+    "near_duplicates",
 ]
 
 
