@@ -11,6 +11,7 @@ IDS = range(40)
 REPORTS = [
     "language_model_scores",
     "near_duplicates",
+    "line_dedup",
 ]
 
 
