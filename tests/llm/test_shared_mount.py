@@ -12,6 +12,7 @@ REPORTS = [
     "language_model_scores",
     "near_duplicates",
     "line_dedup",
+    "benchmark_contamination",
 ]
 
 
