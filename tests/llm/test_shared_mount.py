@@ -13,6 +13,7 @@ REPORTS = [
     "near_duplicates",
     "line_dedup",
     "benchmark_contamination",
+    "packed_pieces",
 ]
 
 
