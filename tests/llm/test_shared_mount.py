@@ -14,6 +14,7 @@ REPORTS = [
     "line_dedup",
     "benchmark_contamination",
     "packed_pieces",
+    "toxicity_scores",
 ]
 
 
