@@ -15,6 +15,7 @@ REPORTS = [
     "benchmark_contamination",
     "packed_pieces",
     "toxicity_scores",
+    "secret_spans",
 ]
 
 
