@@ -16,6 +16,7 @@ REPORTS = [
     "packed_pieces",
     "toxicity_scores",
     "secret_spans",
+    "url_verdicts",
 ]
 
 
