@@ -17,6 +17,7 @@ REPORTS = [
     "toxicity_scores",
     "secret_spans",
     "url_verdicts",
+    "quality_scores",
 ]
 
 
