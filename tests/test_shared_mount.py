@@ -1,10 +1,18 @@
 """Clusters whose checkpoint folder is a path that every machine has mounted."""
 
+from concurrent.futures import wait
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from holdgraph.catalog import all_queries
 from holdgraph.plans.stages import stage
-from tests.support import as_cluster, assert_rows
+from tests.support import as_cluster, assert_rows, run_sql, sql_of, started_together
+
+QUERIES = all_queries()
+SAVING = [
+    "append_legal_rep_edges",
+]
 
 
 @pytest.mark.parametrize("scheme", ["", "file://"])
@@ -26,3 +34,22 @@ def test_a_folder_that_lacks_the_rows_of_one_task_is_refused(spark, tmp_path, mo
         for _ in range(2):
             with pytest.raises(ValueError, match="each machine"):
                 stage(rows)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir, tmp_path_factory):
+    def run(name):
+        return QUERIES[name](spark, awkward_dir).toArrow()
+
+    mount = tmp_path_factory.mktemp("mount").as_uri()
+    with as_cluster(spark, mount), started_together(request, run) as running:
+        wait(running.values())
+    return running
+
+
+@pytest.mark.parametrize("name", SAVING)
+def test_a_query_that_saves_tables_gives_its_rows(results, awkward_dir, name):
+    rows = results[name].result()
+    assert rows.num_rows > 0
+    if statement := sql_of(QUERIES[name]):
+        assert_rows(rows, run_sql(awkward_dir, statement))
