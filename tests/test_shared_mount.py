@@ -12,6 +12,7 @@ from tests.support import as_cluster, assert_rows, run_sql, sql_of, started_toge
 QUERIES = all_queries()
 SAVING = [
     "append_legal_rep_edges",
+    "approx_downstream_reach",
 ]
 
 
