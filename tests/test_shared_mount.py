@@ -13,6 +13,7 @@ QUERIES = all_queries()
 SAVING = [
     "append_legal_rep_edges",
     "approx_downstream_reach",
+    "approx_feed_coverage",
 ]
 
 
