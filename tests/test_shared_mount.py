@@ -14,6 +14,7 @@ SAVING = [
     "append_legal_rep_edges",
     "approx_downstream_reach",
     "approx_feed_coverage",
+    "best_holder_history",
 ]
 
 
