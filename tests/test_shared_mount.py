@@ -15,6 +15,7 @@ SAVING = [
     "approx_downstream_reach",
     "approx_feed_coverage",
     "best_holder_history",
+    "bridging_people",
 ]
 
 
