@@ -17,6 +17,7 @@ SAVING = [
     "best_holder_history",
     "bridging_people",
     "broker_centrality",
+    "component_profile",
 ]
 
 
