@@ -18,6 +18,7 @@ SAVING = [
     "bridging_people",
     "broker_centrality",
     "component_profile",
+    "co_investor_pairs",
 ]
 
 
