@@ -21,6 +21,7 @@ SAVING = [
     "co_investor_pairs",
     "cross_holding_rings",
     "beneficial_owners",
+    "drawn_share_control_split",
 ]
 
 
