@@ -22,6 +22,7 @@ SAVING = [
     "cross_holding_rings",
     "beneficial_owners",
     "drawn_share_control_split",
+    "duplicate_companies",
 ]
 
 
