@@ -23,6 +23,7 @@ SAVING = [
     "beneficial_owners",
     "drawn_share_control_split",
     "duplicate_companies",
+    "enterprise_register_upsert",
 ]
 
 
