@@ -24,6 +24,7 @@ SAVING = [
     "drawn_share_control_split",
     "duplicate_companies",
     "enterprise_register_upsert",
+    "enterprise_subgraph",
 ]
 
 
