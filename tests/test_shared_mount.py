@@ -25,6 +25,7 @@ SAVING = [
     "duplicate_companies",
     "enterprise_register_upsert",
     "enterprise_subgraph",
+    "feed_validation",
 ]
 
 
