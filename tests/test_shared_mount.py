@@ -26,6 +26,7 @@ SAVING = [
     "enterprise_register_upsert",
     "enterprise_subgraph",
     "feed_validation",
+    "feeds_to_consolidated_capital",
 ]
 
 
