@@ -27,6 +27,7 @@ SAVING = [
     "enterprise_subgraph",
     "feed_validation",
     "feeds_to_consolidated_capital",
+    "feeds_to_control_groups",
 ]
 
 
