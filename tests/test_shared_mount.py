@@ -28,6 +28,7 @@ SAVING = [
     "feed_validation",
     "feeds_to_consolidated_capital",
     "feeds_to_control_groups",
+    "fuzzy_investor_names",
 ]
 
 
