@@ -29,6 +29,7 @@ SAVING = [
     "feeds_to_consolidated_capital",
     "feeds_to_control_groups",
     "fuzzy_investor_names",
+    "feeds_to_ultimate_holders",
 ]
 
 
