@@ -31,6 +31,7 @@ SAVING = [
     "fuzzy_investor_names",
     "feeds_to_ultimate_holders",
     "graph_snapshot_job",
+    "final_controllers",
 ]
 
 
