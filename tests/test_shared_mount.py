@@ -32,6 +32,7 @@ SAVING = [
     "feeds_to_ultimate_holders",
     "graph_snapshot_job",
     "final_controllers",
+    "graph_file_validation",
 ]
 
 
