@@ -33,6 +33,7 @@ SAVING = [
     "graph_snapshot_job",
     "final_controllers",
     "graph_file_validation",
+    "group_key_people",
 ]
 
 
