@@ -34,6 +34,7 @@ SAVING = [
     "final_controllers",
     "graph_file_validation",
     "group_key_people",
+    "group_genealogy",
 ]
 
 
