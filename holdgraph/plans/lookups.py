@@ -17,6 +17,8 @@ BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 16 * 2**20
 # With 30 million keys, this many 64-bit words let through a tenth of the other rows.
 _FILTER_WORDS = 2**22
+# A broadcast row takes the memory of several words, so this many share one.
+_BLOCK_WORDS = 64
 
 
 def _can_broadcast(saved: Stage) -> bool:
@@ -30,11 +32,20 @@ def _filter_pays(saved: Stage) -> bool:
 def _sift(rows: DataFrame, saved: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that may have a partner, and those that surely have none."""
     typed = [F.col(key).try_cast(saved.schema[key].dataType) for key in keys]
-    word = F.pmod(F.xxhash64(*typed), _FILTER_WORDS).alias("filter_word")
+    word = F.pmod(F.xxhash64(*typed), _FILTER_WORDS)
+    block = F.call_function("div", word, F.lit(_BLOCK_WORDS)).alias("filter_block")
+    slot = (word % _BLOCK_WORDS).cast("tinyint")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(*typed), 64))
-    bloom = saved.groupBy(word).agg(F.bit_or(bit).alias("filter_bits"))
-    probed = rows.select("*", word).join(F.broadcast(bloom), "filter_word", "left")
-    passes = F.zeroifnull("filter_bits").bitwiseAND(bit) != 0
+    bloom = (
+        saved.select(block, slot.alias("slot"), bit.alias("bit"))
+        .repartition("filter_block")
+        .groupBy("filter_block", "slot")
+        .agg(F.bit_or("bit").alias("bits"))
+        .groupBy("filter_block")
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "bits"))).alias("filter_words"))
+    )
+    probed = rows.select("*", block).join(F.broadcast(bloom), "filter_block", "left")
+    passes = F.zeroifnull(F.col("filter_words")[slot]).bitwiseAND(bit) != 0
     return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
 
 

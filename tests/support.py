@@ -161,20 +161,28 @@ def shuffles(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
-def shuffled_rows(rows: DataFrame) -> int:
-    """Compute a result, and count the rows that its plan writes to shuffles."""
-
-    def written(node) -> int:
+def _measured(rows: DataFrame, operator: str, metric: str) -> int:
+    def total(node) -> int:
         name, children = node.nodeName(), node.children()
         if name == "AdaptiveSparkPlan":
-            return written(node.executedPlan())
+            return total(node.executedPlan())
         if name.endswith("QueryStage"):
-            return written(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
-        return own + sum(written(children.apply(at)) for at in range(children.size()))
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if name == operator else 0
+        return own + sum(total(children.apply(at)) for at in range(children.size()))
 
     rows.collect()
-    return written(rows._jdf.queryExecution().executedPlan())
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute a result, and count the rows that its plan writes to shuffles."""
+    return _measured(rows, "Exchange", "shuffleRecordsWritten")
+
+
+def broadcast_bytes(rows: DataFrame) -> int:
+    """Compute a result, and add up the memory of the tables that its plan broadcasts."""
+    return _measured(rows, "BroadcastExchange", "dataSize")
 
 
 def join_sizes(monkeypatch, module) -> list[int]:

@@ -13,7 +13,16 @@ from holdgraph.plans.ordered import SLICE, Ordering
 from holdgraph.plans.skew import skew_join
 from holdgraph.plans.stages import SHARED_MOUNT, JobFolder, scratch_path, scratch_scope, stage
 from holdgraph.sources.folders import Folder
-from tests.support import PAIRS, assert_rows, settings, shuffled_rows, shuffles, spoil, table
+from tests.support import (
+    PAIRS,
+    assert_rows,
+    broadcast_bytes,
+    settings,
+    shuffled_rows,
+    shuffles,
+    spoil,
+    table,
+)
 
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -119,6 +128,17 @@ def test_a_sparse_join_shuffles_few_of_the_rows_without_a_partner(spark, monkeyp
         assert shuffled_rows(lookups.join_stage(rows, notes, "id", "left")) > 10_000
 
 
+@pytest.mark.parametrize("join, how", [("join_stage", "inner"), ("join_sparse", "left")])
+def test_a_filter_takes_little_more_memory_than_its_bits(spark, monkeypatch, join, how):
+    monkeypatch.setattr(lookups, "_FILTER_WORDS", 2**18)
+    notes = stage(spark.range(0, 1_200_000, 2).selectExpr("id", "-id AS note"))
+    rows = spark.range(5000).selectExpr("nullif(id, 1) AS id")
+    with settings(spark, SMALL_CLUSTER):
+        joined = getattr(lookups, join)(rows, notes, "id")
+        assert_rows(joined, rows.join(notes.rows, "id", how))
+        assert 0 < broadcast_bytes(joined) < 3 * 8 * lookups._FILTER_WORDS
+
+
 def test_concurrent_actions_keep_the_properties_and_the_scope_of_their_caller(spark):
     context = spark.sparkContext
     context.setLocalProperty("desk", "north")
