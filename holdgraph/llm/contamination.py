@@ -15,8 +15,9 @@ from holdgraph.llm.columns import ascii_lower, document_key, keyed_rows, or_empt
 from holdgraph.plans.lookups import flag_listed, join_sparse, join_stage
 from holdgraph.plans.stages import Stage, read_together, stage
 
-# Every ASCII character but the letters and digits ends a word.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every ASCII character but the letters and digits ends a word. Java looks up single characters in
+# one table, but tries ranges one after another, which is many times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 # A window's first words are looked up before all of it is hashed, which rules out nearly all.
 _OPENING_WORDS = 3

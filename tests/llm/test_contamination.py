@@ -95,3 +95,12 @@ def test_empty_tables(spark, benchmark):
     assert Decontaminator(benchmark).report(documents(spark, [])).isEmpty()
     report = Decontaminator(benchmark.limit(0)).report(documents(spark, [(1, QUESTION)]))
     assert_rows(report, [(1, 30, 0, [], [], False)])
+
+
+def test_words_end_at_exactly_the_ascii_separators_listed_without_ranges(spark):
+    codes = [*range(300), 0x2028, 0x1F600]
+    docs = documents(spark, [(code, f"a{chr(code)}b") for code in codes])
+    report = Decontaminator(table(spark, "item_id bigint, text string", [(1, "c")])).report(docs)
+    expected = [(code, 2 if code < 128 and not chr(code).isalnum() else 1) for code in codes]
+    assert_rows(report.select("doc_id", "n_words"), expected)
+    assert "-" not in contamination._WORD
