@@ -6,45 +6,82 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdgraph.plans.lookups import join_stage
-from holdgraph.plans.stages import stage
+from holdgraph.plans.stages import Stage, stage
 
 _LOTS = 2**53
 _NEWTON_STEPS = 50
 
 
-def with_labels(rows: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach ``label`` by ``doc_id``. Labels other than 0 and 1, or in conflict, count as none."""
+def agreed_labels(labels: DataFrame) -> Stage:
+    """One (doc_id, label) per document. Labels other than 0 and 1, or in conflict, are left out."""
     agreed = (
         labels.where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("label").cast("int").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
     )
-    return join_stage(rows, stage(agreed.drop("highest")), "doc_id", how)
+    return stage(agreed.drop("highest"))
 
 
-def bounded_sample(rows: DataFrame, size: Column, budget: int) -> pa.Table:
-    """Collect distinct, whole rows whose ``size`` adds up to ``budget`` for each ``label``.
+def with_labels(rows: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
+    """Attach ``label`` by ``doc_id``. Labels other than 0 and 1, or in conflict, count as none."""
+    return join_stage(rows, agreed_labels(labels), "doc_id", how)
 
-    The draw depends only on the rows' content. No label gets more than twice its budget.
-    """
-    sized = rows.withColumns({"size": size, "lot": F.pmod(F.xxhash64(*rows.columns), _LOTS)})
-    sized = sized.where(F.col("size") <= budget)
+
+def _sized(rows: DataFrame, size: Column, budget: int) -> DataFrame:
+    return rows.withColumn("size", size).where(F.col("size") <= budget)
+
+
+def _lot(*content: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*content), _LOTS)
+
+
+def _lot_limits(sized: DataFrame, budget: int) -> dict[int, float]:
+    """For each label, the lot below which its rows are expected to fill the budget."""
+    totals = sized.groupBy("label").sum("size").collect()
+    return {label: _LOTS * budget / max(total, 1) for label, total in totals}
+
+
+def _draw(sized: DataFrame, columns: list[str], limits: dict[int, float], budget: int) -> pa.Table:
     is_drawn = F.lit(False)
-    for label, total in sized.groupBy("label").sum("size").collect():
-        is_drawn |= (F.col("label") == label) & (F.col("lot") < _LOTS * budget / max(total, 1))
+    for label, limit in limits.items():
+        is_drawn |= (F.col("label") == label) & (F.col("lot") < limit)
     earlier = Window.partitionBy("label").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        sized.where(is_drawn)
+        sized.select(*columns, "size", _lot(*columns).alias("lot"))
+        .where(is_drawn)
         .distinct()
         .withColumn("spent", F.zeroifnull(F.sum("size").over(earlier)))
         .where(F.col("spent") < budget)
         .toArrow()
         .sort_by("lot")
-        .select(rows.columns)
+        .select(columns)
     )
 
 
+def bounded_sample(rows: DataFrame, size: Column, budget: int) -> pa.Table:
+    """Collect distinct, whole rows whose ``size`` adds up to ``budget`` for each ``label``.
+
+    The draw depends only on the rows' content. No label gets more than twice its budget.
+    """
+    sized = _sized(rows, size, budget)
+    return _draw(sized, rows.columns, _lot_limits(sized, budget), budget)
+
+
+def sample_labelled_texts(docs: DataFrame, agreed: Stage, budget: int) -> pa.Table:
+    """A :func:`bounded_sample` of (text, label) by bytes, with labels from :func:`agreed_labels`.
+
+    Sizes and lots are worked out before the join, so that only texts that may be drawn enter it.
+    """
+    sized = _sized(docs, F.octet_length("text"), budget)
+    limits = _lot_limits(join_stage(sized.select("doc_id", "size"), agreed, "doc_id"), budget)
+    may_be_drawn = F.lit(False)
+    for label, limit in limits.items():
+        may_be_drawn |= _lot("text", F.lit(label)) < limit
+    examples = join_stage(sized.where(may_be_drawn), agreed, "doc_id")
+    return _draw(examples, ["text", "label"], limits, budget)
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 

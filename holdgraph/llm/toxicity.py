@@ -17,8 +17,15 @@ from pyspark.sql import functions as F
 from holdgraph.llm.arrays import ODD, factorize, ranges, runs
 from holdgraph.llm.columns import or_empty
 from holdgraph.llm.crf import ChainTagger, Sequences
-from holdgraph.llm.fitting import bounded_sample, fit_logistic, sigmoid, with_labels
+from holdgraph.llm.fitting import (
+    agreed_labels,
+    bounded_sample,
+    fit_logistic,
+    sample_labelled_texts,
+    sigmoid,
+)
 from holdgraph.llm.texts import Texts, chunks, map_batches, of_text
+from holdgraph.plans.lookups import join_stage
 from holdgraph.plans.stages import stage, write_table
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
@@ -164,9 +171,9 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from (doc_id, label), 1 for toxic, by marking the ``max_terms`` clearest terms."""
         rows = docs.select("doc_id", or_empty("text").alias("text"))
-        examples = with_labels(rows, labels).drop("doc_id")
-        terms = toxic_terms(examples, max_terms)
-        sample = bounded_sample(examples, F.octet_length("text"), sample_bytes)
+        agreed = agreed_labels(labels)
+        terms = toxic_terms(join_stage(rows, agreed, "doc_id").drop("doc_id"), max_terms)
+        sample = sample_labelled_texts(rows, agreed, sample_bytes)
         texts, is_toxic = Texts(sample["text"]), sample["label"].to_numpy() == 1
         is_term = np.isin(_hashes(texts.words(), _TERM_SLICES), terms).any(axis=1)
         return cls._fit(texts, is_term & is_toxic[texts.text_of_word], is_toxic)

@@ -6,11 +6,15 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from holdgraph.llm import fitting
 from holdgraph.llm.crf import ChainTagger, Sequences, marginals
 from holdgraph.llm.toxicity import ToxicityModel
+from holdgraph.plans import lookups
+from holdgraph.plans.stages import materialize
 from tests.llm.corpora import LABELS, ODD_TEXTS, documents, prose
-from tests.support import assert_rows, table
+from tests.support import assert_rows, collected_shuffle_bytes, settings, table
 
 INSULTS = ["nitwit", "dolt", "buffoon", "crétin"]
 INSULT_RUNS = re.compile("(?:{0})(?: (?:{0}))*".format("|".join(INSULTS)))
@@ -70,6 +74,30 @@ def test_document_labels_teach_the_spans_and_copies_do_not_mislead(spark):
     assert_finds_the_insults(spark, ToxicityModel.from_labels(docs, labels, sample_bytes=30_000))
 
 
+def test_few_texts_are_shuffled_for_the_sample_if_labels_are_many(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 10)
+    rows = [(number, prose(number, 400)) for number in range(500)]
+    docs = materialize(documents(spark, rows))
+    labels = table(spark, LABELS, [(doc_id, doc_id % 2) for doc_id, _ in rows])
+    shuffled = collected_shuffle_bytes(monkeypatch, spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ToxicityModel.from_labels(docs, labels, sample_bytes=10_000)
+    assert 0 < sum(shuffled) < sum(len(text) for _, text in rows) / 4
+
+
+@pytest.mark.parametrize("budget", [3000, 1_000_000])
+def test_drawing_texts_before_the_join_gives_the_same_sample(spark, either_join, budget):
+    texts = [*ODD_TEXTS, *(text_of(number % 150) for number in range(200))]
+    docs = documents(spark, [*enumerate(texts), (9, "ba"), (None, "ke")]).select("doc_id", "text")
+    marks = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(190)]
+    labels = table(spark, LABELS, [*marks, (8, 0), (195, 2), (196, None), (None, 1)])
+    joined = fitting.with_labels(docs, labels).drop("doc_id")
+    expected = fitting.bounded_sample(joined, F.octet_length("text"), budget)
+    sample = fitting.sample_labelled_texts(docs, fitting.agreed_labels(labels), budget)
+    assert sample.to_pylist() == expected.to_pylist()
+    assert set(sample["label"].to_pylist()) == {0, 1}
+
+
 def test_marked_spans_teach_a_tagger_that_can_be_saved(spark, tmp_path):
     texts = [text_of(number) for number in range(200)]
     rows = [(text, [found.span() for found in INSULT_RUNS.finditer(text)]) for text in texts]

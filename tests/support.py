@@ -171,20 +171,38 @@ def _measured(rows: DataFrame, operator: str, metric: str) -> int:
         own = node.metrics().apply(metric).value() if name == operator else 0
         return own + sum(total(children.apply(at)) for at in range(children.size()))
 
-    rows.collect()
     return total(rows._jdf.queryExecution().executedPlan())
 
 
 def shuffled_rows(rows: DataFrame) -> int:
     """Compute a result, and count the rows that its plan writes to shuffles."""
+    rows.collect()
     return _measured(rows, "Exchange", "shuffleRecordsWritten")
 
 
 def broadcast_bytes(rows: DataFrame) -> int:
     """Compute a result, and add up the memory of the tables that its plan broadcasts."""
+    rows.collect()
     return _measured(rows, "BroadcastExchange", "dataSize")
 
 
+def collected_shuffle_bytes(monkeypatch, spark) -> list[int]:
+    """A list that gets the bytes shuffled for every result that is collected from now on."""
+    sizes, frame = [], type(spark.range(0))
+
+    def measuring(action):
+        def run(rows: DataFrame):
+            result = action(rows)
+            sizes.append(_measured(rows, "Exchange", "dataSize"))
+            return result
+
+        return run
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(frame, name, measuring(getattr(frame, name)))
+    return sizes
+
+
 def join_sizes(monkeypatch, module) -> list[int]:
     """A list that gets the number of rows of every skew join that a module makes from now on."""
     sizes = []
